@@ -33,6 +33,11 @@ def utc_date(instant: Column) -> Column:
     return date_of(F.unix_seconds(instant))
 
 
+def first_second_from(instant: Column) -> Column:
+    """The first whole epoch second that is not before a timestamp. Sales happen on whole seconds."""
+    return F.unix_seconds(instant) + (F.unix_micros(instant) % 1_000_000 != 0).cast("int")
+
+
 def calendar_of(epoch: Column) -> dict[str, Column]:
     """The year, month, day and hour of an epoch, by name."""
     date = date_of(epoch)

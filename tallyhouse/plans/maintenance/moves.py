@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.calendar import DAY, HOUR, hour_number
+from tallyhouse.functions.calendar import DAY, HOUR, first_second_from, hour_number
 from tallyhouse.functions.numbers import or_zero, sale_totals, sums
 from tallyhouse.operators.joins import lookup, sum_through
 from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals, roll_up, with_calendar
@@ -59,11 +59,8 @@ def totals_as_they_happened(sales: DataFrame, states: DataFrame, updates: DataFr
 
 
 def _follow_updates(moments: DataFrame, updates: DataFrame) -> DataFrame:
-    # Sales happen on whole seconds, so an update holds from the first whole second that is not before it.
-    holds_from = F.unix_seconds("changed_at") + (F.unix_micros("changed_at") % 1_000_000 != 0).cast("int")
-    changes = updates.groupBy(F.col("cust_id").alias("mover"), holds_from.alias("epoch")).agg(
-        last_update()["state"].alias("moved_to")
-    )
+    holds_from = first_second_from(F.col("changed_at")).alias("epoch")
+    changes = updates.groupBy(F.col("cust_id").alias("mover"), holds_from).agg(last_update()["state"].alias("moved_to"))
     timeline = moments.unionByName(changes, allowMissingColumns=True).withColumn("is_sale", F.col("moved_to").isNull())
     followed = running(
         timeline,

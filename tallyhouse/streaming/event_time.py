@@ -1,0 +1,39 @@
+"""The watermark that closes hours and visits, and ending a stream so that it closes them all."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.calendar import MAX_EPOCH, MIN_EPOCH
+from tallyhouse.sources.store import Store
+
+# The state grows with the number of customers, so it is kept on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_END_SIGNAL = "end_of_stream"
+
+
+def with_event_time(sales: DataFrame, store: Store, wait_seconds: int) -> DataFrame:
+    """Add ``event_time`` to streaming sales, with a watermark that trails the newest sale by ``wait_seconds``.
+
+    Pass only sales that are not dated after their arrival. The watermark then trails the arrivals too, and one
+    clock that runs ahead cannot close anything early. Spark's watermark starts at 1970, so event time is counted
+    from the year 1 to make room for earlier sales.
+    """
+    signal = store.spark.readStream.schema("epoch bigint").parquet((store.folder / _END_SIGNAL / "*").path)
+    event_time = F.timestamp_seconds(F.col("epoch") - MIN_EPOCH)
+    timed = sales.unionByName(signal, allowMissingColumns=True).withColumn("event_time", event_time)
+    return timed.withWatermark("event_time", f"{wait_seconds} seconds")
+
+
+def end_stream(store: Store) -> None:
+    """Declare, once all sales have been processed, that no more will come. The next batch closes all that is open.
+
+    The signal is a time beyond every possible sale. Its own window never closes, so it reaches no result.
+    """
+    signal = store.spark.range(1, numPartitions=1).select(F.lit(2 * MAX_EPOCH).alias("epoch"))
+    signal.write.mode("append").parquet((store.folder / _END_SIGNAL).path)
