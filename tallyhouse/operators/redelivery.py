@@ -24,8 +24,9 @@ class Arrivals:
 
     def __init__(self, delivered: DataFrame):
         self.rows = with_arrival_date(delivered)
-        span = self.rows.agg(F.min("received_date"), F.max("received_date")).first()
-        first, last = (F.lit(date).cast("date") for date in span)
+        day_number = F.unix_date("received_date")
+        span = self.rows.agg(F.min(day_number), F.max(day_number)).first()
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in span)
         in_months = F.col("received_month").between(F.trunc(first, "month"), last)
         self._in_span = in_months & F.col("received_date").between(first, last)
 

@@ -1,5 +1,6 @@
 """The batch jobs.
 
 Each job is a function of DataFrames, and of a store or an output folder if it writes. Beside it stands a function
-of ``(spark, data_dir)`` that runs it over a folder of input tables and writes to the shared scratch folder.
+of ``(spark, data_dir)`` that runs it over a folder of input tables. If it writes, it takes the place as ``target``,
+and uses the shared scratch folder without one.
 """

@@ -54,9 +54,9 @@ def consolidate(lines: DataFrame, sales: DataFrame, states: DataFrame) -> DataFr
 
 
 @job
-def archive_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_report_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read the published text reports back into a typed table, seven-field year lines included."""
-    store = Store.scratch(spark, "archive")
+    store = Store(spark, target)
     load_archive(store, Inputs(spark, data_dir).table("report_archive_text"))
     return store.read(ARCHIVED_TOTALS)
 

@@ -76,10 +76,10 @@ def trailing_active(sales: DataFrame, states: DataFrame, spans: Sequence[int] =
 
 
 @job
-def customer_activation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_activation_by_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Signed-up customers against those who ever bought, per state; those who never did are stored."""
     inputs = Inputs(spark, data_dir)
-    return measure_activation(Store.scratch(spark, "activation"), inputs.sales(), inputs.states())
+    return measure_activation(Store(spark, target), inputs.sales(), inputs.states())
 
 
 @job

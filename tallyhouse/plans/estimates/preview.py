@@ -27,7 +27,7 @@ def preview_totals(store: Store, lines: DataFrame, states: DataFrame, one_in: in
 
 
 @job
-def sampled_sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_sales_preview(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Yearly state totals estimated from a repeatable one-in-ten sample of the sales."""
     inputs = Inputs(spark, data_dir)
-    return preview_totals(Store.scratch(spark, "preview"), inputs.table("sales_text"), inputs.states())
+    return preview_totals(Store(spark, target), inputs.table("sales_text"), inputs.states())

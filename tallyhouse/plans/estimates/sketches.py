@@ -59,9 +59,9 @@ def estimate_heavy_customers(sales: DataFrame) -> DataFrame:
 
 
 @job
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Estimated distinct customers per state and period, from stored daily summaries that can be combined."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "sketches")
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     return estimate_customers(store.publish(DAILY_SKETCHES, daily_sketches(inputs.sales(), inputs.states())))
 
 

@@ -38,15 +38,15 @@ def publish_enriched_sales(store: Store, sales: DataFrame, states: DataFrame) ->
 
 
 @job
-def transacting_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def transacting_customer_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the customer-to-state lookup, cut down to the customers that have sales."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "transacting-customers")
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     return store.publish(TRANSACTING_CUSTOMERS, transacting_states(inputs.sales(), inputs.states()))
 
 
 @job
-def enriched_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_sales_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every sale with its customer's state, for drilling down from a total to the sales behind it."""
     inputs = Inputs(spark, data_dir)
-    stored = publish_enriched_sales(Store.scratch(spark, "enriched-sales"), inputs.sales(), inputs.states())
+    stored = publish_enriched_sales(Store(spark, target), inputs.sales(), inputs.states())
     return stored.where(F.col("customer") == "known").drop(*ENRICHED_SALES.partition_by)

@@ -50,8 +50,8 @@ def _ledger_entries(lines: DataFrame) -> DataFrame:
 
 
 @job
-def sales_file_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_file_load_ledger(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load each delivered sales file whole or not at all, and return the ledger of files."""
-    store = Store.scratch(spark, "file-ledger")
+    store = Store(spark, target)
     load_files(store, Inputs(spark, data_dir).table("sales_text"))
     return store.read(LEDGER)

@@ -57,24 +57,24 @@ def list_malformed(sales_lines: DataFrame, customer_lines: DataFrame) -> DataFra
 
 
 @job
-def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load raw sales text into a typed table partitioned by year and month."""
-    store = Store.scratch(spark, "sales")
+    store = Store(spark, target)
     load_sales(store, Inputs(spark, data_dir).table("sales_text"))
     return store.read(SALES)
 
 
 @job
-def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load raw customer text into a typed table, with the state that each address ends in."""
-    store = Store.scratch(spark, "customers")
+    store = Store(spark, target)
     load_customers(store, Inputs(spark, data_dir).table("customer_text"))
     return store.read(CUSTOMERS)
 
 
 @job
-def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def malformed_line_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every line that would stop a strict run, with the reason, so that its sender can fix it."""
     inputs = Inputs(spark, data_dir)
     malformed = list_malformed(inputs.table("sales_text"), inputs.table("customer_text"))
-    return Store.scratch(spark, "quarantine").publish(QUARANTINE, malformed)
+    return Store(spark, target).publish(QUARANTINE, malformed)

@@ -62,9 +62,9 @@ def apply_updates(store: Store, lines: DataFrame) -> None:
 
 
 @job
-def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_dimension_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the customer updates into the stored lookup, and show each customer's state before and after."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "customer-lookup")
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     start_lookup(store, inputs.states())
     apply_updates(store, inputs.table("customer_update_text"))
     master = F.col("master_state")

@@ -73,9 +73,10 @@ def _follow_updates(moments: DataFrame, updates: DataFrame) -> DataFrame:
     return sales.where(F.col("state").isNotNull()).select(*moments.columns)
 
 
-def store_counted_totals(store: Store, sales: DataFrame, states: DataFrame) -> None:
-    """Replace the stored five-grain totals. Their ``sale_count`` tells a restatement when a period has emptied."""
-    store.publish(COUNTED_TOTALS, five_grain_totals(sales, states, ["sale_count", "sales"]))
+def start_counted_totals(store: Store, sales: DataFrame, states: DataFrame) -> None:
+    """Store the five-grain totals, unless there are some. ``sale_count`` tells when a period has been emptied."""
+    if not store.live_writes(COUNTED_TOTALS):
+        store.publish(COUNTED_TOTALS, five_grain_totals(sales, states, ["sale_count", "sales"]))
 
 
 def restate(store: Store, sales: DataFrame, booked_states: DataFrame, updates: DataFrame, restatement: str) -> None:
@@ -114,11 +115,11 @@ def _adjustments(sales: DataFrame, booked_states: DataFrame, updates: DataFrame)
 
 
 @job
-def customer_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_state_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each customer's states over time as periods of validity."""
     inputs = Inputs(spark, data_dir)
     periods = state_periods(inputs.states(), inputs.updates())
-    return Store.scratch(spark, "state-history").publish(STATE_HISTORY, periods)
+    return Store(spark, target).publish(STATE_HISTORY, periods)
 
 
 @job
@@ -129,10 +130,10 @@ def rollup_state_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def rollup_restate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_restate_moves(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Restate the stored totals after the customer updates and list every figure that changes."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "restated-totals")
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     sales, states = inputs.sales(), inputs.states()
-    store_counted_totals(store, sales, states)
+    start_counted_totals(store, sales, states)
     restate(store, sales, states, inputs.updates(), "customer-updates")
     return store.read(RESTATEMENTS).drop("restatement")

@@ -64,18 +64,18 @@ def _daily_totals(sales: DataFrame, states: DataFrame, rebuilt: bool) -> DataFra
 
 
 @job
-def sales_append_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_append_once(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the sales, then add the next delivery without storing any redelivered line twice."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "stored-sales")
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     append_unseen_sales(store, inputs.sales(), "base")
     append_unseen_sales(store, inputs.delivery(), "delta")
     return store.read(STORED_SALES)
 
 
 @job
-def rollup_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_incremental_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the five-grain totals, then merge the next delivery in without reading the old sales again."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "merged-totals")
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     states = inputs.states()
     merge_delivery(store, inputs.sales(), states, "base")
     merge_delivery(store, inputs.delivery(), states, "delta")
@@ -83,9 +83,9 @@ def rollup_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def month_partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_partition_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store daily totals, then rebuild only the months that the next delivery's new and late sales fall into."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "daily-totals")
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     sales, states = inputs.sales(), inputs.states()
     store_daily_totals(store, sales, states)
     backfill_months(store, sales, inputs.delivery(), states)

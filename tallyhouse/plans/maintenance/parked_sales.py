@@ -35,9 +35,9 @@ def replay_parked(store: Store, updates: DataFrame) -> None:
 
 
 @job
-def orphan_sales_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_sales_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Park the sales of unknown customers, book those whose customer has since arrived, and total both by month."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "parked-sales")
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     park_orphans(store, inputs.sales(), inputs.states(), "base")
     replay_parked(store, inputs.updates())
     sales = store.read(BOOKED_SALES).unionByName(store.read(PARKED_SALES), allowMissingColumns=True)

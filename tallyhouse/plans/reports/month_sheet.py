@@ -27,7 +27,7 @@ def write_month_sheet(sales: DataFrame, states: DataFrame, output_folder: str) -
 
 
 @job
-def state_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_month_pivot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export a CSV sheet with one line per state and year and one column per month."""
     inputs = Inputs(spark, data_dir)
-    return write_month_sheet(inputs.sales(), inputs.states(), scratch_path(spark, "month-sheet"))
+    return write_month_sheet(inputs.sales(), inputs.states(), target or scratch_path(spark, "month-sheet"))

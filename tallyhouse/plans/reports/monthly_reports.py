@@ -69,8 +69,8 @@ def _report_names(months: DataFrame) -> list[str]:
 
 
 @job
-def monthly_reports_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_reports_resumable(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish one text report per calendar month and return the manifest of the complete ones."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "monthly-reports")
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     publish_monthly_reports(store, inputs.sales(), inputs.states())
     return store.read(MANIFEST)

@@ -43,8 +43,8 @@ def _state_of(folder_name: Column) -> Column:
 
 
 @job
-def sales_report_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_report_per_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One text report per state, in calendar order, line by line."""
-    inputs, output = Inputs(spark, data_dir), scratch_path(spark, "state-reports")
+    inputs, output = Inputs(spark, data_dir), target or scratch_path(spark, "state-reports")
     write_state_reports(inputs.sales(), inputs.states(), output)
     return read_state_reports(spark, output)

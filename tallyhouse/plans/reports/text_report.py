@@ -101,32 +101,32 @@ def _run_checks(customer_lines: DataFrame, hours: DataFrame) -> list[Check]:
 
 
 @job
-def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The text report in its established layout, with seven-field year lines and 32-bit sums, line by line."""
-    customers, sales, output = _folders(spark, data_dir)
+    customers, sales, output = _folders(spark, data_dir, target)
     write_report(spark, customers, sales, output)
     return read_numbered_lines(spark, output)
 
 
 @job
-def sales_report_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_report_corrected(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The text report with six fields on every line and exact sums, so that any delimited reader can load it."""
-    customers, sales, output = _folders(spark, data_dir)
+    customers, sales, output = _folders(spark, data_dir, target)
     write_report(spark, customers, sales, output, layout=CORRECTED)
     return read_numbered_lines(spark, output)
 
 
 @job
-def sales_report_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_report_strict(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the text report only if every line is well-formed and every customer known; return the verdict."""
     try:
-        checks, published = write_report(spark, *_folders(spark, data_dir), required=CHECK_NAMES), True
+        checks, published = write_report(spark, *_folders(spark, data_dir, target), required=CHECK_NAMES), True
     except ChecksFailed as refusal:
         log.warning("%s", refusal)
         checks, published = refusal.checks, False
     return spark.createDataFrame(pa.Table.from_pylist([{**asdict(check), "published": published} for check in checks]))
 
 
-def _folders(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
-    inputs = Inputs(spark, data_dir)
-    return inputs.text_folder("customer_text"), inputs.text_folder("sales_text"), scratch_path(spark, "report")
+def _folders(spark: SparkSession, data_dir: str, target: str | None) -> tuple[str, str, str]:
+    inputs, output = Inputs(spark, data_dir), target or scratch_path(spark, "report")
+    return inputs.text_folder("customer_text"), inputs.text_folder("sales_text"), output

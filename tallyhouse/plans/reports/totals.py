@@ -37,10 +37,10 @@ def sales_rollup_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def sales_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rollup_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the five-grain totals as a typed table for SQL users and dashboards."""
     inputs = Inputs(spark, data_dir)
-    return publish_totals(Store.scratch(spark, "totals"), inputs.sales(), inputs.states())
+    return publish_totals(Store(spark, target), inputs.sales(), inputs.states())
 
 
 @job

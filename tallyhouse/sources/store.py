@@ -44,18 +44,13 @@ class Table:
 
 
 class Store:
-    """A folder of tables that one job maintains together."""
+    """A folder of tables that one job maintains together. Without a path, a new one in the shared scratch folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = Folder(spark, path or scratch_path(spark, "store"))
         self._markers = self.folder / "_commits"
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
-        """A new, empty store in the shared scratch folder."""
-        return cls(spark, scratch_path(spark, purpose))
-
     def has(self, label: str) -> bool:
         """Whether a commit with this label has been completed."""
         return label in self._commits().values()

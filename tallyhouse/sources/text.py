@@ -38,6 +38,8 @@ def read_numbered_lines(spark: SparkSession, folder: str, subfolder: str | None
     """
     split = [subfolder] if subfolder else []
     files = spark.read.schema(", ".join(f"{name} string" for name in ("line", *split))).text(folder)
+    if not Folder(spark, folder).names():
+        files = files.limit(0)
     lines = files.select(
         *split,
         "line",

@@ -22,7 +22,7 @@ def start_lookup_updates(
 @job
 def stream_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer-to-state lookup current from a stream of updates that arrive out of order."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "live-lookup")
+    inputs, store = Inputs(spark, data_dir), Store(spark)
     states = inputs.states()
     for (feed,) in Replay(inputs, "customer_update_text"):
         wait_for(start_lookup_updates(store, feed, states))

@@ -63,7 +63,7 @@ def start_hourly_close(
 @job
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's hourly total, published once, as final, after a three-day wait for late sales."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "closed-hours")
+    inputs, store = Inputs(spark, data_dir), Store(spark)
     states, replay = materialize(inputs.states()), Replay(inputs, "sales_text")
     for (feed,) in replay:
         wait_for(start_hourly_close(store, feed, states))

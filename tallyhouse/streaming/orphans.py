@@ -87,7 +87,7 @@ def _settle(commit: Commit, waiting: DataFrame, announced: DataFrame, complete_b
 @job
 def stream_orphan_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold streaming sales of unknown customers for up to a week, until the customer arrives on a second stream."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "orphan-resolution")
+    inputs, store = Inputs(spark, data_dir), Store(spark)
     states = materialize(inputs.states())
     for sales_feed, update_feed in Replay(inputs, "sales_text", "customer_update_text"):
         wait_for(start_resolution(store, sales_feed, update_feed, states))

@@ -55,7 +55,7 @@ def start_totals(store: Store, feed: DataFrame, states: DataFrame, interval: str
 @job
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales lines into a typed table: validated, with their state, and without redeliveries."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "ingested-sales")
+    inputs, store = Inputs(spark, data_dir), Store(spark)
     states = materialize(inputs.states())
     for (feed,) in Replay(inputs, "sales_text"):
         wait_for(start_ingest(store, feed, states))
@@ -65,7 +65,7 @@ def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five-grain totals up to date as text files of sales arrive."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark, "live-totals")
+    inputs, store = Inputs(spark, data_dir), Store(spark)
     states = materialize(inputs.states())
     for (feed,) in Replay(inputs, "sales_text", as_text=True):
         wait_for(start_totals(store, feed, states))

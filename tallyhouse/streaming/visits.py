@@ -47,7 +47,7 @@ def start_visits(
 @job
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's streaming sales grouped into visits that more than 30 quiet minutes separate."""
-    store, replay = Store.scratch(spark, "visits"), Replay(Inputs(spark, data_dir), "sales_text")
+    store, replay = Store(spark), Replay(Inputs(spark, data_dir), "sales_text")
     for (feed,) in replay:
         wait_for(start_visits(store, feed))
     end_stream(store)
