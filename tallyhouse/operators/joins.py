@@ -6,16 +6,11 @@ A dimension has one row per key and may be of any size. It is broadcast only if
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sums
-
-_SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 10
-# A key outside the thousand most frequent holds at most about a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
-_MIN_SALTS, _MAX_SALTS = 64, 4096
+from tallyhouse.operators.skew import fair_shares, hot_key_test
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -43,26 +38,18 @@ def sum_through(
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join row by row; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    Ahead of a shuffle join, a sample of the facts names the hot keys. Their facts are spread over many salts and
-    their dimension rows repeated for each. The sample only decides where rows go, never which rows come out.
+    Ahead of a shuffle join, the facts of hot keys are spread over many salts and their dimension rows are repeated
+    for each.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    fingerprint = F.xxhash64(*keys)
-    hot = [] if fits_broadcast(facts) else _frequent_values(facts, fingerprint)
-    if not hot:
+    is_hot = None if fits_broadcast(facts) else hot_key_test(facts, keys)
+    if is_hot is None:
         return facts.join(dimension, keys, how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(fingerprint.isin(hot), min(max(partitions, _MIN_SALTS), _MAX_SALTS)).otherwise(1)
+    salts = F.when(is_hot, fair_shares(facts)).otherwise(1)
     # The partition number tells identical rows apart and, unlike a random number, is the same when a task is retried.
     salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts))
     repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
-
-
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    counts = rows.select(value.alias("value")).sample(_SAMPLE_FRACTION, seed=0).groupBy("value").count()
-    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row.value for row in frequent.collect()]

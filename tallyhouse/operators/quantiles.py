@@ -5,30 +5,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A bucket spans this many bits of the value, so it lists at most 4096 distinct values.
+from tallyhouse.sources.scratch import materialize
+
+# A bucket spans this many bits of the value, so it holds at most 4096 distinct values.
 _BUCKET_BITS = 12
 
 
-def exact_percentiles(
-    histogram: DataFrame, by: Sequence[str], value: str, count: str, percentiles: Mapping[str, int]
-) -> DataFrame:
-    """Per group, the total ``count`` n and, for each percentile p, the value at position ``ceil(n * p / 100)``.
+def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, percentiles: Mapping[str, int]) -> DataFrame:
+    """Per group, the number of rows ``n`` and, for each percentile p, the value at position ``ceil(n * p / 100)``.
 
-    ``histogram`` has one row per group and distinct whole-number ``value``. The values are packed into buckets.
-    Only the buckets' counts are ordered per group; the values are ordered in the few buckets that hold a percentile.
+    ``value`` is a whole number and never null. Equal values are counted first and then gathered into buckets. Only
+    the buckets are put in order per group; the values are, in the few buckets that hold a percentile.
     """
-    values = histogram.select(*by, F.shiftright(value, _BUCKET_BITS).alias("bucket"), value, count)
+    values = materialize(rows.groupBy(*by, value).count()).withColumn("bucket", F.shiftright(value, _BUCKET_BITS))
     group = Window.partitionBy(*by)
     buckets = (
         values.groupBy(*by, "bucket")
-        .agg(F.sum(count).alias("size"))
+        .agg(F.sum("count").alias("size"))
         .withColumns({"through": F.sum("size").over(group.orderBy("bucket")), "n": F.sum("size").over(group)})
         .withColumn("below", F.col("through") - F.col("size"))
     )
     positions = {name: F.expr(f"(n * {percent} + 99) div 100") for name, percent in percentiles.items()}
     holds_one = F.exists(F.array(*positions.values()), lambda at: (at > F.col("below")) & (at <= F.col("through")))
 
-    through = F.col("below") + F.sum(count).over(Window.partitionBy(*by, "bucket").orderBy(value))
+    through = F.col("below") + F.sum("count").over(Window.partitionBy(*by, "bucket").orderBy(value))
     candidates = values.join(buckets.where(holds_one), [*by, "bucket"]).withColumn("through", through)
     picks = [F.min(F.when(F.col("through") >= at, F.col(value))).alias(name) for name, at in positions.items()]
-    return candidates.groupBy(*by).agg(F.max("n").alias(count), *picks)
+    return candidates.groupBy(*by).agg(F.max("n").alias("n"), *picks)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
+from tallyhouse.operators.skew import hot_key_test
 from tallyhouse.sources.scratch import materialize
 
 _THROUGH_THIS = (Window.unboundedPreceding, Window.currentRow)
@@ -29,8 +30,10 @@ def running(
 ) -> DataFrame:
     """Add columns that depend on the other rows of a group, in ascending ``order``.
 
+    The rows are read twice, so store them first if they are costly to compute.
+
     :param by: the columns of the group, never null; none makes all the rows one group
-    :param slices: a value that is never null and never decreases along ``order``
+    :param slices: a value that never decreases along ``order``, or is null throughout a group that is not to be cut
     :param order: columns that are never null and tell all the rows of a slice apart
     :param totals: new columns holding the sum of a value up to and including the row
     :param previous: new columns holding the nearest value before the row that is not null
@@ -56,11 +59,18 @@ def running(
             carried.append(F.last(name, ignorenulls=True).over(slices_passed).alias(name))
             combined[name] = F.coalesce(name, f"_carried.{name}")
 
-    carries = rows.groupBy(*by, "_slice").agg(*summaries).select(*by, "_slice", F.struct(*carried).alias("_carried"))
+    per_slice = rows.where(F.col("_slice").isNotNull()).groupBy(*by, "_slice").agg(*summaries)
+    carries = per_slice.select(*by, "_slice", F.struct(*carried).alias("_carried"))
     joined = rows.withColumns(inside).join(carries, [*by, "_slice"], "left")
     return joined.withColumns(combined).drop("_slice", "_carried")
 
 
+def if_hot(rows: DataFrame, by: Sequence[str], slices: Column) -> Column:
+    """The slices for the hot groups only. Cutting the many small groups too would nearly double the shuffle."""
+    is_hot = hot_key_test(rows, by)
+    return F.when(F.lit(False) if is_hot is None else is_hot, slices)
+
+
 def with_range_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number slices of about equal size along ``order``, for rows whose values offer no natural slices.
 

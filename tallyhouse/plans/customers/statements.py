@@ -7,12 +7,12 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import DAY
 from tallyhouse.functions.numbers import sale_totals
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.running import running
+from tallyhouse.operators.running import if_hot, running
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import materialize
 
-# No task sees more of one customer than this many seconds, at one row per second.
-_SLICE_SECONDS = 60 * DAY
+# A busy customer's timeline, at one row per second, is cut into slices of this length.
+_SLICE_SECONDS = 7 * DAY
 
 
 def yearly_statements(sales: DataFrame) -> DataFrame:
@@ -29,10 +29,11 @@ def _distinct_days_of_year() -> Column:
 
 def running_balances(sales: DataFrame) -> DataFrame:
     """One entry per customer and second with sales, with the total so far and the seconds since the entry before."""
+    seconds = materialize(sales.groupBy("cust_id", "epoch").agg(*sale_totals()))
     entries = running(
-        sales.groupBy("cust_id", "epoch").agg(*sale_totals()),
+        seconds,
         ["cust_id"],
-        slices=F.floor(F.col("epoch") / _SLICE_SECONDS),
+        slices=if_hot(seconds, ["cust_id"], F.floor(F.col("epoch") / _SLICE_SECONDS)),
         order=["epoch"],
         totals={"running_sales": F.col("sales")},
         previous={"epoch_before": F.col("epoch")},
@@ -55,7 +56,7 @@ def match_refunds(sales: DataFrame, max_age: int = 30 * DAY) -> DataFrame:
     timeline = materialize(seconds.agg(F.max(F.when(amount > 0, F.col("line_id"))).alias("sale_line_id")))
 
     sale = F.when(F.col("sale_line_id").isNotNull(), F.struct("sale_line_id", F.col("epoch").alias("sale_epoch")))
-    slices = F.floor(F.col("epoch") / _SLICE_SECONDS)
+    slices = if_hot(timeline, ["cust_id", "price"], F.floor(F.col("epoch") / _SLICE_SECONDS))
     matches = (
         running(timeline, ["cust_id", "price"], slices=slices, order=["epoch"], previous={"sale_before": sale})
         .withColumn("nearest", F.coalesce(sale, "sale_before"))

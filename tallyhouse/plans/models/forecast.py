@@ -70,8 +70,7 @@ def _typical_yield(past: DataFrame) -> Column:
     yields = past.where(F.col("expected") > 0).select(
         size_class.alias("size_class"), (F.col("sales") / F.col("expected")).try_cast("bigint").alias("amount")
     )
-    histogram = yields.dropna().groupBy("size_class", "amount").count()
-    medians = exact_percentiles(histogram, ["size_class"], "amount", "count", {"median": 50}).collect()
+    medians = exact_percentiles(yields.dropna(), ["size_class"], "amount", {"median": 50}).collect()
     choices = [F.array(F.abs(size_class - row.size_class), F.lit(row.median)) for row in medians]
     return F.array_min(F.array(*choices))[1] if choices else F.lit(0)
 

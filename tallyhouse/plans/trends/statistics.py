@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import HOUR, date_of, month_number
 from tallyhouse.functions.numbers import sums
-from tallyhouse.operators.joins import sum_through
 from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.operators.rollup import GRAINS, PERIOD, roll_up, with_calendar
+from tallyhouse.operators.states import with_state
 from tallyhouse.plans.inputs import Inputs
 
 PERCENTILES = {"p25": 25, "p50": 50, "p75": 75, "p99": 99}
@@ -63,9 +63,8 @@ def _mark_first_hours(customer_hours: DataFrame) -> DataFrame:
 
 def yearly_percentiles(sales: DataFrame, states: DataFrame) -> DataFrame:
     """Exact quartiles and the 99th percentile of the amounts per state and year; each is an amount that occurs."""
-    facts = sales.select("cust_id", "year", "amount", F.lit(1).alias("sale_count"))
-    histogram = sum_through(facts, states, "cust_id", ["sale_count"])
-    return exact_percentiles(histogram, ["state", "year"], "amount", "sale_count", PERCENTILES)
+    booked = with_state(sales.select("cust_id", "year", "amount"), states)
+    return exact_percentiles(booked, ["state", "year"], "amount", PERCENTILES).withColumnRenamed("n", "sale_count")
 
 
 @job

@@ -5,6 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # One machine reads few, small files: split them finely enough to keep every core busy.
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
@@ -16,7 +22,7 @@ _LOCAL_SETTINGS = {
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` cores, or wherever ``spark-submit`` says if none are given."""
-    builder = SparkSession.builder.appName("tallyhouse").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("tallyhouse").config(map=_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
         builder = builder.config(map=_LOCAL_SETTINGS)
