@@ -24,8 +24,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+    """The result is the one that the SQL gives over the same data folder."""
+    assert_same_rows(frame.toArrow(), run_sql(statement, data_dir))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; floating-point values may differ in their last digits."""
-    actual, expected = frame.toArrow(), run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in expected.schema if pa.types.is_floating(field.type)]
