@@ -38,15 +38,14 @@ def first_second_from(instant: Column) -> Column:
     return F.unix_seconds(instant) + (F.unix_micros(instant) % 1_000_000 != 0).cast("int")
 
 
+def date_parts(date: Column) -> dict[str, Column]:
+    """The year, month and day of a date, by name."""
+    return {"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)}
+
+
 def calendar_of(epoch: Column) -> dict[str, Column]:
     """The year, month, day and hour of an epoch, by name."""
-    date = date_of(epoch)
-    return {
-        "year": F.year(date),
-        "month": F.month(date),
-        "day": F.dayofmonth(date),
-        "hour": F.pmod(hour_number(epoch), F.lit(24)).cast("int"),
-    }
+    return {**date_parts(date_of(epoch)), "hour": F.pmod(hour_number(epoch), F.lit(24)).cast("int")}
 
 
 def month_number(date: Column) -> Column:

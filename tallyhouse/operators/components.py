@@ -3,6 +3,8 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each step every node
 is merged into the neighbour, or itself, that a fresh hash ranks lowest. A constant share of the nodes disappears
 per step whatever the shape of the graph, so a chain of n nodes takes about log n steps rather than n.
+
+The first step ranks the nodes by their ids instead, which finishes every star around its smallest id at once.
 """
 
 from itertools import count
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,18 +21,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node whose only edges lead to itself gets no row.
     """
-    merges = []
-    edges = materialize(_without_loops_and_repeats(edges))
-    for step in count():
-        merges.append(materialize(_lowest_neighbours(edges, step)))
-        edges = materialize(_without_loops_and_repeats(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
-        if edges.isEmpty():
-            break
-    # The later steps are the smaller ones, so they are combined first.
-    labels = merges.pop()
-    while merges:
-        labels = materialize(_renamed(merges.pop(), "component", labels))
-    return labels
+    with scratch_folder(edges.sparkSession) as work:
+        steps = []
+        edges = materialize(edges.where("a != b"), work)
+        for step in count():
+            merges = materialize(_lowest_neighbours(edges, step), work)
+            steps.append(merges)
+            edges = materialize(_without_loops_and_repeats(_renamed(_renamed(edges, "a", merges), "b", merges)), work)
+            if edges.isEmpty():
+                break
+        # The later steps are the smaller ones, so they are combined first.
+        labels = steps.pop()
+        while len(steps) > 1:
+            labels = materialize(_renamed(steps.pop(), "component", labels), work)
+        return materialize(_renamed(steps.pop(), "component", labels) if steps else labels)
 
 
 def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
@@ -38,7 +42,8 @@ def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("id")) for end in ("a", "b")]
+    ranks = {end: F.xxhash64(end, F.lit(step)) if step else F.lit(0) for end in ("a", "b")}
+    ends = [F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items()]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 

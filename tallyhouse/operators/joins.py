@@ -1,7 +1,6 @@
 """Joins from facts to a dimension that stay balanced when one key holds a large share of the facts.
 
-A dimension has one row per key and may be of any size. It is broadcast only if it is within the session's
-``spark.sql.autoBroadcastJoinThreshold``.
+A dimension has one row per key and may be of any size. Nothing is broadcast without a check of its size.
 """
 
 from collections.abc import Sequence
@@ -10,46 +9,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sums
-from tallyhouse.operators.skew import fair_shares, hot_key_test
+from tallyhouse.operators.sizes import fits_broadcast, fits_hash_join
+from tallyhouse.operators.skew import pieces_per_key
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for these rows is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def sum_through(
+def join_summed(
     facts: DataFrame, dimension: DataFrame, key: str, measures: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on ``key`` and sum the measures by all the other columns of both sides.
+    """Join on ``key`` for a caller that goes on to aggregate: facts that differ only in their measures may be merged.
 
-    Ahead of a shuffle join the facts are summed per key, so a hot key brings one row per group, not one per fact.
+    They are merged ahead of a shuffle join, so a hot key brings one row per group and not one per fact.
     """
-    groups = [name for name in facts.columns if name != key and name not in measures]
-    attributes = [name for name in dimension.columns if name != key]
     if fits_broadcast(dimension):
-        joined = facts.join(F.broadcast(dimension), key, how)
-    else:
-        joined = facts.groupBy(key, *groups).agg(*sums(*measures)).join(dimension, key, how)
-    return joined.groupBy(*attributes, *groups).agg(*sums(*measures))
+        return facts.join(F.broadcast(dimension), key, how)
+    summed = facts.groupBy(*(name for name in facts.columns if name not in measures)).agg(*sums(*measures))
+    if fits_broadcast(facts):
+        return summed.join(_cut_down(dimension, facts, [key]), key, how)
+    return summed.join(dimension.hint(_shuffle_strategy(dimension)), key, how)
+
+
+def sum_through(
+    facts: DataFrame, dimension: DataFrame, key: str, measures: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on ``key`` and sum the measures by all the other columns of both sides."""
+    groups = [name for name in dimension.columns + facts.columns if name != key and name not in measures]
+    return join_summed(facts, dimension, key, measures, how).groupBy(*groups).agg(*sums(*measures))
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join row by row; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    Ahead of a shuffle join, the facts of hot keys are spread over many salts and their dimension rows are repeated
-    for each.
+    When both sides are large the facts are read twice. The first pass finds the hot keys; their facts are then
+    spread over several salts, and their dimension rows are repeated for each.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    is_hot = None if fits_broadcast(facts) else hot_key_test(facts, keys)
-    if is_hot is None:
-        return facts.join(dimension, keys, how)
+    if fits_broadcast(facts):
+        return facts.join(_cut_down(dimension, facts, keys), keys, how)
 
-    salts = F.when(is_hot, fair_shares(facts)).otherwise(1)
+    strategy, salts = _shuffle_strategy(dimension), pieces_per_key(facts, keys)
+    if salts is None:
+        return facts.join(dimension.hint(strategy), keys, how)
     # The partition number tells identical rows apart and, unlike a random number, is the same when a task is retried.
     salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts))
     repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+    return salted.join(repeated.hint(strategy), [*keys, "salt"], how).drop("salt")
+
+
+def _cut_down(dimension: DataFrame, few_facts: DataFrame, keys: list[str]) -> DataFrame:
+    """A small batch picks its rows out of a large dimension, which is then scanned but not shuffled."""
+    return dimension.join(F.broadcast(few_facts.select(*keys).distinct()), keys, "left_semi")
+
+
+def _shuffle_strategy(dimension: DataFrame) -> str:
+    """Hashing the dimension spares the facts a sort, but only a merge join can spill."""
+    return "shuffle_hash" if fits_hash_join(dimension) else "merge"

@@ -16,10 +16,10 @@ def parse_sales(lines: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def parse_sales_or_null(lines: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Like :func:`parse_sales`, but a malformed line keeps its row, with null fields, so that it can be counted."""
+    """Like :func:`parse_sales`, but a malformed line keeps its row, with null fields, and ``line`` stays."""
     line = F.col("line")
     fields = {name: F.when(F.col("well_formed"), value) for name, value in sale_fields(line).items()}
-    sales = lines.withColumn("well_formed", is_sale(line)).withColumns(fields).drop("line", "well_formed")
+    sales = lines.withColumn("well_formed", is_sale(line)).withColumns(fields).drop("well_formed")
     return with_sale_calendar(sales, zone)
 
 

@@ -19,17 +19,22 @@ def with_arrival_date(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"received_date": date, "received_month": F.trunc(date, "month")})
 
 
-class Arrivals:
-    """A batch of delivered rows and the span of dates on which they first arrived."""
-
-    def __init__(self, delivered: DataFrame):
-        self.rows = with_arrival_date(delivered)
-        day_number = F.unix_date("received_date")
-        span = self.rows.agg(F.min(day_number), F.max(day_number)).first()
-        first, last = (F.date_from_unix_date(F.lit(day)) for day in span)
-        in_months = F.col("received_month").between(F.trunc(first, "month"), last)
-        self._in_span = in_months & F.col("received_date").between(first, last)
-
-    def unseen(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Of ``rows`` derived from this batch, one per ``line_id`` that is not in ``stored``."""
-        return rows.distinct().join(stored.where(self._in_span).select("line_id"), "line_id", "left_anti")
+def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row for each ``line_id`` of a batch that is not stored."""
+    return without_ids(batch, ids_arrived_with(batch, stored))
+
+
+def without_ids(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row for each ``line_id`` that is not among those seen. Copies are merged before they are shuffled."""
+    return rows.dropDuplicates(["line_id"]).join(seen, "line_id", "left_anti")
+
+
+def ids_arrived_with(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored ``line_id`` values of the dates on which a batch arrived. The calendar bounds those dates."""
+    days = [day for (day,) in batch.select(F.unix_date("received_date")).distinct().collect()]
+    if not days:
+        return stored.select("line_id").limit(0)
+    dates = [f"date_from_unix_date({day})" for day in days]
+    months = [f"trunc({date}, 'month')" for date in dates]
+    on_those_dates = f"received_month IN ({', '.join(months)}) AND received_date IN ({', '.join(dates)})"
+    return stored.where(on_those_dates).select("line_id")

@@ -40,6 +40,11 @@ def roll_up(
     return totals.select(grain_of(key, levels).alias("grain"), *totals.columns)
 
 
+def roll_up_hours(hours: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Sum measures at all five grains, from rows with a ``state`` and an ``hour_number``."""
+    return roll_up(with_calendar(hours), sums(*measures))
+
+
 def cascade(hours: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The sums of :func:`roll_up`, each grain computed from the one below it.
 
@@ -59,7 +64,7 @@ def hour_totals(sales: DataFrame, states: DataFrame) -> DataFrame:
 
 def five_grain_totals(sales: DataFrame, states: DataFrame, measures: Sequence[str] = ("sales",)) -> DataFrame:
     """The figures of the report: exact ``sales``, and ``sale_count`` if asked for, per state and period with sales."""
-    return roll_up(hour_totals(sales, states), sums(*measures))
+    return roll_up_hours(state_totals(sales, states, "hour_number"), measures)
 
 
 def fill_months(days: DataFrame, measure: str) -> DataFrame:

@@ -1,31 +1,45 @@
 """Finding the keys that would overload a task."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizes import shuffle_partitions
+
 _SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 5
+_MIN_SAMPLED_ROWS = 4
+# A key's fair share of the rows is a quarter of a shuffle partition.
 _SHARES_PER_PARTITION = 4
 
 
-def fair_shares(rows: DataFrame) -> int:
-    """Into how many equal shares the rows must fall for one share to be a small part of a shuffle partition."""
-    return _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with more than a fair share of the rows; None if there are none.
+def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces a key's rows must be cut for none to exceed a fair share; None if no key is hot.
 
-    No more keys than there are shares can exceed one, which bounds what is collected. The keys are found in a
-    sample, so the condition may decide where rows go but never which rows come out.
+    It is 1 for all but the hot keys, and no more keys than there are shares can be hot, which bounds what is
+    collected. The keys are found in a sample, so the result may decide where rows go but never which rows come out.
     """
-    shares = fair_shares(rows)
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(rows)
     fingerprint = f"xxhash64({', '.join(keys)})"
-    sample = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(_SAMPLE_FRACTION, seed=0)
+    sample = rows.sample(_SAMPLE_FRACTION, seed=0).selectExpr(f"{fingerprint} AS fingerprint")
     counts = sample.rollup("fingerprint").count().orderBy(F.desc("count"), F.asc_nulls_first("fingerprint"))
     sampled = dict(counts.limit(shares + 1).collect())
-    enough = max(sampled.pop(None, 0) / shares, _MIN_SAMPLED_ROWS)
-    hot = [f"{value}L" for value, count in sampled.items() if count >= enough]
-    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
+    fair_share = max(sampled.pop(None, 0) / shares, _MIN_SAMPLED_ROWS)
+    hot = {value: count for value, count in sampled.items() if count > fair_share}
+    if not hot:
+        return None
+
+    # Rounding up to a power of two keeps the expression to a few set lookups, however many keys are hot.
+    by_pieces = defaultdict(list)
+    for value, count in hot.items():
+        by_pieces[2 ** math.ceil(math.log2(count / fair_share))].append(value)
+    result = F.when(~_is_among(fingerprint, list(hot)), 1)
+    for pieces, values in by_pieces.items():
+        result = result.when(_is_among(fingerprint, values), pieces)
+    return result
+
+
+def _is_among(fingerprint: str, values: Sequence[int]) -> Column:
+    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in values)})")

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, sum_through
+from tallyhouse.operators.sizes import fits_broadcast
+from tallyhouse.sources.scratch import materialize
 
 
 def customer_states(customers: DataFrame) -> DataFrame:
@@ -32,8 +34,15 @@ def with_state(sales: DataFrame, states: DataFrame, how: str = "inner") -> DataF
 
 
 def orphans(sales: DataFrame, states: DataFrame) -> DataFrame:
-    """The sales of unknown customers."""
-    return lookup(sales, states.select("cust_id"), ["cust_id"], "left_anti")
+    """The sales of unknown customers.
+
+    With a large master the unknown ids are found first. They are usually few enough to spare the sales a shuffle.
+    """
+    known = states.select("cust_id")
+    if fits_broadcast(states):
+        return lookup(sales, known, ["cust_id"], "left_anti")
+    unknown = materialize(buyers(sales).join(known, "cust_id", "left_anti"))
+    return lookup(sales, unknown, ["cust_id"], "left_semi")
 
 
 def state_totals(sales: DataFrame, states: DataFrame, *by: Column | str, how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import utc_date
 from tallyhouse.functions.numbers import or_zero, sum_where, wrap_int32
 from tallyhouse.operators.parsing import parse_sales_or_null
-from tallyhouse.operators.rollup import GRAINS, five_grain_totals
+from tallyhouse.operators.rollup import GRAINS, five_grain_totals, roll_up_hours
 from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import materialize
@@ -22,15 +22,20 @@ def find_overflows(totals: DataFrame) -> DataFrame:
     return totals.withColumn("wrapped_sales", wrap_int32(F.col("sales"))).where("wrapped_sales != sales")
 
 
-def control_totals(sales_lines: DataFrame, states: DataFrame) -> DataFrame:
-    """Account for every row delivered on a date as malformed, orphaned or reported."""
+def tally_deliveries(sales_lines: DataFrame, states: DataFrame) -> DataFrame:
+    """``sale_count`` and ``sales`` per ``received_date``, ``state`` and ``hour_number``, with no line left out.
+
+    Sales of unknown customers have a null state, and malformed lines a null hour as well.
+    """
     received_date = utc_date(F.col("received_at")).alias("received_date")
-    is_malformed = F.col("amount").isNull().alias("is_malformed")
-    totals = state_totals(parse_sales_or_null(sales_lines), states, received_date, is_malformed, how="left")
+    return state_totals(parse_sales_or_null(sales_lines), states, received_date, "hour_number", how="left")
 
-    malformed, reported = F.col("is_malformed"), F.col("state").isNotNull()
+
+def control_totals(tallies: DataFrame) -> DataFrame:
+    """Account for every row delivered on a date as malformed, orphaned or reported."""
+    malformed, reported = F.col("hour_number").isNull(), F.col("state").isNotNull()
     orphaned = ~malformed & ~reported
-    return totals.groupBy("received_date").agg(
+    return tallies.groupBy("received_date").agg(
         F.sum("sale_count").alias("row_count"),
         or_zero(sum_where(malformed, "sale_count")).alias("malformed"),
         or_zero(sum_where(orphaned, "sale_count")).alias("orphaned"),
@@ -59,7 +64,7 @@ def overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals that prove every delivered sales line to be in the report or accounted for."""
     inputs = Inputs(spark, data_dir)
-    states = materialize(inputs.states())
-    controls = materialize(control_totals(inputs.table("sales_text"), states))
-    verify_totals(five_grain_totals(inputs.sales(), states), controls)
+    tallies = materialize(tally_deliveries(inputs.table("sales_text"), inputs.states()))
+    controls = control_totals(tallies)
+    verify_totals(roll_up_hours(tallies.where(F.col("state").isNotNull()), ["sales"]), controls)
     return controls

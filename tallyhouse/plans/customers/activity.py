@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import month_number
-from tallyhouse.functions.numbers import or_zero, sums
+from tallyhouse.functions.numbers import sums
 from tallyhouse.operators.states import buyers
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store, Table
 
 DORMANT_CUSTOMERS = Table("dormant_customers", "cust_id string, state string")
@@ -20,16 +21,14 @@ DORMANT_CUSTOMERS = Table("dormant_customers", "cust_id string, state string")
 
 def measure_activation(store: Store, sales: DataFrame, states: DataFrame) -> DataFrame:
     """Store the customers who never bought, and return per state how many did and did not."""
-    never_bought = store.publish(DORMANT_CUSTOMERS, states.join(buyers(sales), "cust_id", "left_anti"))
-    customers = states.groupBy("state").agg(F.count("*").alias("customers"))
-    dormant = never_bought.groupBy("state").agg(F.count("*").alias("dormant"))
-    transacting = F.col("customers") - or_zero("dormant")
-    return customers.join(dormant, "state", "left").select(
-        "state",
-        "customers",
+    customers = materialize(states.join(buyers(sales).withColumn("bought", F.lit(True)), "cust_id", "left"))
+    store.publish(DORMANT_CUSTOMERS, customers.where(F.col("bought").isNull()))
+    signed_up, transacting = F.count("*"), F.count("bought")
+    return customers.groupBy("state").agg(
+        signed_up.alias("customers"),
         transacting.alias("transacting"),
-        or_zero("dormant").alias("dormant"),
-        (transacting / F.col("customers")).alias("activation_rate"),
+        (signed_up - transacting).alias("dormant"),
+        (transacting / signed_up).alias("activation_rate"),
     )
 
 

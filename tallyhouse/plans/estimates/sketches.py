@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.calendar import LEVELS
+from tallyhouse.functions.calendar import LEVELS, date_parts
 from tallyhouse.functions.numbers import sums
+from tallyhouse.operators.joins import join_summed
 from tallyhouse.operators.rollup import roll_up
 from tallyhouse.operators.states import with_state
 from tallyhouse.plans.inputs import Inputs
@@ -15,8 +16,8 @@ DAILY_SKETCHES = Table("daily_sketches", "state string, year int, month int, day
 
 # HyperLogLog with 2**14 registers: at most 16 KB, with a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile is off by at most one position in this many.
-_RANK_ACCURACY = 1000
+# A KLL sketch of this size takes about 50 KB and misplaces a quantile by up to 0.14% of the positions.
+_KLL_SIZE = 2048
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The frequent-items sketch overcounts by at most 3.5 / size of the rows, here under 0.1%.
 _TRACKED_CUSTOMERS = 4096
@@ -25,9 +26,11 @@ _TRACKED_CUSTOMERS = 4096
 def daily_sketches(sales: DataFrame, states: DataFrame) -> DataFrame:
     """Per state and day, the exact ``sale_count`` and a ``sketch`` of the customers."""
     # The ids are hashed first because the sketch would skip the empty one.
-    sketch = F.hll_sketch_agg(F.xxhash64("cust_id"), _REGISTER_BITS)
-    booked = with_state(sales.select("cust_id", *LEVELS[:3]), states)
-    return booked.groupBy("state", *LEVELS[:3]).agg(F.count("*").alias("sale_count"), sketch.alias("sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64("cust_id"), _REGISTER_BITS).alias("sketch")
+    counted = sales.select("cust_id", "sale_date", F.lit(1).alias("sale_count"))
+    booked = join_summed(counted, states, "cust_id", ["sale_count"])
+    days = booked.groupBy("state", "sale_date").agg(*sums("sale_count"), sketch)
+    return days.withColumns(date_parts(F.col("sale_date"))).drop("sale_date")
 
 
 def estimate_customers(sketches: DataFrame) -> DataFrame:
@@ -37,11 +40,18 @@ def estimate_customers(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_percentiles(sales: DataFrame, states: DataFrame) -> DataFrame:
-    """Amounts within a thousandth, by rank, of the median, ``p90`` and ``p99`` per state and its years and months."""
+    """Amounts close, by rank, to the median, ``p90`` and ``p99`` per state and its years and months.
+
+    Each sale enters its month's sketch only; the years and states merge the sketches of their months.
+    """
     booked = with_state(sales.select("cust_id", "year", "month", "amount"), states)
-    estimates = F.percentile_approx("amount", list(_QUANTILES.values()), _RANK_ACCURACY).alias("estimates")
-    periods = roll_up(booked, [F.count("*").alias("sale_count"), estimates], levels=LEVELS[:2])
-    named = {name: F.col("estimates")[index] for index, name in enumerate(_QUANTILES)}
+    months = booked.groupBy("state", "year", "month").agg(
+        F.count("*").alias("sale_count"), F.kll_sketch_agg_bigint("amount", _KLL_SIZE).alias("sketch")
+    )
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(_QUANTILES.values()))).alias("estimates")
+    periods = roll_up(months, [*sums("sale_count"), estimates], levels=LEVELS[:2])
+    named = {name: F.col("estimates")[index].cast("int") for index, name in enumerate(_QUANTILES)}
     return periods.withColumns(named).drop("estimates")
 
 

@@ -1,12 +1,14 @@
 """The inputs of the jobs, as found in a folder of Parquet tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.parsing import parse_customers, parse_sales, parse_updates
 from tallyhouse.operators.states import customer_states
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.text import write_lines
 
@@ -42,8 +44,10 @@ class Inputs:
         """The well-formed, dated customer updates."""
         return parse_updates(self.table("customer_update_text"))
 
-    def text_folder(self, name: str) -> str:
-        """Export a table's lines as plain text files, for the jobs that read folders, and return where they are."""
-        folder = scratch_path(self.spark, name)
-        write_lines(self.table(name), folder)
-        return folder
+    @contextmanager
+    def as_text_folders(self, *names: str) -> Iterator[list[str]]:
+        """The lines of tables as folders of plain text files, for the length of a block."""
+        with scratch_folder(self.spark) as work:
+            for name in names:
+                write_lines(self.table(name), (work / name).path)
+            yield [(work / name).path for name in names]

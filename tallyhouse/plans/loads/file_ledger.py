@@ -1,13 +1,16 @@
 """Loading delivered files whole or not at all, each once."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.parsing import parse_sales, parse_sales_or_null
+from tallyhouse.operators.sizes import estimated_bytes
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.sources.tables import SCHEMAS
 
@@ -19,17 +22,28 @@ LOADED_SALES = Table("sales", "line_id bigint, file_name string, cust_id string,
 REJECTED_LINES = Table("rejected", f"{SCHEMAS['sales_text']}, copies bigint")
 
 
-def load_files(store: Store, lines: DataFrame) -> None:
+def load_files(store: Store, lines: DataFrame, bytes_per_commit: int = 2**38) -> None:
     """Load the files that are not in the ledger yet; one malformed line rejects its whole file.
 
-    The sales, the rejected lines and the ledger entries are one commit, so a stopped load has loaded nothing and
-    can be run again. Call this once per group of files to keep the progress of a very long load.
+    The files go in groups of about ``bytes_per_commit``. A group's sales, rejected lines and ledger entries are one
+    commit, so a stopped load keeps the groups that it finished and nothing of the others.
     """
+    groups = max(1, math.ceil(estimated_bytes(lines) / bytes_per_commit))
     unlisted = lookup(lines, store.read(LEDGER).select("file_name"), ["file_name"], "left_anti")
-    once = materialize(unlisted.groupBy(*lines.columns).agg(F.count("*").alias("copies")))
+    once = unlisted.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    # A constant spares the write its sort.
+    group = F.pmod(F.xxhash64("file_name"), F.lit(groups)) if groups > 1 else F.lit(0)
+    with scratch_folder(store.spark) as work:
+        staged = work / "lines"
+        once.withColumn("group", group).write.partitionBy("group").parquet(staged.path)
+        for name in staged.names():
+            _load_group(store, store.spark.read.schema(once.schema).parquet((staged / name).path))
+
+
+def _load_group(store: Store, lines: DataFrame) -> None:
     with store.commit("files") as commit:
-        entries = commit.append(LEDGER, _ledger_entries(once))
-        judged = lookup(once, entries.select("file_name", "status"), ["file_name"])
+        entries = commit.append(LEDGER, _ledger_entries(lines))
+        judged = lookup(lines, entries.select("file_name", "status"), ["file_name"])
         commit.append(LOADED_SALES, parse_sales(judged.where(F.col("status") == "loaded")))
         commit.append(REJECTED_LINES, judged.where(F.col("status") == "rejected"))
 

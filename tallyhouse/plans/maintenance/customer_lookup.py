@@ -7,7 +7,7 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.lines import customer_fault
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.parsing import parse_updates
-from tallyhouse.operators.redelivery import ARRIVAL_PARTITION, ARRIVAL_SCHEMA, Arrivals
+from tallyhouse.operators.redelivery import ARRIVAL_PARTITION, ARRIVAL_SCHEMA, unseen, with_arrival_date
 from tallyhouse.operators.states import last_update
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.store import Commit, Store, Table
@@ -41,10 +41,9 @@ def upsert_updates(commit: Commit, lines: DataFrame) -> None:
     A row keeps the ``changed_at`` and ``line_id`` of the update behind its state, so an older update that arrives
     later is counted but changes no state.
     """
-    arrivals = Arrivals(lines)
     reason = F.coalesce(customer_fault(F.col("line")), F.when(F.col("changed_at").isNull(), "undated"))
-    unseen = arrivals.unseen(arrivals.rows, commit.store.read(UPDATE_LOG))
-    logged = commit.append(UPDATE_LOG, unseen.withColumn("set_aside", reason))
+    new = unseen(with_arrival_date(lines), commit.store.read(UPDATE_LOG))
+    logged = commit.append(UPDATE_LOG, new.withColumn("set_aside", reason))
 
     changes = parse_updates(logged).groupBy("cust_id").agg(last_update().alias("update"), F.count("*").alias("added"))
     # The semi-join lets a small batch pick its rows out of a large lookup without shuffling the lookup.

@@ -7,11 +7,11 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import DAY, HOUR, first_second_from, hour_number
 from tallyhouse.functions.numbers import or_zero, sale_totals, sums
 from tallyhouse.operators.joins import lookup, sum_through
-from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals, roll_up, with_calendar
+from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals, roll_up_hours
 from tallyhouse.operators.running import running
 from tallyhouse.operators.states import last_update, updated_states
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached, materialize
 from tallyhouse.sources.store import Store, Table
 
 STATE_HISTORY = Table(
@@ -55,7 +55,7 @@ def totals_as_they_happened(sales: DataFrame, states: DataFrame, updates: DataFr
 
     booked = moments.where(~is_mover).unionByName(_follow_updates(moments.where(is_mover), updates))
     hours = booked.groupBy("state", hour_number(F.col("epoch")).alias("hour_number")).agg(*sums("sales"))
-    return roll_up(with_calendar(hours), sums("sales"))
+    return roll_up_hours(hours, ["sales"])
 
 
 def _follow_updates(moments: DataFrame, updates: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def _adjustments(sales: DataFrame, booked_states: DataFrame, updates: DataFrame)
     count, total = F.col("sale_count"), F.col("sales")
     postings = F.stack(F.lit(2), "old_state", -count, -total, "new_state", count, total)
     hours = moved.select("hour_number", postings.alias("state", "sale_count", "sales"))
-    return roll_up(with_calendar(hours.where(F.col("state").isNotNull())), sums("sale_count", "sales"))
+    return roll_up_hours(hours.where(F.col("state").isNotNull()), ["sale_count", "sales"])
 
 
 @job
@@ -133,7 +133,8 @@ def rollup_state_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_restate_moves(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Restate the stored totals after the customer updates and list every figure that changes."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    sales, states = inputs.sales(), inputs.states()
-    start_counted_totals(store, sales, states)
-    restate(store, sales, states, inputs.updates(), "customer-updates")
+    sales = inputs.sales()
+    with cached(inputs.states()) as states:
+        start_counted_totals(store, sales, states)
+        restate(store, sales, states, inputs.updates(), "customer-updates")
     return store.read(RESTATEMENTS).drop("restatement")

@@ -8,6 +8,7 @@ from tallyhouse.functions.numbers import or_zero, sums
 from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals
 from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Store, Table
 
 STORED_SALES = Table("sales", "line_id bigint, cust_id string, epoch bigint, amount int, origin string")
@@ -20,9 +21,15 @@ DAILY_TOTALS = Table(
 
 
 def append_unseen_sales(store: Store, sales: DataFrame, origin: str) -> None:
-    """Store each ``line_id`` that is not stored yet, once, marked with its ``origin``. Stored rows never change."""
-    delivered = sales.select("line_id", "cust_id", "epoch", "amount").distinct()
-    unseen = delivered.join(store.read(STORED_SALES).select("line_id"), "line_id", "left_anti")
+    """Store each ``line_id`` that is not stored yet, once, marked with its ``origin``. Stored rows never change.
+
+    Only the stored ids within the delivery's range of ids are compared with it.
+    """
+    unseen = sales.select("line_id", "cust_id", "epoch", "amount").dropDuplicates(["line_id"])
+    if store.live_writes(STORED_SALES):
+        lowest, highest = sales.agg(F.min("line_id"), F.max("line_id")).first()
+        nearby = store.read(STORED_SALES).where(F.col("line_id").between(F.lit(lowest), F.lit(highest)))
+        unseen = unseen.join(nearby.select("line_id"), "line_id", "left_anti")
     with store.commit(origin) as commit:
         commit.append(STORED_SALES, unseen.withColumn("origin", F.lit(origin)))
 
@@ -76,9 +83,9 @@ def sales_append_once(spark: SparkSession, data_dir: str, target: str | None = N
 def rollup_incremental_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the five-grain totals, then merge the next delivery in without reading the old sales again."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    states = inputs.states()
-    merge_delivery(store, inputs.sales(), states, "base")
-    merge_delivery(store, inputs.delivery(), states, "delta")
+    with cached(inputs.states()) as states:
+        merge_delivery(store, inputs.sales(), states, "base")
+        merge_delivery(store, inputs.delivery(), states, "delta")
     return store.read(MERGED_TOTALS)
 
 
@@ -86,7 +93,9 @@ def rollup_incremental_merge(spark: SparkSession, data_dir: str, target: str | N
 def month_partition_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store daily totals, then rebuild only the months that the next delivery's new and late sales fall into."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    sales, states = inputs.sales(), inputs.states()
-    store_daily_totals(store, sales, states)
-    backfill_months(store, sales, inputs.delivery(), states)
+    sales = inputs.sales()
+    with cached(inputs.states()) as states:
+        if not store.live_writes(DAILY_TOTALS):
+            store_daily_totals(store, sales, states)
+        backfill_months(store, sales, inputs.delivery(), states)
     return store.read(DAILY_TOTALS).drop(*DAILY_TOTALS.partition_by)

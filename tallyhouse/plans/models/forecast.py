@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.models.seasons import Seasons, fit_seasons
@@ -64,13 +63,11 @@ def _with_unseen_months(seasons: Seasons) -> Seasons:
 def _typical_yield(past: DataFrame) -> Column:
     """The median of ``sales / expected`` on the past days whose ``expected`` was in the nearest size class.
 
-    A class spans a factor of two, so there are at most a few dozen.
+    A class spans a factor of two, so there are at most a few dozen. Together they hold half a year of days per state.
     """
     size_class = F.floor(F.log2(F.greatest("expected", F.lit(2.0**-10))))
-    yields = past.where(F.col("expected") > 0).select(
-        size_class.alias("size_class"), (F.col("sales") / F.col("expected")).try_cast("bigint").alias("amount")
-    )
-    medians = exact_percentiles(yields.dropna(), ["size_class"], "amount", {"median": 50}).collect()
+    classes = past.where(F.col("expected") > 0).groupBy(size_class.alias("size_class"))
+    medians = classes.agg(F.median(F.col("sales") / F.col("expected")).alias("median")).collect()
     choices = [F.array(F.abs(size_class - row.size_class), F.lit(row.median)) for row in medians]
     return F.array_min(F.array(*choices))[1] if choices else F.lit(0)
 

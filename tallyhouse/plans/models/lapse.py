@@ -6,49 +6,60 @@ day, and learns who then stayed away until the cutoff. It is applied to the same
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.numbers import sum_where
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached, materialize
+from tallyhouse.sources.scratch import materialize
 
 _LOOKBACK_DAYS = (30, 90, 180, 365)
+# Rounded weights do not depend on the order in which the tasks' sums were added.
+_WEIGHT_DIGITS = 5
 
 
 def predict_lapses(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """For each customer with a sale before the cutoff, the ``risk`` of none within the horizon, and the outcome."""
-    visits = materialize(sales.groupBy("cust_id", "sale_date").agg(F.count("*").alias("sale_count")))
-    customers = describe_customers(visits, cutoff, horizon_days)
-    with cached(describe_customers(visits, cutoff - timedelta(horizon_days), horizon_days)) as past:
-        seen, lapsed = past.agg(F.count("*"), F.count_if("lapsed")).first()
-        if 0 < lapsed < seen:
-            model = LogisticRegression(regParam=1e-3, maxIter=30).fit(past.withColumn("label", F.expr("int(lapsed)")))
-            scored = model.transform(customers).withColumn("risk", vector_to_array("probability")[1])
-        else:
-            # With one outcome there is nothing to tell apart; the rule of succession gives everyone's risk.
-            scored = customers.withColumn("risk", F.lit((lapsed + 1) / (seen + 2)))
-    return scored.select("cust_id", "prior_count", "lapsed", "risk")
-
-
-def describe_customers(visits: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
-    """``features`` from a customer's days with sales before ``as_of``, and whether the horizon then stayed empty."""
+    visits = sales.groupBy("cust_id", "sale_date").agg(F.count("*").alias("sale_count"))
+    described = visits.groupBy("cust_id").agg(
+        _description(cutoff - timedelta(horizon_days), horizon_days).alias("earlier"),
+        _description(cutoff, horizon_days).alias("now"),
+    )
+    customers = materialize(described.where("now.prior_count > 0"))
+    risk = _fit_risk(customers.select("earlier.*").where("prior_count > 0"))
+    return customers.select("cust_id", "now.*").select("cust_id", "prior_count", "lapsed", risk.alias("risk"))
+
+
+def _description(as_of: date, horizon_days: int) -> Column:
+    """``features`` of a customer's days with sales before ``as_of``, and whether the horizon then stayed empty."""
     age = F.datediff(F.lit(as_of), "sale_date")
     past_age = F.when(age > 0, age)
     silence, tenure, days = F.min(past_age), F.max(past_age), F.count(past_age)
     # How many days with sales the customer's own pace would have brought during the silence.
     missed = silence * days / (tenure - silence + _LOOKBACK_DAYS[0])
     recent = [F.count_if(age.between(1, lookback)) for lookback in _LOOKBACK_DAYS]
-    features = F.array(*(F.log1p(value) for value in (silence, tenure, days, missed, *recent)))
-    customers = visits.groupBy("cust_id").agg(
+    return F.struct(
         sum_where(age > 0, "sale_count").alias("prior_count"),
         (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("lapsed"),
-        features.alias("features"),
+        F.array(*(F.log1p(value) for value in (silence, tenure, days, missed, *recent))).alias("features"),
     )
-    return customers.where(F.col("prior_count") > 0).withColumn("features", array_to_vector("features"))
+
+
+def _fit_risk(examples: DataFrame) -> Column:
+    """The chance of lapsing as an expression of ``features``, by logistic regression."""
+    seen, lapsed = examples.agg(F.count("*"), F.count_if("lapsed")).first()
+    if lapsed in (0, seen):
+        # With one outcome there is nothing to tell apart; the rule of succession gives everyone's risk.
+        return F.lit((lapsed + 1) / (seen + 2))
+    # With so few features, reweighted least squares needs a fifth of the passes that gradient steps do.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-2)
+    model = regression.fit(examples.select(array_to_vector("features").alias("features"), F.expr("int(lapsed) label")))
+    intercept, *weights = (round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
+    log_odds = sum((F.col("features")[index] * weight for index, weight in enumerate(weights)), F.lit(intercept))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 @job

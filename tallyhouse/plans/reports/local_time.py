@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import hour_number, wall_clock
-from tallyhouse.functions.numbers import sums
-from tallyhouse.operators.rollup import five_grain_totals, roll_up, with_calendar
+from tallyhouse.operators.rollup import five_grain_totals, roll_up_hours
 from tallyhouse.operators.states import with_state
 from tallyhouse.plans.inputs import Inputs
 
@@ -18,12 +17,13 @@ def totals_in_local_time(sales: DataFrame, states: DataFrame, state_zones: DataF
     booked = with_state(sales.select("cust_id", "epoch", "amount"), states).join(F.broadcast(zones), "state", "left")
     local_hour = hour_number(_local_clock(_known_zones(zones))).alias("hour_number")
     hours = booked.groupBy("state", local_hour).agg(F.sum("amount").alias("sales"))
-    return roll_up(with_calendar(hours), sums("sales"))
+    return roll_up_hours(hours, ["sales"])
 
 
 def _known_zones(zones: DataFrame) -> list[str]:
-    available = zones.sparkSession._jvm.java.time.ZoneId.getAvailableZoneIds()
-    return sorted(zone for zone in {row.time_zone for row in zones.collect()} if zone and available.contains(zone))
+    """The listed zones that Spark can build a timestamp in."""
+    known = zones.where("try_make_timestamp(2000, 1, 1, 0, 0, 0, time_zone) IS NOT NULL")
+    return sorted({row.time_zone for row in known.collect()})
 
 
 def _local_clock(zones: list[str]) -> Column:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.lines import is_customer
-from tallyhouse.functions.numbers import or_zero, sum_where, sums
+from tallyhouse.functions.numbers import or_zero, sum_where
 from tallyhouse.functions.report_lines import CLASSIC, CORRECTED, HEADER, Layout, text_order, total_line
 from tallyhouse.operators.parsing import parse_customers, parse_sales_or_null
-from tallyhouse.operators.rollup import roll_up, with_calendar
+from tallyhouse.operators.rollup import roll_up_hours
 from tallyhouse.operators.states import customer_states, state_totals
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import cached, scratch_path
@@ -72,8 +72,7 @@ def write_report(
         checks = _run_checks(customer_lines, hours)
         if failed := [check for check in checks if check.failed and check.check_name in required]:
             raise ChecksFailed(checks, failed)
-        totals = roll_up(with_calendar(hours.where(F.col("state").isNotNull())), sums("sales"))
-        write_totals(totals, output_folder, layout)
+        write_totals(roll_up_hours(hours.where(F.col("state").isNotNull()), ["sales"]), output_folder, layout)
     for check in checks:
         log.log(logging.WARNING if check.failed else logging.INFO, "%s", check)
     return checks
@@ -103,30 +102,34 @@ def _run_checks(customer_lines: DataFrame, hours: DataFrame) -> list[Check]:
 @job
 def sales_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The text report in its established layout, with seven-field year lines and 32-bit sums, line by line."""
-    customers, sales, output = _folders(spark, data_dir, target)
-    write_report(spark, customers, sales, output)
+    output = target or scratch_path(spark, "report")
+    _report_from_tables(spark, data_dir, output)
     return read_numbered_lines(spark, output)
 
 
 @job
 def sales_report_corrected(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The text report with six fields on every line and exact sums, so that any delimited reader can load it."""
-    customers, sales, output = _folders(spark, data_dir, target)
-    write_report(spark, customers, sales, output, layout=CORRECTED)
+    output = target or scratch_path(spark, "report")
+    _report_from_tables(spark, data_dir, output, layout=CORRECTED)
     return read_numbered_lines(spark, output)
 
 
 @job
 def sales_report_strict(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the text report only if every line is well-formed and every customer known; return the verdict."""
+    output = target or scratch_path(spark, "report")
     try:
-        checks, published = write_report(spark, *_folders(spark, data_dir, target), required=CHECK_NAMES), True
+        checks, published = _report_from_tables(spark, data_dir, output, required=CHECK_NAMES), True
     except ChecksFailed as refusal:
         log.warning("%s", refusal)
         checks, published = refusal.checks, False
     return spark.createDataFrame(pa.Table.from_pylist([{**asdict(check), "published": published} for check in checks]))
 
 
-def _folders(spark: SparkSession, data_dir: str, target: str | None) -> tuple[str, str, str]:
-    inputs, output = Inputs(spark, data_dir), target or scratch_path(spark, "report")
-    return inputs.text_folder("customer_text"), inputs.text_folder("sales_text"), output
+def _report_from_tables(
+    spark: SparkSession, data_dir: str, output: str, layout: Layout = CLASSIC, required: Collection[str] = ()
+) -> list[Check]:
+    require_absent(spark, output)
+    with Inputs(spark, data_dir).as_text_folders("customer_text", "sales_text") as (customers, sales):
+        return write_report(spark, customers, sales, output, layout=layout, required=required)

@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,32 +16,38 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether anything is at this location."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark's readers skip; none if it does not exist."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def create(self) -> None:
+        """Make this folder and any that are missing above it."""
+        file_system, path = self.resolve()
+        file_system.mkdirs(path)
+
     def create_marker(self, name: str) -> None:
         """Create an empty file inside. Fails if it is already there."""
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name).resolve()
         file_system.create(path, False).close()
 
     def move_to(self, target: "Folder") -> None:
         """Rename to a location that is still free."""
-        file_system, path = self._resolve()
-        _, target_path = target._resolve()
+        file_system, path = self.resolve()
+        _, target_path = target.resolve()
         if file_system.exists(target_path):
             raise FileExistsError(target.path)
         file_system.mkdirs(target_path.getParent())
         if not file_system.rename(path, target_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def _resolve(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's ``FileSystem`` and ``Path`` for this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder named by ``spark.checkpoint.dir``.
@@ -23,9 +25,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table. This cuts their lineage and tells the planner their real size."""
-    path = scratch_path(rows.sparkSession, "rows")
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """Make a folder under a new, random name for the length of a block, and remove that folder when it ends."""
+    folder = Folder(spark, scratch_path(spark, "work"))
+    folder.create()
+    try:
+        yield folder
+    finally:
+        file_system, path = folder.resolve()
+        file_system.delete(path, True)
+
+
+def materialize(rows: DataFrame, inside: Folder | None = None) -> DataFrame:
+    """Compute rows once into a scratch table. This cuts their lineage and tells the planner their real size.
+
+    The table lasts as long as the folder it is ``inside``. Without one it stays, because a lazy result may read it.
+    """
+    path = (inside / uuid.uuid4().hex).path if inside else scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -42,6 +42,11 @@ class Table:
         """The type of each column, by name."""
         return dict(column.split() for column in self.schema.split(","))
 
+    @property
+    def casts(self) -> list[str]:
+        """The SQL expressions that select the columns in their order and with their types."""
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()]
+
 
 class Store:
     """A folder of tables that one job maintains together. Without a path, a new one in the shared scratch folder."""
@@ -82,6 +87,19 @@ class Store:
             rows = self.scan(table, writes)
         return rows.drop("commit")
 
+    def create_view(self, table: Table, name: str) -> None:
+        """Point a catalog view at a table that was last written whole, so that SQL users can query it by name."""
+        writes = self.live_writes(table)
+        if len(writes) != 1:
+            raise ValueError(f"{table.name} is stored in {len(writes)} pieces; compact it first")
+        path = (self.folder / table.name / writes[0]).path.replace("`", "``")
+        columns = ", ".join(table.casts)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many commits have added to as one piece."""
+        self.publish(table, self.read(table))
+
     def live_writes(self, table: Table) -> list[str]:
         """The folders that the table is read from, oldest first. Its other folders are superseded or unfinished."""
         commits = self._commits()
@@ -124,9 +142,9 @@ class Commit:
         """Make these rows the whole table."""
         return self._write(table, rows, _REPLACE)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table."""
-        return self._write(table, rows, _APPEND)
+    def append(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Add rows to the table. Rows that fall into few partitions need no shuffle to ``gather`` each."""
+        return self._write(table, rows, _APPEND, gather)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the partitions that these rows fall into and leave the others' files as they are."""
@@ -139,10 +157,10 @@ class Commit:
         untouched = _without_keys(self.store.read(table), rows, table.key)
         return self.replace(table, untouched.unionByName(rows.select(*table.types)))
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, mode: str, gather: bool = True) -> DataFrame:
         folder = f"commit={self.id}-{mode}"
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
-        if table.partition_by:
+        typed = rows.selectExpr(*table.casts)
+        if table.partition_by and gather:
             # Gathers each partition into few files, yet splits a large one over many tasks.
             typed = typed.hint("rebalance", *table.partition_by)
         typed.write.partitionBy(*table.partition_by).parquet((self.store.folder / table.name / folder).path)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.running import running
 from tallyhouse.sources.files import Folder
 
+_BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_PARTITION = 2**33
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One ``line`` per line of every file. Unlike a CSV reader this keeps blank lines and gives quotes no meaning."""
@@ -16,7 +19,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write the ``line`` column, in no particular order, to a new folder. A null line becomes a blank one."""
-    lines.select("line").write.text(folder)
+    # Readers drop a byte-order mark at the start of a file, so a line that begins with one needs a second there.
+    line, opens_file = F.col("line"), F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    guarded = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    lines.select(guarded.otherwise(line)).write.text(folder)
 
 
 def write_sorted_lines(

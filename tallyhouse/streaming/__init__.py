@@ -1,5 +1,5 @@
 """Structured Streaming jobs over folders that files keep arriving in.
 
-Each ``start_`` function starts its queries and returns them. Without an ``interval`` they process what has arrived
-and stop; with one they keep running. Started again on the same store, they go on where they left off.
+Each ``start_`` function starts a query and returns it. Without an ``interval`` it processes what has arrived and
+stops; with one it keeps running. Started again on the same store, it goes on where it left off.
 """

@@ -7,16 +7,16 @@ from tallyhouse.catalog import job
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.maintenance.customer_lookup import LOOKUP, start_lookup, upsert_updates
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.feeds import Replay
+from tallyhouse.streaming.feeds import replay
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 
 def start_lookup_updates(
     store: Store, feed: DataFrame, states: DataFrame, interval: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Upsert each batch of updates into a lookup that begins with the master's ``states``. Any order will do."""
     start_lookup(store, states)
-    return [commit_batches(feed, store, "updates", upsert_updates, interval)]
+    return commit_batches(feed, store, "updates", upsert_updates, interval)
 
 
 @job
@@ -24,6 +24,6 @@ def stream_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer-to-state lookup current from a stream of updates that arrive out of order."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
     states = inputs.states()
-    for (feed,) in Replay(inputs, "customer_update_text"):
-        wait_for(start_lookup_updates(store, feed, states))
+    for delivery in replay(inputs, "customer_update_text"):
+        wait_for(start_lookup_updates(store, *delivery.feeds, states))
     return store.read(LOOKUP).select("cust_id", "state", "changed_at", "update_count")

@@ -1,4 +1,4 @@
-"""The watermark that closes hours and visits, and ending a stream so that it closes them all."""
+"""The watermark that closes windows, and ending a stream so that it closes them all."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _END_SIGNAL = "end_of_stream"
@@ -31,7 +33,7 @@ def with_event_time(sales: DataFrame, store: Store, wait_seconds: int) -> DataFr
 
 
 def end_stream(store: Store) -> None:
-    """Declare, once all sales have been processed, that no more will come. The next batch closes all that is open.
+    """Declare, once the last file has arrived, that no more will come. The next run closes all that is open.
 
     The signal is a time beyond every possible sale. Its own window never closes, so it reaches no result.
     """

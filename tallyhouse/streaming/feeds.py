@@ -1,61 +1,69 @@
-"""Folders of arriving files as streams, and the replay of a stored table into such a folder."""
+"""Folders of arriving files as streams, and the replay of stored history into such folders."""
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizes import estimated_bytes
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import SCHEMAS
 
 _MIN_DELIVERIES = 3
-_MAX_ROWS_PER_DELIVERY = 2_000_000_000
+_BYTES_PER_DELIVERY = 2**37
 
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with the columns of the named input table."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+    """Stream the Parquet files that arrive in a folder or below it, with the columns of the named input table."""
+    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
 
 
 def read_text_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream each ``line`` of the text files that arrive in a folder."""
-    return spark.readStream.schema("line string").text(folder)
-
-
-class Replay:
-    """Delivers stored tables to feed folders piece by piece, in ``received_at`` order, to run a stream over history."""
-
-    def __init__(self, inputs: Inputs, *tables: str, as_text: bool = False):
-        self._inputs = inputs
-        self._folders = {table: scratch_path(inputs.spark, f"{table}-feed") for table in tables}
-        self._as_text = as_text
-
-    def __iter__(self) -> Iterator[list[DataFrame]]:
-        """Deliver the next span of time of every table, then yield the tables' streams."""
-        received = F.col("received_at")
-        cuts = [F.timestamp_micros(F.lit(cut)) for cut in self._cuts()]
-        from_cut, up_to_cut = [received >= cut for cut in cuts], [received < cut for cut in cuts]
-        for start, end in zip([F.lit(True), *from_cut], [*up_to_cut, F.lit(True)]):
-            for table, folder in self._folders.items():
-                rows = self._inputs.table(table).where(start & end)
-                writer = rows.select("line").write.format("text") if self._as_text else rows.write.format("parquet")
-                writer.mode("append").save(folder)
-            yield self.feeds()
-
-    def feeds(self) -> list[DataFrame]:
-        """The stream of each table, once something has been delivered."""
-        spark = self._inputs.spark
-        return [
-            read_text_feed(spark, folder) if self._as_text else read_feed(spark, folder, table)
-            for table, folder in self._folders.items()
-        ]
-
-    def _cuts(self) -> list[int]:
-        """Instants that divide the first table into deliveries of about equal size."""
-        rows = self._inputs.table(next(iter(self._folders)))
-        deliveries = max(_MIN_DELIVERIES, math.ceil(rows.count() / _MAX_ROWS_PER_DELIVERY))
-        shares = [index / deliveries for index in range(1, deliveries)]
-        cuts = rows.agg(F.percentile_approx(F.unix_micros("received_at"), shares, 10 * deliveries)).first()[0]
-        return sorted(set(cuts or ()))
+    """Stream each ``line`` of the text files that arrive in a folder or below it."""
+    return spark.readStream.schema("line string").text(folder, recursiveFileLookup=True)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The streams of the replayed tables, in which another span of time has just arrived."""
+
+    feeds: list[DataFrame]
+    is_last: bool
+
+
+def replay(inputs: Inputs, *tables: str, as_text: bool = False) -> Iterator[Delivery]:
+    """Deliver stored tables to feed folders span by span, in ``received_at`` order, to run a stream over history.
+
+    Each table is split in a single pass, however many deliveries its size calls for. A delivery is then a rename.
+    """
+    spark, leading = inputs.spark, inputs.table(tables[0])
+    count = max(_MIN_DELIVERIES, math.ceil(estimated_bytes(leading) / _BYTES_PER_DELIVERY))
+    span = _span_number(leading, count)
+    with scratch_folder(spark) as work:
+        waiting, arrived = work / "waiting", work / "arrived"
+        feeds = []
+        for table in tables:
+            rows = inputs.table(table).select("line" if as_text else "*", span.alias("span"))
+            rows.write.partitionBy("span").save((waiting / table).path, format="text" if as_text else "parquet")
+            folder = arrived / table
+            folder.create()
+            feeds.append(read_text_feed(spark, folder.path) if as_text else read_feed(spark, folder.path, table))
+        for number in range(count):
+            for table in tables:
+                files = waiting / table / f"span={number}"
+                if files.exists():
+                    files.move_to(arrived / table / str(number))
+            yield Delivery(feeds, is_last=number == count - 1)
+
+
+def _span_number(rows: DataFrame, count: int) -> Column:
+    """Which of ``count`` equally long spans between the first and the last arrival a row falls into, or is nearest."""
+    received = F.unix_seconds("received_at")
+    first, last = rows.agg(F.min(received), F.max(received)).first()
+    if first is None:
+        return F.lit(0)
+    number = F.floor((received - first) / ((last - first + 1) / count))
+    return F.least(F.greatest(number, F.lit(0)), F.lit(count - 1))

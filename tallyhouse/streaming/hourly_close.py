@@ -1,72 +1,82 @@
-"""Hourly state totals that are published once, as final, after a wait for late sales."""
+"""Hourly state totals that are published once, as final, after a wait for late sales.
+
+The open hours are a table and not window state. A watermark would drop late sales silently where they have to be
+set aside, and a join ahead of a streaming window could not sum a busy customer's sales before the shuffle. The
+table has one row per state and hour of the wait, however many sales there are.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.calendar import HOUR, hour_number
-from tallyhouse.functions.numbers import sale_totals
-from tallyhouse.operators.joins import sum_through
+from tallyhouse.functions.calendar import HOUR, MAX_EPOCH, MIN_EPOCH, hour_number
+from tallyhouse.functions.numbers import sums
 from tallyhouse.operators.parsing import parse_sales
+from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.session import configured
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Commit, Store, Table
-from tallyhouse.streaming.event_time import STATE_SETTINGS, end_stream, with_event_time
-from tallyhouse.streaming.feeds import Replay
+from tallyhouse.streaming.feeds import replay
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 CLOSED_HOURS = Table("closed_hours", "state string, hour_epoch bigint, sale_count bigint, sales bigint")
+OPEN_HOURS = Table("open_hours", CLOSED_HOURS.schema)
 UNTIMELY_SALES = Table(
-    "sales", "line_id bigint, received_at timestamp, cust_id string, epoch bigint, amount int, reason string"
+    "untimely_sales", "line_id bigint, received_at timestamp, cust_id string, epoch bigint, amount int, reason string"
 )
-
-
-def untimely_store(store: Store) -> Store:
-    """Where the late and future-dated sales go. Their query runs beside the other, so it has a store of its own."""
-    return Store(store.spark, (store.folder / "untimely").path)
+# One row: every hour that starts at or before this epoch is closed.
+CLOCK = Table("clock", "closed_through bigint")
 
 
 def start_hourly_close(
     store: Store, feed: DataFrame, states: DataFrame, interval: str | None = None, wait_seconds: int = 72 * HOUR
-) -> list[StreamingQuery]:
-    """Append each hour's totals once it has closed, ``wait_seconds`` after its end. The feed must be in arrival order.
+) -> StreamingQuery:
+    """Append each hour's totals once a sale has been received ``wait_seconds`` or more after the hour's end.
 
-    Whether a sale is on time depends on its own ``received_at`` and never on the batches. The open hours are kept
-    per customer and booked to states as they close, so a busy customer is one row per hour by the time of the join.
+    Whether a sale is on time depends on its own ``received_at`` and never on the batches. The others are set aside
+    as ``future_dated`` or ``late``. So is a sale, as ``out_of_order``, that the feed held back until its hour closed.
     """
     received, hour_epoch = F.unix_seconds("received_at"), hour_number(F.col("epoch")) * HOUR
-    closes = hour_epoch + HOUR + wait_seconds
-    reason = F.when(received < F.col("epoch"), "future_dated").when(received >= closes, "late")
-    sales = parse_sales(feed).withColumns({"hour_epoch": hour_epoch, "reason": reason})
-    on_time = sales.where(F.col("reason").isNull()).select("cust_id", "epoch", "hour_epoch", "amount")
-    customer_hours = (
-        with_event_time(on_time, store, wait_seconds)
-        .groupBy(F.window("event_time", "1 hour"), "hour_epoch", "cust_id")
-        .agg(*sale_totals())
-        .drop("window")
-    )
+    closed_on_arrival = received - HOUR - wait_seconds
+
+    def advance(commit: Commit, batch: DataFrame) -> None:
+        (closed_through,) = store.read(CLOCK).first() or [MIN_EPOCH - 1]
+        reason = (
+            F.when(received < F.col("epoch"), "future_dated")
+            .when(hour_epoch <= closed_on_arrival, "late")
+            .when(hour_epoch <= closed_through, "out_of_order")
+        )
+        with cached(batch):
+            (closed_through,) = batch.agg(F.greatest(F.max(closed_on_arrival), F.lit(closed_through))).first()
+            commit.append(UNTIMELY_SALES, batch.withColumn("reason", reason).where(F.col("reason").isNotNull()))
+            added = state_totals(batch.where(reason.isNull()), states, hour_epoch.alias("hour_epoch"))
+            hours = store.read(OPEN_HOURS).unionByName(added).groupBy("state", "hour_epoch")
+            _close(commit, hours.agg(*sums("sale_count", "sales")), closed_through)
+
+    sales = parse_sales(feed).select("line_id", "received_at", "cust_id", "epoch", "amount")
+    return commit_batches(sales, store, "hours", advance, interval)
+
 
-    def close(commit: Commit, closed: DataFrame) -> None:
-        commit.append(CLOSED_HOURS, sum_through(closed, states, "cust_id", ["sale_count", "sales"]))
+def end_hourly_close(store: Store) -> None:
+    """Close all the hours that are still open when the stream has ended."""
+    with store.commit("end") as commit:
+        _close(commit, store.read(OPEN_HOURS), MAX_EPOCH)
 
-    def set_aside(commit: Commit, untimely: DataFrame) -> None:
-        commit.append(UNTIMELY_SALES, untimely)
 
-    with configured(store.spark, STATE_SETTINGS):
-        hours = commit_batches(customer_hours, store, "hours", close, interval)
-    others = sales.where(F.col("reason").isNotNull()).select(*UNTIMELY_SALES.types)
-    return [hours, commit_batches(others, untimely_store(store), "untimely", set_aside, interval)]
+def _close(commit: Commit, hours: DataFrame, through: int) -> None:
+    with cached(hours):
+        commit.append(CLOSED_HOURS, hours.where(F.col("hour_epoch") <= through))
+        commit.replace(OPEN_HOURS, hours.where(F.col("hour_epoch") > through))
+    commit.replace(CLOCK, hours.sparkSession.range(1, numPartitions=1).select(F.lit(through).alias("closed_through")))
 
 
 @job
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's hourly total, published once, as final, after a three-day wait for late sales."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
-    states, replay = materialize(inputs.states()), Replay(inputs, "sales_text")
-    for (feed,) in replay:
-        wait_for(start_hourly_close(store, feed, states))
-    end_stream(store)
-    wait_for(start_hourly_close(store, *replay.feeds(), states))
+    with cached(inputs.states()) as states:
+        for delivery in replay(inputs, "sales_text"):
+            wait_for(start_hourly_close(store, *delivery.feeds, states))
+    end_hourly_close(store)
     return store.read(CLOSED_HOURS)

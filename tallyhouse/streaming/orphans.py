@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.catalog import job
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.parsing import parse_customers, parse_sales
-from tallyhouse.operators.redelivery import ARRIVAL_PARTITION, ARRIVAL_SCHEMA, Arrivals, with_arrival_date
+from tallyhouse.operators.redelivery import ARRIVAL_PARTITION, ARRIVAL_SCHEMA, unseen, with_arrival_date
 from tallyhouse.operators.states import orphans
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached, materialize
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Commit, Store, Table
-from tallyhouse.streaming.feeds import Replay
+from tallyhouse.streaming.feeds import replay
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 HOLD_HOURS = 168
@@ -33,7 +33,7 @@ ANNOUNCEMENTS = Table("announcements", "cust_id string, announced_at timestamp,
 
 def start_resolution(
     store: Store, sales_feed: DataFrame, update_feed: DataFrame, states: DataFrame, interval: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Settle each sale of a customer who is not in ``states`` once, as ``resolved`` or ``expired``.
 
     A sale is resolved to the state of its id's first update if that is received at most :data:`HOLD_HOURS` after the
@@ -42,26 +42,25 @@ def start_resolution(
     """
 
     def advance(commit: Commit, batch: DataFrame) -> None:
-        updates = parse_customers(batch.where("is_update"))
-        updates = updates.withColumnsRenamed({"received_at": "announced_at", "line_id": "update_id"})
-        announced = store.read(ANNOUNCEMENTS).unionByName(commit.append(ANNOUNCEMENTS, _first_per_id(updates)))
-        arrivals = Arrivals(batch.where("NOT is_update"))
-        unknown = orphans(parse_sales(arrivals.rows).select(*HELD_SALES.types), states)
-        waiting = arrivals.unseen(store.read(HELD_SALES).unionByName(unknown), store.read(SETTLED_SALES))
-        newest = announced.agg(F.unix_micros(F.max("announced_at"))).first()[0]
-        _settle(commit, waiting, announced, complete_before=F.timestamp_micros(F.lit(newest).cast("bigint")))
-
-    both = sales_feed.withColumn("is_update", F.lit(False)).unionByName(
-        update_feed.withColumn("is_update", F.lit(True)), allowMissingColumns=True
-    )
-    lines = both.select("is_update", "line_id", "received_at", "line")
-    return [commit_batches(lines, store, "resolution", advance, interval)]
+        is_sale = F.col("amount").isNotNull()
+        with cached(batch):
+            updates = batch.where(~is_sale).withColumnsRenamed({"received_at": "announced_at", "line_id": "update_id"})
+            announced = store.read(ANNOUNCEMENTS).unionByName(commit.append(ANNOUNCEMENTS, _first_per_id(updates)))
+            (newest,) = announced.agg(F.unix_micros(F.max("announced_at"))).first()
+            unknown = orphans(batch.where(is_sale).select(*HELD_SALES.types), states)
+            with cached(with_arrival_date(store.read(HELD_SALES).unionByName(unknown))) as candidates:
+                waiting = unseen(candidates, store.read(SETTLED_SALES))
+                _settle(commit, waiting, announced, complete_before=F.timestamp_micros(F.lit(newest).cast("bigint")))
+
+    sales = parse_sales(sales_feed).select(*HELD_SALES.types)
+    updates = parse_customers(update_feed).select("line_id", "cust_id", "state", "received_at")
+    return commit_batches(sales.unionByName(updates, allowMissingColumns=True), store, "resolution", advance, interval)
 
 
 def end_resolution(store: Store) -> None:
     """Settle the sales that are still held when both streams have ended."""
     with store.commit("end") as commit:
-        _settle(commit, store.read(HELD_SALES), store.read(ANNOUNCEMENTS), complete_before=None)
+        _settle(commit, with_arrival_date(store.read(HELD_SALES)), store.read(ANNOUNCEMENTS), complete_before=None)
 
 
 def _first_per_id(announcements: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def _settle(commit: Commit, waiting: DataFrame, announced: DataFrame, complete_b
         "state": F.when(in_time, F.col("state")),
     }
     with cached(lookup(waiting, _first_per_id(announced), ["cust_id"], "left").withColumns(verdict)) as judged:
-        commit.append(SETTLED_SALES, with_arrival_date(judged.where("is_final")))
+        commit.append(SETTLED_SALES, judged.where("is_final"))
         commit.replace(HELD_SALES, judged.where("NOT is_final"))
 
 
@@ -88,8 +87,8 @@ def _settle(commit: Commit, waiting: DataFrame, announced: DataFrame, complete_b
 def stream_orphan_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold streaming sales of unknown customers for up to a week, until the customer arrives on a second stream."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
-    states = materialize(inputs.states())
-    for sales_feed, update_feed in Replay(inputs, "sales_text", "customer_update_text"):
-        wait_for(start_resolution(store, sales_feed, update_feed, states))
+    with cached(inputs.states()) as states:
+        for delivery in replay(inputs, "sales_text", "customer_update_text"):
+            wait_for(start_resolution(store, *delivery.feeds, states))
     end_resolution(store)
     return store.read(SETTLED_SALES).select("line_id", "cust_id", "amount", "state", "status")

@@ -6,15 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.numbers import or_zero, sums
-from tallyhouse.operators.parsing import parse_sales
-from tallyhouse.operators.redelivery import ARRIVAL_PARTITION, ARRIVAL_SCHEMA, Arrivals
+from tallyhouse.operators.parsing import parse_sales, parse_sales_or_null
+from tallyhouse.operators.redelivery import (
+    ARRIVAL_PARTITION,
+    ARRIVAL_SCHEMA,
+    ids_arrived_with,
+    with_arrival_date,
+    without_ids,
+)
 from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals
 from tallyhouse.operators.states import with_state
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.loads.ingest import MALFORMED_SALES, malformed_sales
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Commit, Store, Table
-from tallyhouse.streaming.feeds import Replay
+from tallyhouse.streaming.feeds import replay
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 INGESTED_SALES = Table(
@@ -25,22 +31,26 @@ INGESTED_SALES = Table(
 LIVE_TOTALS = Table("totals", f"{PERIOD_SCHEMA}, sales bigint", key=PERIOD)
 
 
-def start_ingest(store: Store, feed: DataFrame, states: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+def start_ingest(store: Store, feed: DataFrame, states: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each well-formed ``line_id`` once, with its customer's state or null, and quarantine malformed rows.
 
     Redeliveries are looked for in the table itself, because state that remembered every id would grow without end.
     """
+    fields, is_malformed = ["line_id", "received_at", "cust_id", "epoch", "amount"], F.col("amount").isNull()
 
     def ingest(commit: Commit, batch: DataFrame) -> None:
-        arrivals = Arrivals(batch)
-        sales = parse_sales(arrivals.rows).select(*(name for name in INGESTED_SALES.types if name != "state"))
-        commit.append(INGESTED_SALES, arrivals.unseen(with_state(sales, states, "left"), store.read(INGESTED_SALES)))
-        commit.append(MALFORMED_SALES, malformed_sales(batch))
+        with cached(batch):
+            commit.append(MALFORMED_SALES, malformed_sales(batch.where(is_malformed)))
+            sales = with_arrival_date(batch.where(~is_malformed).select(*fields)).drop("received_at")
+            seen = ids_arrived_with(sales, store.read(INGESTED_SALES))
+            commit.append(INGESTED_SALES, without_ids(with_state(sales, states, "left"), seen), gather=False)
 
-    return [commit_batches(feed, store, "ingest", ingest, interval)]
+    # Only the quarantine needs the raw text, so the cached batch does without it on all other rows.
+    raw = [F.when(is_malformed, F.col(name)).alias(name) for name in ("file_name", "line")]
+    return commit_batches(parse_sales_or_null(feed).select(*fields, *raw), store, "ingest", ingest, interval)
 
 
-def start_totals(store: Store, feed: DataFrame, states: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+def start_totals(store: Store, feed: DataFrame, states: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Add each batch of lines to the stored totals, writing only the figures that it touches."""
 
     def add(commit: Commit, batch: DataFrame) -> None:
@@ -49,16 +59,16 @@ def start_totals(store: Store, feed: DataFrame, states: DataFrame, interval: str
         touched = periods.agg(*sums("sales", "added")).where(F.col("added").isNotNull())
         commit.upsert(LIVE_TOTALS, touched.withColumn("sales", or_zero("sales") + F.col("added")))
 
-    return [commit_batches(feed, store, "totals", add, interval)]
+    return commit_batches(feed, store, "totals", add, interval)
 
 
 @job
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales lines into a typed table: validated, with their state, and without redeliveries."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
-    states = materialize(inputs.states())
-    for (feed,) in Replay(inputs, "sales_text"):
-        wait_for(start_ingest(store, feed, states))
+    with cached(inputs.states()) as states:
+        for delivery in replay(inputs, "sales_text"):
+            wait_for(start_ingest(store, *delivery.feeds, states))
     return store.read(INGESTED_SALES).select("line_id", "cust_id", "epoch", "amount", "state")
 
 
@@ -66,7 +76,7 @@ def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five-grain totals up to date as text files of sales arrive."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
-    states = materialize(inputs.states())
-    for (feed,) in Replay(inputs, "sales_text", as_text=True):
-        wait_for(start_totals(store, feed, states))
+    with cached(inputs.states()) as states:
+        for delivery in replay(inputs, "sales_text", as_text=True):
+            wait_for(start_totals(store, *delivery.feeds, states))
     return store.read(LIVE_TOTALS)

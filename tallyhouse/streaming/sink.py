@@ -1,12 +1,11 @@
 """Writing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.store import Commit, Store
+from tallyhouse.sources.store import Commit, Store, Table
 
 _POLL_SECONDS = 10
 
@@ -25,29 +24,32 @@ def commit_batches(
 
     def commit_once(batch: DataFrame, number: int) -> None:
         label = f"{name}-{number}"
-        with cached(batch):
-            # Counting runs the whole batch, which a stateful query needs to save its state even when it is a repeat.
-            if batch.count() and not store.has(label):
-                with store.commit(label) as commit:
-                    write(commit, batch)
+        if store.has(label):
+            # A stateful query saves its state only if the batch is run to its end.
+            batch.write.format("noop").mode("append").save()
+        else:
+            with store.commit(label) as commit:
+                write(commit, batch)
 
     writer = rows.writeStream.foreachBatch(commit_once)
     writer = writer.option("checkpointLocation", (store.folder / "_checkpoints" / name).path)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def wait_for(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until the queries end. If one fails, or drops rows behind its watermark, stop them all and raise."""
-    running = list(queries)
+def append_batches(rows: DataFrame, store: Store, table: Table, interval: str | None) -> StreamingQuery:
+    """Start a query that appends each row of a stream to a table once."""
+    return commit_batches(rows, store, table.name, lambda commit, batch: commit.append(table, batch), interval)
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until a query ends. If it drops rows behind its watermark, stop it and raise."""
     try:
-        while running:
-            for query in list(running):
-                has_ended = query.awaitTermination(_POLL_SECONDS)
-                steps = (step for progress in query.recentProgress for step in progress.stateOperators)
-                if any(step.numRowsDroppedByWatermark for step in steps):
-                    raise RowsOutOfOrder("rows arrived out of received_at order, or after the stream was ended")
-                if has_ended:
-                    running.remove(query)
+        while True:
+            has_ended = query.awaitTermination(_POLL_SECONDS)
+            steps = (step for progress in query.recentProgress for step in progress.stateOperators)
+            if any(step.numRowsDroppedByWatermark for step in steps):
+                raise RowsOutOfOrder("rows arrived out of received_at order, or after the stream was ended")
+            if has_ended:
+                return
     finally:
-        for query in running:
-            query.stop()
+        query.stop()

@@ -12,8 +12,8 @@ from tallyhouse.plans.inputs import Inputs
 from tallyhouse.session import configured
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming.event_time import STATE_SETTINGS, end_stream, with_event_time
-from tallyhouse.streaming.feeds import Replay
-from tallyhouse.streaming.sink import commit_batches, wait_for
+from tallyhouse.streaming.feeds import replay
+from tallyhouse.streaming.sink import append_batches, wait_for
 
 VISITS = Table("visits", "cust_id string, first_epoch bigint, last_epoch bigint, sale_count bigint, sales bigint")
 
@@ -23,7 +23,7 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 def start_visits(
     store: Store, feed: DataFrame, interval: str | None = None, gap_seconds: int = 1800, wait_seconds: int = 72 * HOUR
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each visit once no late sale can extend it any more. The feed must be in arrival order.
 
     A visit lasts while each sale is at most ``gap_seconds`` after the one before. A sale counts if it is received
@@ -41,15 +41,15 @@ def start_visits(
         .select(*VISITS.types)
     )
     with configured(store.spark, STATE_SETTINGS | _MERGE_BEFORE_SHUFFLE):
-        return [commit_batches(visits, store, "visits", lambda commit, ended: commit.append(VISITS, ended), interval)]
+        return append_batches(visits, store, VISITS, interval)
 
 
 @job
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's streaming sales grouped into visits that more than 30 quiet minutes separate."""
-    store, replay = Store(spark), Replay(Inputs(spark, data_dir), "sales_text")
-    for (feed,) in replay:
-        wait_for(start_visits(store, feed))
-    end_stream(store)
-    wait_for(start_visits(store, *replay.feeds()))
+    store = Store(spark)
+    for delivery in replay(Inputs(spark, data_dir), "sales_text"):
+        if delivery.is_last:
+            end_stream(store)
+        wait_for(start_visits(store, *delivery.feeds))
     return store.read(VISITS)
