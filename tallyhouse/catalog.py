@@ -30,10 +30,13 @@ def all_jobs() -> dict[str, Job]:
 def expected_sql(function: Job) -> str | None:
     """The DuckDB query that states what a job returns, or None for a job whose result is an estimate.
 
-    It is kept as ``<job>.sql`` beside the job's module and may use the relations of ``plans/inputs.sql``.
+    It is kept as ``<job>.sql`` beside the job's module.
     """
     statement = resources.files(function.__module__.rpartition(".")[0]) / f"{function.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return over_inputs(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def over_inputs(statement: str) -> str:
+    """A DuckDB query preceded by the relations of ``plans/inputs.sql``, which parse the input tables."""
     inputs = (resources.files("tallyhouse.plans") / "inputs.sql").read_text(encoding="utf-8")
-    return f"{inputs}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{inputs}SELECT * FROM (\n{statement})"

@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,13 +17,15 @@ from tallyhouse.plans.maintenance.new_sales import merge_delivery
 from tallyhouse.plans.reports.monthly_reports import publish_monthly_reports
 from tallyhouse.plans.reports.state_reports import write_state_reports
 from tallyhouse.plans.reports.text_report import CHECK_NAMES, ChecksFailed, write_report
+from tallyhouse.plans.reports.totals import TOTALS, publish_totals
 from tallyhouse.session import build_session
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.text import read_lines
 from tallyhouse.streaming.customer_lookup import start_lookup_updates
 from tallyhouse.streaming.event_time import end_stream
 from tallyhouse.streaming.feeds import read_feed, read_text_feed
-from tallyhouse.streaming.hourly_close import start_hourly_close
+from tallyhouse.streaming.hourly_close import end_hourly_close, start_hourly_close
+from tallyhouse.streaming.monitor import start_monitor
 from tallyhouse.streaming.orphans import end_resolution, start_resolution
 from tallyhouse.streaming.sales import start_ingest, start_totals
 from tallyhouse.streaming.sink import RowsOutOfOrder, wait_for
@@ -46,6 +47,7 @@ _ARGUMENTS = {
     "--zone": {"default": "UTC", "help": "time zone of the calendar (default: UTC)"},
     "--strict": {"action": "store_true", "help": "write nothing unless every check passes"},
     "--require": {"action": "append", "choices": CHECK_NAMES, "help": "write nothing unless this check passes"},
+    "--view": {"help": "name of a catalog view to point at the new table"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--end": {"action": "store_true", "help": "no more files will come: close everything that is still open"},
     "--target": {"help": "where a batch job that writes keeps its tables or text (default: scratch space)"},
@@ -70,6 +72,14 @@ def monthly_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_monthly_reports(Store(spark, args.store), _sales(spark, args), _states(spark, args))
 
 
+def totals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the typed table of five-grain totals."""
+    store = Store(spark, args.store)
+    publish_totals(store, _sales(spark, args), _states(spark, args))
+    if args.view:
+        store.create_view(TOTALS, args.view)
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery of sales to the stored totals, once."""
     merge_delivery(Store(spark, args.store), _sales(spark, args), _states(spark, args), args.delivery)
@@ -96,13 +106,19 @@ def stream_lookup(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream_hours(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish final hourly totals from arriving sales."""
     store, feed = Store(spark, args.store), read_feed(spark, args.sales_feed, "sales_text")
-    _run_windowed(store, partial(start_hourly_close, store, feed, _states(spark, args)), args)
+    wait_for(start_hourly_close(store, feed, _states(spark, args), args.interval))
+    if args.end:
+        end_hourly_close(store)
 
 
 def stream_visits(spark: SparkSession, args: argparse.Namespace) -> None:
     """Group arriving sales into customer visits."""
-    store, feed = Store(spark, args.store), read_feed(spark, args.sales_feed, "sales_text")
-    _run_windowed(store, partial(start_visits, store, feed), args)
+    _run_windowed(spark, args, start_visits)
+
+
+def stream_monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count each day's arriving sales lines and their faults."""
+    _run_windowed(spark, args, start_monitor)
 
 
 def stream_orphans(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,12 +145,14 @@ _COMMANDS = {
     report: "customers sales output --corrected --zone --strict --require",
     state_reports: "customers sales output --zone",
     monthly_reports: "customers sales store --zone",
+    totals: "customers sales store --zone --view",
     merge: "customers sales store delivery --zone",
     stream_ingest: "customers sales_feed store --interval",
     stream_totals: "customers sales store --interval",
     stream_lookup: "customers update_feed store --interval",
     stream_hours: "customers sales_feed store --interval --end",
     stream_visits: "sales_feed store --interval --end",
+    stream_monitor: "sales_feed store --interval --end",
     stream_orphans: "customers sales_feed update_feed store --interval --end",
     run: "job data_dir --target --result",
 }
@@ -187,8 +205,8 @@ def _states(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return customer_states(parse_customers(read_lines(spark, args.customers)))
 
 
-def _run_windowed(store: Store, start: Callable[..., list[StreamingQuery]], args: argparse.Namespace) -> None:
-    wait_for(start(args.interval))
+def _run_windowed(spark: SparkSession, args: argparse.Namespace, start: Callable[..., StreamingQuery]) -> None:
+    store = Store(spark, args.store)
     if args.end:
         end_stream(store)
-        wait_for(start())
+    wait_for(start(store, read_feed(spark, args.sales_feed, "sales_text"), args.interval))

@@ -6,6 +6,8 @@
 The field functions never fail, but their values only mean something on a well-formed line.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,13 @@ def text_after(line: Column, delimiters: int) -> Column:
     return F.get(F.split(line, DELIMITER, delimiters + 1), delimiters)
 
 
+def fold_case(text: Column) -> Column:
+    """The text with A to Z in lower case and every other character as it is."""
+    # Spark lowers plain ASCII byte by byte, which is many times faster than translating it.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def sale_fields(line: Column) -> dict[str, Column]:
     """The typed fields of a sales line, by name."""
     return {

@@ -28,15 +28,19 @@ def with_calendar(hours: DataFrame) -> DataFrame:
 
 
 def roll_up(
-    finest: DataFrame, aggregates: Sequence[Column], key: str = "state", levels: Sequence[str] = LEVELS
+    finest: DataFrame,
+    aggregates: Sequence[Column],
+    key: str = "state",
+    levels: Sequence[str] = LEVELS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Aggregate at every grain in one shuffle: ``grain``, the key, the levels (null below the grain), the aggregates.
 
-    There is no grand total, and the levels must not be null. Grouping sets repeat each input row once per grain,
-    so pass totals of the finest grain rather than raw facts.
+    There is no grand total, and the levels must not be null. Rows that differ in the columns ``within`` are kept
+    apart. Grouping sets repeat each input row once per grain, so pass totals of the finest grain and not raw facts.
     """
-    sets = [[key, *levels[:depth]] for depth in range(len(levels) + 1)]
-    totals = finest.groupingSets(sets, key, *levels).agg(*aggregates)
+    sets = [[*within, key, *levels[:depth]] for depth in range(len(levels) + 1)]
+    totals = finest.groupingSets(sets, *sets[-1]).agg(*aggregates)
     return totals.select(grain_of(key, levels).alias("grain"), *totals.columns)
 
 

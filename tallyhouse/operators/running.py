@@ -22,7 +22,7 @@ def running(
     rows: DataFrame,
     by: Sequence[str],
     *,
-    slices: Column | None,
+    slices: Column,
     order: Sequence[str],
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
@@ -30,17 +30,16 @@ def running(
 ) -> DataFrame:
     """Add columns that depend on the other rows of a group, in ascending ``order``.
 
-    With ``slices`` the rows are read twice, so store them first if they are costly to compute.
+    The rows are read twice, so store them first if they are costly to compute.
 
     :param by: the columns of the group, never null; none makes all the rows one group
-    :param slices: a value that never decreases along ``order``, or is null throughout a group that is not to be cut;
-        None if no group is
+    :param slices: a value that never decreases along ``order``, or is null throughout a group that is not to be cut
     :param order: columns that are never null and tell all the rows of a slice apart
     :param totals: new columns holding the sum of a value up to and including the row
     :param previous: new columns holding the nearest value before the row that is not null
     :param following: new columns holding the nearest value after the row that is not null
     """
-    rows = rows.withColumn("_slice", F.lit(0) if slices is None else slices)
+    rows = rows.withColumn("_slice", slices)
     in_slice, over_slices = Window.partitionBy(*by, "_slice"), Window.partitionBy(*by)
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     inside, summaries, carried, combined = {}, [], [], {}
@@ -60,18 +59,16 @@ def running(
             carried.append(F.last(name, ignorenulls=True).over(slices_passed).alias(name))
             combined[name] = F.coalesce(name, f"_carried.{name}")
 
-    if slices is None:
-        return rows.withColumns(inside).drop("_slice")
     per_slice = rows.where(F.col("_slice").isNotNull()).groupBy(*by, "_slice").agg(*summaries)
     carries = per_slice.select(*by, "_slice", F.struct(*carried).alias("_carried"))
     joined = rows.withColumns(inside).join(carries, [*by, "_slice"], "left")
     return joined.withColumns(combined).drop("_slice", "_carried")
 
 
-def if_hot(rows: DataFrame, by: Sequence[str], slices: Column) -> Column | None:
+def if_hot(rows: DataFrame, by: Sequence[str], slices: Column) -> Column:
     """The slices for the hot groups only. Cutting the many small groups too would nearly double the shuffle."""
     pieces = pieces_per_key(rows, by)
-    return None if pieces is None else F.when(pieces > 1, slices)
+    return F.when(F.lit(False) if pieces is None else pieces > 1, slices)
 
 
 def with_range_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

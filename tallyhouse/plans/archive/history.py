@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import LEVELS
-from tallyhouse.functions.numbers import or_zero
-from tallyhouse.functions.report_lines import HEADER, is_total
+from tallyhouse.functions.numbers import or_zero, sums
+from tallyhouse.functions.report_lines import CORRECTED, HEADER, is_total, text_order, total_line
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.parsing import parse_totals
 from tallyhouse.operators.rollup import PERIOD_SCHEMA, hour_totals, roll_up
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.sources.text import read_numbered_lines, require_absent, write_sorted_lines
 
 EDITION = ("report_id", "edition")
 
@@ -39,13 +41,23 @@ def current_editions(lines: DataFrame) -> DataFrame:
     return lookup(lines, lines.groupBy("report_id").agg(F.max("edition").alias("edition")), EDITION, "left_semi")
 
 
-def consolidate(lines: DataFrame, sales: DataFrame, states: DataFrame) -> DataFrame:
-    """Five-grain totals over the archived reports and the current sales, side by side and together.
+def current_hours(lines: DataFrame) -> DataFrame:
+    """The hour totals of each report's highest edition. The coarser sums are the ones that 32 bits may have wrapped."""
+    return listed_totals(current_editions(lines)).where(F.col("hour").isNotNull())
+
+
+def write_repaired_reports(lines: DataFrame, output_folder: str) -> None:
+    """Publish each report again under ``report_id=<id>``, in the corrected layout and summed anew from its hours."""
+    require_absent(lines.sparkSession, output_folder)
+    totals = roll_up(current_hours(lines), sums("sales"), within=["report_id"])
+    headers = lines.select("report_id", F.lit(HEADER).alias("line")).distinct()
+    bodies = totals.select("report_id", total_line(CORRECTED).alias("line"))
+    write_sorted_lines(headers.unionByName(bodies), output_folder, [text_order()], subfolder="report_id")
+
 
-    Only the archive's hour lines are used: its coarser sums are the ones that 32 bits may have wrapped.
-    """
-    archived = listed_totals(current_editions(lines)).where(F.col("hour").isNotNull())
-    hours = archived.select("state", *LEVELS, F.col("sales").alias("archived_sales")).unionByName(
+def consolidate(lines: DataFrame, sales: DataFrame, states: DataFrame) -> DataFrame:
+    """Five-grain totals over the archived reports' hours and the current sales, side by side and together."""
+    hours = current_hours(lines).select("state", *LEVELS, F.col("sales").alias("archived_sales")).unionByName(
         hour_totals(sales, states).select("state", *LEVELS, F.col("sales").alias("current_sales")),
         allowMissingColumns=True,
     )
@@ -66,3 +78,12 @@ def archive_history_consolidation(spark: SparkSession, data_dir: str) -> DataFra
     """Old published reports and current raw sales as one long history at five grains."""
     inputs = Inputs(spark, data_dir)
     return consolidate(inputs.table("report_archive_text"), inputs.sales(), inputs.states())
+
+
+@job
+def archive_report_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish every archived report again with a header, in order and with exact sums of its hours, line by line."""
+    output = target or scratch_path(spark, "repaired-reports")
+    write_repaired_reports(Inputs(spark, data_dir).table("report_archive_text"), output)
+    lines = read_numbered_lines(spark, output, subfolder="report_id")
+    return lines.withColumn("report_id", F.col("report_id").cast("bigint"))

@@ -1,15 +1,17 @@
 """Faults of the customer master and the sales that they affect.
 
-The sales are summed per customer before they meet the master, so every join is one row to one row.
+The sales are summed per customer before they meet the master, so a busy customer is one row in every join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.lines import DELIMITER, field, is_customer
+from tallyhouse.functions.lines import DELIMITER, field, fold_case, is_customer
 from tallyhouse.functions.numbers import sale_totals, sums
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.sources.scratch import materialize
 
 
 def find_orphans(sales: DataFrame, customer_lines: DataFrame) -> DataFrame:
@@ -27,6 +29,22 @@ def find_orphans(sales: DataFrame, customer_lines: DataFrame) -> DataFrame:
     return unknown.select(*per_id.columns, F.col("usable").isNotNull().alias("has_malformed_line"))
 
 
+def suggest_ids(sales: DataFrame, states: DataFrame) -> DataFrame:
+    """The unknown ids that differ from known ones only in outer spaces, leading zeros or the case of A to Z.
+
+    ``candidates`` counts those known ids. If there is just one it is the ``suggested_id``, given with its ``state``.
+    """
+    stem = F.regexp_replace(fold_case(F.trim("cust_id")), r"\A0+", "").alias("stem")
+    unknown = sales.groupBy("cust_id").agg(*sale_totals()).join(states, "cust_id", "left_anti").select("*", stem)
+    candidates = F.count("*")
+    known = states.groupBy(stem).agg(
+        candidates.alias("candidates"),
+        F.when(candidates == 1, F.min("cust_id")).alias("suggested_id"),
+        F.when(candidates == 1, F.min("state")).alias("state"),
+    )
+    return lookup(materialize(unknown.where(F.col("stem") != "")), known, ["stem"]).drop("stem")
+
+
 def find_duplicates(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """The ids on several well-formed lines: their competing states, the one the report uses, and their sales."""
     states = F.array_sort(F.collect_set("state"))
@@ -59,6 +77,13 @@ def orphan_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_orphans(inputs.sales(), inputs.table("customer_text"))
 
 
+@job
+def orphan_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known customer that an unknown id was probably meant to be, and the sales that fixing it would recover."""
+    inputs = Inputs(spark, data_dir)
+    return suggest_ids(inputs.sales(), inputs.states())
+
+
 @job
 def duplicate_customer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids with several lines, their competing states and the sales that depend on the choice."""

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import utc_date
-from tallyhouse.functions.numbers import sale_totals
+from tallyhouse.functions.numbers import or_zero, sale_totals, sum_where
+from tallyhouse.operators.joins import sum_through
+from tallyhouse.operators.rollup import roll_up_hours
+from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
 
 
@@ -17,6 +20,17 @@ def find_repeats(sales: DataFrame) -> DataFrame:
     return groups.where(F.col("row_count") > 1).withColumn("excess_sales", F.col("amount") * (F.col("row_count") - 1))
 
 
+def find_overstatements(sales: DataFrame, states: DataFrame) -> DataFrame:
+    """The five-grain figures that hold redelivered rows: how many ``extra_rows``, and the ``excess_sales`` in them."""
+    lines = sales.groupBy("line_id", "cust_id", "hour_number", "amount").agg((F.count("*") - 1).alias("extra_rows"))
+    extra = F.col("extra_rows")
+    excess = lines.where(extra > 0).select(
+        "cust_id", "hour_number", extra, (F.col("amount") * extra).alias("excess_sales")
+    )
+    measures = ["extra_rows", "excess_sales"]
+    return roll_up_hours(sum_through(excess, states, "cust_id", measures), measures)
+
+
 def profile_lateness(sales: DataFrame) -> DataFrame:
     """Each month's sales by the days from sale to arrival, with the share of the month that has arrived by then."""
     days_late = F.datediff(utc_date(F.col("received_at")), "sale_date").alias("days_late")
@@ -25,6 +39,22 @@ def profile_lateness(sales: DataFrame) -> DataFrame:
     return sales.groupBy("year", "month", days_late).agg(*sale_totals()).withColumn("arrived_share", arrived_share)
 
 
+def measure_revisions(sales: DataFrame, states: DataFrame, wait_days: int = 3) -> DataFrame:
+    """Each state's month as it stood ``wait_days`` after its last day, beside what it has become since.
+
+    ``revision`` is the change as a share of the size of the first figure, null if that was 0.
+    """
+    in_time = utc_date(F.col("received_at")) <= F.date_add(F.last_day("sale_date"), wait_days)
+    parts = state_totals(sales, states, "year", "month", in_time.alias("in_time"))
+    first, final = or_zero(sum_where(F.col("in_time"), "sales")), F.sum("sales")
+    return parts.groupBy("state", "year", "month").agg(
+        first.alias("first_sales"),
+        final.alias("final_sales"),
+        or_zero(sum_where(~F.col("in_time"), "sale_count")).alias("late_count"),
+        F.try_divide(final - first, F.abs(first)).alias("revision"),
+    )
+
+
 @job
 def repeated_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that the report counts more than once, telling files copied twice from lines sent twice."""
@@ -35,3 +65,17 @@ def repeated_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's sales arrive, to decide how long to wait before publishing."""
     return profile_lateness(Inputs(spark, data_dir).sales())
+
+
+@job
+def redelivery_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report figures that files copied in twice have inflated, and by how much."""
+    inputs = Inputs(spark, data_dir)
+    return find_overstatements(inputs.sales(), inputs.states())
+
+
+@job
+def month_end_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late sales moved each state's monthly total after it was first published, three days after month end."""
+    inputs = Inputs(spark, data_dir)
+    return measure_revisions(inputs.sales(), inputs.states())

@@ -1,12 +1,10 @@
 """Customer ids that belong to one buyer."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.lines import DELIMITER
+from tallyhouse.functions.lines import DELIMITER, fold_case
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
@@ -21,8 +19,8 @@ def account_links(customers: DataFrame) -> DataFrame:
     edges rather than all their pairs.
     """
     name, address = F.trim("name"), F.trim("address")
-    holder = F.translate(F.concat_ws(DELIMITER, name, address), ascii_uppercase, ascii_lowercase)
-    accounts = materialize(customers.where((name != "") & (address != "")).select("cust_id", holder.alias("holder")))
+    named = customers.where((name != "") & (address != "")).withColumn("holder", F.concat_ws(DELIMITER, name, address))
+    accounts = materialize(named.select("cust_id", fold_case(F.col("holder")).alias("holder")))
     holders = accounts.groupBy("holder").agg(F.min("cust_id").alias("b"), F.max("cust_id").alias("last"))
     shared = materialize(holders.where(F.col("b") != F.col("last")).drop("last"))
     return lookup(accounts, shared, ["holder"]).select(F.col("cust_id").alias("a"), "b")

@@ -14,32 +14,9 @@ from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import cached, materialize
 from tallyhouse.sources.store import Store, Table
 
-STATE_HISTORY = Table(
-    "state_history", "cust_id string, version int, state string, valid_from timestamp, valid_to timestamp"
-)
 COUNTED_TOTALS = Table("totals", f"{PERIOD_SCHEMA}, sale_count bigint, sales bigint")
 RESTATEMENTS = Table("restatements", f"{PERIOD_SCHEMA}, old_sales bigint, new_sales bigint, restatement string")
 
-_BEFORE_ALL_TIME = -(2**63)
-
-
-def state_periods(states: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each unbroken run of one state per customer, from ``valid_from`` (null for the master's) up to ``valid_to``."""
-    changes = updates.groupBy("cust_id", "changed_at").agg(last_update()["state"].alias("state"))
-    updated_ids = updates.select("cust_id").distinct()
-    timelines = changes.unionByName(states.join(updated_ids, "cust_id", "left_semi"), allowMissingColumns=True)
-    timelines = timelines.withColumn("micros", F.coalesce(F.unix_micros("changed_at"), F.lit(_BEFORE_ALL_TIME)))
-    # 2**36 microseconds are 19 hours.
-    in_time = {"by": ["cust_id"], "slices": F.shiftright("micros", 36), "order": ["micros"]}
-
-    compared = running(materialize(timelines), **in_time, previous={"state_before": F.col("state")})
-    openings = materialize(compared.where(~F.col("state").eqNullSafe(F.col("state_before"))))
-    runs = running(openings, **in_time, totals={"version": F.lit(1)}, following={"valid_to": F.col("changed_at")})
-    settled = states.join(updated_ids, "cust_id", "left_anti").withColumn("version", F.lit(1))
-    return runs.select("cust_id", "version", "state", F.col("changed_at").alias("valid_from"), "valid_to").unionByName(
-        settled, allowMissingColumns=True
-    )
-
 
 def totals_as_they_happened(sales: DataFrame, states: DataFrame, updates: DataFrame) -> DataFrame:
     """Five-grain ``sales`` by the state of the customer's last update at the time of sale, or else the master's.
@@ -114,14 +91,6 @@ def _adjustments(sales: DataFrame, booked_states: DataFrame, updates: DataFrame)
     return roll_up_hours(hours.where(F.col("state").isNotNull()), ["sale_count", "sales"])
 
 
-@job
-def customer_state_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store each customer's states over time as periods of validity."""
-    inputs = Inputs(spark, data_dir)
-    periods = state_periods(inputs.states(), inputs.updates())
-    return Store(spark, target).publish(STATE_HISTORY, periods)
-
-
 @job
 def rollup_state_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-grain totals by the state that the customer lived in when each sale happened."""

@@ -36,8 +36,7 @@ def orders_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order counts and totals by the customer's nation and the period of the order."""
     inputs = Inputs(spark, data_dir)
     orders = inputs.table("orders").selectExpr("o_custkey AS party", "o_totalprice AS price", "o_orderdate AS at")
-    customers = inputs.table("customer").selectExpr("c_custkey AS party", "c_nationkey AS n_nationkey")
-    return nation_rollup(orders, customers, inputs.table("nation"), "order_count")
+    return nation_rollup(orders, _customers(inputs), inputs.table("nation"), "order_count")
 
 
 @job
@@ -47,3 +46,15 @@ def shipments_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     items = inputs.table("lineitem").selectExpr("l_suppkey AS party", "l_extendedprice AS price", "l_shipdate AS at")
     suppliers = inputs.table("supplier").selectExpr("s_suppkey AS party", "s_nationkey AS n_nationkey")
     return nation_rollup(items, suppliers, inputs.table("nation"), "item_count")
+
+
+@job
+def events_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and value of customers' events by the customer's nation and the period of the event."""
+    inputs = Inputs(spark, data_dir)
+    events = inputs.table("events").selectExpr("user_id AS party", "value AS price", "ts AS at")
+    return nation_rollup(events, _customers(inputs), inputs.table("nation"), "event_count")
+
+
+def _customers(inputs: Inputs) -> DataFrame:
+    return inputs.table("customer").selectExpr("c_custkey AS party", "c_nationkey AS n_nationkey")

@@ -11,6 +11,7 @@ a piece of work is done already. Nothing is ever deleted. A store takes one writ
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -82,7 +83,7 @@ class Store:
         if _UPSERT in modes:
             rows = _apply_upserts(self.scan(table, writes[:1]), self.scan(table, writes[1:]), table.key)
         elif _PARTITIONS in modes:
-            rows = self.scan(table, self._newest_partitions(table, writes))
+            rows = self.scan(table, self._live_partitions(table, writes))
         else:
             rows = self.scan(table, writes)
         return rows.drop("commit")
@@ -120,15 +121,18 @@ class Store:
         markers = (name.partition(".") for name in self._markers.names())
         return {commit_id: unquote(label) for commit_id, _, label in markers}
 
-    def _newest_partitions(self, table: Table, writes: Sequence[str]) -> list[str]:
+    def _live_partitions(self, table: Table, writes: Sequence[str]) -> list[str]:
         root = self.folder / table.name
-        newest = {}
+        live = defaultdict(list)
         for write in writes:
             partitions = [""]
             for _ in table.partition_by:
                 partitions = [f"{above}/{name}" for above in partitions for name in (root / (write + above)).names()]
-            newest.update({partition: write + partition for partition in partitions})
-        return list(newest.values())
+            for partition in partitions:
+                if _mode(write) == _PARTITIONS:
+                    live[partition].clear()
+                live[partition].append(write + partition)
+        return [folder for folders in live.values() for folder in folders]
 
 
 class Commit:

@@ -13,6 +13,7 @@ SCHEMAS = {
     "state_zones": "state_code string, sales_region string, time_zone string",
     "orders": "o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
     "lineitem": "l_suppkey bigint, l_extendedprice double, l_shipdate timestamp_ntz",
+    "events": "user_id bigint, value double, ts timestamp_ntz",
     "customer": "c_custkey bigint, c_nationkey int",
     "supplier": "s_suppkey bigint, s_nationkey int",
     "nation": "n_nationkey int, n_name string",

@@ -6,29 +6,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import MAX_EPOCH, MIN_EPOCH
 from tallyhouse.sources.store import Store
 
-# The state grows with the number of customers, so it is kept on disk and not on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state would cost a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _END_SIGNAL = "end_of_stream"
 
 
-def with_event_time(sales: DataFrame, store: Store, wait_seconds: int) -> DataFrame:
-    """Add ``event_time`` to streaming sales, with a watermark that trails the newest sale by ``wait_seconds``.
+def with_event_time(rows: DataFrame, store: Store, wait_seconds: int) -> DataFrame:
+    """Add the ``event_time`` of each row's ``epoch``, with a watermark that trails the newest by ``wait_seconds``.
 
-    Pass only sales that are not dated after their arrival. The watermark then trails the arrivals too, and one
+    Pass only rows that are not dated after their arrival. The watermark then trails the arrivals too, and one
     clock that runs ahead cannot close anything early. Spark's watermark starts at 1970, so event time is counted
-    from the year 1 to make room for earlier sales.
+    from the year 1 to make room for earlier rows.
     """
     signal = store.spark.readStream.schema("epoch bigint").parquet((store.folder / _END_SIGNAL / "*").path)
     event_time = F.timestamp_seconds(F.col("epoch") - MIN_EPOCH)
-    timed = sales.unionByName(signal, allowMissingColumns=True).withColumn("event_time", event_time)
+    timed = rows.unionByName(signal, allowMissingColumns=True).withColumn("event_time", event_time)
     return timed.withWatermark("event_time", f"{wait_seconds} seconds")
 
 

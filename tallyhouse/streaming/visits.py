@@ -11,14 +11,23 @@ from tallyhouse.operators.parsing import parse_sales
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.session import configured
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.event_time import STATE_SETTINGS, end_stream, with_event_time
+from tallyhouse.streaming.event_time import end_stream, with_event_time
 from tallyhouse.streaming.feeds import replay
 from tallyhouse.streaming.sink import append_batches, wait_for
 
 VISITS = Table("visits", "cust_id string, first_epoch bigint, last_epoch bigint, sale_count bigint, sales bigint")
 
-# Each task joins its own sales into visits first, so a busy customer crosses the shuffle as visits and not as sales.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_SETTINGS = {
+    # Each task joins its own sales into visits first, so a busy customer crosses the shuffle as visits, not as sales.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # The state grows with the number of customers, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_visits(
@@ -40,7 +49,7 @@ def start_visits(
         .agg(F.min(epoch).alias("first_epoch"), F.max(epoch).alias("last_epoch"), *sale_totals())
         .select(*VISITS.types)
     )
-    with configured(store.spark, STATE_SETTINGS | _MERGE_BEFORE_SHUFFLE):
+    with configured(store.spark, _SETTINGS):
         return append_batches(visits, store, VISITS, interval)
 
 

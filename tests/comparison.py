@@ -1,19 +1,38 @@
-"""Comparing a job's result with the SQL that states it."""
+"""Looking at what a job returned or wrote, and comparing it with SQL."""
 
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.catalog import over_inputs
+
 
 def rows_of(frame: DataFrame) -> Counter:
     """The rows of a small result as a bag of tuples."""
     return Counter(tuple(row) for row in frame.collect())
 
 
+def text_of(folder: Path | str) -> list[str]:
+    """The lines of a written folder, through its files in name order."""
+    files = sorted(Path(folder).glob("part-*"))
+    return [line for file in files for line in file.read_text(encoding="utf-8").split("\n")[:-1]]
+
+
+def snapshot(folder: Path | str) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
+def exact(statement: str, data_dir: str) -> pd.DataFrame:
+    """The result of SQL over the parsed inputs of a data folder."""
+    return run_sql(over_inputs(statement), data_dir).to_pandas()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every table of a data folder as a view."""
     with duckdb.connect() as connection:

@@ -1,9 +1,12 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.session import build_session, configured
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.store import Store
 from tests.datasets import write_awkward_tables, write_tables
 
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
     """A session whose zone is far from UTC, so that any dependence on it shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,11 +35,41 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles spread over as many tasks, and outputs over as many files, as large ones would be."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with configured(spark, settings):
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def stopped(monkeypatch):
+    """``with stopped(n):`` expects its job to die with the files of commit ``n`` written, but not yet its marker."""
+
+    @contextmanager
+    def stop_at(commit_number=1, after_marker=False):
+        create_marker, numbers = Folder.create_marker, count(1)
+
+        def failing(folder, name):
+            is_due = next(numbers) == commit_number
+            if after_marker or not is_due:
+                create_marker(folder, name)
+            if is_due:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "create_marker", failing)
+            yield
+
+    return stop_at
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -1,14 +1,17 @@
 """Small data folders built for the tests. Every name, address and damaged line here is made up."""
 
 import random
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.calendar import DAY, HOUR, MAX_EPOCH, MIN_EPOCH
 from tallyhouse.functions.report_lines import HEADER
+from tallyhouse.operators.parsing import parse_sales
 from tallyhouse.sources.tables import SCHEMAS
 
 SECOND = 1_000_000
@@ -71,13 +74,47 @@ MALFORMED_CUSTOMERS = {
 }
 
 
+def arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows with the columns of a schema. Timestamps are microseconds since 1970."""
+    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows, whose size the planner knows."""
+    return spark.createDataFrame(arrow_table(ddl, rows))
+
+
+def sales_of(spark: SparkSession, *sales: tuple[int, str, int]) -> DataFrame:
+    """Parsed sales from ``(epoch, cust_id, amount)``, with line ids from 0."""
+    lines = enumerate("#".join(map(str, sale)) for sale in sales)
+    return parse_sales(frame(spark, "line_id bigint, line string", lines))
+
+
+def states_of(spark: SparkSession, **states: str) -> DataFrame:
+    """A lookup with the given state for each id."""
+    return frame(spark, "cust_id string, state string", states.items())
+
+
+def write_text(folder: Path, lines: Iterable[str], name: str = "lines.txt") -> str:
+    """Add a text file to a folder and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def write_feed_file(folder: Path, table: str, rows: Iterable[tuple]) -> str:
+    """Add a Parquet file with an input table's columns to a folder and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    return str(folder)
+
+
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
-    """Write a data folder. Timestamps are microseconds since 1970, and a table that is not given is empty."""
+    """Write a data folder. A table that is not given is empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in SCHEMAS.items():
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(ddl, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -101,6 +138,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         ],
         orders=_priced_facts(rng),
         lineitem=_priced_facts(rng),
+        events=_priced_facts(rng),
         customer=[(1, 0), (2, 1), (3, 9), (4, None)],
         supplier=[(1, 1), (2, 1), (3, None)],
         nation=[(0, "NORTH"), (1, "SOUTH")],
