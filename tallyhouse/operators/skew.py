@@ -23,18 +23,18 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     shares = _SHARES_PER_PARTITION * shuffle_partitions(rows)
     fingerprint = f"xxhash64({', '.join(keys)})"
-    sample = rows.sample(_SAMPLE_FRACTION, seed=0).selectExpr(f"{fingerprint} AS fingerprint")
-    counts = sample.rollup("fingerprint").count().orderBy(F.desc("count"), F.asc_nulls_first("fingerprint"))
-    sampled = dict(counts.limit(shares + 1).collect())
-    fair_share = max(sampled.pop(None, 0) / shares, _MIN_SAMPLED_ROWS)
-    hot = {value: count for value, count in sampled.items() if count > fair_share}
+    sample = rows.sample(_SAMPLE_FRACTION, seed=1).selectExpr(f"{fingerprint} AS fingerprint")
+    counts = sample.groupBy("fingerprint").count()
+    fair_share = counts.agg(F.greatest(F.sum("count") / shares, F.lit(_MIN_SAMPLED_ROWS))).scalar()
+    loads = counts.select("fingerprint", (F.col("count") / fair_share).alias("shares"))
+    hot = dict(loads.where(F.col("shares") > 1).collect())
     if not hot:
         return None
 
     # Rounding up to a power of two keeps the expression to a few set lookups, however many keys are hot.
     by_pieces = defaultdict(list)
-    for value, count in hot.items():
-        by_pieces[2 ** math.ceil(math.log2(count / fair_share))].append(value)
+    for value, load in hot.items():
+        by_pieces[2 ** math.ceil(math.log2(load))].append(value)
     result = F.when(~_is_among(fingerprint, list(hot)), 1)
     for pieces, values in by_pieces.items():
         result = result.when(_is_among(fingerprint, values), pieces)

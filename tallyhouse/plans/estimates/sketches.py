@@ -21,6 +21,8 @@ _KLL_SIZE = 2048
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The frequent-items sketch overcounts by at most 3.5 / size of the rows, here under 0.1%.
 _TRACKED_CUSTOMERS = 4096
+# A year has a sketch from every task that read it, so they are merged in this many branches first.
+_MERGE_BRANCHES = 256
 
 
 def daily_sketches(sales: DataFrame, states: DataFrame) -> DataFrame:
@@ -57,11 +59,15 @@ def estimate_percentiles(sales: DataFrame, states: DataFrame) -> DataFrame:
 
 def estimate_heavy_customers(sales: DataFrame) -> DataFrame:
     """The customers with at least 1% of a year's sales lines, and perhaps some just short of it."""
+    sketch = F.expr(f"approx_top_k_accumulate(cust_id, {_TRACKED_CUSTOMERS})").alias("sketch")
     # Counts are never underestimated, and fewer than 200 of them can reach 1%.
-    frequent = F.expr(f"approx_top_k(cust_id, 200, {_TRACKED_CUSTOMERS})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_CUSTOMERS}), 200)")
     return (
-        sales.groupBy("year")
-        .agg(F.count("*").alias("year_count"), frequent.alias("frequent"))
+        sales.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("year", "branch")
+        .agg(F.count("*").alias("year_count"), sketch)
+        .groupBy("year")
+        .agg(*sums("year_count"), frequent.alias("frequent"))
         .select("year", "year_count", F.inline("frequent").alias("cust_id", "sale_count"))
         .where(F.col("sale_count") * 100 >= F.col("year_count"))
         .select("year", "cust_id", "year_count", "sale_count")

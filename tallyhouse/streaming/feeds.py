@@ -14,6 +14,8 @@ from tallyhouse.sources.tables import SCHEMAS
 
 _MIN_DELIVERIES = 3
 _BYTES_PER_DELIVERY = 2**37
+# Few tasks write any one span of a table that is stored in time order. Small row groups let many read it.
+_ROW_GROUP_BYTES = 2**21
 
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -47,7 +49,8 @@ def replay(inputs: Inputs, *tables: str, as_text: bool = False) -> Iterator[Deli
         feeds = []
         for table in tables:
             rows = inputs.table(table).select("line" if as_text else "*", span.alias("span"))
-            rows.write.partitionBy("span").save((waiting / table).path, format="text" if as_text else "parquet")
+            writer = rows.write.partitionBy("span").option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.save((waiting / table).path, format="text" if as_text else "parquet")
             folder = arrived / table
             folder.create()
             feeds.append(read_text_feed(spark, folder.path) if as_text else read_feed(spark, folder.path, table))
