@@ -4,6 +4,8 @@ Everything goes through whole hours and days since 1970, so no result depends on
 any machine. Dates are UTC unless the epoch was first moved with :func:`wall_clock`.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,12 @@ def month_number(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
+def in_months(months: Iterable[tuple[int, int]]) -> Column:
+    """Whether ``year`` and ``month`` are among the given pairs. On a table stored by month it prunes the others."""
+    codes = ", ".join(str(year * 100 + month) for year, month in months)
+    return F.expr(f"year * 100 + month IN ({codes})") if codes else F.lit(False)
+
+
 def iso_weekday(date: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(date) + 1

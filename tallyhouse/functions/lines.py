@@ -19,10 +19,10 @@ STATE_LENGTH = 2
 # A cast alone would also accept blanks around a number, so the digits are matched first.
 WHOLE_NUMBER = "[+-]?[0-9]++"
 _ONLY_A_NUMBER = rf"\A{WHOLE_NUMBER}\z"
-_SALE = rf"\A{WHOLE_NUMBER}#[^#]*+#{WHOLE_NUMBER}\z"
-# Numbers this short are always in range, which spares nearly every line the range checks.
-_SALE_WITH_SHORT_NUMBERS = r"\A[0-9]{1,10}+#[^#]*+#-?[0-9]{1,9}+\z"
-_THREE_FIELDS = r"\A[^#]*+#[^#]*+#"
+_SALE = rf"\A{WHOLE_NUMBER}#[^#]*#{WHOLE_NUMBER}\z"
+# An epoch of ten digits and an amount of up to nine are always in range. That spares nearly every line the checks.
+_USUAL_SALE = r"\A[0-9]{10}#[^#]*#-?[0-9]{1,9}\z"
+_THREE_FIELDS = r"\A[^#]*#[^#]*#"
 _CUSTOMER = rf"{_THREE_FIELDS}[^#]{{{STATE_LENGTH}}}"
 
 
@@ -62,7 +62,7 @@ def is_sale(line: Column) -> Column:
     """Whether a line is a sale in the years 1 to 9999 with a signed 32-bit amount. Never null."""
     fields = sale_fields(line)
     in_range = fields["epoch"].between(MIN_EPOCH, MAX_EPOCH) & fields["amount"].isNotNull()
-    return F.coalesce(line.rlike(_SALE_WITH_SHORT_NUMBERS) | (line.rlike(_SALE) & in_range), F.lit(False))
+    return F.coalesce(line.rlike(_USUAL_SALE) | (line.rlike(_SALE) & in_range), F.lit(False))
 
 
 def sale_fault(line: Column) -> Column:

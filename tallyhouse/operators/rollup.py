@@ -71,6 +71,11 @@ def five_grain_totals(sales: DataFrame, states: DataFrame, measures: Sequence[st
     return roll_up_hours(state_totals(sales, states, "hour_number"), measures)
 
 
+def months_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """The distinct ``year`` and ``month`` pairs, in order. The years 1 to 9999 have under 120,000 of them."""
+    return sorted(map(tuple, rows.select("year", "month").distinct().collect()))
+
+
 def fill_months(days: DataFrame, measure: str) -> DataFrame:
     """Give a state a row for every ``sale_date`` of each month it has a day in; the measure is 0 on added days."""
     by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("sale_date"), measure)))

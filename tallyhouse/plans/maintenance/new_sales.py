@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
+from tallyhouse.functions.calendar import in_months
 from tallyhouse.functions.numbers import or_zero, sums
-from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals
+from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals, months_of
 from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import cached
@@ -57,10 +58,13 @@ def store_daily_totals(store: Store, sales: DataFrame, states: DataFrame) -> Non
 
 
 def backfill_months(store: Store, earlier_sales: DataFrame, new_sales: DataFrame, states: DataFrame) -> None:
-    """Rebuild the months that new sales of known customers fall into, from the earlier and the new sales together."""
-    # The years 1 to 9999 have under 120,000 months.
-    months = F.broadcast(state_totals(new_sales, states, "year", "month").select("year", "month").distinct())
-    affected = earlier_sales.join(months, ["year", "month"], "left_semi").unionByName(new_sales)
+    """Rebuild the months that new sales of known customers fall into, from the earlier and the new sales together.
+
+    If the earlier sales come from a table that is stored by month, its other months are not read.
+    """
+    months = months_of(state_totals(new_sales, states, "year", "month"))
+    needed = ["cust_id", "sale_date", "amount"]
+    affected = earlier_sales.where(in_months(months)).select(*needed).unionByName(new_sales.select(*needed))
     with store.commit("backfill") as commit:
         commit.replace_partitions(DAILY_TOTALS, _daily_totals(affected, states, rebuilt=True))
 

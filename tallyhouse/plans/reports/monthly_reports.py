@@ -1,17 +1,18 @@
 """One text report per calendar month, in a run that can be stopped and started again."""
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
+from tallyhouse.functions.calendar import in_months
 from tallyhouse.functions.numbers import sum_where
 from tallyhouse.functions.report_lines import CORRECTED, HEADER, text_order, total_line
-from tallyhouse.operators.rollup import five_grain_totals
+from tallyhouse.operators.rollup import five_grain_totals, months_of
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.sources.text import write_sorted_lines
 
@@ -22,21 +23,19 @@ def publish_monthly_reports(store: Store, sales: DataFrame, states: DataFrame, m
     """Write ``<store>/reports/report=YYYY-MM`` for every month with sales that the manifest does not list yet.
 
     A month enters the manifest only once its folder is complete. A folder that a stopped run left without an entry
-    is kept under ``<store>/unfinished`` and written again. The years 1 to 9999 have under 120,000 months, which
-    bounds the manifest and the lists of months.
+    is kept under ``<store>/unfinished`` and written again.
     """
-    manifest = store.read(MANIFEST)
-    _set_aside_unlisted(store, _report_names(manifest))
-    open_sales = sales.join(F.broadcast(manifest), ["year", "month"], "left_anti")
-    totals = five_grain_totals(open_sales, states, ["sale_count", "sales"]).where(F.col("month").isNotNull())
-    totals = materialize(totals)
-    pending = _report_names(totals.where(F.col("grain") == "month"))
-    for start in range(0, len(pending), months_per_commit):
-        _publish(store, totals, pending[start : start + months_per_commit])
+    listed = months_of(store.read(MANIFEST))
+    _set_aside_unlisted(store, listed)
+    totals = five_grain_totals(sales.where(~in_months(listed)), states, ["sale_count", "sales"])
+    with scratch_folder(store.spark) as work:
+        totals = materialize(totals.where(F.col("month").isNotNull()), work)
+        pending = months_of(totals)
+        for start in range(0, len(pending), months_per_commit):
+            _publish(store, totals.where(in_months(pending[start : start + months_per_commit])))
 
 
-def _publish(store: Store, totals: DataFrame, names: Sequence[str]) -> None:
-    totals = _with_report_name(totals).where(F.col("report").between(names[0], names[-1]))
+def _publish(store: Store, totals: DataFrame) -> None:
     is_month = F.col("grain") == "month"
     entries = totals.groupBy("year", "month").agg(
         F.count_if(is_month).alias("states"),
@@ -44,30 +43,22 @@ def _publish(store: Store, totals: DataFrame, names: Sequence[str]) -> None:
         sum_where(is_month, "sale_count").alias("sale_count"),
         sum_where(is_month, "sales").alias("sales"),
     )
-    with store.commit(f"{names[0]}-to-{names[-1]}") as commit:
-        months = _with_report_name(commit.append(MANIFEST, entries))
-        headers = months.select("report", F.lit(HEADER).alias("line"))
-        bodies = totals.select("report", total_line(CORRECTED).alias("line"))
+    report = F.concat_ws("-", F.lpad("year", 4, "0"), F.lpad("month", 2, "0")).alias("report")
+    with store.commit("months") as commit:
+        headers = commit.append(MANIFEST, entries).select(report, F.lit(HEADER).alias("line"))
+        bodies = totals.select(report, total_line(CORRECTED).alias("line"))
         staging = store.folder / "_staging" / commit.id
         write_sorted_lines(headers.unionByName(bodies), staging.path, [text_order()], subfolder="report")
         for folder in staging.names():
             (staging / folder).move_to(store.folder / "reports" / folder)
 
 
-def _set_aside_unlisted(store: Store, listed: Collection[str]) -> None:
+def _set_aside_unlisted(store: Store, listed: Collection[tuple[int, int]]) -> None:
     reports = store.folder / "reports"
-    for folder in set(reports.names()) - {f"report={name}" for name in listed}:
+    for folder in set(reports.names()) - {f"report={year:04d}-{month:02d}" for year, month in listed}:
         (reports / folder).move_to(store.folder / "unfinished" / f"{folder}-{uuid.uuid4().hex[:8]}")
 
 
-def _with_report_name(months: DataFrame) -> DataFrame:
-    return months.withColumn("report", F.concat_ws("-", F.lpad("year", 4, "0"), F.lpad("month", 2, "0")))
-
-
-def _report_names(months: DataFrame) -> list[str]:
-    return sorted(row.report for row in _with_report_name(months).select("report").distinct().collect())
-
-
 @job
 def monthly_reports_resumable(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish one text report per calendar month and return the manifest of the complete ones."""

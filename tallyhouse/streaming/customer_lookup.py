@@ -20,10 +20,10 @@ def start_lookup_updates(
 
 
 @job
-def stream_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_dimension(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
     """Keep the customer-to-state lookup current from a stream of updates that arrive out of order."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
     states = inputs.states()
-    for delivery in replay(inputs, "customer_update_text"):
+    for delivery in replay(inputs, "customer_update_text", count=deliveries):
         wait_for(start_lookup_updates(store, *delivery.feeds, states))
     return store.read(LOOKUP).select("cust_id", "state", "changed_at", "update_count")

@@ -12,7 +12,7 @@ from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import SCHEMAS
 
-_MIN_DELIVERIES = 3
+_MIN_DELIVERIES = 2
 _BYTES_PER_DELIVERY = 2**37
 # Few tasks write any one span of a table that is stored in time order. Small row groups let many read it.
 _ROW_GROUP_BYTES = 2**21
@@ -36,13 +36,14 @@ class Delivery:
     is_last: bool
 
 
-def replay(inputs: Inputs, *tables: str, as_text: bool = False) -> Iterator[Delivery]:
+def replay(inputs: Inputs, *tables: str, count: int | None = None, as_text: bool = False) -> Iterator[Delivery]:
     """Deliver stored tables to feed folders span by span, in ``received_at`` order, to run a stream over history.
 
-    Each table is split in a single pass, however many deliveries its size calls for. A delivery is then a rename.
+    There are ``count`` deliveries, or as many as the size of the first table calls for. Each table is split in a
+    single pass, after which a delivery is a rename.
     """
     spark, leading = inputs.spark, inputs.table(tables[0])
-    count = max(_MIN_DELIVERIES, math.ceil(estimated_bytes(leading) / _BYTES_PER_DELIVERY))
+    count = count or max(_MIN_DELIVERIES, math.ceil(estimated_bytes(leading) / _BYTES_PER_DELIVERY))
     span = _span_number(leading, count)
     with scratch_folder(spark) as work:
         waiting, arrived = work / "waiting", work / "arrived"

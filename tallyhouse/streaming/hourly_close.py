@@ -72,11 +72,11 @@ def _close(commit: Commit, hours: DataFrame, through: int) -> None:
 
 
 @job
-def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_close(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
     """Each state's hourly total, published once, as final, after a three-day wait for late sales."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
     with cached(inputs.states()) as states:
-        for delivery in replay(inputs, "sales_text"):
+        for delivery in replay(inputs, "sales_text", count=deliveries):
             wait_for(start_hourly_close(store, *delivery.feeds, states))
     end_hourly_close(store)
     return store.read(CLOSED_HOURS)

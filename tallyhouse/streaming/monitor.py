@@ -47,10 +47,10 @@ def start_monitor(
 
 
 @job
-def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_monitor(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
     """Count each day's arriving sales lines, and how many are malformed, future-dated or over three days late."""
     store = Store(spark)
-    for delivery in replay(Inputs(spark, data_dir), "sales_text"):
+    for delivery in replay(Inputs(spark, data_dir), "sales_text", count=deliveries):
         if delivery.is_last:
             end_stream(store)
         wait_for(start_monitor(store, *delivery.feeds))

@@ -84,11 +84,11 @@ def _settle(commit: Commit, waiting: DataFrame, announced: DataFrame, complete_b
 
 
 @job
-def stream_orphan_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orphan_resolution(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
     """Hold streaming sales of unknown customers for up to a week, until the customer arrives on a second stream."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
     with cached(inputs.states()) as states:
-        for delivery in replay(inputs, "sales_text", "customer_update_text"):
+        for delivery in replay(inputs, "sales_text", "customer_update_text", count=deliveries):
             wait_for(start_resolution(store, *delivery.feeds, states))
     end_resolution(store)
     return store.read(SETTLED_SALES).select("line_id", "cust_id", "amount", "state", "status")

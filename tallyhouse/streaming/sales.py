@@ -63,20 +63,20 @@ def start_totals(store: Store, feed: DataFrame, states: DataFrame, interval: str
 
 
 @job
-def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_ingest(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
     """Stream the sales lines into a typed table: validated, with their state, and without redeliveries."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
     with cached(inputs.states()) as states:
-        for delivery in replay(inputs, "sales_text"):
+        for delivery in replay(inputs, "sales_text", count=deliveries):
             wait_for(start_ingest(store, *delivery.feeds, states))
     return store.read(INGESTED_SALES).select("line_id", "cust_id", "epoch", "amount", "state")
 
 
 @job
-def stream_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_rollup(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
     """Keep the five-grain totals up to date as text files of sales arrive."""
     inputs, store = Inputs(spark, data_dir), Store(spark)
     with cached(inputs.states()) as states:
-        for delivery in replay(inputs, "sales_text", as_text=True):
+        for delivery in replay(inputs, "sales_text", as_text=True, count=deliveries):
             wait_for(start_totals(store, *delivery.feeds, states))
     return store.read(LIVE_TOTALS)

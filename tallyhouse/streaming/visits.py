@@ -54,10 +54,10 @@ def start_visits(
 
 
 @job
-def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_visits(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
     """Each customer's streaming sales grouped into visits that more than 30 quiet minutes separate."""
     store = Store(spark)
-    for delivery in replay(Inputs(spark, data_dir), "sales_text"):
+    for delivery in replay(Inputs(spark, data_dir), "sales_text", count=deliveries):
         if delivery.is_last:
             end_stream(store)
         wait_for(start_visits(store, *delivery.feeds))

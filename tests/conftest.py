@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.session import build_session, configured
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.store import Store
-from tests.datasets import write_awkward_tables, write_tables
+from tests.datasets import write_awkward_tables, write_crowded_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -85,6 +85,11 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory):
+    return write_crowded_tables(tmp_path_factory.mktemp("crowded"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -145,6 +145,27 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     )
 
 
+def write_crowded_tables(folder: Path, seed: int = 1) -> str:
+    """A fortnight of sales on a grid of half hours, so that hours, visits and waits straddle any cut into batches."""
+    rng = random.Random(seed)
+    moments = range(NEW_YEAR_2024, NEW_YEAR_2024 + 14 * DAY, HOUR // 2)
+    sales, updates = [], []
+    for line_id in range(3000):
+        epoch = rng.choice(moments) + rng.choice([0, 0, 0, 1])
+        cust_id = rng.choice(["c0", "c1", f"c{rng.randrange(20)}"])
+        delay = rng.choice([*_DELAYS, rng.randrange(80) * HOUR * SECOND])
+        sales.append((line_id, "file", epoch * SECOND + delay, f"{epoch}#{cust_id}#{rng.choice([*_AMOUNTS, 'x'])}"))
+    for line_id in range(40):
+        changed_at, received_at = (rng.choice(moments[::48]) * SECOND for _ in range(2))
+        updates.append((line_id, changed_at, received_at, f"c{rng.randrange(18)}#Moved#9 New St {rng.choice(_STATES)}"))
+    return write_tables(
+        folder,
+        sales_text=sales + rng.choices(sales, k=300),
+        customer_text=[(number, f"c{number}#Firm#1 Elm St {_STATES[number]}") for number in range(5)],
+        customer_update_text=updates + updates[:5],
+    )
+
+
 def _moment(rng: random.Random, moments: list[int] = _MOMENTS) -> int:
     return rng.choice(moments) + rng.choice(_STEPS) + rng.choice(_STEPS[:-2])
 

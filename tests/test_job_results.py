@@ -5,40 +5,58 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse.catalog import all_jobs, expected_sql
+from tallyhouse.session import configured
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = all_jobs()
 
 # The awkward tables have a hot customer, so without broadcasts they take the salted and sliced paths.
-SETTINGS = {"small_dir": {}, "awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}, "empty_dir": {}}
+SETTINGS = {"awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}}
 
-EXACT = [(name, data) for data in SETTINGS for name, function in JOBS.items() if expected_sql(function)]
-ESTIMATED = [(name, "empty_dir") for name, function in JOBS.items() if not expected_sql(function)]
+EXACT = [name for name, function in JOBS.items() if expected_sql(function)]
+ESTIMATED = [name for name in JOBS if name not in EXACT]
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
 
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected jobs' results. On small tables a job mostly waits for planning, so several run side by side."""
-    folders = {data: request.getfixturevalue(data) for data in SETTINGS}
+    cases = {item.name: item.callspec.params for item in request.session.items if item.module is request.module}
+    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases.values()}
 
-    def run(name, data):
+    def run(name, data, **options):
         session = spark.newSession()
-        for setting, value in SETTINGS[data].items():
-            session.conf.set(setting, value)
-        return JOBS[name](session, folders[data]).toArrow()
+        with configured(session, SETTINGS.get(data, {})):
+            return JOBS[name](session, folders[data], **options).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    yield {test: pool.submit(run, **case) for test, case in cases.items()}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("name", "data"), EXACT)
-def test_job_matches_its_sql(request, results, name, data):
-    expected = run_sql(expected_sql(JOBS[name]), request.getfixturevalue(data))
-    assert_same_rows(results[name, data].result(), expected)
+@pytest.fixture
+def result(request, results):
+    return results[request.node.name].result()
 
 
-@pytest.mark.parametrize(("name", "data"), ESTIMATED)
-def test_nothing_is_estimated_from_no_sales(results, name, data):
-    assert results[name, data].result().num_rows == 0
+@pytest.fixture
+def expected(request, name, data):
+    return run_sql(expected_sql(JOBS[name]), request.getfixturevalue(data))
+
+
+@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
+def test_job_matches_its_sql(name, data, result, expected):
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize(("data", "deliveries"), [("crowded_dir", 1), ("crowded_dir", 7)])
+def test_a_stream_gives_the_same_rows_however_it_is_cut(name, data, deliveries, result, expected):
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", ESTIMATED)
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_nothing_is_estimated_from_no_sales(name, data, result):
+    assert result.num_rows == 0

@@ -1,6 +1,7 @@
 """Stored tables under repeated, stopped and out-of-order changes. The customer lines are made up."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tallyhouse.functions.calendar import DAY, HOUR
 from tallyhouse.operators.parsing import parse_updates
 from tallyhouse.operators.rollup import five_grain_totals
 from tallyhouse.plans.audits.figures import OutOfBalance, verify_totals
+from tallyhouse.plans.loads.ingest import load_sales, stored_sales
 from tallyhouse.plans.maintenance.customer_lookup import LOOKUP, UPDATE_LOG, apply_updates, start_lookup
 from tallyhouse.plans.maintenance.moves import COUNTED_TOTALS, RESTATEMENTS, restate, start_counted_totals
 from tallyhouse.plans.maintenance.new_sales import (
@@ -67,10 +69,19 @@ def test_a_backfill_touches_only_the_months_of_known_customers_new_sales(spark,
     for _ in range(2):
         backfill_months(store, earlier, new, states)
         stored = store.read(DAILY_TOTALS)
-        assert sorted(stored.select("month", "sales", "rebuilt").collect()) == [(1, 1, False), (2, 4, True), (2, 10, True)]
+        assert sorted(stored.select("sales", "rebuilt").collect()) == [(1, False), (4, True), (10, True)]
         assert set(stored.inputFiles()) & files == {file for file in files if "month=1/" in file} != set()
 
 
+def test_a_backfill_reads_only_its_months_of_the_loaded_sales(spark, store, states):
+    load_sales(store, frame(spark, SCHEMAS["sales_text"], [(1, "f", 0, "0#a#1"), (2, "f", 0, f"{31 * DAY}#a#2")]))
+    store_daily_totals(store, stored_sales(store), states)
+    (january,) = Path(store.folder.path).glob("sales/*/year=1970/month=1/*.parquet")
+    january.write_text("made-up damage that the backfill must never see")
+    backfill_months(store, stored_sales(store), sales_of(spark, (31 * DAY, "a", 8)), states)
+    assert sorted(store.read(DAILY_TOTALS).select("month", "sales").collect()) == [(1, 1), (2, 10)]
+
+
 def test_the_lookup_ignores_repeats_and_older_updates_and_sets_bad_ones_aside(spark, store, states):
     start_lookup(store, states)
     first = update_lines(spark, (1, 20, "a#Ann#Elm St TX"), (2, None, "b#Bo#Oak St TX"), (3, 20, "b#Bo"))

@@ -69,11 +69,11 @@ def stored(store, table, *columns):
 
 def test_a_replay_delivers_every_row_once_and_in_arrival_order(spark, store, small_dir):
     copy = Table("copy", SCHEMAS["sales_text"])
-    for delivery in replay(Inputs(spark, small_dir), "sales_text"):
+    for delivery in replay(Inputs(spark, small_dir), "sales_text", count=4):
         wait_for(append_batches(*delivery.feeds, store, copy, interval=None))
     assert_matches_sql(store.read(copy), "SELECT * FROM sales_text", small_dir)
     batches = store.scan(copy, store.live_writes(copy)).orderBy("received_at").select("commit").collect()
-    assert batches == sorted(batches) and len(set(batches)) > 1
+    assert batches == sorted(batches) and len(set(batches)) == 4
 
 
 def test_ingest_drops_redeliveries_however_late_they_come(store, states, deliver_sales, with_stops):
