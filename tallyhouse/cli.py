@@ -13,7 +13,7 @@ from tallyhouse.functions.report_lines import CLASSIC, CORRECTED
 from tallyhouse.operators.parsing import parse_customers, parse_sales
 from tallyhouse.operators.states import customer_states
 from tallyhouse.plans.audits.figures import OutOfBalance
-from tallyhouse.plans.maintenance.new_sales import merge_delivery
+from tallyhouse.plans.maintenance.kept_totals import merge_delivery
 from tallyhouse.plans.reports.monthly_reports import publish_monthly_reports
 from tallyhouse.plans.reports.state_reports import write_state_reports
 from tallyhouse.plans.reports.text_report import CHECK_NAMES, ChecksFailed, write_report
@@ -177,7 +177,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of via spark-submit")
+    parser.add_argument("--local", type=int, metavar="CORES", help="cores to use without spark-submit (default: all)")
     commands = parser.add_subparsers(dest="name", metavar="command", required=True)
     commands.add_parser("jobs", help="List the jobs that the run command takes.")
     for command, arguments in _COMMANDS.items():

@@ -71,6 +71,20 @@ def five_grain_totals(sales: DataFrame, states: DataFrame, measures: Sequence[st
     return roll_up_hours(state_totals(sales, states, "hour_number"), measures)
 
 
+def post(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add changes in ``sale_count`` and ``sales`` to five-grain totals, keeping ``old_sales`` beside the new.
+
+    The ``action`` is ``inserted``, ``updated``, ``kept`` or, with null ``sales``, ``deleted`` if no sale is left.
+    """
+    before = totals.select(*PERIOD, "sale_count", F.col("sales").alias("old_sales"))
+    both = before.unionByName(changes.withColumnRenamed("sales", "added"), allowMissingColumns=True)
+    periods = both.groupBy(*PERIOD).agg(*sums("sale_count", "old_sales", "added"))
+    old, added, is_empty = F.col("old_sales"), F.col("added"), F.col("sale_count") == 0
+    action = F.when(is_empty, "deleted").when(old.isNull(), "inserted").when(added.isNull(), "kept")
+    after = {"sales": F.when(~is_empty, or_zero(old) + or_zero(added)), "action": action.otherwise("updated")}
+    return periods.withColumns(after).drop("added")
+
+
 def months_of(rows: DataFrame) -> list[tuple[int, int]]:
     """The distinct ``year`` and ``month`` pairs, in order. The years 1 to 9999 have under 120,000 of them."""
     return sorted(map(tuple, rows.select("year", "month").distinct().collect()))

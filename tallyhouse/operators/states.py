@@ -7,6 +7,8 @@ from tallyhouse.operators.joins import lookup, sum_through
 from tallyhouse.operators.sizes import fits_broadcast
 from tallyhouse.sources.scratch import materialize
 
+MEASURES = ("sale_count", "sales")
+
 
 def customer_states(customers: DataFrame) -> DataFrame:
     """One ``state`` per ``cust_id``. Among several lines the greatest wins, so that their order never matters."""
@@ -51,4 +53,4 @@ def state_totals(sales: DataFrame, states: DataFrame, *by: Column | str, how: st
     Sales of unknown customers are dropped, or summed under a null state with ``how="left"``.
     """
     facts = sales.select("cust_id", *by, F.lit(1).alias("sale_count"), F.col("amount").alias("sales"))
-    return sum_through(facts, states, "cust_id", ["sale_count", "sales"], how)
+    return sum_through(facts, states, "cust_id", MEASURES, how)

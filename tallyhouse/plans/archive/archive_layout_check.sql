@@ -4,7 +4,8 @@ WITH editions AS (
     FROM report_archive_text GROUP BY ALL
 ),
 totals AS (
-    SELECT report_id, edition, line <= lag(line) OVER (PARTITION BY report_id, edition ORDER BY line_no) AS is_break, line
+    SELECT report_id, edition,
+           line <= lag(line) OVER (PARTITION BY report_id, edition ORDER BY line_no) AS is_break, line
     FROM archived_totals
 )
 SELECT report_id, edition, line_count, header_first,

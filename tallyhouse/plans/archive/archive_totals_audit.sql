@@ -1,7 +1,8 @@
 WITH stated AS (SELECT * EXCLUDE (hour, sales), sales AS stated FROM listed_totals WHERE grain <> 'hour'),
 children AS (
     SELECT report_id, edition,
-           CASE t.grain WHEN 'year' THEN 'state' WHEN 'month' THEN 'year' WHEN 'day' THEN 'month' ELSE 'day' END AS grain,
+           CASE t.grain WHEN 'year' THEN 'state' WHEN 'month' THEN 'year'
+                        WHEN 'day' THEN 'month' ELSE 'day' END AS grain,
            state, CASE WHEN t.grain <> 'year' THEN year END AS year,
            CASE WHEN t.grain IN ('day', 'hour') THEN month END AS month,
            CASE WHEN t.grain = 'hour' THEN day END AS day, sales AS child

@@ -2,7 +2,8 @@ WITH ids AS (
     SELECT cust_id, state, sale_count, sales,
            ltrim(translate(trim(cust_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '0') AS stem
     FROM master_states
-    FULL JOIN (SELECT cust_id, count(*) AS sale_count, sum(amount) AS sales FROM valid_sales GROUP BY ALL) USING (cust_id)
+    FULL JOIN (SELECT cust_id, count(*) AS sale_count, sum(amount) AS sales FROM valid_sales GROUP BY ALL)
+    USING (cust_id)
 )
 SELECT orphan.cust_id, orphan.sale_count, CAST(orphan.sales AS BIGINT) AS sales, count(*) AS candidates,
        CASE WHEN count(*) = 1 THEN any_value(known.cust_id) END AS suggested_id,

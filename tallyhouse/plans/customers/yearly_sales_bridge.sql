@@ -1,7 +1,8 @@
 WITH spent AS (SELECT state, cust_id, year, sum(amount) AS total FROM booked_sales GROUP BY ALL),
 compared AS (
     SELECT state, year, earlier, total
-    FROM spent FULL JOIN (SELECT state, cust_id, year + 1 AS year, total AS earlier FROM spent) USING (state, cust_id, year)
+    FROM spent
+    FULL JOIN (SELECT state, cust_id, year + 1 AS year, total AS earlier FROM spent) USING (state, cust_id, year)
 )
 SELECT state, year,
        CAST(coalesce(sum(earlier), 0) AS BIGINT) AS prior_sales,

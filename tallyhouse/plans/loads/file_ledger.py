@@ -18,7 +18,7 @@ LEDGER = Table(
     "ledger",
     "file_name string, row_count bigint, line_count bigint, malformed bigint, status string, loaded_sales bigint",
 )
-LOADED_SALES = Table("sales", "line_id bigint, file_name string, cust_id string, epoch bigint, amount int")
+LOADED_SALES = Table("loaded_sales", "line_id bigint, file_name string, cust_id string, epoch bigint, amount int")
 REJECTED_LINES = Table("rejected", f"{SCHEMAS['sales_text']}, copies bigint")
 
 
@@ -43,9 +43,9 @@ def load_files(store: Store, lines: DataFrame, bytes_per_commit: int = 2**38) ->
 def _load_group(store: Store, lines: DataFrame) -> None:
     with store.commit("files") as commit:
         entries = commit.append(LEDGER, _ledger_entries(lines))
-        judged = lookup(lines, entries.select("file_name", "status"), ["file_name"])
-        commit.append(LOADED_SALES, parse_sales(judged.where(F.col("status") == "loaded")))
-        commit.append(REJECTED_LINES, judged.where(F.col("status") == "rejected"))
+        rejected = entries.where(F.col("status") == "rejected").select("file_name")
+        commit.append(LOADED_SALES, parse_sales(lookup(lines, rejected, ["file_name"], "left_anti")))
+        commit.append(REJECTED_LINES, lookup(lines, rejected, ["file_name"], "left_semi"))
 
 
 def _ledger_entries(lines: DataFrame) -> DataFrame:

@@ -1,21 +1,17 @@
-"""Customers who change state, and the two ways of reporting their sales: as they happened, or restated."""
+"""Totals that follow customers as they move."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import DAY, HOUR, first_second_from, hour_number
-from tallyhouse.functions.numbers import or_zero, sale_totals, sums
-from tallyhouse.operators.joins import lookup, sum_through
-from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals, roll_up_hours
+from tallyhouse.functions.numbers import sums
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.rollup import roll_up_hours
 from tallyhouse.operators.running import running
-from tallyhouse.operators.states import last_update, updated_states
+from tallyhouse.operators.states import last_update
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached, materialize
-from tallyhouse.sources.store import Store, Table
-
-COUNTED_TOTALS = Table("totals", f"{PERIOD_SCHEMA}, sale_count bigint, sales bigint")
-RESTATEMENTS = Table("restatements", f"{PERIOD_SCHEMA}, old_sales bigint, new_sales bigint, restatement string")
+from tallyhouse.sources.scratch import materialize
 
 
 def totals_as_they_happened(sales: DataFrame, states: DataFrame, updates: DataFrame) -> DataFrame:
@@ -28,7 +24,7 @@ def totals_as_they_happened(sales: DataFrame, states: DataFrame, updates: DataFr
     facts = lookup(sales.select("cust_id", "epoch", "amount"), states.join(updated_ids, "cust_id", "full"), ["cust_id"])
     is_mover = F.col("mover").isNotNull()
     moment = F.when(is_mover, F.col("epoch")).otherwise(hour_number(F.col("epoch")) * HOUR).alias("epoch")
-    moments = materialize(facts.groupBy("mover", "state", moment).agg(*sale_totals()))
+    moments = materialize(facts.groupBy("mover", "state", moment).agg(F.sum("amount").alias("sales")))
 
     booked = moments.where(~is_mover).unionByName(_follow_updates(moments.where(is_mover), updates))
     hours = booked.groupBy("state", hour_number(F.col("epoch")).alias("hour_number")).agg(*sums("sales"))
@@ -50,60 +46,8 @@ def _follow_updates(moments: DataFrame, updates: DataFrame) -> DataFrame:
     return sales.where(F.col("state").isNotNull()).select(*moments.columns)
 
 
-def start_counted_totals(store: Store, sales: DataFrame, states: DataFrame) -> None:
-    """Store the five-grain totals, unless there are some. ``sale_count`` tells when a period has been emptied."""
-    if not store.live_writes(COUNTED_TOTALS):
-        store.publish(COUNTED_TOTALS, five_grain_totals(sales, states, ["sale_count", "sales"]))
-
-
-def restate(store: Store, sales: DataFrame, booked_states: DataFrame, updates: DataFrame, restatement: str) -> None:
-    """Move all the sales of customers who end up in another state, and record each figure that changes.
-
-    ``booked_states`` are the states behind the stored totals. Only the movers' sales are summed: they are taken
-    off the old state and added to the new one. A restatement of the same name is not applied twice.
-    """
-    if store.has(restatement):
-        return
-    stored = store.read(COUNTED_TOTALS).withColumn("old_sales", F.col("sales"))
-    adjustments = _adjustments(sales, booked_states, updates)
-    periods = stored.unionByName(adjustments, allowMissingColumns=True).groupBy(*PERIOD)
-    restated = materialize(periods.agg(*sums("old_sales", "sale_count", "sales")))
-
-    has_sales = or_zero("sale_count") > 0
-    changes = restated.withColumns({"new_sales": F.when(has_sales, F.col("sales")), "restatement": F.lit(restatement)})
-    with store.commit(restatement) as commit:
-        commit.replace(COUNTED_TOTALS, restated.where(has_sales))
-        commit.append(RESTATEMENTS, changes.where(~F.col("old_sales").eqNullSafe(F.col("new_sales"))))
-
-
-def _adjustments(sales: DataFrame, booked_states: DataFrame, updates: DataFrame) -> DataFrame:
-    movers = (
-        updated_states(updates)
-        .withColumnRenamed("state", "new_state")
-        .join(booked_states.withColumnRenamed("state", "old_state"), "cust_id", "left")
-        .where(~F.col("new_state").eqNullSafe(F.col("old_state")))
-    )
-    facts = sales.select("cust_id", "hour_number", F.lit(1).alias("sale_count"), F.col("amount").alias("sales"))
-    moved = sum_through(facts, materialize(movers), "cust_id", ["sale_count", "sales"])
-    count, total = F.col("sale_count"), F.col("sales")
-    postings = F.stack(F.lit(2), "old_state", -count, -total, "new_state", count, total)
-    hours = moved.select("hour_number", postings.alias("state", "sale_count", "sales"))
-    return roll_up_hours(hours.where(F.col("state").isNotNull()), ["sale_count", "sales"])
-
-
 @job
 def rollup_state_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-grain totals by the state that the customer lived in when each sale happened."""
     inputs = Inputs(spark, data_dir)
     return totals_as_they_happened(inputs.sales(), inputs.states(), inputs.updates())
-
-
-@job
-def rollup_restate_moves(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Restate the stored totals after the customer updates and list every figure that changes."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    sales = inputs.sales()
-    with cached(inputs.states()) as states:
-        start_counted_totals(store, sales, states)
-        restate(store, sales, states, inputs.updates(), "customer-updates")
-    return store.read(RESTATEMENTS).drop("restatement")

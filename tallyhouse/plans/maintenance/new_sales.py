@@ -1,19 +1,17 @@
-"""Bringing stored sales and totals up to date with a new delivery."""
+"""Bringing stored sales and daily totals up to date with a new delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import in_months
-from tallyhouse.functions.numbers import or_zero, sums
-from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals, months_of
+from tallyhouse.operators.rollup import months_of
 from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Store, Table
 
-STORED_SALES = Table("sales", "line_id bigint, cust_id string, epoch bigint, amount int, origin string")
-MERGED_TOTALS = Table("totals", f"{PERIOD_SCHEMA}, old_sales bigint, sales bigint, action string")
+STORED_SALES = Table("distinct_sales", "line_id bigint, cust_id string, epoch bigint, amount int, origin string")
 DAILY_TOTALS = Table(
     "daily_totals",
     "state string, sale_date date, sale_count bigint, sales bigint, rebuilt boolean, year int, month int",
@@ -35,23 +33,6 @@ def append_unseen_sales(store: Store, sales: DataFrame, origin: str) -> None:
         commit.append(STORED_SALES, unseen.withColumn("origin", F.lit(origin)))
 
 
-def merge_delivery(store: Store, sales: DataFrame, states: DataFrame, delivery: str) -> None:
-    """Add a delivery to the stored five-grain totals, unless one of that name is in them already.
-
-    Earlier sales are not read. Each row records its ``old_sales`` and the ``action`` that this merge took on it.
-    The totals grow with the calendar and not with the sales, so they are rewritten whole.
-    """
-    if store.has(delivery):
-        return
-    stored = store.read(MERGED_TOTALS).select(*PERIOD, F.col("sales").alias("old_sales"))
-    delivered = five_grain_totals(sales, states).withColumnRenamed("sales", "added")
-    periods = stored.unionByName(delivered, allowMissingColumns=True).groupBy(*PERIOD).agg(*sums("old_sales", "added"))
-    old, added = F.col("old_sales"), F.col("added")
-    action = F.when(old.isNull(), "inserted").when(added.isNull(), "kept").otherwise("updated")
-    with store.commit(delivery) as commit:
-        commit.replace(MERGED_TOTALS, periods.withColumns({"sales": or_zero(old) + or_zero(added), "action": action}))
-
-
 def store_daily_totals(store: Store, sales: DataFrame, states: DataFrame) -> None:
     """Replace the daily totals, partitioned by month."""
     store.publish(DAILY_TOTALS, _daily_totals(sales, states, rebuilt=False))
@@ -83,16 +64,6 @@ def sales_append_once(spark: SparkSession, data_dir: str, target: str | None = N
     return store.read(STORED_SALES)
 
 
-@job
-def rollup_incremental_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the five-grain totals, then merge the next delivery in without reading the old sales again."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    with cached(inputs.states()) as states:
-        merge_delivery(store, inputs.sales(), states, "base")
-        merge_delivery(store, inputs.delivery(), states, "delta")
-    return store.read(MERGED_TOTALS)
-
-
 @job
 def month_partition_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store daily totals, then rebuild only the months that the next delivery's new and late sales fall into."""

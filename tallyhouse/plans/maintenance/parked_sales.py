@@ -17,9 +17,10 @@ BOOKED_SALES = Table("booked_sales", f"{PARKED_SALES.schema}, state string")
 
 def park_orphans(store: Store, sales: DataFrame, states: DataFrame, delivery: str) -> None:
     """Park a delivery's sales of unknown customers, unless a delivery of that name was parked already."""
-    if store.has(delivery):
+    label = f"park-{delivery}"
+    if store.has(label):
         return
-    with store.commit(delivery) as commit:
+    with store.commit(label) as commit:
         commit.append(PARKED_SALES, orphans(sales.select(*PARKED_SALES.types), states))
 
 

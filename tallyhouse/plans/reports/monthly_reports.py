@@ -11,6 +11,7 @@ from tallyhouse.functions.calendar import in_months
 from tallyhouse.functions.numbers import sum_where
 from tallyhouse.functions.report_lines import CORRECTED, HEADER, text_order, total_line
 from tallyhouse.operators.rollup import five_grain_totals, months_of
+from tallyhouse.operators.states import MEASURES
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.store import Store, Table
@@ -27,7 +28,7 @@ def publish_monthly_reports(store: Store, sales: DataFrame, states: DataFrame, m
     """
     listed = months_of(store.read(MANIFEST))
     _set_aside_unlisted(store, listed)
-    totals = five_grain_totals(sales.where(~in_months(listed)), states, ["sale_count", "sales"])
+    totals = five_grain_totals(sales.where(~in_months(listed)), states, MEASURES)
     with scratch_folder(store.spark) as work:
         totals = materialize(totals.where(F.col("month").isNotNull()), work)
         pending = months_of(totals)

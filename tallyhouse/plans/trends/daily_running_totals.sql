@@ -1,5 +1,7 @@
 WITH months AS (SELECT DISTINCT state, make_date(year, month, 1) AS first_day FROM booked_sales),
-calendar AS (SELECT state, first_day + CAST(unnest(range(day(last_day(first_day)))) AS INTEGER) AS sale_date FROM months),
+calendar AS (
+    SELECT state, first_day + CAST(unnest(range(day(last_day(first_day)))) AS INTEGER) AS sale_date FROM months
+),
 days AS (
     SELECT state, sale_date, CAST(coalesce(sum(amount), 0) AS BIGINT) AS sales
     FROM calendar LEFT JOIN booked_sales USING (state, sale_date) GROUP BY ALL

@@ -1,5 +1,6 @@
 """Spark sessions for the command line and for tests. The jobs themselves run in any session."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,10 +22,11 @@ _LOCAL_SETTINGS = {
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on ``local_cores`` cores, or wherever ``spark-submit`` says if none are given."""
+    """Join the application that ``spark-submit`` launched, or else start a session on this machine's cores."""
     builder = SparkSession.builder.appName("tallyhouse").config(map=_SETTINGS)
-    if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+    if local_cores or "PYSPARK_GATEWAY_PORT" not in os.environ:
+        cores = local_cores or os.cpu_count()
+        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
         builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.numbers import or_zero, sums
 from tallyhouse.operators.parsing import parse_sales, parse_sales_or_null
 from tallyhouse.operators.redelivery import (
     ARRIVAL_PARTITION,
@@ -14,8 +13,8 @@ from tallyhouse.operators.redelivery import (
     with_arrival_date,
     without_ids,
 )
-from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals
-from tallyhouse.operators.states import with_state
+from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals, post
+from tallyhouse.operators.states import MEASURES, with_state
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.loads.ingest import MALFORMED_SALES, malformed_sales
 from tallyhouse.sources.scratch import cached
@@ -24,11 +23,11 @@ from tallyhouse.streaming.feeds import replay
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 INGESTED_SALES = Table(
-    "sales",
+    "ingested_sales",
     f"line_id bigint, cust_id string, epoch bigint, amount int, state string, {ARRIVAL_SCHEMA}",
     partition_by=ARRIVAL_PARTITION,
 )
-LIVE_TOTALS = Table("totals", f"{PERIOD_SCHEMA}, sales bigint", key=PERIOD)
+LIVE_TOTALS = Table("live_totals", f"{PERIOD_SCHEMA}, sale_count bigint, sales bigint", key=PERIOD)
 
 
 def start_ingest(store: Store, feed: DataFrame, states: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -54,10 +53,8 @@ def start_totals(store: Store, feed: DataFrame, states: DataFrame, interval: str
     """Add each batch of lines to the stored totals, writing only the figures that it touches."""
 
     def add(commit: Commit, batch: DataFrame) -> None:
-        added = five_grain_totals(parse_sales(batch), states).withColumnRenamed("sales", "added")
-        periods = store.read(LIVE_TOTALS).unionByName(added, allowMissingColumns=True).groupBy(*PERIOD)
-        touched = periods.agg(*sums("sales", "added")).where(F.col("added").isNotNull())
-        commit.upsert(LIVE_TOTALS, touched.withColumn("sales", or_zero("sales") + F.col("added")))
+        totals = post(store.read(LIVE_TOTALS), five_grain_totals(parse_sales(batch), states, MEASURES))
+        commit.upsert(LIVE_TOTALS, totals.where(F.col("action") != "kept"))
 
     return commit_batches(feed, store, "totals", add, interval)
 
@@ -79,4 +76,4 @@ def stream_sales_rollup(spark: SparkSession, data_dir: str, deliveries: int | No
     with cached(inputs.states()) as states:
         for delivery in replay(inputs, "sales_text", as_text=True, count=deliveries):
             wait_for(start_totals(store, *delivery.feeds, states))
-    return store.read(LIVE_TOTALS)
+    return store.read(LIVE_TOTALS).drop("sale_count")

@@ -26,9 +26,9 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-_IDS = ["7", "007", "7 ", " 7", "K7", "k7", "", "é", "😀", "￿", "NULL", *(f"c{number}" for number in range(40))]
+_IDS = ["7", "007", "7 ", " 7", "K7", "k7", "", "é", "😀", "\uffff", "NULL", *(f"c{number}" for number in range(40))]
 _UNKNOWN_IDS = ["GUEST", "new1", "new2", "short", "07", "C1", "c2 ", "0c3"]
-_STATES = ["CA", "ca", "CA", "NY", "NF", "AZ", "A ", " A", "  ", "12", "..", "a/", '",', "\\\"", "É😀", "É￿", "%2"]
+_STATES = ["CA", "ca", "CA", "NY", "NF", "AZ", "A ", " A", "  ", "12", "..", "a/", '",', "\\\"", "É😀", "É\uffff", "%2"]
 _AMOUNTS = ["5", "5", "+5", "005", "-5", "-5", "0", "-0", "70", "-70", "4095", "4096", "2147483647", "-2147483648"]
 # Both ends of the calendar, the Gregorian switch, 1970, a leap day and both summer-time changes in America.
 _MOMENTS = [MIN_EPOCH + DAY, -12219292800, 0, NEW_YEAR_2024, 1709164800, 1710064800, 1730624400, MAX_EPOCH - 40 * DAY]
@@ -54,7 +54,7 @@ MALFORMED_SALES = {
     "1#7#+": "bad_amount",
     "1#7#5 ": "bad_amount",
     "1#7#5\t": "bad_amount",
-    "1#7#5 ": "bad_amount",
+    "1#7#5\u2028": "bad_amount",
     "1#7#5#": "bad_amount",
     "1#7#5#5": "bad_amount",
     "1#7#12.5": "bad_amount",
@@ -221,7 +221,7 @@ def _archive(rng: random.Random) -> list[tuple]:
         for position in range(120):
             depth = rng.randrange(5)
             calendar = [rng.choice(["1", "01", "2024", "0"]) for _ in range(depth)] + [""] * (4 - depth + (depth == 1))
-            line = "#".join([rng.choice(["CA", "ca", "É😀", "É￿"]), *calendar, rng.choice([*_AMOUNTS, "-2"])])
+            line = "#".join([rng.choice(["CA", "ca", "É😀", "É\uffff"]), *calendar, rng.choice([*_AMOUNTS, "-2"])])
             if position == 0 or rng.random() < 0.1:
                 line = rng.choice([HEADER, rng.choice(strays)])
             rows.append((report_id, edition, line_no, line))

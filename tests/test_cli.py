@@ -5,7 +5,7 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.catalog import all_jobs
 from tallyhouse.plans.maintenance.customer_lookup import LOOKUP
-from tallyhouse.plans.maintenance.new_sales import MERGED_TOTALS
+from tallyhouse.plans.maintenance.kept_totals import KEPT_TOTALS
 from tallyhouse.plans.reports.monthly_reports import MANIFEST
 from tallyhouse.streaming.hourly_close import CLOSED_HOURS
 from tallyhouse.streaming.monitor import FEED_DAYS
@@ -60,7 +60,7 @@ def test_totals_can_be_queried_by_name(spark, run):
     ("command", "table", "rows"),
     [
         ("monthly-reports CUSTOMERS SALES STORE", MANIFEST, 4),
-        ("merge CUSTOMERS SALES STORE january", MERGED_TOTALS, 25),
+        ("merge CUSTOMERS SALES STORE january", KEPT_TOTALS, 25),
         ("stream-totals CUSTOMERS SALES STORE", LIVE_TOTALS, 25),
         ("stream-ingest CUSTOMERS FEED STORE", INGESTED_SALES, 2),
         ("stream-lookup CUSTOMERS UPDATES STORE", LOOKUP, 5),

@@ -51,7 +51,7 @@ def test_sales_lines_parse_as_a_plain_parser_would(spark):
 
 
 def test_customer_lines_parse_as_a_plain_parser_would(spark):
-    lines = jumbled_lines(["a", "CA", " ", '"', "é", "😀", "\t", " "])
+    lines = jumbled_lines(["a", "CA", " ", '"', "é", "😀", "\t", "\u2028"])
     split = [[*line.split("#", 3), None][:4] for line in lines if line.count("#") >= 2]
     expected = Counter((*fields, fields[2][-2:]) for fields in split if len(fields[2]) >= 2)
     assert rows_of(parse_customers(lines_of(spark, lines))) == expected

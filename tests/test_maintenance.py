@@ -12,14 +12,12 @@ from tallyhouse.operators.rollup import five_grain_totals
 from tallyhouse.plans.audits.figures import OutOfBalance, verify_totals
 from tallyhouse.plans.loads.ingest import load_sales, stored_sales
 from tallyhouse.plans.maintenance.customer_lookup import LOOKUP, UPDATE_LOG, apply_updates, start_lookup
-from tallyhouse.plans.maintenance.moves import COUNTED_TOTALS, RESTATEMENTS, restate, start_counted_totals
+from tallyhouse.plans.maintenance.kept_totals import KEPT_TOTALS, RESTATEMENTS, merge_delivery, restate
 from tallyhouse.plans.maintenance.new_sales import (
     DAILY_TOTALS,
-    MERGED_TOTALS,
     STORED_SALES,
     append_unseen_sales,
     backfill_months,
-    merge_delivery,
     store_daily_totals,
 )
 from tallyhouse.plans.maintenance.parked_sales import BOOKED_SALES, PARKED_SALES, park_orphans, replay_parked
@@ -48,15 +46,15 @@ def test_a_stored_sale_is_never_doubled_or_changed(spark, store):
 
 def test_a_merge_happens_whole_and_once(spark, store, states, stopped):
     merge_delivery(store, sales_of(spark, (0, "a", 1), (0, "b", 2)), states, "base")
-    before = rows_of(store.read(MERGED_TOTALS))
+    before = rows_of(store.read(KEPT_TOTALS))
     delivery = sales_of(spark, (1, "a", 5), (2, "a", -5), (HOUR, "a", 10))
     with stopped():
         merge_delivery(store, delivery, states, "january")
-    assert rows_of(store.read(MERGED_TOTALS)) == before
+    assert rows_of(store.read(KEPT_TOTALS)) == before
 
     for _ in range(2):
         merge_delivery(store, delivery, states, "january")
-    hours = store.read(MERGED_TOTALS).where("grain = 'hour'").select("state", "hour", "old_sales", "sales", "action")
+    hours = store.read(KEPT_TOTALS).where("grain = 'hour'").select("state", "hour", "old_sales", "sales", "action")
     expected = [("CA", 0, 1, 1, "updated"), ("CA", 1, None, 10, "inserted"), ("NY", 0, 2, 2, "kept")]
     assert rows_of(hours) == Counter(expected)
 
@@ -94,14 +92,16 @@ def test_the_lookup_ignores_repeats_and_older_updates_and_sets_bad_ones_aside(sp
     assert log == [(1, None), (2, "undated"), (3, "too_few_fields"), (4, None), (5, None)]
 
 
-def test_restated_totals_equal_a_full_run_under_the_new_states(spark, store, states):
-    sales = sales_of(spark, (0, "a", 5), (1, "a", -5), (0, "b", 2), (DAY, "c", 7))
+def test_totals_that_are_restated_between_deliveries_equal_a_full_run(spark, store, states):
+    sales, later = sales_of(spark, (0, "a", 5), (1, "a", -5), (0, "b", 2), (DAY, "c", 7)), sales_of(spark, (0, "a", 9))
     updates = parse_updates(update_lines(spark, (1, 0, "a#Ann#Elm St NY"), (2, 0, "c#Cy#Ash St OR")))
-    start_counted_totals(store, sales, states)
+    new_states = states_of(spark, a="NY", b="NY", c="OR")
+    merge_delivery(store, sales, states, "january")
     for _ in range(2):
-        restate(store, sales, states, updates, "first")
-    full_run = five_grain_totals(sales, states_of(spark, a="NY", b="NY", c="OR"), ["sale_count", "sales"])
-    assert rows_of(store.read(COUNTED_TOTALS)) == rows_of(full_run)
+        restate(store, sales, states, updates, "january")
+    merge_delivery(store, later, new_states, "february")
+    full_run = five_grain_totals(sales.union(later), new_states, ["sale_count", "sales"])
+    assert rows_of(store.read(KEPT_TOTALS).select(*full_run.columns)) == rows_of(full_run)
     changes = rows_of(store.read(RESTATEMENTS).select("state", "old_sales", "new_sales"))
     assert changes == {("CA", 0, None): 5, ("OR", None, 7): 5}
 

@@ -109,7 +109,7 @@ def test_risks_are_probabilities_on_awkward_sales(spark, awkward_dir):
 
 def test_customers_with_the_same_past_get_the_same_risk(spark):
     # In training all four look alike, and half of them lapse.
-    sales = [(0, cust_id, 1) for cust_id in "abcd"] + [(15 * DAY, cust_id, 1) for cust_id in "ab"] + [(25 * DAY, "a", 1)]
+    sales = [(day * DAY, cust_id, 1) for day, buyers in [(0, "abcd"), (15, "ab"), (25, "a")] for cust_id in buyers]
     a, b, c, d = sorted(predict_lapses(sales_of(spark, *sales), date(1970, 1, 21), horizon_days=10).collect())
     assert [row.lapsed for row in (a, b, c, d)] == [False, True, True, True]
     assert 0 <= a.risk == b.risk <= 1 and 0 <= c.risk == d.risk <= 1

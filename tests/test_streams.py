@@ -19,7 +19,7 @@ from tallyhouse.streaming.orphans import HELD_SALES, SETTLED_SALES, end_resoluti
 from tallyhouse.streaming.sales import INGESTED_SALES, LIVE_TOTALS, start_ingest, start_totals
 from tallyhouse.streaming.sink import RowsOutOfOrder, append_batches, wait_for
 from tallyhouse.streaming.visits import VISITS, start_visits
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 from tests.datasets import SECOND, states_of, write_feed_file, write_text
 
 
@@ -91,7 +91,8 @@ def test_totals_are_current_after_each_batch(spark, store, states, tmp_path, wit
     assert set(stored(store, LIVE_TOTALS, "state", "sales")) == {("CA", 5), ("NY", 1)}
     write_text(tmp_path / "sales", ["0#a#2", "junk"], "second.txt")
     with_stops(lambda: start_totals(store, feed, states))
-    assert stored(store, LIVE_TOTALS, "state", "sales") == 4 * [("CA", 2)] + 4 * [("CA", 5)] + [("CA", 7)] + 5 * [("NY", 1)]
+    figures = rows_of(store.read(LIVE_TOTALS).select("state", "sales"))
+    assert figures == {("CA", 2): 4, ("CA", 5): 4, ("CA", 7): 1, ("NY", 1): 5}
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, store, states, tmp_path):
@@ -137,7 +138,8 @@ def test_a_late_sale_joins_two_visits_across_a_stop(store, deliver_sales, with_s
     wait_for(start_visits(store, feed))
     assert stored(store, VISITS) == []
 
-    deliver_sales((5, 1800 + 72 * HOUR, "1800#a#8"), (6, 1801 + 72 * HOUR, "1800#a#99"), (7, 9 * DAY, f"{9 * DAY}#b#16"))
+    deliver_sales((5, 1800 + 72 * HOUR, "1800#a#8"), (6, 1801 + 72 * HOUR, "1800#a#99"))
+    deliver_sales((7, 9 * DAY, f"{9 * DAY}#b#16"))
     with_stops(lambda: start_visits(store, feed))
     finished = [("a", 0, 3600, 3, 11), ("a", 5401, 5401, 1, 4)]
     assert stored(store, VISITS) == finished
@@ -161,7 +163,8 @@ def test_a_sale_is_held_until_its_customer_or_its_deadline(store, states, delive
     wait_for(start_resolution(store, sales, updates, states))
     assert (stored(store, HELD_SALES, "line_id"), stored(store, SETTLED_SALES)) == ([(2,), (3,), (4,)], [])
 
-    deliver_updates((2, 0, week, "c#Cy#Ash St TX"), (1, None, week, "c#Cy#Ash St OR"), (3, 0, week + 1, "d#Di#Fir St WA"))
+    deliver_updates((2, 0, week, "c#Cy#Ash St TX"), (1, None, week, "c#Cy#Ash St OR"))
+    deliver_updates((3, 0, week + 1, "d#Di#Fir St WA"))
     with_stops(lambda: start_resolution(store, sales, updates, states))
     settled = [(2, "OR", "resolved"), (3, None, "expired")]
     assert stored(store, SETTLED_SALES, "line_id", "state", "status") == settled

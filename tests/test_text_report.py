@@ -101,7 +101,7 @@ def test_compressed_files_and_windows_line_ends_are_read(report, tmp_path, outpu
     assert text_of(output) == REPORT
 
 
-@pytest.mark.parametrize(("start", "published"), [("", True), ("﻿", False)])
+@pytest.mark.parametrize(("start", "published"), [("", True), ("\ufeff", False)])
 def test_the_strict_job_publishes_only_from_clean_tables(spark, tmp_path, output, start, published):
     sales = [(line_id, "file", 0, line) for line_id, line in enumerate([start + SALES[0], *SALES[1:]])]
     data_dir = write_tables(tmp_path / "tables", sales_text=sales, customer_text=list(enumerate(CUSTOMERS)))
