@@ -49,8 +49,9 @@ _ARGUMENTS = {
     "--require": {"action": "append", "choices": CHECK_NAMES, "help": "write nothing unless this check passes"},
     "--view": {"help": "name of a catalog view to point at the new table"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "--batch-bytes": {"type": int, "help": "work off a backlog in batches of this size (default: in one)"},
     "--end": {"action": "store_true", "help": "no more files will come: close everything that is still open"},
-    "--target": {"help": "where a batch job that writes keeps its tables or text (default: scratch space)"},
+    "--target": {"help": "where a job that writes keeps its tables or text (default: scratch space)"},
     "--result": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
 
@@ -87,19 +88,19 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append arriving sales to a typed table."""
-    feed = read_feed(spark, args.sales_feed, "sales_text")
+    feed = read_feed(spark, args.sales_feed, "sales_text", args.batch_bytes)
     wait_for(start_ingest(Store(spark, args.store), feed, _states(spark, args), args.interval))
 
 
 def stream_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add arriving sales text files to the stored totals."""
-    feed = read_text_feed(spark, args.sales)
+    feed = read_text_feed(spark, args.sales, args.batch_bytes)
     wait_for(start_totals(Store(spark, args.store), feed, _states(spark, args), args.interval))
 
 
 def stream_lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply arriving customer updates to the stored customer-to-state lookup."""
-    feed = read_feed(spark, args.update_feed, "customer_update_text")
+    feed = read_feed(spark, args.update_feed, "customer_update_text", args.batch_bytes)
     wait_for(start_lookup_updates(Store(spark, args.store), feed, _states(spark, args), args.interval))
 
 
@@ -147,9 +148,9 @@ _COMMANDS = {
     monthly_reports: "customers sales store --zone",
     totals: "customers sales store --zone --view",
     merge: "customers sales store delivery --zone",
-    stream_ingest: "customers sales_feed store --interval",
-    stream_totals: "customers sales store --interval",
-    stream_lookup: "customers update_feed store --interval",
+    stream_ingest: "customers sales_feed store --interval --batch-bytes",
+    stream_totals: "customers sales store --interval --batch-bytes",
+    stream_lookup: "customers update_feed store --interval --batch-bytes",
     stream_hours: "customers sales_feed store --interval --end",
     stream_visits: "sales_feed store --interval --end",
     stream_monitor: "sales_feed store --interval --end",

@@ -22,7 +22,9 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     collected. The keys are found in a sample, so the result may decide where rows go but never which rows come out.
     """
     shares = _SHARES_PER_PARTITION * shuffle_partitions(rows)
-    fingerprint = f"xxhash64({', '.join(keys)})"
+    # A hash depends on the type, which the other side of a join need not share.
+    typed_keys = ", ".join(f"try_cast({key} AS {kind})" for key, kind in rows.select(*keys).dtypes)
+    fingerprint = f"xxhash64({typed_keys})"
     sample = rows.sample(_SAMPLE_FRACTION, seed=1).selectExpr(f"{fingerprint} AS fingerprint")
     counts = sample.groupBy("fingerprint").count()
     fair_share = counts.agg(F.greatest(F.sum("count") / shares, F.lit(_MIN_SAMPLED_ROWS))).scalar()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, sum_through
 from tallyhouse.operators.sizes import fits_broadcast
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
 
 MEASURES = ("sale_count", "sales")
@@ -35,15 +36,16 @@ def with_state(sales: DataFrame, states: DataFrame, how: str = "inner") -> DataF
     return lookup(sales, states, ["cust_id"], how)
 
 
-def orphans(sales: DataFrame, states: DataFrame) -> DataFrame:
+def orphans(sales: DataFrame, states: DataFrame, work: Folder | None = None) -> DataFrame:
     """The sales of unknown customers.
 
-    With a large master the unknown ids are found first. They are usually few enough to spare the sales a shuffle.
+    When both sides are large, the unknown ids are found first and kept in ``work``. They are usually few enough to
+    spare the sales a shuffle.
     """
     known = states.select("cust_id")
-    if fits_broadcast(states):
+    if fits_broadcast(states) or fits_broadcast(sales):
         return lookup(sales, known, ["cust_id"], "left_anti")
-    unknown = materialize(buyers(sales).join(known, "cust_id", "left_anti"))
+    unknown = materialize(buyers(sales).join(known, "cust_id", "left_anti"), work)
     return lookup(sales, unknown, ["cust_id"], "left_semi")
 
 

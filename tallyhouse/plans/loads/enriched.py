@@ -37,6 +37,12 @@ def publish_enriched_sales(store: Store, sales: DataFrame, states: DataFrame) ->
     return store.publish(ENRICHED_SALES, with_state(facts, states, "left").withColumns(folders))
 
 
+@job
+def transacting_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer id that has a sale, known or not, for asking the master's owner for just those customers."""
+    return buyers(Inputs(spark, data_dir).sales())
+
+
 @job
 def transacting_customer_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the customer-to-state lookup, cut down to the customers that have sales."""

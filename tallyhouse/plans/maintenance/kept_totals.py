@@ -24,12 +24,11 @@ def merge_delivery(store: Store, sales: DataFrame, states: DataFrame, delivery:
     if store.has(label):
         return
     added = five_grain_totals(sales, states, MEASURES)
-    if store.live_writes(KEPT_TOTALS):
-        totals = post(store.read(KEPT_TOTALS), added)
-    else:
-        totals = added.withColumns({"old_sales": F.lit(None), "action": F.lit("inserted")})
     with store.commit(label) as commit:
-        commit.replace(KEPT_TOTALS, totals)
+        if store.live_writes(KEPT_TOTALS):
+            commit.replace(KEPT_TOTALS, post(store.read(KEPT_TOTALS), added))
+        else:
+            commit.replace(KEPT_TOTALS, added.withColumns({"old_sales": F.lit(None), "action": F.lit("inserted")}))
 
 
 def restate(store: Store, sales: DataFrame, booked_states: DataFrame, updates: DataFrame, restatement: str) -> None:

@@ -25,11 +25,11 @@ def append_unseen_sales(store: Store, sales: DataFrame, origin: str) -> None:
     Only the stored ids within the delivery's range of ids are compared with it.
     """
     unseen = sales.select("line_id", "cust_id", "epoch", "amount").dropDuplicates(["line_id"])
-    if store.live_writes(STORED_SALES):
-        lowest, highest = sales.agg(F.min("line_id"), F.max("line_id")).first()
-        nearby = store.read(STORED_SALES).where(F.col("line_id").between(F.lit(lowest), F.lit(highest)))
-        unseen = unseen.join(nearby.select("line_id"), "line_id", "left_anti")
-    with store.commit(origin) as commit:
+    with store.commit(f"append-{origin}") as commit:
+        if store.live_writes(STORED_SALES):
+            lowest, highest = sales.agg(F.min("line_id"), F.max("line_id")).first()
+            nearby = store.read(STORED_SALES).where(F.col("line_id").between(F.lit(lowest), F.lit(highest)))
+            unseen = unseen.join(nearby.select("line_id"), "line_id", "left_anti")
         commit.append(STORED_SALES, unseen.withColumn("origin", F.lit(origin)))
 
 

@@ -8,7 +8,7 @@ from tallyhouse.functions.numbers import sale_totals
 from tallyhouse.operators.parsing import with_sale_calendar
 from tallyhouse.operators.states import orphans, updated_states, with_state
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import cached, scratch_folder
 from tallyhouse.sources.store import Store, Table
 
 PARKED_SALES = Table("parked_sales", "line_id bigint, cust_id string, epoch bigint, amount int")
@@ -20,8 +20,8 @@ def park_orphans(store: Store, sales: DataFrame, states: DataFrame, delivery: st
     label = f"park-{delivery}"
     if store.has(label):
         return
-    with store.commit(label) as commit:
-        commit.append(PARKED_SALES, orphans(sales.select(*PARKED_SALES.types), states))
+    with scratch_folder(store.spark) as work, store.commit(label) as commit:
+        commit.append(PARKED_SALES, orphans(sales.select(*PARKED_SALES.types), states, work))
 
 
 def replay_parked(store: Store, updates: DataFrame) -> None:

@@ -24,18 +24,19 @@ def buying_habits(sales: DataFrame) -> DataFrame:
 def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each customer's habits and ``segment``, by k-means on the standardised logarithms of the habits."""
     habits = materialize(buying_habits(sales))
-    if habits.isEmpty():
+    axes = _standardised_logs(habits)
+    if not axes:
         return habits.withColumn("segment", F.lit(0))
-    points = habits.withColumn("point", _standardised_point(habits))
+    points = habits.withColumn("point", array_to_vector(F.array(*axes)))
     k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, featuresCol="point", predictionCol="segment")
     return k_means.fit(points).transform(points).drop("point")
 
 
-def _standardised_point(habits: DataFrame) -> Column:
+def _standardised_logs(habits: DataFrame) -> list[Column]:
+    """One coordinate for each habit in which the customers differ."""
     logs = [F.log1p(name) for name in _HABITS]
     moments = habits.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scaled = [(log - mean) / deviation if deviation else F.lit(0.0) for log, (mean, deviation) in zip(logs, moments)]
-    return array_to_vector(F.array(*scaled))
+    return [(log - mean) / deviation for log, (mean, deviation) in zip(logs, moments) if deviation]
 
 
 @job

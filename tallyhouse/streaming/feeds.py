@@ -6,11 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.operators.sizes import estimated_bytes
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.sources.text import require_absent
 
 _MIN_DELIVERIES = 2
 _BYTES_PER_DELIVERY = 2**37
@@ -18,14 +21,22 @@ _BYTES_PER_DELIVERY = 2**37
 _ROW_GROUP_BYTES = 2**21
 
 
-def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder or below it, with the columns of the named input table."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+def read_feed(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder or below it, with the columns of the named input table.
 
+    ``batch_bytes`` cuts a backlog into batches by the files' modification times, which need not be arrival order.
+    """
+    return _reader(spark, batch_bytes).schema(SCHEMAS[table]).parquet(folder)
+
+
+def read_text_feed(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """Like :func:`read_feed`, for each ``line`` of text files."""
+    return _reader(spark, batch_bytes).schema("line string").text(folder)
 
-def read_text_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream each ``line`` of the text files that arrive in a folder or below it."""
-    return spark.readStream.schema("line string").text(folder, recursiveFileLookup=True)
+
+def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 @dataclass(frozen=True)
@@ -36,6 +47,13 @@ class Delivery:
     is_last: bool
 
 
+def replay_store(spark: SparkSession, target: str | None) -> Store:
+    """A new store for a replay. In one that has seen the history already, every row would count twice."""
+    if target:
+        require_absent(spark, target)
+    return Store(spark, target)
+
+
 def replay(inputs: Inputs, *tables: str, count: int | None = None, as_text: bool = False) -> Iterator[Delivery]:
     """Deliver stored tables to feed folders span by span, in ``received_at`` order, to run a stream over history.
 

@@ -17,7 +17,7 @@ from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Commit, Store, Table
-from tallyhouse.streaming.feeds import replay
+from tallyhouse.streaming.feeds import replay, replay_store
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 CLOSED_HOURS = Table("closed_hours", "state string, hour_epoch bigint, sale_count bigint, sales bigint")
@@ -72,9 +72,11 @@ def _close(commit: Commit, hours: DataFrame, through: int) -> None:
 
 
 @job
-def stream_hourly_close(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_hourly_close(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
+) -> DataFrame:
     """Each state's hourly total, published once, as final, after a three-day wait for late sales."""
-    inputs, store = Inputs(spark, data_dir), Store(spark)
+    inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
     with cached(inputs.states()) as states:
         for delivery in replay(inputs, "sales_text", count=deliveries):
             wait_for(start_hourly_close(store, *delivery.feeds, states))

@@ -10,7 +10,7 @@ from tallyhouse.operators.parsing import parse_sales_or_null
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming.event_time import end_stream, with_event_time
-from tallyhouse.streaming.feeds import replay
+from tallyhouse.streaming.feeds import replay, replay_store
 from tallyhouse.streaming.sink import append_batches, wait_for
 
 FEED_DAYS = Table(
@@ -47,9 +47,11 @@ def start_monitor(
 
 
 @job
-def stream_feed_monitor(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_feed_monitor(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
+) -> DataFrame:
     """Count each day's arriving sales lines, and how many are malformed, future-dated or over three days late."""
-    store = Store(spark)
+    store = replay_store(spark, target)
     for delivery in replay(Inputs(spark, data_dir), "sales_text", count=deliveries):
         if delivery.is_last:
             end_stream(store)

@@ -14,9 +14,9 @@ from tallyhouse.operators.parsing import parse_customers, parse_sales
 from tallyhouse.operators.redelivery import ARRIVAL_PARTITION, ARRIVAL_SCHEMA, unseen, with_arrival_date
 from tallyhouse.operators.states import orphans
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import cached, scratch_folder
 from tallyhouse.sources.store import Commit, Store, Table
-from tallyhouse.streaming.feeds import replay
+from tallyhouse.streaming.feeds import replay, replay_store
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 HOLD_HOURS = 168
@@ -43,11 +43,11 @@ def start_resolution(
 
     def advance(commit: Commit, batch: DataFrame) -> None:
         is_sale = F.col("amount").isNotNull()
-        with cached(batch):
+        with cached(batch), scratch_folder(store.spark) as work:
             updates = batch.where(~is_sale).withColumnsRenamed({"received_at": "announced_at", "line_id": "update_id"})
             announced = store.read(ANNOUNCEMENTS).unionByName(commit.append(ANNOUNCEMENTS, _first_per_id(updates)))
             (newest,) = announced.agg(F.unix_micros(F.max("announced_at"))).first()
-            unknown = orphans(batch.where(is_sale).select(*HELD_SALES.types), states)
+            unknown = orphans(batch.where(is_sale).select(*HELD_SALES.types), states, work)
             with cached(with_arrival_date(store.read(HELD_SALES).unionByName(unknown))) as candidates:
                 waiting = unseen(candidates, store.read(SETTLED_SALES))
                 _settle(commit, waiting, announced, complete_before=F.timestamp_micros(F.lit(newest).cast("bigint")))
@@ -84,9 +84,11 @@ def _settle(commit: Commit, waiting: DataFrame, announced: DataFrame, complete_b
 
 
 @job
-def stream_orphan_resolution(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_orphan_resolution(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
+) -> DataFrame:
     """Hold streaming sales of unknown customers for up to a week, until the customer arrives on a second stream."""
-    inputs, store = Inputs(spark, data_dir), Store(spark)
+    inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
     with cached(inputs.states()) as states:
         for delivery in replay(inputs, "sales_text", "customer_update_text", count=deliveries):
             wait_for(start_resolution(store, *delivery.feeds, states))

@@ -19,7 +19,7 @@ from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.loads.ingest import MALFORMED_SALES, malformed_sales
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Commit, Store, Table
-from tallyhouse.streaming.feeds import replay
+from tallyhouse.streaming.feeds import replay, replay_store
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 INGESTED_SALES = Table(
@@ -60,9 +60,11 @@ def start_totals(store: Store, feed: DataFrame, states: DataFrame, interval: str
 
 
 @job
-def stream_sales_ingest(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_sales_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
+) -> DataFrame:
     """Stream the sales lines into a typed table: validated, with their state, and without redeliveries."""
-    inputs, store = Inputs(spark, data_dir), Store(spark)
+    inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
     with cached(inputs.states()) as states:
         for delivery in replay(inputs, "sales_text", count=deliveries):
             wait_for(start_ingest(store, *delivery.feeds, states))
@@ -70,9 +72,11 @@ def stream_sales_ingest(spark: SparkSession, data_dir: str, deliveries: int | No
 
 
 @job
-def stream_sales_rollup(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_sales_rollup(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
+) -> DataFrame:
     """Keep the five-grain totals up to date as text files of sales arrive."""
-    inputs, store = Inputs(spark, data_dir), Store(spark)
+    inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
     with cached(inputs.states()) as states:
         for delivery in replay(inputs, "sales_text", as_text=True, count=deliveries):
             wait_for(start_totals(store, *delivery.feeds, states))

@@ -12,7 +12,7 @@ from tallyhouse.plans.inputs import Inputs
 from tallyhouse.session import configured
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming.event_time import end_stream, with_event_time
-from tallyhouse.streaming.feeds import replay
+from tallyhouse.streaming.feeds import replay, replay_store
 from tallyhouse.streaming.sink import append_batches, wait_for
 
 VISITS = Table("visits", "cust_id string, first_epoch bigint, last_epoch bigint, sale_count bigint, sales bigint")
@@ -54,9 +54,11 @@ def start_visits(
 
 
 @job
-def stream_customer_visits(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_customer_visits(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
+) -> DataFrame:
     """Each customer's streaming sales grouped into visits that more than 30 quiet minutes separate."""
-    store = Store(spark)
+    store = replay_store(spark, target)
     for delivery in replay(Inputs(spark, data_dir), "sales_text", count=deliveries):
         if delivery.is_last:
             end_stream(store)

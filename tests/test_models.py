@@ -139,6 +139,10 @@ def test_every_awkward_customer_gets_a_segment(spark, awkward_dir):
     assert segments(spark, awkward_dir).segment.between(0, 4).all()
 
 
-def test_customers_who_are_all_alike_share_one_segment(spark):
-    sales = sales_of(spark, *((0, cust_id, -5) for cust_id in ("", "a", "b")))
-    assert rows_of(segment_customers(sales).drop("cust_id")) == {(1, 0, 0, 0): 3}
+@pytest.mark.parametrize("amounts", [[5], [-5, -5, 0], [5, 500], [5, 5, 500], [1, 20, 20, 300]])
+def test_each_of_a_few_kinds_of_customer_is_one_segment(spark, amounts):
+    sales = sales_of(spark, *((0, f"c{number}", amount) for number, amount in enumerate(amounts)))
+    customers = segment_customers(sales).collect()
+    kinds = {(row.gross, row.segment) for row in customers}
+    assert len(customers) == len(amounts)
+    assert len(kinds) == len({gross for gross, _ in kinds}) == len({segment for _, segment in kinds})

@@ -71,6 +71,11 @@ def test_lookup_spreads_a_hot_key_over_many_tasks(spark, without_broadcasts, man
     assert largest_task_share(lookup(facts, dimension, ["key"], "left")) < 1 / 7
 
 
+def test_salting_loses_no_rows_when_the_two_keys_differ_in_type(spark, without_broadcasts):
+    facts, dimension = skewed_facts(spark, 9000).selectExpr("int(key)", "value"), dimension_of(spark, 1000)
+    assert rows_of(lookup(facts, dimension, ["key"])) == rows_of(facts.join(dimension, "key"))
+
+
 def test_a_key_gets_pieces_in_proportion_to_its_share(spark, many_tasks):
     key = "CASE WHEN id % 100 < 35 THEN -1 WHEN id % 100 < 40 THEN -2 ELSE id END AS key"
     rows = spark.range(500_000).selectExpr(key)

@@ -16,11 +16,11 @@ from tallyhouse.streaming.feeds import read_feed, read_text_feed, replay
 from tallyhouse.streaming.hourly_close import CLOSED_HOURS, UNTIMELY_SALES, end_hourly_close, start_hourly_close
 from tallyhouse.streaming.monitor import FEED_DAYS, start_monitor
 from tallyhouse.streaming.orphans import HELD_SALES, SETTLED_SALES, end_resolution, start_resolution
-from tallyhouse.streaming.sales import INGESTED_SALES, LIVE_TOTALS, start_ingest, start_totals
+from tallyhouse.streaming.sales import INGESTED_SALES, LIVE_TOTALS, start_ingest, start_totals, stream_sales_rollup
 from tallyhouse.streaming.sink import RowsOutOfOrder, append_batches, wait_for
 from tallyhouse.streaming.visits import VISITS, start_visits
 from tests.comparison import assert_matches_sql, rows_of
-from tests.datasets import SECOND, states_of, write_feed_file, write_text
+from tests.datasets import SECOND, states_of, write_feed_file, write_tables, write_text
 
 
 @pytest.fixture
@@ -95,6 +95,17 @@ def test_totals_are_current_after_each_batch(spark, store, states, tmp_path, wit
     assert figures == {("CA", 2): 4, ("CA", 5): 4, ("CA", 7): 1, ("NY", 1): 5}
 
 
+def test_a_live_feed_continues_from_a_replay_that_cannot_be_repeated(spark, store, states, tmp_path):
+    history = write_tables(tmp_path / "tables", sales_text=[(1, "f", 0, "0#a#1")], customer_text=[(1, "a#Ann#CA")])
+    stream_sales_rollup(spark, history, store.folder.path)
+    with pytest.raises(FileExistsError):
+        stream_sales_rollup(spark, history, store.folder.path)
+    write_text(tmp_path / "live", ["0#a#2"], "first.txt")
+    feed = read_text_feed(spark, write_text(tmp_path / "live", ["0#a#4"], "second.txt"), batch_bytes=1)
+    wait_for(start_totals(store, feed, states))
+    assert (stored(store, LIVE_TOTALS, "sales"), len(store.live_writes(LIVE_TOTALS))) == (5 * [(7,)], 3)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, store, states, tmp_path):
     feed = read_text_feed(spark, write_text(tmp_path / "sales", ["0#a#1"], "first.txt"))
     query = start_totals(store, feed, states, interval="200 milliseconds")

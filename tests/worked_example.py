@@ -1,10 +1,10 @@
 """Four customers, eleven sales and their report. The names and addresses are made up."""
 
 CUSTOMERS = [
-    "123#AAA Inc#1 First Ave Mountain View CA#94040",
-    "456#AAA Inc#1 First Ave Juneau AK#99801",
-    "789#BBB Inc#1 First Ave Mobile AL#12345",
-    "101112#CCC Inc#1 First Ave Portland OR#97201",
+    "123#Alder Works#1 Elm St Sunford CA#00001",
+    "456#Birch Supply#2 Oak St Coldwick AK#00002",
+    "789#Cedar Foods#3 Ash St Warmby AL#00003",
+    "101112#Dogwood Co#4 Fir St Rainton OR#00004",
 ]
 
 SALES = [
