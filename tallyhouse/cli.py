@@ -44,7 +44,7 @@ _ARGUMENTS = {
     "job": {"help": "a name from the jobs command"},
     "data_dir": {"help": "folder of input tables"},
     "--corrected": {"action": "store_true", "help": "six fields on every line, and sums that do not wrap"},
-    "--zone": {"default": "UTC", "help": "time zone of the calendar (default: UTC)"},
+    "--zone": {"help": "time zone of the calendar, such as America/Chicago"},
     "--strict": {"action": "store_true", "help": "write nothing unless every check passes"},
     "--require": {"action": "append", "choices": CHECK_NAMES, "help": "write nothing unless this check passes"},
     "--view": {"help": "name of a catalog view to point at the new table"},
@@ -52,15 +52,20 @@ _ARGUMENTS = {
     "--batch-bytes": {"type": int, "help": "work off a backlog in batches of this size (default: in one)"},
     "--end": {"action": "store_true", "help": "no more files will come: close everything that is still open"},
     "--target": {"help": "where a job that writes keeps its tables or text (default: scratch space)"},
+    "--cutoff": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD, that a model does not learn from"},
+    "--horizon-days": {"type": int, "help": "how long a customer must stay away to count as lapsed"},
+    "--deliveries": {"type": int, "help": "in how many pieces a stream replays the tables"},
     "--result": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
+# The arguments of the run command that are passed on to the job.
+_JOB_OPTIONS = ("target", "zone", "cutoff", "horizon_days", "deliveries")
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the sorted text report of sales by state, year, month, day and hour."""
     layout = CORRECTED if args.corrected else CLASSIC
     required = CHECK_NAMES if args.strict else args.require or ()
-    write_report(spark, args.customers, args.sales, args.output, layout=layout, zone=args.zone, required=required)
+    write_report(spark, args.customers, args.sales, args.output, layout=layout, zone=_zone(args), required=required)
 
 
 def state_reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,8 +139,7 @@ def stream_orphans(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job over a folder of input tables."""
-    options = {"target": args.target} if args.target else {}
-    result = all_jobs()[args.job](spark, args.data_dir, **options)
+    result = all_jobs()[args.job](spark, args.data_dir, **_job_options(args))
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -155,7 +159,7 @@ _COMMANDS = {
     stream_visits: "sales_feed store --interval --end",
     stream_monitor: "sales_feed store --interval --end",
     stream_orphans: "customers sales_feed update_feed store --interval --end",
-    run: "job data_dir --target --result",
+    run: "job data_dir --target --zone --cutoff --horizon-days --deliveries --result",
 }
 
 
@@ -193,13 +197,21 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
         parser.error("a stream cannot both keep running and end")
     if args.name == "run":
         function = all_jobs().get(args.job) or parser.error(f"no such job: {args.job}")
-        if args.target and "target" not in inspect.signature(function).parameters:
-            parser.error(f"{args.job} takes no target")
+        if unknown := _job_options(args).keys() - inspect.signature(function).parameters.keys():
+            parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
     return args
 
 
+def _job_options(args: argparse.Namespace) -> dict[str, object]:
+    return {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS and value is not None}
+
+
+def _zone(args: argparse.Namespace) -> str:
+    return args.zone or "UTC"
+
+
 def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return parse_sales(read_lines(spark, args.sales), args.zone)
+    return parse_sales(read_lines(spark, args.sales), _zone(args))
 
 
 def _states(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -1,14 +1,14 @@
 """The inputs of the jobs, as found in a folder of Parquet tables."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.parsing import parse_customers, parse_sales, parse_updates
 from tallyhouse.operators.states import customer_states
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import cached, scratch_folder
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.text import write_lines
 
@@ -40,6 +40,10 @@ class Inputs:
         """Each customer's state according to the master."""
         return customer_states(self.customers())
 
+    def cached_states(self) -> AbstractContextManager[DataFrame]:
+        """The states for a block that joins with them several times, parsed and shuffled only once."""
+        return cached(self.states(), keep_partitions=True)
+
     def updates(self) -> DataFrame:
         """The well-formed, dated customer updates."""
         return parse_updates(self.table("customer_update_text"))

@@ -10,7 +10,7 @@ from tallyhouse.catalog import job
 from tallyhouse.operators.rollup import PERIOD_SCHEMA, five_grain_totals, post, roll_up_hours
 from tallyhouse.operators.states import MEASURES, state_totals, updated_states
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached, materialize, scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.store import Store, Table
 
 # old_sales and action tell what the latest change did to a row.
@@ -68,7 +68,7 @@ def _transfers(sales: DataFrame, movers: DataFrame) -> DataFrame:
 def rollup_incremental_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the five-grain totals, then merge the next delivery in without reading the old sales again."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    with cached(inputs.states()) as states:
+    with inputs.cached_states() as states:
         merge_delivery(store, inputs.sales(), states, "base")
         merge_delivery(store, inputs.delivery(), states, "delta")
     return store.read(KEPT_TOTALS).drop("sale_count")
@@ -79,7 +79,7 @@ def rollup_restate_moves(spark: SparkSession, data_dir: str, target: str | None
     """Restate the stored totals after the customer updates and list every figure that changes."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
     sales = inputs.sales()
-    with cached(inputs.states()) as states:
+    with inputs.cached_states() as states:
         merge_delivery(store, sales, states, "base")
         restate(store, sales, states, inputs.updates(), "customer-updates")
     return store.read(RESTATEMENTS).drop("restatement")

@@ -8,7 +8,6 @@ from tallyhouse.functions.calendar import in_months
 from tallyhouse.operators.rollup import months_of
 from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Store, Table
 
 STORED_SALES = Table("distinct_sales", "line_id bigint, cust_id string, epoch bigint, amount int, origin string")
@@ -69,7 +68,7 @@ def month_partition_backfill(spark: SparkSession, data_dir: str, target: str | N
     """Store daily totals, then rebuild only the months that the next delivery's new and late sales fall into."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
     sales = inputs.sales()
-    with cached(inputs.states()) as states:
+    with inputs.cached_states() as states:
         if not store.live_writes(DAILY_TOTALS):
             store_daily_totals(store, sales, states)
         backfill_months(store, sales, inputs.delivery(), states)

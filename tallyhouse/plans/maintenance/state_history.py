@@ -8,7 +8,7 @@ from tallyhouse.functions.calendar import utc_date
 from tallyhouse.operators.running import if_hot, running
 from tallyhouse.operators.states import last_update
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached, materialize
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store, Table
 
 STATE_HISTORY = Table(
@@ -16,8 +16,8 @@ STATE_HISTORY = Table(
 )
 
 _BEFORE_ALL_TIME = -(2**63)
-# A busy customer's timeline is cut into slices of 2**36 microseconds, which are 19 hours.
-_SLICE_BITS = 36
+# A busy customer's timeline is cut into slices of 2**32 microseconds, which are 72 minutes.
+_SLICE_BITS = 32
 
 
 def state_periods(states: DataFrame, updates: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _ids(updates: DataFrame) -> DataFrame:
 def customer_state_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each customer's states over time as periods of validity."""
     inputs = Inputs(spark, data_dir)
-    with cached(inputs.states()) as states:
+    with inputs.cached_states() as states:
         return Store(spark, target).publish(STATE_HISTORY, state_periods(states, inputs.updates()))
 
 

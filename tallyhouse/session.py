@@ -12,9 +12,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# One machine reads few, small files: split them finely enough to keep every core busy.
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # One machine has small files and small shuffles: split them finely enough to keep every core busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

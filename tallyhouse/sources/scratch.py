@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import configured
 from tallyhouse.sources.files import Folder
 
 
@@ -48,9 +49,14 @@ def materialize(rows: DataFrame, inside: Folder | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the actions of one block. Lost parts are recomputed."""
-    rows.persist()
+def cached(rows: DataFrame, keep_partitions: bool = False) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the actions of one block. Lost parts are recomputed.
+
+    Small partitions are merged, so that few rows are written as few files, unless joins are to reuse the partitions.
+    """
+    may_merge = str(not keep_partitions).lower()
+    with configured(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": may_merge}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -77,7 +77,7 @@ def stream_hourly_close(
 ) -> DataFrame:
     """Each state's hourly total, published once, as final, after a three-day wait for late sales."""
     inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
-    with cached(inputs.states()) as states:
+    with inputs.cached_states() as states:
         for delivery in replay(inputs, "sales_text", count=deliveries):
             wait_for(start_hourly_close(store, *delivery.feeds, states))
     end_hourly_close(store)

@@ -8,6 +8,7 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import HOUR, utc_date
 from tallyhouse.operators.parsing import parse_sales_or_null
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.session import configured
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming.event_time import end_stream, with_event_time
 from tallyhouse.streaming.feeds import replay, replay_store
@@ -17,6 +18,9 @@ FEED_DAYS = Table(
     "feed_days", "received_date date, row_count bigint, malformed bigint, future_dated bigint, late bigint"
 )
 
+# The state is one row per open day, and every state partition writes files of its own in every batch.
+_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def start_monitor(
     store: Store, feed: DataFrame, interval: str | None = None, late_seconds: int = 72 * HOUR, wait_seconds: int = HOUR
@@ -24,7 +28,6 @@ def start_monitor(
     """Append each UTC day's counts once a row has been received ``wait_seconds`` after its end.
 
     A sale is ``late`` if it is received more than ``late_seconds``, counted in whole seconds, after its own time.
-    The state is one row per open day.
     """
     received = F.unix_seconds("received_at")
     arrivals = parse_sales_or_null(feed).select(
@@ -43,7 +46,8 @@ def start_monitor(
             F.count_if(delay > late_seconds).alias("late"),
         )
     )
-    return append_batches(days.drop("window"), store, FEED_DAYS, interval)
+    with configured(store.spark, _SETTINGS):
+        return append_batches(days.drop("window"), store, FEED_DAYS, interval)
 
 
 @job

@@ -89,7 +89,7 @@ def stream_orphan_resolution(
 ) -> DataFrame:
     """Hold streaming sales of unknown customers for up to a week, until the customer arrives on a second stream."""
     inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
-    with cached(inputs.states()) as states:
+    with inputs.cached_states() as states:
         for delivery in replay(inputs, "sales_text", "customer_update_text", count=deliveries):
             wait_for(start_resolution(store, *delivery.feeds, states))
     end_resolution(store)

@@ -65,7 +65,7 @@ def stream_sales_ingest(
 ) -> DataFrame:
     """Stream the sales lines into a typed table: validated, with their state, and without redeliveries."""
     inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
-    with cached(inputs.states()) as states:
+    with inputs.cached_states() as states:
         for delivery in replay(inputs, "sales_text", count=deliveries):
             wait_for(start_ingest(store, *delivery.feeds, states))
     return store.read(INGESTED_SALES).select("line_id", "cust_id", "epoch", "amount", "state")
@@ -77,7 +77,7 @@ def stream_sales_rollup(
 ) -> DataFrame:
     """Keep the five-grain totals up to date as text files of sales arrive."""
     inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
-    with cached(inputs.states()) as states:
+    with inputs.cached_states() as states:
         for delivery in replay(inputs, "sales_text", as_text=True, count=deliveries):
             wait_for(start_totals(store, *delivery.feeds, states))
     return store.read(LIVE_TOTALS).drop("sale_count")

@@ -80,6 +80,12 @@ def test_any_job_runs_by_name(spark, run, tmp_path, store):
     assert store.has("customers") and "state" in spark.read.parquet(str(tmp_path / "output")).columns
 
 
+def test_a_job_is_given_its_options(spark, run, tmp_path):
+    assert run("run daily_sales_forecast TABLES --cutoff 2024-02-28 --result OUTPUT") == 0
+    dates = {str(row.sale_date) for row in spark.read.parquet(str(tmp_path / "output")).collect()}
+    assert dates == {"2024-02-28", "2024-02-29"}
+
+
 def test_jobs_lists_each_job_with_its_purpose(run, capsys):
     assert run("jobs") == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -4,9 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.sources import store as store_module
-from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_path
+from tallyhouse.sources.scratch import cached, materialize, scratch_folder, scratch_path
 from tallyhouse.sources.store import Store, Table
 from tests.datasets import frame
 
@@ -94,6 +95,13 @@ def test_scratch_space_is_in_the_shared_folder_and_only_its_own_folder_is_remove
     assert kept.count() == 3 and all(str(shared) in file for file in kept.inputFiles())
 
 
+@pytest.mark.parametrize(("keep_partitions", "files"), [(False, 1), (True, 4)])
+def test_few_cached_rows_are_written_as_few_files(spark, keep_partitions, files):
+    with cached(spark.range(200).groupBy(F.col("id") % 100).count().toDF("key", "rows"), keep_partitions) as rows:
+        assert len(materialize(rows).inputFiles()) == files
+    assert not rows.is_cached
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
