@@ -47,6 +47,7 @@ def suggest_ids(sales: DataFrame, states: DataFrame) -> DataFrame:
 
 def find_duplicates(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """The ids on several well-formed lines: their competing states, the one the report uses, and their sales."""
+    # A set of two-character states stays small however many lines an id has.
     states = F.array_sort(F.collect_set("state"))
     per_id = customers.groupBy("cust_id").agg(
         F.count("*").alias("line_count"),

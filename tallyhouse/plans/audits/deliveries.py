@@ -34,6 +34,7 @@ def find_overstatements(sales: DataFrame, states: DataFrame) -> DataFrame:
 def profile_lateness(sales: DataFrame) -> DataFrame:
     """Each month's sales by the days from sale to arrival, with the share of the month that has arrived by then."""
     days_late = F.datediff(utc_date(F.col("received_at")), "sale_date").alias("days_late")
+    # One row per day of delay, not per sale.
     month = Window.partitionBy("year", "month")
     arrived_share = F.sum("sale_count").over(month.orderBy("days_late")) / F.sum("sale_count").over(month)
     return sales.groupBy("year", "month", days_late).agg(*sale_totals()).withColumn("arrived_share", arrived_share)

@@ -19,6 +19,7 @@ def period_statistics(sales: DataFrame, states: DataFrame) -> DataFrame:
 
     Distinct counts do not add up, but "this is the customer's first hour in the period" does. One pass over each
     customer's hours marks the first of every day, month and year, so the sales are not copied once per grain.
+    The calendar bounds that pass: even the busiest customer has only one row per hour.
     """
     amount = F.col("amount")
     customer_hours = sales.groupBy("cust_id", "hour_number").agg(

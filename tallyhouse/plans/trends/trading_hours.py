@@ -1,4 +1,7 @@
-"""When the states trade, and when they fall silent."""
+"""When the states trade, and when they fall silent.
+
+The windows here run over hour totals, so a state has at most 8784 rows a year in them however many sales it has.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
