@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,7 @@ from tallyhouse.plans.reports.state_reports import write_state_reports
 from tallyhouse.plans.reports.text_report import CHECK_NAMES, ChecksFailed, write_report
 from tallyhouse.plans.reports.totals import TOTALS, publish_totals
 from tallyhouse.session import build_session
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.text import read_lines
 from tallyhouse.streaming.customer_lookup import start_lookup_updates
@@ -94,13 +96,15 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append arriving sales to a typed table."""
     feed = read_feed(spark, args.sales_feed, "sales_text", args.batch_bytes)
-    wait_for(start_ingest(Store(spark, args.store), feed, _states(spark, args), args.interval))
+    with cached(_states(spark, args), keep_partitions=True) as states:
+        wait_for(start_ingest(Store(spark, args.store), feed, states, args.interval))
 
 
 def stream_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add arriving sales text files to the stored totals."""
     feed = read_text_feed(spark, args.sales, args.batch_bytes)
-    wait_for(start_totals(Store(spark, args.store), feed, _states(spark, args), args.interval))
+    with cached(_states(spark, args), keep_partitions=True) as states:
+        wait_for(start_totals(Store(spark, args.store), feed, states, args.interval))
 
 
 def stream_lookup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,7 +116,8 @@ def stream_lookup(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream_hours(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish final hourly totals from arriving sales."""
     store, feed = Store(spark, args.store), read_feed(spark, args.sales_feed, "sales_text")
-    wait_for(start_hourly_close(store, feed, _states(spark, args), args.interval))
+    with cached(_states(spark, args), keep_partitions=True) as states:
+        wait_for(start_hourly_close(store, feed, states, args.interval))
     if args.end:
         end_hourly_close(store)
 
@@ -132,7 +137,8 @@ def stream_orphans(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
     sales_feed = read_feed(spark, args.sales_feed, "sales_text")
     update_feed = read_feed(spark, args.update_feed, "customer_update_text")
-    wait_for(start_resolution(store, sales_feed, update_feed, _states(spark, args), args.interval))
+    with cached(_states(spark, args), keep_partitions=True) as states:
+        wait_for(start_resolution(store, sales_feed, update_feed, states, args.interval))
     if args.end:
         end_resolution(store)
 

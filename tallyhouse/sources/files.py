@@ -24,8 +24,12 @@ class Folder:
         file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        statuses = file_system.listStatus(path)
+        # The paths cross from the JVM as one string, because a call for each is slow in a large folder.
+        jvm = self.spark._jvm
+        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+        names = (entry.rpartition("/")[2] for entry in paths.mkString("\0").split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def create(self) -> None:
         """Make this folder and any that are missing above it."""
