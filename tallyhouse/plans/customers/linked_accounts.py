@@ -9,26 +9,28 @@ from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 
-def account_links(customers: DataFrame) -> DataFrame:
+def account_links(customers: DataFrame, work: Folder | None = None) -> DataFrame:
     """Edges ``(a, b)`` between ids with the same name and address, ignoring outer spaces and the case of A to Z.
 
     Each id is linked to the smallest id of its name and address only, so n ids that share a placeholder give n
-    edges rather than all their pairs.
+    edges rather than all their pairs. The edges are read from tables that are kept in ``work``.
     """
     name, address = F.trim("name"), F.trim("address")
     named = customers.where((name != "") & (address != "")).withColumn("holder", F.concat_ws(DELIMITER, name, address))
-    accounts = materialize(named.select("cust_id", fold_case(F.col("holder")).alias("holder")))
+    accounts = materialize(named.select("cust_id", fold_case(F.col("holder")).alias("holder")), work)
     holders = accounts.groupBy("holder").agg(F.min("cust_id").alias("b"), F.max("cust_id").alias("last"))
-    shared = materialize(holders.where(F.col("b") != F.col("last")).drop("last"))
+    shared = materialize(holders.where(F.col("b") != F.col("last")).drop("last"), work)
     return lookup(accounts, shared, ["holder"]).select(F.col("cust_id").alias("a"), "b")
 
 
 def group_accounts(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """Every id with the smallest id, the size and the sales of all the ids that chains of links join it to."""
-    components = connected_components(account_links(customers)).withColumnRenamed("node", "cust_id")
+    with scratch_folder(customers.sparkSession) as work:
+        components = connected_components(account_links(customers, work)).withColumnRenamed("node", "cust_id")
     spent = sales.groupBy("cust_id").agg(F.sum("amount").alias("sales"))
     ids = customers.select("cust_id").distinct()
     members = materialize(ids.join(spent, "cust_id", "left").join(components, "cust_id", "left"))

@@ -14,6 +14,7 @@ ENRICHED_SALES = Table(
     "line_id bigint, cust_id string, state string, sale_date date, hour int, amount int, "
     "customer string, year int, month int",
     partition_by=("customer", "year", "month"),
+    writers=4,
 )
 
 

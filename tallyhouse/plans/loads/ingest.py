@@ -15,6 +15,7 @@ SALES = Table(
     "sales",
     "line_id bigint, cust_id string, epoch bigint, year int, month int, day int, hour int, amount int",
     partition_by=("year", "month"),
+    writers=4,
 )
 MALFORMED_SALES = Table("malformed_sales", f"{SCHEMAS['sales_text']}, reason string")
 CUSTOMERS = Table("customers", "line_id bigint, cust_id string, name string, address string, rest string, state string")

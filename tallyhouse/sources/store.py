@@ -31,12 +31,16 @@ MAX_PENDING_UPSERTS = 16
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its folder name, its columns as DDL, its partition columns and the key for upserts."""
+    """A stored table: its folder name, its columns as DDL, its partition columns and the key for upserts.
+
+    A partition's rows are gathered by up to ``writers`` tasks, and by more once adaptive execution finds it large.
+    """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    writers: int = 1
 
     @property
     def types(self) -> dict[str, str]:
@@ -165,8 +169,9 @@ class Commit:
         folder = f"commit={self.id}-{mode}"
         typed = rows.selectExpr(*table.casts)
         if table.partition_by and gather:
-            # Gathers each partition into few files, yet splits a large one over many tasks.
-            typed = typed.hint("rebalance", *table.partition_by)
+            # Salting by the task that holds a row spreads a hot partition even if its rows are copies.
+            salted = typed.withColumn("_writer", F.spark_partition_id() % table.writers)
+            typed = salted.hint("rebalance", *table.partition_by, "_writer").drop("_writer")
         typed.write.partitionBy(*table.partition_by).parquet((self.store.folder / table.name / folder).path)
         return self.store.scan(table, [folder]).drop("commit")
 

@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -76,6 +77,14 @@ def test_replacing_partitions_keeps_the_others(store):
     assert values(store, PARTITIONED) == [10, 11, 22, 23, 30]
 
 
+@pytest.mark.parametrize("writers", [1, 4])
+def test_a_hot_partition_is_shared_among_the_writers(spark, store, many_tasks, writers):
+    copies = spark.range(800, numPartitions=8).selectExpr("'a' AS name", "1 AS part", "1 AS value")
+    stored = store.publish(replace(PARTITIONED, writers=writers), copies)
+    assert stored.count() == 800
+    assert writers / 2 < len(stored.inputFiles()) <= writers
+
+
 def test_a_view_needs_a_table_in_one_piece(spark, store):
     write(store, "append", PARTITIONED, ("a", 1, 10))
     write(store, "append", PARTITIONED, ("b", 2, 20))
