@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, inside: Folder | None = None) -> DataFrame:
     """Label every ``node`` of the undirected edges ``(a, b)`` with a ``component``, which is one of its nodes.
 
-    A node whose only edges lead to itself gets no row.
+    A node whose only edges lead to itself gets no row. The labels are stored, ``inside`` a folder if one is given.
     """
     with scratch_folder(edges.sparkSession) as work:
         steps = []
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = steps.pop()
         while len(steps) > 1:
             labels = materialize(_renamed(steps.pop(), "component", labels), work)
-        return materialize(_renamed(steps.pop(), "component", labels) if steps else labels)
+        return materialize(_renamed(steps.pop(), "component", labels) if steps else labels, inside)
 
 
 def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:

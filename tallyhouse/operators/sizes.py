@@ -15,13 +15,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
+    return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
 def fits_hash_join(rows: DataFrame) -> bool:
     """Whether each shuffle partition of rows with unique keys is within that same limit."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows) * shuffle_partitions(rows)
+    return estimated_bytes(rows) <= broadcast_limit(rows) * shuffle_partitions(rows)
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
+def broadcast_limit(rows: DataFrame) -> int:
+    """That limit in bytes; negative in a session that forbids broadcasts."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
