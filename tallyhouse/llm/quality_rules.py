@@ -34,14 +34,14 @@ class QualityRules:
         the scores of a corpus that is as good as its trusted part scatter around 0.
     :param buckets: the size of both multinomials, and so of the table that is broadcast
     :param prior_count: added to a bucket's trusted count and to the count expected from the corpus, so that
-        rare n-grams say little
+        rare n-grams say little. A text that is copied many times and never trusted still sinks, as boilerplate does.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_log_ratio: float = -0.1
     buckets: int = 1 << 16
-    prior_count: float = 4.0
+    prior_count: float = 16.0
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

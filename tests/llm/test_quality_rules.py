@@ -16,7 +16,7 @@ JUNK = numbered([prose(seed, 300).replace(" ", "&&& ") for seed in range(100, 11
 
 
 def ids(spark, *values):
-    return spark.createDataFrame([(value,) for value in values], "doc_id long")
+    return documents(spark, [(value,) for value in values], "doc_id long")
 
 
 def counted_by_hand(text):
@@ -33,7 +33,8 @@ def counted_by_hand(text):
 def test_counts_match_a_plain_count_and_without_trusted_documents_they_decide(spark):
     distinct = [f"w{number}" for number in range(75)]
     borderline = [distinct[:49], distinct[:50], distinct + distinct[:25], distinct + distinct[:26], ["a"] * 4]
-    rows = numbered(ODD_TEXTS + [" ".join(words) for words in borderline]) + JUNK + JUNK[:1] + [(None, "no id"), (3, "b")]
+    rows = numbered(ODD_TEXTS + [" ".join(words) for words in borderline])
+    rows += JUNK + JUNK[:1] + [(None, "no id"), (3, "b")]
     judged = judge_quality(documents(spark, rows), ids(spark)).drop("text_hash")
     counts = ((doc_id, *counted_by_hand(text)) for doc_id, text in set(rows))
     assert rows_of(judged) == Counter((*row, not row[-1], 0.0) for row in counts)
@@ -43,7 +44,8 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     rows = numbered(["a b a", "b c", "c c c d"])
     grams = {doc_id: [*text.split(), *zip(text.split(), text.split()[1:])] for doc_id, text in rows}
     raw, target = Counter(sum(grams.values(), [])), Counter(grams[0] + grams[1])
-    weights = {gram: math.log((target[gram] + 4) / (raw[gram] * target.total() / raw.total() + 4)) for gram in raw}
+    prior, share = QualityRules().prior_count, target.total() / raw.total()
+    weights = {gram: math.log((target[gram] + prior) / (raw[gram] * share + prior)) for gram in raw}
 
     judged = judge_quality(documents(spark, rows), ids(spark, 0, 1, 1, None, 99))
     expected = {doc_id: sum(map(weights.get, own)) / len(own) for doc_id, own in grams.items()}
@@ -65,6 +67,7 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_verdicts_follow_the_labels(spark, medium_dir):
-    judged = quality_rule_verdicts(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "labels"), "doc_id", "left")
+    labels = read_corpus_table(spark, medium_dir, "labels")
+    judged = quality_rule_verdicts(spark, medium_dir).join(labels, "doc_id", "left")
     kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[None] > 0.88 and kept[0] < 0.25
