@@ -56,7 +56,8 @@ def cut_into_chunks(texts: list[bytes]) -> Chunks:
     sizes = counts * STRIDE + FILTER_BYTES - 1
     padded = b"".join(text.ljust(size, bytes([_PADDING])) for text, size in zip(texts, sizes.tolist()))
     starts = np.repeat(offsets_of(sizes)[:-1], counts) + spread(np.zeros_like(counts), counts) * STRIDE
-    return Chunks(np.lib.stride_tricks.sliding_window_view(np.frombuffer(padded, np.uint8), CHUNK_BYTES)[starts], counts)
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(padded, np.uint8), CHUNK_BYTES)
+    return Chunks(windows[starts], counts)
 
 
 def probabilities(network: Network, chunks: Chunks) -> np.ndarray:

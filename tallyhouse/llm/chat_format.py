@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import group_offsets, offsets_of, spread, text_slices, whole_groups
+from tallyhouse.llm.documents import text_of
 
 _ROLES = ("system", "user", "assistant")
 # What stands before a turn's role, between role and text, and after the text: for each of the roles, then for others.
@@ -64,7 +65,7 @@ def format_conversations(turns: DataFrame, part_turns: int = 256) -> DataFrame:
     give no rows.
     """
     numbers = (F.col(name).cast("long").alias(name) for name in ("conv_id", "turn"))
-    words = (F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name) for name in ("role", "text"))
+    words = (text_of(turns, name).alias(name) for name in ("role", "text"))
     section = F.coalesce(F.call_function("div", F.col("turn"), F.lit(part_turns)), F.lit(_LAST_SECTION))
     order = (F.asc_nulls_last("turn"), "role", "text")
     position = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(*order)) - 1

@@ -31,9 +31,9 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return texts(docs, *more).withColumn("text_hash", F.xxhash64("text"))
 
 
-def text_of(docs: DataFrame) -> Column:
+def text_of(docs: DataFrame, column: str = "text") -> Column:
     """The text, never null, with U+FFFD in place of bytes that are no UTF-8."""
-    return F.make_valid_utf8(F.coalesce(docs["text"].cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(docs[column].cast("string"), F.lit("")))
 
 
 def words_of(text: Column | str, pattern: str = WORD) -> Column:

@@ -36,7 +36,11 @@ PHRASES = {
     "epl": ("eclipse public license",),
     "cc-by": ("cc by 2 0", "cc by 3 0", "cc by 4 0", "creative commons attribution"),
     "cc-by-sa": ("cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"),
-    "cc-by-nc": ("cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial"),
+    "cc-by-nc": (
+        "cc by nc",
+        "creative commons attribution noncommercial",
+        "creative commons attribution non commercial",
+    ),
     "cc-by-nd": ("cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs"),
     "public-domain": ("cc0", "released into the public domain", "dedicated to the public domain"),
     "reserved": ("all rights reserved",),

@@ -10,7 +10,6 @@ hot keys and most of the rows out of the shuffle join that serves all the others
 """
 
 import math
-import string
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -19,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.lines import fold_case
 from tallyhouse.llm.batches import text_slices
 from tallyhouse.llm.documents import KEY, keyed_texts, words_of
 from tallyhouse.llm.lattice import END, Lattice, PieceTrie, Vocabulary
@@ -30,6 +30,7 @@ _MAX_BROADCAST_BYTES = 64
 # The vocabulary's own scores weigh as much as this many observed pieces, so no piece becomes impossible.
 _PRIOR_PIECES = 1000.0
 _LATTICE_BYTES = 128 << 10
+_SCORED = "text string, trained long, seen long, score double"
 
 
 def score_documents(
@@ -48,26 +49,26 @@ def score_documents(
     :param passes: the steps of expectation-maximisation; with none, the vocabulary's scores are used as they are
     :param frequent_words: how many words of up to 64 bytes are broadcast; the result does not depend on it
     """
-    words = words_of(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    words = words_of(fold_case(F.col("text")))
     rows = keyed_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     tokens = rows.select(*KEY, "held_out", F.explode(F.concat(words, F.array(F.lit(_END_TOKEN)))).alias("text"))
 
     with scratch_folder(docs.sparkSession) as work:
-        counted = tokens.groupBy("text").agg(F.count_if(~F.col("held_out")).alias("trained"), F.count("*").alias("seen"))
-        counts = materialize(counted, work)
+        trained = F.count_if(~F.col("held_out")).alias("trained")
+        counts = materialize(tokens.groupBy("text").agg(trained, F.count("*").alias("seen")), work)
         sizes = counts.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0))
         train_tokens, train_types = sizes.first()
 
         trie = PieceTrie(vocabulary.spellings)
-        log_probs = fit_pieces(counts.where("trained > 0"), vocabulary, trie, passes)
-        scored = counts.mapInArrow(partial(_score_task, trie, log_probs), "text string, trained long, seen long, score double")
+        log_probs = fit_pieces(counts.where("trained > 0").drop("seen"), vocabulary, trie, passes)
+        scored = counts.mapInArrow(partial(_score_task, trie, log_probs), _SCORED)
         base_score = F.log10((F.col("trained") + 1) / (train_tokens + train_types + 1))
         measures = {"n_known": (F.col("trained") > 0).cast("long"), "base_score": base_score}
         lexicon = materialize(scored.withColumns(measures).drop("trained"), work)
 
         sums = _sum_per_document(tokens, lexicon, frequent_words)
-        result = sums.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
-        return materialize(result.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+        total = F.lit(train_tokens).cast("long").alias("train_tokens")
+        return materialize(sums.select("doc_id", "held_out", "n_tokens", "n_known", total, "base_score", "score"))
 
 
 def fit_pieces(counts: DataFrame, vocabulary: Vocabulary, trie: PieceTrie, passes: int) -> np.ndarray:
@@ -77,7 +78,7 @@ def fit_pieces(counts: DataFrame, vocabulary: Vocabulary, trie: PieceTrie, passe
     """
     log_probs = vocabulary.log_probs
     for _ in range(passes):
-        uses = counts.select("text", "trained").mapInArrow(partial(_count_task, trie, log_probs), "piece long, uses double")
+        uses = counts.mapInArrow(partial(_count_task, trie, log_probs), "piece long, uses double")
         totals = uses.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
         weights = _PRIOR_PIECES * np.exp(vocabulary.log_probs)
         weights[totals["piece"].to_numpy()] += totals["uses"].to_numpy()

@@ -124,7 +124,9 @@ def _block_tiles(centred: DataFrame, spokes: DataFrame, block_size: int, work: F
         return F.ceil(F.sum(F.when(which, F.col("weight")).otherwise(0)) / block_size)
 
     settled, loose, firm = F.col("settled"), F.col("loose_blocks"), F.col("settled_blocks")
-    counts = members.groupBy("bucket").agg(blocks(~settled).alias("loose_blocks"), blocks(settled).alias("settled_blocks"))
+    counts = members.groupBy("bucket").agg(
+        blocks(~settled).alias("loose_blocks"), blocks(settled).alias("settled_blocks")
+    )
     unfinished = join_narrow(members, materialize(counts.where(loose > 0), work), ["bucket"])
 
     # The loose blocks are numbered first. A settled member meets only those, and a loose one meets all.

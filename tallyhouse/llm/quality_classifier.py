@@ -23,7 +23,8 @@ def train_classifier(
     """Fit a network to ``labels``, which has ``doc_id`` and a ``label`` of 0 or 1.
 
     The sample is the ``max_documents`` labelled ids with the smallest hashes, and of each text up to ``max_chunks``
-    chunks spread evenly from its start to its end: 17 MB at most by default. The same rows always give the same network.
+    chunks spread evenly from its start to its end: 17 MB at most by default. The same rows always give the same
+    network.
 
     Null labels, null ids and labels without a document are ignored. Several labels for an id count as their mean,
     and repeated documents as one. A null text is an empty one. Without any example the network scores every text 0.5.
@@ -58,8 +59,8 @@ def _sample_task(max_chunks: int, batches: Iterable[pa.RecordBatch]) -> Iterator
     for batch in text_slices(batches):
         chunks = _chunks_of(batch)
         by_text = np.split(chunks.rows, np.cumsum(chunks.counts)[:-1])
-        kept = [rows[np.linspace(0, len(rows) - 1, min(len(rows), max_chunks), dtype=int)].tobytes() for rows in by_text]
-        yield batch.select(["doc_id", "label"]).append_column("chunks", pa.array(kept))
+        kept = (rows[np.linspace(0, len(rows) - 1, min(len(rows), max_chunks), dtype=int)] for rows in by_text)
+        yield batch.select(["doc_id", "label"]).append_column("chunks", pa.array([rows.tobytes() for rows in kept]))
 
 
 def _score_task(network: Network, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

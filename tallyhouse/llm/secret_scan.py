@@ -167,7 +167,7 @@ def _described(detector: Detector, rank: int) -> Column:
 
 
 def _stretches_between(spans: DataFrame) -> DataFrame:
-    """Per document, the stretch that is ``kept`` before each run of overlapping spans, and the start of the ``tail``."""
+    """Per document, the stretch ``kept`` before each run of overlapping spans, and the start of the ``tail``."""
     earlier = Window.partitionBy(*KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     reached = spans.withColumn("reach", F.max("end").over(earlier))
     opens_run = F.col("reach").isNull() | (F.col("start") >= F.col("reach"))

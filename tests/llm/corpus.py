@@ -36,8 +36,8 @@ ODD_TEXTS = [
     " \t\n\v\f\r",
     "one",
     " two  Words\n",
-    "no break em\u0085next\x1cfile\x00nul",
-    "ÉCOLE École école İ ẞ ΟΔΟΣ é 😀😀 漢字 ﻿",
+    "no\u00a0break\u2003em\u0085next\x1cfile\x00nul",
+    "ÉCOLE École école İ ẞ ΟΔΟΣ e\u0301 😀😀 漢字 \ufeff",
     "a b c a b c a b c\na b c\n\n \na b c\r\na b c",
     "It's <|endoftext|> <|ENDOFTEXT|> we'LL 12,5% #1 ▁x",
     "x" * 5000,

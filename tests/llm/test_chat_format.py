@@ -29,7 +29,8 @@ def test_any_conversation_is_read_back_exactly(spark, tiny_batches, part_turns):
     chance, fragments = random.Random(2), [*CONTROL_STRINGS, "\\", "[", "<", "INST]", "/s>", "é", "\n"]
     texts = ODD_TEXTS + ["".join(chance.choices(fragments, k=6)) for _ in range(200)]
     roles = ["user", "assistant", "assistant", "system", "[SAYS]", "", None]
-    rows = [(chance.choice([None, *range(12)]), chance.choice([None, *range(-3, 9)]), chance.choice(roles), text) for text in texts]
+    conv_ids, numbers = [None, *range(12)], [None, *range(-3, 9)]
+    rows = [(chance.choice(conv_ids), chance.choice(numbers), chance.choice(roles), text) for text in texts]
     rows += rows[:20]
 
     expected = defaultdict(list)

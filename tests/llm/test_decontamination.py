@@ -53,6 +53,7 @@ def test_an_empty_side_gives_no_rows(spark):
 
 def test_the_report_marks_every_document(spark, medium_dir):
     docs = read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
-    found = Counter(doc_id for doc_id, _, _ in brute_force(docs, read_corpus_table(spark, medium_dir, "benchmark").collect()))
+    items = read_corpus_table(spark, medium_dir, "benchmark").collect()
+    found = Counter(doc_id for doc_id, _, _ in brute_force(docs, items))
     report = benchmark_overlaps(spark, medium_dir).select("doc_id", "contaminated", "n_items")
     assert found and rows_of(report) == Counter((doc_id, doc_id in found, found[doc_id]) for doc_id, _ in docs)

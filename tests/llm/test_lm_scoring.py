@@ -13,7 +13,8 @@ from tallyhouse.llm.queries import language_model_scores, read_corpus_table
 from tallyhouse.llm.tokenizing import vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, ascii_words, documents, numbered
 
-VOCABULARY = Vocabulary.from_weights({b" ": 9, b"a": 8, b"b": 5, b" a": 7, b"ab": 6, b"bab": 3, "é".encode(): 2, b"c": 1})
+WEIGHTS = {b" ": 9, b"a": 8, b"b": 5, b" a": 7, b"ab": 6, b"bab": 3, "é".encode(): 2, b"c": 1}
+VOCABULARY = Vocabulary.from_weights(WEIGHTS)
 WORDS = ["a", "abab", "bébé", "babab", "😀"]
 
 
@@ -54,7 +55,8 @@ def test_scores_match_a_plain_sum_however_many_words_are_broadcast(spark, withou
     tokens = {row: [*ascii_words(ascii_lower(row[1])), None] for row in rows}
     trained = Counter(token for row in rows if not (row[0] or 0) % 2 for token in tokens[row])
     words = list({token for own in tokens.values() for token in own[:-1]})
-    marginals = dict(zip(words, lattice_of(words).log_marginals(VOCABULARY.log_probs))) | {None: VOCABULARY.log_probs[END]}
+    marginals = dict(zip(words, lattice_of(words).log_marginals(VOCABULARY.log_probs)))
+    marginals[None] = VOCABULARY.log_probs[END]
 
     results = scored.collect()
     assert len(results) == len(tokens)

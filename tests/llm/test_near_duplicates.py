@@ -49,7 +49,8 @@ def test_signatures_agree_like_independent_trials():
 @pytest.mark.parametrize(("shared", "looks", "survivors"), [(85, 10, 500), (60, 10, 0), (10, 1, 0)])
 def test_the_posterior_keeps_pairs_at_the_threshold_and_drops_far_ones_early(shared, looks, survivors):
     left = np.arange(0, 1000, 2)
-    assert len(surviving_pairs(signatures_of_pairs(shared), left, left + 1, Similarity().looks()[:looks])[0]) == survivors
+    staying, _ = surviving_pairs(signatures_of_pairs(shared), left, left + 1, Similarity().looks()[:looks])
+    assert len(staying) == survivors
 
 
 @pytest.fixture(scope="module")

@@ -24,7 +24,8 @@ def test_every_window_of_a_text_lies_whole_in_a_chunk(length):
 
 
 def test_gradients_match_finite_differences():
-    chunks, labels = cut_into_chunks([prose(1, 60).encode(), shouted(prose(2, 30)).encode(), b""]), np.array([1.0, 0, 1])
+    chunks = cut_into_chunks([prose(1, 60).encode(), shouted(prose(2, 30)).encode(), b""])
+    labels = np.array([1.0, 0, 1])
     network = Network(*(weights.astype(np.float64) for weights in train(chunks, labels, steps=3)))
 
     def loss(layer, change):
@@ -59,7 +60,8 @@ def test_without_examples_every_text_scores_a_half(spark):
 
 
 def test_held_out_labels_are_predicted(spark, medium_dir):
-    rows = quality_predictions(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "labels"), "doc_id").collect()
+    labels = read_corpus_table(spark, medium_dir, "labels")
+    rows = quality_predictions(spark, medium_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     for label, least in ((0, 0.8), (1, 0.95)):
         assert np.mean([row.predicted == label for row in rows if row.held_out and row.quality == label]) >= least

@@ -33,7 +33,7 @@ def test_an_escaped_id_does_not_widen_its_word():
     assert coded.escaped.tolist() == [2**32 - 1]
 
 
-@pytest.mark.parametrize("damage", [lambda frame: frame[:-1], lambda frame: frame[:40] + b"?" + frame[41:], bytes.lower])
+@pytest.mark.parametrize("damage", [lambda data: data[:-1], lambda data: data[:40] + b"?" + data[41:], bytes.lower])
 def test_a_damaged_frame_is_refused(damage):
     frame = frame_of(Encoded(pa.array([1]), np.arange(100, dtype=np.uint32), np.array([100])))
     with pytest.raises(ValueError, match="frame"):
