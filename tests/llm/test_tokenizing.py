@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.tokenizing import Encoder, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS
 
-TRICKY = ["'s", "'LL", "'", "<|endoftext|>", "<|", " ", "\n", "\u0301", "\u00a0", "É", "ß", "ÿ", "×", "a", "Z", "7", "!"]
+TRICKY = ["'s", "'LL", "'", "<|endoftext|>", "<|", *" \n\u0301\u00a0Éßÿ×aZ7!"]
 
 
 def encoded(encoder, texts):
