@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sums
-from tallyhouse.operators.sizes import fits_broadcast, fits_hash_join
+from tallyhouse.operators.sizes import comes_from_files, fits_broadcast, fits_hash_join
 from tallyhouse.operators.skew import pieces_per_key
 
 
@@ -18,13 +18,12 @@ def join_summed(
 ) -> DataFrame:
     """Join on ``key`` for a caller that goes on to aggregate: facts that differ only in their measures may be merged.
 
-    They are merged ahead of a shuffle join, so a hot key brings one row per group and not one per fact.
+    Facts that come straight from files take the one scan and one shuffle of :func:`lookup`. Others would have to be
+    computed twice to find their hot keys. They are merged first, so a hot key brings a row per group and not per fact.
     """
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
+    if fits_broadcast(dimension) or fits_broadcast(facts) or comes_from_files(facts):
+        return lookup(facts, dimension, [key], how)
     summed = facts.groupBy(*(name for name in facts.columns if name not in measures)).agg(*sums(*measures))
-    if fits_broadcast(facts):
-        return summed.join(_cut_down(dimension, facts, [key]), key, how)
     return summed.join(dimension.hint(_shuffle_strategy(dimension)), key, how)
 
 
@@ -39,8 +38,8 @@ def sum_through(
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join row by row; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    When both sides are large the facts are read twice. The first pass finds the hot keys; their facts are then
-    spread over several salts, and their dimension rows are repeated for each.
+    When both sides are large, the facts of hot keys are spread over several salts, and their dimension rows are
+    repeated for each. A hot key that the search misses is left to adaptive execution, which splits skewed partitions.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
@@ -48,7 +47,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     if fits_broadcast(facts):
         return facts.join(_cut_down(dimension, facts, keys), keys, how)
 
-    strategy, salts = _shuffle_strategy(dimension), pieces_per_key(facts, keys)
+    strategy, salts = _shuffle_strategy(dimension), pieces_per_key(facts, keys, may_miss=True)
     if salts is None:
         return facts.join(dimension.hint(strategy), keys, how)
     # The partition number tells identical rows apart and, unlike a random number, is the same when a task is retried.

@@ -8,6 +8,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def comes_from_files(rows: DataFrame) -> bool:
+    """Whether the rows are those of one scan of files, with no more than filters and computed columns on top."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.metadataOutput().nonEmpty()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Over how many tasks a shuffle spreads these rows."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,30 +3,41 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizes import shuffle_partitions
+from tallyhouse.operators.sizes import comes_from_files, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 4
 # A key's fair share of the rows is a quarter of a shuffle partition.
 _SHARES_PER_PARTITION = 4
+_PROBED_FILES = 32
+_PROBED_ROWS_PER_SHARE = 16
+_MIN_PROBED_ROWS = 8000
 
 
-def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def pieces_per_key(rows: DataFrame, keys: Sequence[str], may_miss: bool = False) -> Column | None:
     """Into how many pieces a key's rows must be cut for none to exceed a fair share; None if no key is hot.
 
     It is 1 for all but the hot keys, and no more keys than there are shares can be hot, which bounds what is
     collected. The keys are found in a sample, so the result may decide where rows go but never which rows come out.
+
+    A fair sample costs a pass over the rows. A caller that ``may_miss`` a hot key is spared that where the rows come
+    straight from files: only the first rows of a few files are read.
     """
     shares = _SHARES_PER_PARTITION * shuffle_partitions(rows)
     # A hash depends on the type, which the other side of a join need not share.
     typed_keys = ", ".join(f"try_cast({key} AS {kind})" for key, kind in rows.select(*keys).dtypes)
     fingerprint = f"xxhash64({typed_keys})"
-    sample = rows.sample(_SAMPLE_FRACTION, seed=1).selectExpr(f"{fingerprint} AS fingerprint")
-    counts = sample.groupBy("fingerprint").count()
+    if may_miss and comes_from_files(rows):
+        sample = _probe(rows, max(_PROBED_ROWS_PER_SHARE * shares, _MIN_PROBED_ROWS))
+    else:
+        sample = rows.sample(_SAMPLE_FRACTION, seed=1)
+    counts = sample.groupBy(F.expr(fingerprint).alias("fingerprint")).count()
     fair_share = counts.agg(F.greatest(F.sum("count") / shares, F.lit(_MIN_SAMPLED_ROWS))).scalar()
     loads = counts.select("fingerprint", (F.col("count") / fair_share).alias("shares"))
     hot = dict(loads.where(F.col("shares") > 1).collect())
@@ -43,5 +54,13 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return result
 
 
+def _probe(rows: DataFrame, size: int) -> DataFrame:
+    # The list of files stays in the JVM, because it may be long.
+    files = rows._jdf.inputFiles()
+    chosen = [urlsplit(files[index]).path for index in range(0, len(files), len(files) // _PROBED_FILES + 1)]
+    heads = (rows.where(F.col("_metadata.file_path").endswith(path)).limit(size // len(chosen)) for path in chosen)
+    return reduce(lambda some, more: some.union(more), heads, rows.limit(0))
+
+
 def _is_among(fingerprint: str, values: Sequence[int]) -> Column:
     return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in values)})")

@@ -71,6 +71,13 @@ def test_lookup_spreads_a_hot_key_over_many_tasks(spark, without_broadcasts, man
     assert largest_task_share(lookup(facts, dimension, ["key"], "left")) < 1 / 7
 
 
+def test_a_hot_key_is_found_in_the_first_rows_of_stored_facts(spark, without_broadcasts, many_tasks, tmp_path):
+    skewed_facts(spark, 90_000).coalesce(8).write.parquet(str(tmp_path / "stored facts"))
+    facts, dimension = spark.read.parquet(str(tmp_path / "stored facts")).drop("kind"), dimension_of(spark, 1000)
+    joined = lookup(facts, dimension, ["key"], "left")
+    assert largest_task_share(joined) < 1 / 7 and joined.count() == 90_000
+
+
 def test_salting_loses_no_rows_when_the_two_keys_differ_in_type(spark, without_broadcasts):
     facts, dimension = skewed_facts(spark, 9000).selectExpr("int(key)", "value"), dimension_of(spark, 1000)
     assert rows_of(lookup(facts, dimension, ["key"])) == rows_of(facts.join(dimension, "key"))

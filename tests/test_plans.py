@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import all_jobs
 from tallyhouse.plans.customers.rankings import top_customers_by_state
 from tallyhouse.plans.reports.totals import sales_rollup
+from tallyhouse.session import configured
 
 SINGLE_PASS_JOBS = [
     "customer_cohort_retention",
@@ -30,6 +32,17 @@ SINGLE_PASS_JOBS = [
     "weekday_hour_cube",
     "yearly_sales_bridge",
 ]
+SCANS_WITH_A_LARGE_MASTER = {
+    "amount_percentiles": 1,
+    "approx_amount_percentiles": 1,
+    "enriched_sales_table": 1,
+    # One for the refunds, and one for the sales that they might reverse.
+    "refund_matching": 2,
+    "rollup_state_at_sale_time": 1,
+    "sales_rollup": 1,
+    "sales_rollup_local_time": 1,
+    "sampled_sales_preview": 1,
+}
 
 
 @pytest.fixture
@@ -55,13 +68,34 @@ def test_each_input_is_scanned_once_for_its_lines_alone(spark, small_dir, withou
 
 def test_a_small_master_is_broadcast(spark, small_dir, final_plan):
     plan = final_plan(sales_rollup(spark, small_dir))
-    assert "BroadcastHashJoin" in plan and not re.search(r"hashpartitioning\(cust_id#\d+, hour_number", plan)
+    assert "BroadcastHashJoin" in plan and not re.search(r"hashpartitioning\(cust_id#\d+, (salt|hour_number)", plan)
 
 
-def test_sales_are_summed_before_they_meet_a_large_master(spark, small_dir, without_broadcasts, final_plan):
+def test_sales_are_shuffled_once_to_meet_a_large_master(spark, small_dir, without_broadcasts, final_plan):
     plan = final_plan(sales_rollup(spark, small_dir))
+    sales_side = re.search(r"Expand.*partial_sum.*SortMergeJoin(.*?)FileScan", plan, re.DOTALL)[1]
     assert "Broadcast" not in plan
-    assert re.search(r"Expand.*SortMergeJoin.*hashpartitioning\(cust_id#\d+, hour_number.*partial_sum", plan, re.DOTALL)
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)", sales_side) == [("cust_id", "salt")]
+
+
+@pytest.mark.parametrize(("name", "scans"), SCANS_WITH_A_LARGE_MASTER.items())
+def test_finding_hot_customers_costs_no_scan(spark, small_dir, without_broadcasts, monkeypatch, name, scans):
+    plans = []
+
+    def recorded(action, rows_of):
+        def run(self, *arguments):
+            plans.append(rows_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return action(self, *arguments)
+
+        return run
+
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "collect", recorded(frames.collect, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded(DataFrameWriter.parquet, lambda writer: writer._df))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        all_jobs()[name](spark, small_dir).collect()
+    reads = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "sales_text" in line]
+    assert sum("file_path" not in line for line in reads) == scans
 
 
 def test_the_best_customers_are_picked_before_the_shuffle(spark, small_dir, final_plan):
