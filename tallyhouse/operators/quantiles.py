@@ -5,19 +5,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
 
 # A bucket spans this many bits of the value, so it holds at most 4096 distinct values.
 _BUCKET_BITS = 12
 
 
-def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, percentiles: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, by: Sequence[str], value: str, percentiles: Mapping[str, int], work: Folder | None = None
+) -> DataFrame:
     """Per group, the number of rows ``n`` and, for each percentile p, the value at position ``ceil(n * p / 100)``.
 
     ``value`` is a whole number and never null. Equal values are counted first and then gathered into buckets. Only
     the buckets are put in order per group; the values are, in the few buckets that hold a percentile.
     """
-    values = materialize(rows.groupBy(*by, value).count()).withColumn("bucket", F.shiftright(value, _BUCKET_BITS))
+    values = materialize(rows.groupBy(*by, value).count(), work).withColumn("bucket", F.shiftright(value, _BUCKET_BITS))
     group = Window.partitionBy(*by)
     buckets = (
         values.groupBy(*by, "bucket")

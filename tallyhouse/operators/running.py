@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.skew import pieces_per_key
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
 
 _THROUGH_THIS = (Window.unboundedPreceding, Window.currentRow)
@@ -71,9 +72,9 @@ def if_hot(rows: DataFrame, by: Sequence[str], slices: Column) -> Column:
     return F.when(F.lit(False) if pieces is None else pieces > 1, slices)
 
 
-def with_range_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def with_range_slices(rows: DataFrame, order: Sequence[str], name: str, inside: Folder | None = None) -> DataFrame:
     """Number slices of about equal size along ``order``, for rows whose values offer no natural slices.
 
     Spark picks the boundaries from a sample, anew for every reader of a plan, so they are fixed by storing the rows.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()), inside)

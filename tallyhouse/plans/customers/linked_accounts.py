@@ -29,11 +29,11 @@ def account_links(customers: DataFrame, work: Folder | None = None) -> DataFrame
 
 def group_accounts(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """Every id with the smallest id, the size and the sales of all the ids that chains of links join it to."""
-    with scratch_folder(customers.sparkSession) as work:
-        components = connected_components(account_links(customers, work)).withColumnRenamed("node", "cust_id")
     spent = sales.groupBy("cust_id").agg(F.sum("amount").alias("sales"))
     ids = customers.select("cust_id").distinct()
-    members = materialize(ids.join(spent, "cust_id", "left").join(components, "cust_id", "left"))
+    with scratch_folder(customers.sparkSession) as work:
+        components = connected_components(account_links(customers, work), work).withColumnRenamed("node", "cust_id")
+        members = materialize(ids.join(spent, "cust_id", "left").join(components, "cust_id", "left"))
 
     linked = members.where(F.col("component").isNotNull())
     groups = linked.groupBy("component").agg(

@@ -9,7 +9,8 @@ from tallyhouse.functions.numbers import sale_totals
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import if_hot, running
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 # A busy customer's timeline, at one row per second, is cut into slices of this length.
 _SLICE_SECONDS = 7 * DAY
@@ -41,7 +42,7 @@ def running_balances(sales: DataFrame) -> DataFrame:
     return entries.withColumn("seconds_since", F.col("epoch") - F.col("epoch_before")).drop("epoch_before")
 
 
-def match_refunds(sales: DataFrame, max_age: int = 30 * DAY) -> DataFrame:
+def match_refunds(sales: DataFrame, max_age: int = 30 * DAY, work: Folder | None = None) -> DataFrame:
     """Each refund with the customer's latest sale of the opposite amount at most ``max_age`` seconds before it.
 
     Ties go to the greatest ``line_id``. Sales and refunds of one customer and price are merged into one timeline,
@@ -49,11 +50,11 @@ def match_refunds(sales: DataFrame, max_age: int = 30 * DAY) -> DataFrame:
     """
     amount = F.col("amount")
     priced = sales.select("line_id", "cust_id", "epoch", "amount", F.abs(amount.cast("bigint")).alias("price"))
-    refunds = materialize(priced.where(amount < 0).distinct())
+    refunds = materialize(priced.where(amount < 0).distinct(), work)
     asked = refunds.select("cust_id", "price").distinct()
     candidates = lookup(priced.where(amount > 0), asked, ["cust_id", "price"], "left_semi")
     seconds = candidates.unionByName(refunds).groupBy("cust_id", "price", "epoch")
-    timeline = materialize(seconds.agg(F.max(F.when(amount > 0, F.col("line_id"))).alias("sale_line_id")))
+    timeline = materialize(seconds.agg(F.max(F.when(amount > 0, F.col("line_id"))).alias("sale_line_id")), work)
 
     sale = F.when(F.col("sale_line_id").isNotNull(), F.struct("sale_line_id", F.col("epoch").alias("sale_epoch")))
     slices = if_hot(timeline, ["cust_id", "price"], F.floor(F.col("epoch") / _SLICE_SECONDS))
@@ -82,4 +83,5 @@ def customer_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the sale it most likely reverses, or with none."""
-    return match_refunds(Inputs(spark, data_dir).sales())
+    with scratch_folder(spark) as work:
+        return materialize(match_refunds(Inputs(spark, data_dir).sales(), work=work))

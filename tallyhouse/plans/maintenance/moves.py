@@ -11,10 +11,13 @@ from tallyhouse.operators.rollup import roll_up_hours
 from tallyhouse.operators.running import running
 from tallyhouse.operators.states import last_update
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 
-def totals_as_they_happened(sales: DataFrame, states: DataFrame, updates: DataFrame) -> DataFrame:
+def totals_as_they_happened(
+    sales: DataFrame, states: DataFrame, updates: DataFrame, work: Folder | None = None
+) -> DataFrame:
     """Five-grain ``sales`` by the state of the customer's last update at the time of sale, or else the master's.
 
     Only customers with updates keep their sales apart, by the second. Those sales and the updates form one
@@ -24,7 +27,7 @@ def totals_as_they_happened(sales: DataFrame, states: DataFrame, updates: DataFr
     facts = lookup(sales.select("cust_id", "epoch", "amount"), states.join(updated_ids, "cust_id", "full"), ["cust_id"])
     is_mover = F.col("mover").isNotNull()
     moment = F.when(is_mover, F.col("epoch")).otherwise(hour_number(F.col("epoch")) * HOUR).alias("epoch")
-    moments = materialize(facts.groupBy("mover", "state", moment).agg(F.sum("amount").alias("sales")))
+    moments = materialize(facts.groupBy("mover", "state", moment).agg(F.sum("amount").alias("sales")), work)
 
     booked = moments.where(~is_mover).unionByName(_follow_updates(moments.where(is_mover), updates))
     hours = booked.groupBy("state", hour_number(F.col("epoch")).alias("hour_number")).agg(*sums("sales"))
@@ -50,4 +53,5 @@ def _follow_updates(moments: DataFrame, updates: DataFrame) -> DataFrame:
 def rollup_state_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-grain totals by the state that the customer lived in when each sale happened."""
     inputs = Inputs(spark, data_dir)
-    return totals_as_they_happened(inputs.sales(), inputs.states(), inputs.updates())
+    with scratch_folder(spark) as work:
+        return materialize(totals_as_they_happened(inputs.sales(), inputs.states(), inputs.updates(), work))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import utc_date
-from tallyhouse.operators.running import if_hot, running
+from tallyhouse.operators.running import if_hot, running, with_range_slices
 from tallyhouse.operators.states import last_update
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.store import Store, Table
 
 STATE_HISTORY = Table(
@@ -16,14 +17,12 @@ STATE_HISTORY = Table(
 )
 
 _BEFORE_ALL_TIME = -(2**63)
-# A busy customer's timeline is cut into slices of 2**32 microseconds, which are 72 minutes.
-_SLICE_BITS = 32
 
 
-def state_periods(states: DataFrame, updates: DataFrame) -> DataFrame:
+def state_periods(states: DataFrame, updates: DataFrame, work: Folder | None = None) -> DataFrame:
     """Each unbroken run of one state per customer, from ``valid_from`` (null for the master's) up to ``valid_to``."""
     runs = running(
-        materialize(_openings(states, updates)),
+        materialize(_openings(states, updates, work), work),
         ["cust_id"],
         slices=F.col("slice"),
         order=["micros"],
@@ -35,9 +34,9 @@ def state_periods(states: DataFrame, updates: DataFrame) -> DataFrame:
     return periods.unionByName(settled, allowMissingColumns=True)
 
 
-def migration_flows(states: DataFrame, updates: DataFrame) -> DataFrame:
+def migration_flows(states: DataFrame, updates: DataFrame, work: Folder | None = None) -> DataFrame:
     """The ``moves`` from one state to another in each year, and the distinct ``customers`` who made them."""
-    moves = _openings(states, updates).where(F.col("state_before").isNotNull())
+    moves = _openings(states, updates, work).where(F.col("state_before").isNotNull())
     routes = moves.groupBy(
         F.year(utc_date(F.col("changed_at"))).alias("year"),
         F.col("state_before").alias("from_state"),
@@ -46,13 +45,14 @@ def migration_flows(states: DataFrame, updates: DataFrame) -> DataFrame:
     return routes.agg(F.count("*").alias("moves"), F.count_distinct("cust_id").alias("customers"))
 
 
-def _openings(states: DataFrame, updates: DataFrame) -> DataFrame:
+def _openings(states: DataFrame, updates: DataFrame, work: Folder | None) -> DataFrame:
     """For the customers with updates: their first state, and each update to another than the ``state_before``."""
     changes = updates.groupBy("cust_id", "changed_at").agg(last_update()["state"].alias("state"))
     timelines = changes.unionByName(states.join(_ids(updates), "cust_id", "left_semi"), allowMissingColumns=True)
     micros = F.coalesce(F.unix_micros("changed_at"), F.lit(_BEFORE_ALL_TIME))
-    timelines = materialize(timelines.withColumn("micros", micros))
-    sliced = timelines.withColumn("slice", if_hot(timelines, ["cust_id"], F.shiftright("micros", _SLICE_BITS)))
+    timelines = materialize(timelines.withColumn("micros", micros), work)
+    ranged = with_range_slices(timelines, ["cust_id", "micros"], "slice", work)
+    sliced = ranged.withColumn("slice", if_hot(ranged, ["cust_id"], F.col("slice")))
     state = F.col("state")
     compared = running(sliced, ["cust_id"], slices=F.col("slice"), order=["micros"], previous={"state_before": state})
     return compared.where(~state.eqNullSafe(F.col("state_before")))
@@ -66,12 +66,13 @@ def _ids(updates: DataFrame) -> DataFrame:
 def customer_state_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each customer's states over time as periods of validity."""
     inputs = Inputs(spark, data_dir)
-    with inputs.cached_states() as states:
-        return Store(spark, target).publish(STATE_HISTORY, state_periods(states, inputs.updates()))
+    with inputs.cached_states() as states, scratch_folder(spark) as work:
+        return Store(spark, target).publish(STATE_HISTORY, state_periods(states, inputs.updates(), work))
 
 
 @job
 def state_migration_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers moved between each pair of states in each year."""
     inputs = Inputs(spark, data_dir)
-    return migration_flows(inputs.states(), inputs.updates())
+    with scratch_folder(spark) as work:
+        return materialize(migration_flows(inputs.states(), inputs.updates(), work))

@@ -10,6 +10,7 @@ from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.operators.rollup import GRAINS, PERIOD, roll_up, with_calendar
 from tallyhouse.operators.states import with_state
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 PERCENTILES = {"p25": 25, "p50": 50, "p75": 75, "p99": 99}
 
@@ -65,7 +66,9 @@ def _mark_first_hours(customer_hours: DataFrame) -> DataFrame:
 def yearly_percentiles(sales: DataFrame, states: DataFrame) -> DataFrame:
     """Exact quartiles and the 99th percentile of the amounts per state and year; each is an amount that occurs."""
     booked = with_state(sales.select("cust_id", "year", "amount"), states)
-    return exact_percentiles(booked, ["state", "year"], "amount", PERCENTILES).withColumnRenamed("n", "sale_count")
+    with scratch_folder(sales.sparkSession) as work:
+        percentiles = exact_percentiles(booked, ["state", "year"], "amount", PERCENTILES, work)
+        return materialize(percentiles.withColumnRenamed("n", "sale_count"))
 
 
 @job
