@@ -3,35 +3,42 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.catalog import all_jobs
 from tallyhouse.functions.report_lines import CLASSIC, CORRECTED
 from tallyhouse.operators.parsing import parse_customers, parse_sales
 from tallyhouse.operators.states import customer_states
 from tallyhouse.plans.audits.figures import OutOfBalance
-from tallyhouse.plans.maintenance.kept_totals import merge_delivery
+from tallyhouse.plans.loads.compaction import restore_file
+from tallyhouse.plans.loads.enriched import TRANSACTING_CUSTOMERS, transacting_states
+from tallyhouse.plans.maintenance.cycle import apply_delivery
+from tallyhouse.plans.maintenance.kept_totals import OtherSales, booking_states, is_merged, merge_hours
+from tallyhouse.plans.reports.input_checks import CHECK_NAMES, ChecksFailed, checked_hours
 from tallyhouse.plans.reports.monthly_reports import publish_monthly_reports
+from tallyhouse.plans.reports.release import publish_release
 from tallyhouse.plans.reports.state_reports import write_state_reports
-from tallyhouse.plans.reports.text_report import CHECK_NAMES, ChecksFailed, write_report
-from tallyhouse.plans.reports.totals import TOTALS, publish_totals
+from tallyhouse.plans.reports.text_report import write_report
+from tallyhouse.plans.reports.totals import create_totals_view, publish_totals
 from tallyhouse.session import build_session
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.text import read_lines
+from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.sources.text import read_lines, require_absent, write_sorted_lines
 from tallyhouse.streaming.customer_lookup import start_lookup_updates
-from tallyhouse.streaming.event_time import end_stream
 from tallyhouse.streaming.feeds import read_feed, read_text_feed
 from tallyhouse.streaming.hourly_close import end_hourly_close, start_hourly_close
-from tallyhouse.streaming.monitor import start_monitor
+from tallyhouse.streaming.monitor import end_monitor, start_monitor
 from tallyhouse.streaming.orphans import end_resolution, start_resolution
 from tallyhouse.streaming.sales import start_ingest, start_totals
-from tallyhouse.streaming.sink import RowsOutOfOrder, wait_for
-from tallyhouse.streaming.visits import start_visits
+from tallyhouse.streaming.sink import wait_for
+from tallyhouse.streaming.visits import end_visits, start_visits
 
 log = logging.getLogger("tallyhouse")
 
@@ -43,10 +50,13 @@ _ARGUMENTS = {
     "output": {"help": "folder to create"},
     "store": {"help": "folder that keeps this job's tables from one run to the next"},
     "delivery": {"help": "name by which this delivery is recognised if it is merged again"},
+    "year": {"type": int, "help": "the year that this delivery's figures are filed under"},
+    "file_name": {"help": "name under which the file was delivered"},
     "job": {"help": "a name from the jobs command"},
     "data_dir": {"help": "folder of input tables"},
     "--corrected": {"action": "store_true", "help": "six fields on every line, and sums that do not wrap"},
     "--zone": {"help": "time zone of the calendar, such as America/Chicago"},
+    "--buyers": {"action": "store_true", "help": "customers is a store that the buyers command filled for these sales"},
     "--strict": {"action": "store_true", "help": "write nothing unless every check passes"},
     "--require": {"action": "append", "choices": CHECK_NAMES, "help": "write nothing unless this check passes"},
     "--view": {"help": "name of a catalog view to point at the new table"},
@@ -66,31 +76,61 @@ _JOB_OPTIONS = ("target", "zone", "cutoff", "horizon_days", "deliveries")
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the sorted text report of sales by state, year, month, day and hour."""
     layout = CORRECTED if args.corrected else CLASSIC
-    required = CHECK_NAMES if args.strict else args.require or ()
-    write_report(spark, args.customers, args.sales, args.output, layout=layout, zone=_zone(args), required=required)
+    customers, zone = _customers(spark, args), _zone(args)
+    write_report(spark, customers, args.sales, args.output, layout=layout, zone=zone, required=_required(args))
 
 
 def state_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one text report per state, in calendar order."""
-    write_state_reports(_sales(spark, args), _states(spark, args), args.output)
+    require_absent(spark, args.output)
+    with _hours(spark, args) as hours:
+        write_state_reports(hours, args.output)
 
 
 def monthly_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one text report for each month that has none yet."""
-    publish_monthly_reports(Store(spark, args.store), _sales(spark, args), _states(spark, args))
+    with _hours(spark, args) as hours:
+        publish_monthly_reports(Store(spark, args.store), hours)
 
 
 def totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the typed table of five-grain totals."""
-    store = Store(spark, args.store)
-    publish_totals(store, _sales(spark, args), _states(spark, args))
+    with _hours(spark, args) as hours:
+        publish_totals(Folder(spark, args.store), hours)
     if args.view:
-        store.create_view(TOTALS, args.view)
+        create_totals_view(Folder(spark, args.store), args.view)
+
+
+def release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the totals table, the state reports and the monthly reports together, once they are verified."""
+    publish_release(spark, args.customers, args.sales, args.store, _zone(args), args.strict)
+
+
+def buyers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the states of just the customers with sales, for the commands that take --buyers."""
+    sales = parse_sales(read_lines(spark, args.sales))
+    Store(spark, args.store).publish(TRANSACTING_CUSTOMERS, transacting_states(sales, _states(spark, args)))
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery of sales to the stored totals, once."""
-    merge_delivery(Store(spark, args.store), _sales(spark, args), _states(spark, args), args.delivery)
+    store = Store(spark, args.store)
+    if not is_merged(store, args.delivery):
+        with _hours(spark, args, partial(booking_states, store)) as hours:
+            merge_hours(store, hours, args.delivery)
+
+
+def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a delivery of sales and customer updates into the store of the reporting cycle, once."""
+    sales = spark.read.schema(SCHEMAS["sales_text"]).parquet(args.sales_feed)
+    updates = spark.read.schema(SCHEMAS["customer_update_text"]).parquet(args.update_feed)
+    apply_delivery(Store(spark, args.store), args.year, sales, updates, _states(spark, args))
+
+
+def restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the lines of one delivered file back from the monthly archives."""
+    require_absent(spark, args.output)
+    write_sorted_lines(restore_file(Folder(spark, args.store), args.file_name), args.output, ["line_no"])
 
 
 def stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,12 +164,18 @@ def stream_hours(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_visits(spark: SparkSession, args: argparse.Namespace) -> None:
     """Group arriving sales into customer visits."""
-    _run_windowed(spark, args, start_visits)
+    store = Store(spark, args.store)
+    wait_for(start_visits(store, read_feed(spark, args.sales_feed, "sales_text"), args.interval))
+    if args.end:
+        end_visits(store)
 
 
 def stream_monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count each day's arriving sales lines and their faults."""
-    _run_windowed(spark, args, start_monitor)
+    store = Store(spark, args.store)
+    wait_for(start_monitor(store, read_feed(spark, args.sales_feed, "sales_text"), args.interval))
+    if args.end:
+        end_monitor(store)
 
 
 def stream_orphans(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,12 +198,17 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+_READING = "--zone --buyers --strict --require"
 _COMMANDS = {
-    report: "customers sales output --corrected --zone --strict --require",
-    state_reports: "customers sales output --zone",
-    monthly_reports: "customers sales store --zone",
-    totals: "customers sales store --zone --view",
-    merge: "customers sales store delivery --zone",
+    report: f"customers sales output --corrected {_READING}",
+    state_reports: f"customers sales output {_READING}",
+    monthly_reports: f"customers sales store {_READING}",
+    totals: f"customers sales store --view {_READING}",
+    release: "customers sales store --zone --strict",
+    buyers: "customers sales store",
+    merge: f"customers sales store delivery {_READING}",
+    deliver: "customers sales_feed update_feed store year",
+    restore: "store file_name output",
     stream_ingest: "customers sales_feed store --interval --batch-bytes",
     stream_totals: "customers sales store --interval --batch-bytes",
     stream_lookup: "customers update_feed store --interval --batch-bytes",
@@ -180,7 +231,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.command(build_session(args.local), args)
-    except (ChecksFailed, FileExistsError, OutOfBalance, RowsOutOfOrder) as refusal:
+    except (ChecksFailed, FileExistsError, FileNotFoundError, OtherSales, OutOfBalance) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -216,16 +267,26 @@ def _zone(args: argparse.Namespace) -> str:
     return args.zone or "UTC"
 
 
-def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return parse_sales(read_lines(spark, args.sales), _zone(args))
+def _required(args: argparse.Namespace) -> Collection[str]:
+    return CHECK_NAMES if args.strict else args.require or ()
 
 
-def _states(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return customer_states(parse_customers(read_lines(spark, args.customers)))
+def _customers(spark: SparkSession, args: argparse.Namespace) -> str | DataFrame:
+    if not args.buyers:
+        return args.customers
+    store = Store(spark, args.customers)
+    if not store.live_writes(TRANSACTING_CUSTOMERS):
+        raise FileNotFoundError(f"no buyers are stored in {args.customers}")
+    return store.read(TRANSACTING_CUSTOMERS)
 
 
-def _run_windowed(spark: SparkSession, args: argparse.Namespace, start: Callable[..., StreamingQuery]) -> None:
-    store = Store(spark, args.store)
-    if args.end:
-        end_stream(store)
-    wait_for(start(store, read_feed(spark, args.sales_feed, "sales_text"), args.interval))
+@contextmanager
+def _hours(
+    spark: SparkSession, args: argparse.Namespace, rebook: Callable[[DataFrame], DataFrame] | None = None
+) -> Iterator[DataFrame]:
+    with checked_hours(spark, _customers(spark, args), args.sales, _zone(args), _required(args), rebook) as (hours, _):
+        yield hours
+
+
+def _states(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return customer_states(parse_customers(read_lines(spark, args.customers)))

@@ -4,7 +4,7 @@ A redelivered row is an exact copy, ``received_at`` included. Its first copy can
 rows of the same arrival date, and a table with :data:`ARRIVAL_SCHEMA` is searched there alone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import utc_date
@@ -13,6 +13,23 @@ ARRIVAL_SCHEMA = "received_date date, received_month date"
 ARRIVAL_PARTITION = ("received_month",)
 
 
+def content_hash(*columns: str) -> Column:
+    """An aggregate that tells bags of rows apart, whatever their order and the files they are in."""
+    hashes = F.sum(F.xxhash64(*columns).cast("decimal(20, 0)"))
+    return F.concat_ws("-", F.count("*"), F.hex(F.xxhash64(hashes)))
+
+
+def fingerprint(delivery: DataFrame) -> str:
+    """A name for a whole delivery by which it is known if it comes again, also from another folder."""
+    return delivery.agg(content_hash(*delivery.columns)).first()[0]
+
+
+def near_ids_of(batch: DataFrame) -> Column:
+    """Whether a ``line_id`` is within a batch's range of ids. It lets a scan skip most stored rows."""
+    lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
+    return F.col("line_id").between(F.lit(lowest), F.lit(highest))
+
+
 def with_arrival_date(rows: DataFrame) -> DataFrame:
     """Add the UTC ``received_date`` of ``received_at`` and the first day of its month, ``received_month``."""
     date = utc_date(F.col("received_at"))

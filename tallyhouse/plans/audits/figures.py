@@ -7,14 +7,16 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import utc_date
 from tallyhouse.functions.numbers import or_zero, sum_where, wrap_int32
 from tallyhouse.operators.parsing import parse_sales_or_null
-from tallyhouse.operators.rollup import GRAINS, five_grain_totals, roll_up_hours
+from tallyhouse.operators.rollup import GRAINS, five_grain_totals, hour_totals
 from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.plans.reports.totals import TOTALS, publish_totals, read_totals
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 
 class OutOfBalance(Exception):
-    """A grain of the report does not add up to the sales that should be in it."""
+    """An output does not add up to the input that should be in it."""
 
 
 def find_overflows(totals: DataFrame) -> DataFrame:
@@ -23,17 +25,18 @@ def find_overflows(totals: DataFrame) -> DataFrame:
 
 
 def tally_deliveries(sales_lines: DataFrame, states: DataFrame) -> DataFrame:
-    """``sale_count`` and ``sales`` per ``received_date``, ``state`` and ``hour_number``, with no line left out.
+    """``sale_count`` and ``sales`` per ``received_date``, ``state`` and ``is_sale``, with no line left out.
 
-    Sales of unknown customers have a null state, and malformed lines a null hour as well.
+    Malformed lines and the sales of unknown customers have a null state.
     """
     received_date = utc_date(F.col("received_at")).alias("received_date")
-    return state_totals(parse_sales_or_null(sales_lines), states, received_date, "hour_number", how="left")
+    is_sale = F.col("amount").isNotNull().alias("is_sale")
+    return state_totals(parse_sales_or_null(sales_lines), states, received_date, is_sale, how="left")
 
 
 def control_totals(tallies: DataFrame) -> DataFrame:
     """Account for every row delivered on a date as malformed, orphaned or reported."""
-    malformed, reported = F.col("hour_number").isNull(), F.col("state").isNotNull()
+    malformed, reported = ~F.col("is_sale"), F.col("state").isNotNull()
     orphaned = ~malformed & ~reported
     return tallies.groupBy("received_date").agg(
         F.sum("sale_count").alias("row_count"),
@@ -45,6 +48,13 @@ def control_totals(tallies: DataFrame) -> DataFrame:
     )
 
 
+def verify_row_count(sales_lines: DataFrame, controls: DataFrame) -> None:
+    """Raise :class:`OutOfBalance` unless the controls count each delivered row once, whatever a join did."""
+    delivered, (counted,) = sales_lines.count(), controls.agg(or_zero(F.sum("row_count"))).first()
+    if counted != delivered:
+        raise OutOfBalance(f"{delivered} rows were delivered, but {counted} are accounted for")
+
+
 def verify_totals(totals: DataFrame, controls: DataFrame) -> None:
     """Raise :class:`OutOfBalance` unless each of the five grains adds up to the controls' ``reported_sales``."""
     expected = controls.agg(or_zero(F.sum("reported_sales"))).first()[0]
@@ -61,10 +71,18 @@ def overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals that prove every delivered sales line to be in the report or accounted for."""
+def report_reconciliation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Control totals that prove every delivered sales line to be in the report or accounted for.
+
+    They are held against the totals that are published under ``target``; if there are none, those are published first.
+    """
     inputs = Inputs(spark, data_dir)
-    tallies = materialize(tally_deliveries(inputs.table("sales_text"), inputs.states()))
-    controls = control_totals(tallies)
-    verify_totals(roll_up_hours(tallies.where(F.col("state").isNotNull()), ["sales"]), controls)
+    lines = inputs.table("sales_text")
+    with scratch_folder(spark) as work, inputs.cached_states() as states:
+        published = Folder(spark, target) if target else work
+        if not (published / TOTALS).exists():
+            publish_totals(published, hour_totals(inputs.sales(), states))
+        controls = materialize(control_totals(tally_deliveries(lines, states)))
+        verify_row_count(lines, controls)
+        verify_totals(read_totals(published), controls)
     return controls

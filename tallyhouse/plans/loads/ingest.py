@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.calendar import date_of, hour_number
 from tallyhouse.functions.lines import customer_fault, is_customer, is_sale, sale_fault
 from tallyhouse.operators.parsing import parse_customers, parse_sales
 from tallyhouse.plans.inputs import Inputs
@@ -44,12 +43,6 @@ def load_sales(store: Store, lines: DataFrame) -> None:
         commit.replace(MALFORMED_SALES, malformed_sales(lines))
 
 
-def stored_sales(store: Store) -> DataFrame:
-    """The loaded sales with the calendar columns of freshly parsed ones, so that later jobs need not parse again."""
-    epoch = F.col("epoch")
-    return store.read(SALES).withColumns({"hour_number": hour_number(epoch), "sale_date": date_of(epoch)})
-
-
 def load_customers(store: Store, lines: DataFrame) -> None:
     """Replace the typed customer lines and their quarantine together. An id on several lines keeps them all."""
     with store.commit("customers") as commit:

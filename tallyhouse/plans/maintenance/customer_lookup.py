@@ -7,16 +7,19 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.lines import customer_fault
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.parsing import parse_updates
+from tallyhouse.operators.parts import customer_part, in_parts_of
 from tallyhouse.operators.redelivery import ARRIVAL_PARTITION, ARRIVAL_SCHEMA, unseen, with_arrival_date
 from tallyhouse.operators.states import last_update
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.store import Commit, Store, Table
 from tallyhouse.sources.tables import SCHEMAS
 
+# In parts by a hash of the id.
 LOOKUP = Table(
     "lookup",
-    "cust_id string, master_state string, state string, changed_at timestamp, line_id bigint, update_count bigint",
-    key=("cust_id",),
+    "cust_id string, master_state string, state string, changed_at timestamp, line_id bigint, update_count bigint, "
+    "part int",
+    partition_by=("part",),
 )
 # Every update ever received, once. Those that could not be applied have a reason in set_aside.
 UPDATE_LOG = Table(
@@ -31,12 +34,13 @@ def start_lookup(store: Store, states: DataFrame) -> None:
     if store.has("master"):
         return
     untouched = {"changed_at": F.lit(None), "line_id": F.lit(None), "update_count": F.lit(0)}
+    placed = states.withColumn("part", customer_part(store, states))
     with store.commit("master") as commit:
-        commit.replace(LOOKUP, states.withColumns({"master_state": F.col("state"), **untouched}))
+        commit.replace(LOOKUP, placed.withColumns({"master_state": F.col("state"), **untouched}))
 
 
 def upsert_updates(commit: Commit, lines: DataFrame) -> None:
-    """Log the updates not received before, and write the lookup rows of the customers that they concern.
+    """Log the updates not received before, and replace the parts of the lookup that hold their customers.
 
     A row keeps the ``changed_at`` and ``line_id`` of the update behind its state, so an older update that arrives
     later is counted but changes no state.
@@ -45,13 +49,13 @@ def upsert_updates(commit: Commit, lines: DataFrame) -> None:
     new = unseen(with_arrival_date(lines), commit.store.read(UPDATE_LOG))
     logged = commit.append(UPDATE_LOG, new.withColumn("set_aside", reason))
 
-    changes = parse_updates(logged).groupBy("cust_id").agg(last_update().alias("update"), F.count("*").alias("added"))
-    # The semi-join lets a small batch pick its rows out of a large lookup without shuffling the lookup.
-    stored = commit.store.read(LOOKUP).join(changes, "cust_id", "left_semi")
+    updates = parse_updates(logged).withColumn("part", customer_part(commit.store))
+    changes = updates.groupBy("cust_id", "part").agg(last_update().alias("update"), F.count("*").alias("added"))
+    stored = commit.store.read(LOOKUP).where(in_parts_of(updates))
     newest = F.greatest("update", F.struct("changed_at", "line_id", "state"))
-    merged = changes.join(stored, "cust_id", "left").withColumn("newest", newest)
-    update_count = (or_zero("update_count") + F.col("added")).alias("update_count")
-    commit.upsert(LOOKUP, merged.select("cust_id", "master_state", "newest.*", update_count))
+    merged = stored.join(changes, ["cust_id", "part"], "full").withColumn("newest", newest)
+    update_count = (or_zero("update_count") + or_zero("added")).alias("update_count")
+    commit.replace_partitions(LOOKUP, merged.select("cust_id", "master_state", "newest.*", update_count, "part"))
 
 
 def apply_updates(store: Store, lines: DataFrame) -> None:

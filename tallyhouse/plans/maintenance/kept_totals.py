@@ -3,83 +3,126 @@
 The totals grow with the calendar and not with the sales, so each change rewrites them whole, in one commit.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.operators.rollup import PERIOD_SCHEMA, five_grain_totals, post, roll_up_hours
-from tallyhouse.operators.states import MEASURES, state_totals, updated_states
+from tallyhouse.operators.redelivery import fingerprint
+from tallyhouse.operators.rollup import PERIOD_SCHEMA, hour_totals, post, roll_up_hours
+from tallyhouse.operators.states import MEASURES, last_update, state_totals
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.store import Store, Table
 
+log = logging.getLogger(__name__)
+
 # old_sales and action tell what the latest change did to a row.
 KEPT_TOTALS = Table("kept_totals", f"{PERIOD_SCHEMA}, sale_count bigint, old_sales bigint, sales bigint, action string")
 RESTATEMENTS = Table("restatements", f"{PERIOD_SCHEMA}, old_sales bigint, new_sales bigint, restatement string")
+# The customers whose sales are booked by an update and not by the master, with that update.
+RESTATED_CUSTOMERS = Table("restated_customers", "cust_id string, changed_at timestamp, line_id bigint, state string")
+
+
+class OtherSales(Exception):
+    """The sales given for a restatement are not those that the stored totals were made from."""
+
+
+def booking_states(store: Store, master_states: DataFrame) -> DataFrame:
+    """The ``state`` that each customer's sales are booked to: the master's, unless they have been restated."""
+    if not store.live_writes(RESTATED_CUSTOMERS):
+        return master_states
+    restated = store.read(RESTATED_CUSTOMERS).select("cust_id", "state")
+    return master_states.join(restated, "cust_id", "left_anti").unionByName(restated)
+
+
+def is_merged(store: Store, delivery: str) -> bool:
+    """Whether a delivery of this name is in the totals already, which is logged."""
+    return store.skips(f"merge-{delivery}")
 
 
 def merge_delivery(store: Store, sales: DataFrame, states: DataFrame, delivery: str) -> None:
     """Add a delivery to the totals, unless one of that name is in them already. Earlier sales are not read."""
-    label = f"merge-{delivery}"
-    if store.has(label):
-        return
-    added = five_grain_totals(sales, states, MEASURES)
-    with store.commit(label) as commit:
+    if not is_merged(store, delivery):
+        merge_hours(store, hour_totals(sales, booking_states(store, states)), delivery)
+
+
+def merge_hours(store: Store, hours: DataFrame, delivery: str) -> None:
+    """Add the hour totals of a delivery that is not merged yet."""
+    added = roll_up_hours(hours, MEASURES)
+    with store.commit(f"merge-{delivery}") as commit:
         if store.live_writes(KEPT_TOTALS):
             commit.replace(KEPT_TOTALS, post(store.read(KEPT_TOTALS), added))
         else:
             commit.replace(KEPT_TOTALS, added.withColumns({"old_sales": F.lit(None), "action": F.lit("inserted")}))
 
 
-def restate(store: Store, sales: DataFrame, booked_states: DataFrame, updates: DataFrame, restatement: str) -> None:
+def restate(store: Store, sales: DataFrame, states: DataFrame, updates: DataFrame, restatement: str) -> None:
     """Move all the sales of customers who end up in another state, and record each figure that changes.
 
-    ``sales`` and ``booked_states`` are those behind the stored totals. Only the movers' sales are summed: they are
-    taken off the old state and added to the new one. A restatement of the same name is not applied twice.
+    ``sales`` and the master's ``states`` are those behind the stored totals. Only the movers' sales are summed: they
+    are taken off the state they are booked to and added to the new one. An update that is older than one applied
+    before moves nobody, and a restatement of the same name is not applied twice.
     """
     label = f"restate-{restatement}"
-    if store.has(label):
+    if store.skips(label):
         return
     with scratch_folder(store.spark) as work, store.commit(label) as commit:
-        movers = materialize(_movers(booked_states, updates), work)
-        totals = materialize(post(store.read(KEPT_TOTALS), _transfers(sales, movers)), work)
+        so_far = store.read(RESTATED_CUSTOMERS).unionByName(updates.select(*RESTATED_CUSTOMERS.types))
+        last = so_far.groupBy("cust_id").agg(last_update().alias("last")).select("cust_id", "last.*")
+        movers = materialize(_movers(booking_states(store, states), commit.replace(RESTATED_CUSTOMERS, last)), work)
+        totals = materialize(post(store.read(KEPT_TOTALS), roll_up_hours(transfers(sales, movers), MEASURES)), work)
         changes = totals.where(~F.col("old_sales").eqNullSafe(F.col("sales"))).withColumnRenamed("sales", "new_sales")
         commit.replace(KEPT_TOTALS, totals.where(F.col("action") != "deleted"))
         commit.append(RESTATEMENTS, changes.withColumn("restatement", F.lit(restatement)))
 
 
-def _movers(booked_states: DataFrame, updates: DataFrame) -> DataFrame:
-    return (
-        updated_states(updates)
-        .withColumnRenamed("state", "new_state")
-        .join(booked_states.withColumnRenamed("state", "old_state"), "cust_id", "left")
-        .where(~F.col("new_state").eqNullSafe(F.col("old_state")))
-    )
-
-
-def _transfers(sales: DataFrame, movers: DataFrame) -> DataFrame:
+def transfers(sales: DataFrame, movers: DataFrame) -> DataFrame:
+    """The changes to the hour totals that take the movers' sales from their ``old_state`` to their ``new_state``."""
     count, total = map(F.col, MEASURES)
     postings = F.stack(F.lit(2), "old_state", -count, -total, "new_state", count, total).alias("state", *MEASURES)
     hours = state_totals(sales, movers, "hour_number").select("hour_number", postings)
-    return roll_up_hours(hours.where(F.col("state").isNotNull()), MEASURES)
+    return hours.where(F.col("state").isNotNull())
+
+
+def _movers(before: DataFrame, after: DataFrame) -> DataFrame:
+    return (
+        after.select("cust_id", F.col("state").alias("new_state"))
+        .join(before.withColumnRenamed("state", "old_state"), "cust_id", "left")
+        .where(~F.col("new_state").eqNullSafe(F.col("old_state")))
+    )
 
 
 @job
 def rollup_incremental_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the five-grain totals, then merge the next delivery in without reading the old sales again."""
+    """Store the five-grain totals, then merge the next delivery in without reading the old sales again.
+
+    The old sales are read only to start a new target. A delivery is known by its contents, so each is merged once.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
     with inputs.cached_states() as states:
-        merge_delivery(store, inputs.sales(), states, "base")
-        merge_delivery(store, inputs.delivery(), states, "delta")
+        if store.live_writes(KEPT_TOTALS):
+            log.warning("skipped sales_text: %s has totals already", store.folder.path)
+        else:
+            merge_hours(store, hour_totals(inputs.sales(), states), "base")
+        merge_delivery(store, inputs.delivery(), states, fingerprint(inputs.table("sales_delta_text")))
     return store.read(KEPT_TOTALS).drop("sale_count")
 
 
 @job
 def rollup_restate_moves(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Restate the stored totals after the customer updates and list every figure that changes."""
+    """Restate the stored totals after the customer updates and list every figure that these updates change.
+
+    The updates are known by their contents, so each set is applied once. The sales must stay those of the first run.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    sales = inputs.sales()
+    sales, restatement = inputs.sales(), fingerprint(inputs.table("customer_update_text"))
+    history = f"history-of-{inputs.table('sales_text').count()}-lines"
     with inputs.cached_states() as states:
-        merge_delivery(store, sales, states, "base")
-        restate(store, sales, states, inputs.updates(), "customer-updates")
-    return store.read(RESTATEMENTS).drop("restatement")
+        if not is_merged(store, history):
+            if store.live_writes(KEPT_TOTALS):
+                raise OtherSales(f"the totals in {store.folder.path} were not made from the sales in {data_dir}")
+            merge_hours(store, hour_totals(sales, states), history)
+        restate(store, sales, states, inputs.updates(), restatement)
+    return store.read(RESTATEMENTS).where(F.col("restatement") == restatement).drop("restatement")

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import in_months
+from tallyhouse.operators.parsing import with_sale_calendar
+from tallyhouse.operators.redelivery import fingerprint, near_ids_of
 from tallyhouse.operators.rollup import months_of
 from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.plans.loads.ingest import SALES
 from tallyhouse.sources.store import Store, Table
 
 STORED_SALES = Table("distinct_sales", "line_id bigint, cust_id string, epoch bigint, amount int, origin string")
@@ -26,26 +29,30 @@ def append_unseen_sales(store: Store, sales: DataFrame, origin: str) -> None:
     unseen = sales.select("line_id", "cust_id", "epoch", "amount").dropDuplicates(["line_id"])
     with store.commit(f"append-{origin}") as commit:
         if store.live_writes(STORED_SALES):
-            lowest, highest = sales.agg(F.min("line_id"), F.max("line_id")).first()
-            nearby = store.read(STORED_SALES).where(F.col("line_id").between(F.lit(lowest), F.lit(highest)))
+            nearby = store.read(STORED_SALES).where(near_ids_of(sales))
             unseen = unseen.join(nearby.select("line_id"), "line_id", "left_anti")
         commit.append(STORED_SALES, unseen.withColumn("origin", F.lit(origin)))
 
 
 def store_daily_totals(store: Store, sales: DataFrame, states: DataFrame) -> None:
-    """Replace the daily totals, partitioned by month."""
-    store.publish(DAILY_TOTALS, _daily_totals(sales, states, rebuilt=False))
+    """Replace the typed sales and their daily totals, both partitioned by month."""
+    with store.commit("history") as commit:
+        typed = with_sale_calendar(commit.replace(SALES, sales))
+        commit.replace(DAILY_TOTALS, _daily_totals(typed, states, rebuilt=False))
 
 
-def backfill_months(store: Store, earlier_sales: DataFrame, new_sales: DataFrame, states: DataFrame) -> None:
-    """Rebuild the months that new sales of known customers fall into, from the earlier and the new sales together.
+def backfill_months(store: Store, new_sales: DataFrame, states: DataFrame, delivery: str) -> None:
+    """Store a delivery's sales and rebuild the months that those of known customers fall into.
 
-    If the earlier sales come from a table that is stored by month, its other months are not read.
+    The stored sales of other months are not read, and a delivery of the same name is not added twice.
     """
-    months = months_of(state_totals(new_sales, states, "year", "month"))
-    needed = ["cust_id", "sale_date", "amount"]
-    affected = earlier_sales.where(in_months(months)).select(*needed).unionByName(new_sales.select(*needed))
-    with store.commit("backfill") as commit:
+    label = f"backfill-{delivery}"
+    if store.skips(label):
+        return
+    with store.commit(label) as commit:
+        added = commit.append(SALES, new_sales)
+        months = months_of(state_totals(added, states, "year", "month"))
+        affected = with_sale_calendar(store.read(SALES).unionByName(added).where(in_months(months)))
         commit.replace_partitions(DAILY_TOTALS, _daily_totals(affected, states, rebuilt=True))
 
 
@@ -67,9 +74,8 @@ def sales_append_once(spark: SparkSession, data_dir: str, target: str | None = N
 def month_partition_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store daily totals, then rebuild only the months that the next delivery's new and late sales fall into."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    sales = inputs.sales()
     with inputs.cached_states() as states:
-        if not store.live_writes(DAILY_TOTALS):
-            store_daily_totals(store, sales, states)
-        backfill_months(store, sales, inputs.delivery(), states)
+        if not store.skips("history"):
+            store_daily_totals(store, inputs.sales(), states)
+        backfill_months(store, inputs.delivery(), states, fingerprint(inputs.table("sales_delta_text")))
     return store.read(DAILY_TOTALS).drop(*DAILY_TOTALS.partition_by)

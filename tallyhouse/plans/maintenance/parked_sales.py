@@ -1,27 +1,41 @@
 """Sales that arrive before their customer does."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.numbers import sale_totals
 from tallyhouse.operators.parsing import with_sale_calendar
+from tallyhouse.operators.redelivery import near_ids_of
 from tallyhouse.operators.states import orphans, updated_states, with_state
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached, scratch_folder
+from tallyhouse.sources.scratch import cached, materialize, scratch_folder
 from tallyhouse.sources.store import Store, Table
 
+log = logging.getLogger(__name__)
+
 PARKED_SALES = Table("parked_sales", "line_id bigint, cust_id string, epoch bigint, amount int")
 BOOKED_SALES = Table("booked_sales", f"{PARKED_SALES.schema}, state string")
 
 
-def park_orphans(store: Store, sales: DataFrame, states: DataFrame, delivery: str) -> None:
-    """Park a delivery's sales of unknown customers, unless a delivery of that name was parked already."""
-    label = f"park-{delivery}"
-    if store.has(label):
-        return
-    with scratch_folder(store.spark) as work, store.commit(label) as commit:
-        commit.append(PARKED_SALES, orphans(sales.select(*PARKED_SALES.types), states, work))
+def park_orphans(store: Store, sales: DataFrame, states: DataFrame) -> None:
+    """Park the sales of unknown customers, but for the rows that are parked or booked already.
+
+    So ``sales`` may be a new delivery, the whole history with one added, or either of them again.
+    """
+    with scratch_folder(store.spark) as work:
+        new = orphans(sales.select(*PARKED_SALES.types), states, work)
+        if store.live_writes(PARKED_SALES):
+            found = materialize(new, work)
+            stored = store.read(PARKED_SALES).unionByName(store.read(BOOKED_SALES).drop("state"))
+            new = materialize(found.exceptAll(stored.where(near_ids_of(found)).select(*found.columns)), work)
+            if new.isEmpty():
+                log.warning("nothing to park: these sales are in %s already", store.folder.path)
+                return
+        with store.commit("park") as commit:
+            commit.append(PARKED_SALES, new)
 
 
 def replay_parked(store: Store, updates: DataFrame) -> None:
@@ -30,16 +44,19 @@ def replay_parked(store: Store, updates: DataFrame) -> None:
     They leave the parked sales in the commit that books them, so no sale is booked twice or lost.
     """
     matched = with_state(store.read(PARKED_SALES), updated_states(updates), "left")
-    with cached(matched), store.commit("replay") as commit:
-        commit.append(BOOKED_SALES, matched.where(F.col("state").isNotNull()))
-        commit.replace(PARKED_SALES, matched.where(F.col("state").isNull()))
+    with cached(matched):
+        recovered = matched.where(F.col("state").isNotNull())
+        if not recovered.isEmpty():
+            with store.commit("replay") as commit:
+                commit.append(BOOKED_SALES, recovered)
+                commit.replace(PARKED_SALES, matched.where(F.col("state").isNull()))
 
 
 @job
 def orphan_sales_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Park the sales of unknown customers, book those whose customer has since arrived, and total both by month."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    park_orphans(store, inputs.sales(), inputs.states(), "base")
+    park_orphans(store, inputs.sales(), inputs.states())
     replay_parked(store, inputs.updates())
     sales = store.read(BOOKED_SALES).unionByName(store.read(PARKED_SALES), allowMissingColumns=True)
     return with_sale_calendar(sales).groupBy("state", "year", "month").agg(*sale_totals())

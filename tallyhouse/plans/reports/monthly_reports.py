@@ -10,7 +10,7 @@ from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import in_months
 from tallyhouse.functions.numbers import sum_where
 from tallyhouse.functions.report_lines import CORRECTED, HEADER, text_order, total_line
-from tallyhouse.operators.rollup import five_grain_totals, months_of
+from tallyhouse.operators.rollup import hour_totals, months_of, roll_up_hours, with_calendar
 from tallyhouse.operators.states import MEASURES
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -20,7 +20,7 @@ from tallyhouse.sources.text import write_sorted_lines
 MANIFEST = Table("manifest", "year int, month int, states bigint, line_count bigint, sale_count bigint, sales bigint")
 
 
-def publish_monthly_reports(store: Store, sales: DataFrame, states: DataFrame, months_per_commit: int = 24) -> None:
+def publish_monthly_reports(store: Store, hours: DataFrame, months_per_commit: int = 24) -> None:
     """Write ``<store>/reports/report=YYYY-MM`` for every month with sales that the manifest does not list yet.
 
     A month enters the manifest only once its folder is complete. A folder that a stopped run left without an entry
@@ -28,7 +28,7 @@ def publish_monthly_reports(store: Store, sales: DataFrame, states: DataFrame, m
     """
     listed = months_of(store.read(MANIFEST))
     _set_aside_unlisted(store, listed)
-    totals = five_grain_totals(sales.where(~in_months(listed)), states, MEASURES)
+    totals = roll_up_hours(with_calendar(hours).where(~in_months(listed)), MEASURES)
     with scratch_folder(store.spark) as work:
         totals = materialize(totals.where(F.col("month").isNotNull()), work)
         pending = months_of(totals)
@@ -36,6 +36,14 @@ def publish_monthly_reports(store: Store, sales: DataFrame, states: DataFrame, m
             _publish(store, totals.where(in_months(pending[start : start + months_per_commit])))
 
 
+def write_month_reports(totals: DataFrame, output_folder: str) -> None:
+    """Write ``report=YYYY-MM`` for each month of five-grain totals: the header, then its lines in text order."""
+    report = F.concat_ws("-", F.lpad("year", 4, "0"), F.lpad("month", 2, "0")).alias("report")
+    headers = totals.where(F.col("grain") == "month").select(report, F.lit(HEADER).alias("line")).distinct()
+    bodies = totals.where(F.col("month").isNotNull()).select(report, total_line(CORRECTED).alias("line"))
+    write_sorted_lines(headers.unionByName(bodies), output_folder, [text_order()], subfolder="report")
+
+
 def _publish(store: Store, totals: DataFrame) -> None:
     is_month = F.col("grain") == "month"
     entries = totals.groupBy("year", "month").agg(
@@ -44,12 +52,10 @@ def _publish(store: Store, totals: DataFrame) -> None:
         sum_where(is_month, "sale_count").alias("sale_count"),
         sum_where(is_month, "sales").alias("sales"),
     )
-    report = F.concat_ws("-", F.lpad("year", 4, "0"), F.lpad("month", 2, "0")).alias("report")
     with store.commit("months") as commit:
-        headers = commit.append(MANIFEST, entries).select(report, F.lit(HEADER).alias("line"))
-        bodies = totals.select(report, total_line(CORRECTED).alias("line"))
+        commit.append(MANIFEST, entries)
         staging = store.folder / "_staging" / commit.id
-        write_sorted_lines(headers.unionByName(bodies), staging.path, [text_order()], subfolder="report")
+        write_month_reports(totals, staging.path)
         for folder in staging.names():
             (staging / folder).move_to(store.folder / "reports" / folder)
 
@@ -64,5 +70,5 @@ def _set_aside_unlisted(store: Store, listed: Collection[tuple[int, int]]) -> No
 def monthly_reports_resumable(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish one text report per calendar month and return the manifest of the complete ones."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    publish_monthly_reports(store, inputs.sales(), inputs.states())
+    publish_monthly_reports(store, hour_totals(inputs.sales(), inputs.states()))
     return store.read(MANIFEST)

@@ -6,31 +6,31 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import LEVELS
 from tallyhouse.functions.report_lines import CORRECTED, HEADER, total_line
-from tallyhouse.operators.rollup import five_grain_totals
+from tallyhouse.operators.rollup import hour_totals, roll_up_hours
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.text import read_numbered_lines, require_absent, write_sorted_lines
+from tallyhouse.sources.text import read_numbered_lines, read_subfolders, require_absent, write_sorted_lines
 
 
-def write_state_reports(sales: DataFrame, states: DataFrame, output_folder: str) -> None:
+def write_state_reports(hours: DataFrame, output_folder: str) -> None:
     """Write one folder per state: the header, then each total directly before the periods it covers.
 
     A state of two capital letters names its folder, as in ``report=CA``. Any other is spelled in hexadecimal UTF-8,
     as in ``report=x6361`` for ``ca``, because file systems may ignore case and trailing blanks.
     """
-    require_absent(sales.sparkSession, output_folder)
+    require_absent(hours.sparkSession, output_folder)
     line = total_line(CORRECTED)
     with_header = F.when(F.col("grain") == "state", F.array(F.lit(HEADER), line)).otherwise(F.array(line))
-    lines = five_grain_totals(sales, states).select(
+    lines = roll_up_hours(hours, ["sales"]).select(
         _folder_name(F.col("state")).alias("report"), *LEVELS, F.posexplode(with_header).alias("position", "line")
     )
     write_sorted_lines(lines, output_folder, [*LEVELS, "position"], subfolder="report")
 
 
-def read_state_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``state``, ``line_no`` and ``line`` of all that :func:`write_state_reports` wrote."""
-    lines = read_numbered_lines(spark, folder, subfolder="report")
-    return lines.select(_state_of(F.col("report")).alias("state"), "line_no", "line")
+def read_state_reports(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
+    """The ``state``, ``line_no`` if ``numbered``, and ``line`` of all that :func:`write_state_reports` wrote."""
+    lines = (read_numbered_lines if numbered else read_subfolders)(spark, folder, "report")
+    return lines.select(_state_of(F.col("report")).alias("state"), "*").drop("report")
 
 
 def _folder_name(state: Column) -> Column:
@@ -46,5 +46,5 @@ def _state_of(folder_name: Column) -> Column:
 def sales_report_per_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One text report per state, in calendar order, line by line."""
     inputs, output = Inputs(spark, data_dir), target or scratch_path(spark, "state-reports")
-    write_state_reports(inputs.sales(), inputs.states(), output)
+    write_state_reports(hour_totals(inputs.sales(), inputs.states()), output)
     return read_state_reports(spark, output)

@@ -1,52 +1,27 @@
 """From folders of customer and sales text to the sorted text report of sales by state and period."""
 
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection
+from dataclasses import asdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.lines import is_customer
-from tallyhouse.functions.numbers import or_zero, sum_where
 from tallyhouse.functions.report_lines import CLASSIC, CORRECTED, HEADER, Layout, text_order, total_line
-from tallyhouse.operators.parsing import parse_customers, parse_sales_or_null
 from tallyhouse.operators.rollup import roll_up_hours
-from tallyhouse.operators.states import customer_states, state_totals
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached, scratch_path
-from tallyhouse.sources.text import read_lines, read_numbered_lines, require_absent, write_sorted_lines
+from tallyhouse.plans.reports.input_checks import CHECK_NAMES, Check, ChecksFailed, checked_hours
+from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.text import read_numbered_lines, require_absent, write_sorted_lines
 
 log = logging.getLogger(__name__)
 
-CHECK_NAMES = ("customer_line", "sales_line", "known_customer")
-
-
-@dataclass(frozen=True)
-class Check:
-    """How many input lines one check looked at, and how many of them it kept out of the report."""
-
-    check_name: str
-    checked: int
-    failed: int
-
-    def __str__(self) -> str:
-        return f"{self.check_name}: {self.failed} of {self.checked} lines failed"
-
-
-class ChecksFailed(Exception):
-    """No report was written because a required check failed. ``checks`` holds all the results."""
-
-    def __init__(self, checks: Sequence[Check], failed: Sequence[Check]):
-        super().__init__("no report written; " + "; ".join(map(str, failed)))
-        self.checks = list(checks)
-
 
 def write_report(
     spark: SparkSession,
-    customer_folder: str,
+    customers: str | DataFrame,
     sales_folder: str,
     output_folder: str,
     *,
@@ -56,25 +31,11 @@ def write_report(
 ) -> list[Check]:
     """Write the report to a folder that does not exist yet, and return the results of the input checks.
 
-    Malformed lines and sales of unknown customers are left out and counted. If a check named in ``required``
-    fails, :class:`ChecksFailed` is raised instead and nothing is written.
-
-    The sales are read once: the rejected ones are summed along with the others, under a null state or hour.
+    ``customers`` and ``required`` are as for :func:`checked_hours`. If a required check fails, nothing is written.
     """
-    if unknown := set(required) - set(CHECK_NAMES):
-        raise ValueError(f"no such checks: {sorted(unknown)}")
     require_absent(spark, output_folder)
-    customer_lines = read_lines(spark, customer_folder)
-    sales = parse_sales_or_null(read_lines(spark, sales_folder), zone)
-    states = customer_states(parse_customers(customer_lines))
-
-    with cached(state_totals(sales, states, "hour_number", how="left")) as hours:
-        checks = _run_checks(customer_lines, hours)
-        if failed := [check for check in checks if check.failed and check.check_name in required]:
-            raise ChecksFailed(checks, failed)
-        write_totals(roll_up_hours(hours.where(F.col("state").isNotNull()), ["sales"]), output_folder, layout)
-    for check in checks:
-        log.log(logging.WARNING if check.failed else logging.INFO, "%s", check)
+    with checked_hours(spark, customers, sales_folder, zone, required) as (hours, checks):
+        write_totals(roll_up_hours(hours, ["sales"]), output_folder, layout)
     return checks
 
 
@@ -85,20 +46,6 @@ def write_totals(totals: DataFrame, output_folder: str, layout: Layout = CLASSIC
     write_sorted_lines(header.unionByName(body), output_folder, [text_order()])
 
 
-def _run_checks(customer_lines: DataFrame, hours: DataFrame) -> list[Check]:
-    customers, bad_customers = customer_lines.agg(F.count("*"), F.count_if(~is_customer(F.col("line")))).first()
-    lines, sales, booked = hours.agg(
-        or_zero(F.sum("sale_count")),
-        or_zero(sum_where(F.col("hour_number").isNotNull(), "sale_count")),
-        or_zero(sum_where(F.col("state").isNotNull(), "sale_count")),
-    ).first()
-    return [
-        Check("customer_line", customers, bad_customers),
-        Check("sales_line", lines, lines - sales),
-        Check("known_customer", sales, sales - booked),
-    ]
-
-
 @job
 def sales_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The text report in its established layout, with seven-field year lines and 32-bit sums, line by line."""

@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import LEVELS
-from tallyhouse.operators.rollup import GRAINS, PERIOD_SCHEMA, cascade, five_grain_totals, hour_totals
+from tallyhouse.operators.rollup import (
+    GRAINS,
+    PERIOD,
+    PERIOD_SCHEMA,
+    cascade,
+    five_grain_totals,
+    hour_totals,
+    roll_up_hours,
+)
 from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.store import Store, Table
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.published import replacing
+from tallyhouse.sources.scratch import scratch_path
 
-TOTALS = Table("totals", f"{PERIOD_SCHEMA}, sales bigint", partition_by=("grain",))
+TOTALS = "totals"
 
 
 def totals_at(sales: DataFrame, states: DataFrame, grain: str) -> DataFrame:
@@ -17,9 +27,28 @@ def totals_at(sales: DataFrame, states: DataFrame, grain: str) -> DataFrame:
     return state_totals(sales, states, *LEVELS[: GRAINS.index(grain)]).drop("sale_count")
 
 
-def publish_totals(store: Store, sales: DataFrame, states: DataFrame) -> DataFrame:
-    """Replace the stored five-grain totals, partitioned so that one grain can be read without the others."""
-    return store.publish(TOTALS, five_grain_totals(sales, states))
+def write_totals_table(hours: DataFrame, folder: Folder) -> None:
+    """Write the five-grain totals as plain Parquet, partitioned so that one grain can be read without the others."""
+    roll_up_hours(hours, ["sales"]).hint("rebalance", "grain").write.partitionBy("grain").parquet(folder.path)
+
+
+def publish_totals(target: Folder, hours: DataFrame) -> DataFrame:
+    """Replace ``<target>/totals``, which any Parquet reader can use, and return the stored rows."""
+    with replacing(target, TOTALS) as staged:
+        write_totals_table(hours, staged)
+    return read_totals(target)
+
+
+def read_totals(target: Folder) -> DataFrame:
+    """The totals that are published under a folder."""
+    stored = target.spark.read.schema(f"{PERIOD_SCHEMA}, sales bigint").parquet((target / TOTALS).path)
+    return stored.select(*PERIOD, "sales")
+
+
+def create_totals_view(target: Folder, name: str) -> None:
+    """Give the published totals a name in the catalog. Their path never changes, so it follows every later run."""
+    path = (target / TOTALS).path.replace("`", "``")
+    target.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(PERIOD)}, sales FROM parquet.`{path}`")
 
 
 @job
@@ -39,8 +68,8 @@ def sales_rollup_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def sales_rollup_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the five-grain totals as a typed table for SQL users and dashboards."""
-    inputs = Inputs(spark, data_dir)
-    return publish_totals(Store(spark, target), inputs.sales(), inputs.states())
+    inputs, folder = Inputs(spark, data_dir), Folder(spark, target or scratch_path(spark, "totals"))
+    return publish_totals(folder, hour_totals(inputs.sales(), inputs.states()))
 
 
 @job

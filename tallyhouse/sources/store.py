@@ -7,31 +7,33 @@ goes to a folder of its own, and one empty marker file then makes all the writes
     <store>/_commits/00000002-5f1c09aa.<label>
 
 Folders without a marker are ignored, so a stopped job can simply be run again, and the label lets it see whether
-a piece of work is done already. Nothing is ever deleted. A store takes one writer at a time.
+a piece of work is done already. A commit that supersedes folders then sets them aside under ``<store>/_superseded``,
+so a table's folder does not grow with its history. Nothing is ever deleted. A store takes one writer at a time.
 """
 
+import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.published import SUPERSEDED
 from tallyhouse.sources.scratch import scratch_path
 
-_REPLACE, _APPEND, _UPSERT, _PARTITIONS = "replace", "append", "upsert", "partitions"
+log = logging.getLogger(__name__)
 
-# Readers merge a keyed table's upserts, so it is rewritten as one piece after this many.
-MAX_PENDING_UPSERTS = 16
+_REPLACE, _APPEND, _PARTITIONS = "replace", "append", "partitions"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its folder name, its columns as DDL, its partition columns and the key for upserts.
+    """A stored table: its folder name, its columns as DDL and its partition columns.
 
     A partition's rows are gathered by up to ``writers`` tasks, and by more once adaptive execution finds it large.
     """
@@ -39,7 +41,6 @@ class Table:
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
-    key: tuple[str, ...] = ()
     writers: int = 1
 
     @property
@@ -60,20 +61,33 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path or scratch_path(spark, "store"))
         self._markers = self.folder / "_commits"
+        self._while_writing = None
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has been completed."""
         return label in self._commits().values()
 
+    def skips(self, label: str) -> bool:
+        """Like :meth:`has`, for a caller that will leave the work out if so. That is logged."""
+        done = self.has(label)
+        if done:
+            log.warning("skipped %s: it is in %s already", label, self.folder.path)
+        return done
+
     @contextmanager
     def commit(self, label: str) -> Iterator["Commit"]:
         """Gather writes that become visible together when the block ends without an error."""
-        before = self._commits()
+        before = self._while_writing = self._commits()
         commit = Commit(self, f"{len(before) + 1:08d}-{uuid.uuid4().hex[:8]}")
-        yield commit
+        try:
+            yield commit
+        finally:
+            self._while_writing = None
         if self._commits() != before:
             raise RuntimeError(f"another job has written to {self.folder.path} in the meantime")
         self._markers.create_marker(f"{commit.id}.{quote(label, safe='')}")
+        for table in commit.replaced:
+            self._set_aside_superseded(table, {*before, commit.id})
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own and return the stored rows."""
@@ -82,15 +96,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last commit; empty if it was never written."""
-        writes = self.live_writes(table)
-        modes = {_mode(write) for write in writes[1:]}
-        if _UPSERT in modes:
-            rows = _apply_upserts(self.scan(table, writes[:1]), self.scan(table, writes[1:]), table.key)
-        elif _PARTITIONS in modes:
-            rows = self.scan(table, self._live_partitions(table, writes))
-        else:
-            rows = self.scan(table, writes)
-        return rows.drop("commit")
+        return self.scan(table, self._live_folders(table, self.live_writes(table))).drop("commit")
 
     def create_view(self, table: Table, name: str) -> None:
         """Point a catalog view at a table that was last written whole, so that SQL users can query it by name."""
@@ -107,10 +113,7 @@ class Store:
 
     def live_writes(self, table: Table) -> list[str]:
         """The folders that the table is read from, oldest first. Its other folders are superseded or unfinished."""
-        commits = self._commits()
-        writes = [name for name in (self.folder / table.name).names() if _commit_id(name) in commits]
-        start = max((index for index, write in enumerate(writes) if _mode(write) == _REPLACE), default=0)
-        return writes[start:]
+        return _live((self.folder / table.name).names(), self._commits())
 
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of a table's folders, each with the ``commit`` that wrote it."""
@@ -122,10 +125,22 @@ class Store:
         return rows if folders else rows.limit(0)
 
     def _commits(self) -> dict[str, str]:
+        if self._while_writing is not None:
+            return self._while_writing
         markers = (name.partition(".") for name in self._markers.names())
         return {commit_id: unquote(label) for commit_id, _, label in markers}
 
-    def _live_partitions(self, table: Table, writes: Sequence[str]) -> list[str]:
+    def _set_aside_superseded(self, table: Table, commits: Container[str]) -> None:
+        root = self.folder / table.name
+        writes = root.names()
+        needed = {folder.partition("/")[0] for folder in self._live_folders(table, _live(writes, commits))}
+        for write in writes:
+            if write not in needed:
+                (root / write).move_to(self.folder / SUPERSEDED / table.name / write)
+
+    def _live_folders(self, table: Table, writes: Sequence[str]) -> Sequence[str]:
+        if _PARTITIONS not in map(_mode, writes[1:]):
+            return writes
         root = self.folder / table.name
         live = defaultdict(list)
         for write in writes:
@@ -145,30 +160,26 @@ class Commit:
     def __init__(self, store: Store, commit_id: str):
         self.store = store
         self.id = commit_id
+        self.replaced = []
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table."""
         return self._write(table, rows, _REPLACE)
 
-    def append(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
-        """Add rows to the table. Rows that fall into few partitions need no shuffle to ``gather`` each."""
-        return self._write(table, rows, _APPEND, gather)
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to the table."""
+        return self._write(table, rows, _APPEND)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the partitions that these rows fall into and leave the others' files as they are."""
         return self._write(table, rows, _PARTITIONS)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert rows, at most one per key, in place of the stored rows with the same key."""
-        if len(self.store.live_writes(table)) <= MAX_PENDING_UPSERTS:
-            return self._write(table, rows, _UPSERT)
-        untouched = _without_keys(self.store.read(table), rows, table.key)
-        return self.replace(table, untouched.unionByName(rows.select(*table.types)))
-
-    def _write(self, table: Table, rows: DataFrame, mode: str, gather: bool = True) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         folder = f"commit={self.id}-{mode}"
         typed = rows.selectExpr(*table.casts)
-        if table.partition_by and gather:
+        if mode != _APPEND:
+            self.replaced.append(table)
+        if table.partition_by:
             # Salting by the task that holds a row spreads a hot partition even if its rows are copies.
             salted = typed.withColumn("_writer", F.spark_partition_id() % table.writers)
             typed = salted.hint("rebalance", *table.partition_by, "_writer").drop("_writer")
@@ -184,12 +195,7 @@ def _mode(write: str) -> str:
     return write.rpartition("-")[2]
 
 
-def _apply_upserts(base: DataFrame, upserts: DataFrame, key: Sequence[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("commit")))
-    newest = upserts.withColumn("age", age).where("age = 1").drop("age")
-    return _without_keys(base, upserts, key).unionByName(newest)
-
-
-def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], "left_anti")
+def _live(writes: Sequence[str], commits: Container[str]) -> list[str]:
+    committed = [write for write in writes if _commit_id(write) in commits]
+    start = max((index for index, write in enumerate(committed) if _mode(write) == _REPLACE), default=0)
+    return committed[start:]

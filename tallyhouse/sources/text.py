@@ -19,10 +19,19 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write the ``line`` column, in no particular order, to a new folder. A null line becomes a blank one."""
-    # Readers drop a byte-order mark at the start of a file, so a line that begins with one needs a second there.
-    line, opens_file = F.col("line"), F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    guarded = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
-    lines.select(guarded.otherwise(line)).write.text(folder)
+    lines.select(guarded_line(opens_task())).write.text(folder)
+
+
+def opens_task() -> Column:
+    """Whether a row is the first of its task, and so of a file."""
+    return F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+
+
+def guarded_line(opens_file: Column) -> Column:
+    """Readers drop a byte-order mark at the start of a file, so a ``line`` that begins with one gets a second there."""
+    line = F.col("line")
+    doubled = F.concat(F.lit(_BYTE_ORDER_MARK), line)
+    return F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), doubled).otherwise(line)
 
 
 def write_sorted_lines(
@@ -37,16 +46,19 @@ def write_sorted_lines(
     lines.orderBy(*split, *order).select(*split, "line").write.partitionBy(*split).text(folder)
 
 
+def read_subfolders(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Each ``line`` below a folder, with the ``columns`` that its subfolders' names give as text."""
+    files = spark.read.schema(", ".join(f"{name} string" for name in ("line", *columns))).text(folder)
+    return files if Folder(spark, folder).names() else files.limit(0)
+
+
 def read_numbered_lines(spark: SparkSession, folder: str, subfolder: str | None = None) -> DataFrame:
     """The lines of a folder with their ``line_no``, counted from 1 through its files in name order.
 
     With ``subfolder``, that column is read from the folder names and each subfolder is numbered by itself.
     """
     split = [subfolder] if subfolder else []
-    files = spark.read.schema(", ".join(f"{name} string" for name in ("line", *split))).text(folder)
-    if not Folder(spark, folder).names():
-        files = files.limit(0)
-    lines = files.select(
+    lines = read_subfolders(spark, folder, *split).select(
         *split,
         "line",
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),

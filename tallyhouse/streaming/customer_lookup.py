@@ -7,7 +7,7 @@ from tallyhouse.catalog import job
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.maintenance.customer_lookup import LOOKUP, start_lookup, upsert_updates
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.feeds import replay, replay_store
+from tallyhouse.streaming.feeds import replay
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 
@@ -24,8 +24,8 @@ def stream_customer_dimension(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Keep the customer-to-state lookup current from a stream of updates that arrive out of order."""
-    inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     states = inputs.states()
-    for delivery in replay(inputs, "customer_update_text", count=deliveries):
-        wait_for(start_lookup_updates(store, *delivery.feeds, states))
+    for feeds in replay(store, inputs, "customer_update_text", count=deliveries):
+        wait_for(start_lookup_updates(store, *feeds, states))
     return store.read(LOOKUP).select("cust_id", "state", "changed_at", "update_count")

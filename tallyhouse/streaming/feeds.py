@@ -1,19 +1,22 @@
 """Folders of arriving files as streams, and the replay of stored history into such folders."""
 
+import logging
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.operators.redelivery import fingerprint
 from tallyhouse.operators.sizes import estimated_bytes
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.published import replacing
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.sources.text import require_absent
+
+log = logging.getLogger(__name__)
 
 _MIN_DELIVERIES = 2
 _BYTES_PER_DELIVERY = 2**37
@@ -35,50 +38,54 @@ def read_text_feed(spark: SparkSession, folder: str, batch_bytes: int | None = N
 
 
 def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark skips a file that was modified a week before the newest, as one copied in late may have been.
+    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The streams of the replayed tables, in which another span of time has just arrived."""
-
-    feeds: list[DataFrame]
-    is_last: bool
-
-
-def replay_store(spark: SparkSession, target: str | None) -> Store:
-    """A new store for a replay. In one that has seen the history already, every row would count twice."""
-    if target:
-        require_absent(spark, target)
-    return Store(spark, target)
-
-
-def replay(inputs: Inputs, *tables: str, count: int | None = None, as_text: bool = False) -> Iterator[Delivery]:
-    """Deliver stored tables to feed folders span by span, in ``received_at`` order, to run a stream over history.
+def replay(
+    store: Store, inputs: Inputs, *tables: str, count: int | None = None, as_text: bool = False
+) -> Iterator[list[DataFrame]]:
+    """Deliver stored tables to feed folders span by span, in ``received_at`` order, and give their streams each time.
 
     There are ``count`` deliveries, or as many as the size of the first table calls for. Each table is split in a
-    single pass, after which a delivery is a rename.
+    single pass, after which a delivery is a rename. The spans are kept in the store beside the streams' checkpoints,
+    so a replay that was stopped goes on with the first span that it did not finish, and a finished one does nothing.
+    Tables with other contents are further history, and follow on the same feeds.
     """
-    spark, leading = inputs.spark, inputs.table(tables[0])
+    spark, root = inputs.spark, store.folder / "_replay"
+    history = "_".join(fingerprint(inputs.table(table)) for table in tables)
+    spans = root / history
+    if spans.exists():
+        log.warning("these tables were replayed into %s before; only unfinished spans are delivered", store.folder.path)
+    else:
+        with replacing(root, history) as staged:
+            _split(inputs, tables, staged, count, as_text)
+
+    feeds = []
+    for table in tables:
+        folder = root / "arrived" / table
+        folder.create()
+        feeds.append(read_text_feed(spark, folder.path) if as_text else read_feed(spark, folder.path, table))
+    for number in sorted((spans / "unfinished").names(), key=int):
+        for table in tables:
+            files = spans / table / f"span={number}"
+            if files.exists():
+                files.move_to(root / "arrived" / table / history / number)
+        yield feeds
+        (spans / "unfinished" / number).move_to(spans / "finished" / number)
+
+
+def _split(inputs: Inputs, tables: Sequence[str], folder: Folder, count: int | None, as_text: bool) -> None:
+    leading = inputs.table(tables[0])
     count = count or max(_MIN_DELIVERIES, math.ceil(estimated_bytes(leading) / _BYTES_PER_DELIVERY))
     span = _span_number(leading, count)
-    with scratch_folder(spark) as work:
-        waiting, arrived = work / "waiting", work / "arrived"
-        feeds = []
-        for table in tables:
-            rows = inputs.table(table).select("line" if as_text else "*", span.alias("span"))
-            writer = rows.write.partitionBy("span").option("parquet.block.size", _ROW_GROUP_BYTES)
-            writer.save((waiting / table).path, format="text" if as_text else "parquet")
-            folder = arrived / table
-            folder.create()
-            feeds.append(read_text_feed(spark, folder.path) if as_text else read_feed(spark, folder.path, table))
-        for number in range(count):
-            for table in tables:
-                files = waiting / table / f"span={number}"
-                if files.exists():
-                    files.move_to(arrived / table / str(number))
-            yield Delivery(feeds, is_last=number == count - 1)
+    for table in tables:
+        rows = inputs.table(table).select("line" if as_text else "*", span.alias("span"))
+        writer = rows.write.partitionBy("span").option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.save((folder / table).path, format="text" if as_text else "parquet")
+    for number in range(count):
+        (folder / "unfinished" / str(number)).create()
 
 
 def _span_number(rows: DataFrame, count: int) -> Column:

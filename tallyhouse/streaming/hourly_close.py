@@ -1,8 +1,6 @@
 """Hourly state totals that are published once, as final, after a wait for late sales.
 
-The open hours are a table and not window state. A watermark would drop late sales silently where they have to be
-set aside, and a join ahead of a streaming window could not sum a busy customer's sales before the shuffle. The
-table has one row per state and hour of the wait, however many sales there are.
+There is one open row per state and hour of the wait, however many sales there are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.calendar import HOUR, MAX_EPOCH, MIN_EPOCH, hour_number
+from tallyhouse.functions.calendar import HOUR, hour_number
 from tallyhouse.functions.numbers import sums
 from tallyhouse.operators.parsing import parse_sales
 from tallyhouse.operators.states import state_totals
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Commit, Store, Table
-from tallyhouse.streaming.feeds import replay, replay_store
+from tallyhouse.streaming.closing import UNTIMELY_SALES, Closing
+from tallyhouse.streaming.feeds import replay
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 CLOSED_HOURS = Table("closed_hours", "state string, hour_epoch bigint, sale_count bigint, sales bigint")
-OPEN_HOURS = Table("open_hours", CLOSED_HOURS.schema)
-UNTIMELY_SALES = Table(
-    "untimely_sales", "line_id bigint, received_at timestamp, cust_id string, epoch bigint, amount int, reason string"
-)
-# One row: every hour that starts at or before this epoch is closed.
-CLOCK = Table("clock", "closed_through bigint")
+
+_HOURS = Closing(CLOSED_HOURS, due="hour_epoch")
 
 
 def start_hourly_close(
@@ -41,7 +36,7 @@ def start_hourly_close(
     closed_on_arrival = received - HOUR - wait_seconds
 
     def advance(commit: Commit, batch: DataFrame) -> None:
-        (closed_through,) = store.read(CLOCK).first() or [MIN_EPOCH - 1]
+        closed_through = _HOURS.clock.read(store)
         reason = (
             F.when(received < F.col("epoch"), "future_dated")
             .when(hour_epoch <= closed_on_arrival, "late")
@@ -51,8 +46,8 @@ def start_hourly_close(
             (closed_through,) = batch.agg(F.greatest(F.max(closed_on_arrival), F.lit(closed_through))).first()
             commit.append(UNTIMELY_SALES, batch.withColumn("reason", reason).where(F.col("reason").isNotNull()))
             added = state_totals(batch.where(reason.isNull()), states, hour_epoch.alias("hour_epoch"))
-            hours = store.read(OPEN_HOURS).unionByName(added).groupBy("state", "hour_epoch")
-            _close(commit, hours.agg(*sums("sale_count", "sales")), closed_through)
+            hours = store.read(_HOURS.open).unionByName(added).groupBy("state", "hour_epoch")
+            _HOURS.close(commit, hours.agg(*sums("sale_count", "sales")), closed_through)
 
     sales = parse_sales(feed).select("line_id", "received_at", "cust_id", "epoch", "amount")
     return commit_batches(sales, store, "hours", advance, interval)
@@ -60,15 +55,7 @@ def start_hourly_close(
 
 def end_hourly_close(store: Store) -> None:
     """Close all the hours that are still open when the stream has ended."""
-    with store.commit("end") as commit:
-        _close(commit, store.read(OPEN_HOURS), MAX_EPOCH)
-
-
-def _close(commit: Commit, hours: DataFrame, through: int) -> None:
-    with cached(hours):
-        commit.append(CLOSED_HOURS, hours.where(F.col("hour_epoch") <= through))
-        commit.replace(OPEN_HOURS, hours.where(F.col("hour_epoch") > through))
-    commit.replace(CLOCK, hours.sparkSession.range(1, numPartitions=1).select(F.lit(through).alias("closed_through")))
+    _HOURS.end(store)
 
 
 @job
@@ -76,9 +63,9 @@ def stream_hourly_close(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Each state's hourly total, published once, as final, after a three-day wait for late sales."""
-    inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     with inputs.cached_states() as states:
-        for delivery in replay(inputs, "sales_text", count=deliveries):
-            wait_for(start_hourly_close(store, *delivery.feeds, states))
+        for feeds in replay(store, inputs, "sales_text", count=deliveries):
+            wait_for(start_hourly_close(store, *feeds, states))
     end_hourly_close(store)
     return store.read(CLOSED_HOURS)

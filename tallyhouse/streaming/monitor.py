@@ -5,21 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.catalog import job
-from tallyhouse.functions.calendar import HOUR, utc_date
+from tallyhouse.functions.calendar import DAY, HOUR, utc_date
+from tallyhouse.functions.numbers import sums
 from tallyhouse.operators.parsing import parse_sales_or_null
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.session import configured
-from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.event_time import end_stream, with_event_time
-from tallyhouse.streaming.feeds import replay, replay_store
-from tallyhouse.streaming.sink import append_batches, wait_for
+from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.store import Commit, Store, Table
+from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.streaming.closing import Closing
+from tallyhouse.streaming.feeds import replay
+from tallyhouse.streaming.sink import commit_batches, wait_for
 
-FEED_DAYS = Table(
-    "feed_days", "received_date date, row_count bigint, malformed bigint, future_dated bigint, late bigint"
-)
+_COUNTS = ("row_count", "malformed", "future_dated", "late")
 
-# The state is one row per open day, and every state partition writes files of its own in every batch.
-_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+FEED_DAYS = Table("feed_days", ", ".join(["received_date date", *(f"{name} bigint" for name in _COUNTS)]))
+# The rows, such as redelivered ones, that the feed brought after the day of their received_at was closed.
+UNCOUNTED_LINES = Table("uncounted_lines", SCHEMAS["sales_text"])
+
+_DAYS = Closing(FEED_DAYS, due=f"(unix_date(received_date) + 1L) * {DAY}")
 
 
 def start_monitor(
@@ -28,26 +31,31 @@ def start_monitor(
     """Append each UTC day's counts once a row has been received ``wait_seconds`` after its end.
 
     A sale is ``late`` if it is received more than ``late_seconds``, counted in whole seconds, after its own time.
+    Every row is either counted or, if its day is closed already, kept in :data:`UNCOUNTED_LINES`.
     """
     received = F.unix_seconds("received_at")
-    arrivals = parse_sales_or_null(feed).select(
-        received.alias("epoch"),
-        utc_date(F.col("received_at")).alias("received_date"),
-        (received - F.col("epoch")).alias("delay"),
-    )
-    delay = F.col("delay")
-    days = (
-        with_event_time(arrivals, store, wait_seconds)
-        .groupBy(F.window("event_time", "1 day"), "received_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(delay.isNull()).alias("malformed"),
-            F.count_if(delay < 0).alias("future_dated"),
-            F.count_if(delay > late_seconds).alias("late"),
-        )
-    )
-    with configured(store.spark, _SETTINGS):
-        return append_batches(days.drop("window"), store, FEED_DAYS, interval)
+    delay = received - F.col("epoch")
+    counts = (F.count("*"), F.count_if(delay.isNull()), F.count_if(delay < 0), F.count_if(delay > late_seconds))
+    summary = [F.max(received).alias("newest"), *(count.alias(name) for name, count in zip(_COUNTS, counts))]
+
+    def advance(commit: Commit, batch: DataFrame) -> None:
+        closed_through = _DAYS.clock.read(store)
+        is_closed = F.expr(_DAYS.due) <= closed_through
+        with cached(parse_sales_or_null(batch).groupBy("received_date").agg(*summary)) as added:
+            through = F.greatest(F.max("newest") - wait_seconds, F.lit(closed_through))
+            closed_through, missed_days = added.agg(through, F.count_if(is_closed)).first()
+            if missed_days:
+                commit.append(UNCOUNTED_LINES, batch.where(is_closed))
+            days = store.read(_DAYS.open).unionByName(added.where(~is_closed).drop("newest"))
+            _DAYS.close(commit, days.groupBy("received_date").agg(*sums(*_COUNTS)), closed_through)
+
+    dated = feed.withColumn("received_date", utc_date(F.col("received_at")))
+    return commit_batches(dated, store, "monitor", advance, interval)
+
+
+def end_monitor(store: Store) -> None:
+    """Close all the days that are still open when the stream has ended."""
+    _DAYS.end(store)
 
 
 @job
@@ -55,9 +63,8 @@ def stream_feed_monitor(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Count each day's arriving sales lines, and how many are malformed, future-dated or over three days late."""
-    store = replay_store(spark, target)
-    for delivery in replay(Inputs(spark, data_dir), "sales_text", count=deliveries):
-        if delivery.is_last:
-            end_stream(store)
-        wait_for(start_monitor(store, *delivery.feeds))
+    store = Store(spark, target)
+    for feeds in replay(store, Inputs(spark, data_dir), "sales_text", count=deliveries):
+        wait_for(start_monitor(store, *feeds))
+    end_monitor(store)
     return store.read(FEED_DAYS)

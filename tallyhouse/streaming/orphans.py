@@ -4,31 +4,42 @@ A stream-stream join would keep all the held sales of one id in one state partit
 a large share of them. They are held in a table instead and matched by a skew-safe join in every batch.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.catalog import job
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.parsing import parse_customers, parse_sales
+from tallyhouse.operators.parts import customer_part, in_parts_of
 from tallyhouse.operators.redelivery import ARRIVAL_PARTITION, ARRIVAL_SCHEMA, unseen, with_arrival_date
 from tallyhouse.operators.states import orphans
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.sources.scratch import cached, scratch_folder
+from tallyhouse.sources.scratch import cached, materialize, scratch_folder
 from tallyhouse.sources.store import Commit, Store, Table
-from tallyhouse.streaming.feeds import replay, replay_store
+from tallyhouse.streaming.closing import Clock
+from tallyhouse.streaming.feeds import replay
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 HOLD_HOURS = 168
 
-HELD_SALES = Table("held", "line_id bigint, cust_id string, amount int, received_at timestamp")
+_SALE = ("line_id", "cust_id", "amount", "received_at")
+
+HELD_SALES = Table("held", "line_id bigint, cust_id string, amount int, received_at timestamp, announced boolean")
 SETTLED_SALES = Table(
     "settled",
     f"line_id bigint, cust_id string, amount int, state string, status string, {ARRIVAL_SCHEMA}",
     partition_by=ARRIVAL_PARTITION,
 )
-# Each id's first update within each batch.
-ANNOUNCEMENTS = Table("announcements", "cust_id string, announced_at timestamp, update_id bigint, state string")
+# Each id's first update, in parts by a hash of the id.
+ANNOUNCEMENTS = Table(
+    "announcements",
+    "cust_id string, announced_at timestamp, update_id bigint, state string, part int",
+    partition_by=("part",),
+)
+
+# The microsecond at which the newest update was received.
+_CLOCK = Clock("announcements_clock")
 
 
 def start_resolution(
@@ -40,41 +51,52 @@ def start_resolution(
     sale. The updates must come in arrival order. Time is told by them alone, so if their stream lags or falls
     silent the sales are held longer, but none expires wrongly.
     """
+    part = customer_part(store, states)
 
     def advance(commit: Commit, batch: DataFrame) -> None:
         is_sale = F.col("amount").isNotNull()
         with cached(batch), scratch_folder(store.spark) as work:
             updates = batch.where(~is_sale).withColumnsRenamed({"received_at": "announced_at", "line_id": "update_id"})
-            announced = store.read(ANNOUNCEMENTS).unionByName(commit.append(ANNOUNCEMENTS, _first_per_id(updates)))
-            (newest,) = announced.agg(F.unix_micros(F.max("announced_at"))).first()
-            unknown = orphans(batch.where(is_sale).select(*HELD_SALES.types), states, work)
-            with cached(with_arrival_date(store.read(HELD_SALES).unionByName(unknown))) as candidates:
-                waiting = unseen(candidates, store.read(SETTLED_SALES))
-                _settle(commit, waiting, announced, complete_before=F.timestamp_micros(F.lit(newest).cast("bigint")))
-
-    sales = parse_sales(sales_feed).select(*HELD_SALES.types)
+            updates = updates.withColumn("part", part).select(*ANNOUNCEMENTS.types)
+            (newest,) = updates.agg(F.greatest(F.unix_micros(F.max("announced_at")), F.lit(_CLOCK.read(store)))).first()
+            _CLOCK.set(commit, newest)
+
+            unknown = orphans(batch.where(is_sale).select(*_SALE), states, work)
+            candidates = with_arrival_date(store.read(HELD_SALES).unionByName(unknown, allowMissingColumns=True))
+            with cached(candidates):
+                # A held sale that no earlier update announced can only be announced by one of this batch.
+                asking = candidates.where("announced IS NOT FALSE").select(part.alias("part"))
+                earlier = store.read(ANNOUNCEMENTS).where(in_parts_of(asking.union(updates.select("part"))))
+                announced = materialize(_first_per_id(earlier.unionByName(updates)), work)
+                commit.replace_partitions(ANNOUNCEMENTS, announced.where(in_parts_of(updates)))
+                _settle(commit, unseen(candidates, store.read(SETTLED_SALES)), announced, complete_before=newest)
+
+    sales = parse_sales(sales_feed).select(*_SALE)
     updates = parse_customers(update_feed).select("line_id", "cust_id", "state", "received_at")
     return commit_batches(sales.unionByName(updates, allowMissingColumns=True), store, "resolution", advance, interval)
 
 
 def end_resolution(store: Store) -> None:
     """Settle the sales that are still held when both streams have ended."""
-    with store.commit("end") as commit:
-        _settle(commit, with_arrival_date(store.read(HELD_SALES)), store.read(ANNOUNCEMENTS), complete_before=None)
+    held = store.read(HELD_SALES)
+    if not held.isEmpty():
+        with store.commit("end") as commit:
+            _settle(commit, with_arrival_date(held), store.read(ANNOUNCEMENTS), complete_before=None)
 
 
 def _first_per_id(announcements: DataFrame) -> DataFrame:
     first = F.min(F.struct("announced_at", "update_id", "state")).alias("first")
-    return announcements.groupBy("cust_id").agg(first).select("cust_id", "first.*")
+    return announcements.groupBy("cust_id", "part").agg(first).select("cust_id", "part", "first.*")
 
 
-def _settle(commit: Commit, waiting: DataFrame, announced: DataFrame, complete_before: Column | None) -> None:
-    """Settle the sales whose fate no update from ``complete_before`` on can change; all of them if it is None."""
+def _settle(commit: Commit, waiting: DataFrame, announced: DataFrame, complete_before: int | None) -> None:
+    """Settle the sales whose fate no update from the microsecond ``complete_before`` on can change; all if None."""
     deadline = F.col("received_at") + F.make_interval(hours=F.lit(HOLD_HOURS))
     in_time = F.col("announced_at") <= deadline
-    is_final = F.lit(True) if complete_before is None else F.least("announced_at", deadline) < complete_before
+    decided_at = F.unix_micros(F.least("announced_at", deadline))
     verdict = {
-        "is_final": is_final.eqNullSafe(True),
+        "is_final": F.lit(True) if complete_before is None else decided_at < complete_before,
+        "announced": F.col("announced_at").isNotNull(),
         "status": F.when(in_time, "resolved").otherwise("expired"),
         "state": F.when(in_time, F.col("state")),
     }
@@ -88,9 +110,9 @@ def stream_orphan_resolution(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Hold streaming sales of unknown customers for up to a week, until the customer arrives on a second stream."""
-    inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     with inputs.cached_states() as states:
-        for delivery in replay(inputs, "sales_text", "customer_update_text", count=deliveries):
-            wait_for(start_resolution(store, *delivery.feeds, states))
+        for feeds in replay(store, inputs, "sales_text", "customer_update_text", count=deliveries):
+            wait_for(start_resolution(store, *feeds, states))
     end_resolution(store)
     return store.read(SETTLED_SALES).select("line_id", "cust_id", "amount", "state", "status")

@@ -5,21 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.catalog import job
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.parsing import parse_sales, parse_sales_or_null
-from tallyhouse.operators.redelivery import (
-    ARRIVAL_PARTITION,
-    ARRIVAL_SCHEMA,
-    ids_arrived_with,
-    with_arrival_date,
-    without_ids,
-)
-from tallyhouse.operators.rollup import PERIOD, PERIOD_SCHEMA, five_grain_totals, post
+from tallyhouse.operators.parts import in_parts_of
+from tallyhouse.operators.redelivery import ARRIVAL_PARTITION, ARRIVAL_SCHEMA, unseen, with_arrival_date
+from tallyhouse.operators.rollup import PERIOD_SCHEMA, five_grain_totals, post
 from tallyhouse.operators.states import MEASURES, with_state
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.loads.ingest import MALFORMED_SALES, malformed_sales
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Commit, Store, Table
-from tallyhouse.streaming.feeds import replay, replay_store
+from tallyhouse.streaming.feeds import replay
 from tallyhouse.streaming.sink import commit_batches, wait_for
 
 INGESTED_SALES = Table(
@@ -27,7 +23,10 @@ INGESTED_SALES = Table(
     f"line_id bigint, cust_id string, epoch bigint, amount int, state string, {ARRIVAL_SCHEMA}",
     partition_by=ARRIVAL_PARTITION,
 )
-LIVE_TOTALS = Table("live_totals", f"{PERIOD_SCHEMA}, sale_count bigint, sales bigint", key=PERIOD)
+# A part is a month, as in 202401. Part 0 holds the totals of whole years and states.
+LIVE_TOTALS = Table(
+    "live_totals", f"{PERIOD_SCHEMA}, sale_count bigint, sales bigint, part int", partition_by=("part",)
+)
 
 
 def start_ingest(store: Store, feed: DataFrame, states: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -41,8 +40,8 @@ def start_ingest(store: Store, feed: DataFrame, states: DataFrame, interval: str
         with cached(batch):
             commit.append(MALFORMED_SALES, malformed_sales(batch.where(is_malformed)))
             sales = with_arrival_date(batch.where(~is_malformed).select(*fields)).drop("received_at")
-            seen = ids_arrived_with(sales, store.read(INGESTED_SALES))
-            commit.append(INGESTED_SALES, without_ids(with_state(sales, states, "left"), seen), gather=False)
+            with cached(unseen(sales, store.read(INGESTED_SALES))) as new:
+                commit.append(INGESTED_SALES, with_state(new, states, "left"))
 
     # Only the quarantine needs the raw text, so the cached batch does without it on all other rows.
     raw = [F.when(is_malformed, F.col(name)).alias(name) for name in ("file_name", "line")]
@@ -50,11 +49,13 @@ def start_ingest(store: Store, feed: DataFrame, states: DataFrame, interval: str
 
 
 def start_totals(store: Store, feed: DataFrame, states: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Add each batch of lines to the stored totals, writing only the figures that it touches."""
+    """Add each batch of lines to the stored totals, reading and writing only the months that it touches."""
+    part = or_zero(F.col("year") * 100 + F.col("month"))
 
     def add(commit: Commit, batch: DataFrame) -> None:
-        totals = post(store.read(LIVE_TOTALS), five_grain_totals(parse_sales(batch), states, MEASURES))
-        commit.upsert(LIVE_TOTALS, totals.where(F.col("action") != "kept"))
+        with cached(five_grain_totals(parse_sales(batch), states, MEASURES)) as added:
+            touched = store.read(LIVE_TOTALS).where(in_parts_of(added.withColumn("part", part)))
+            commit.replace_partitions(LIVE_TOTALS, post(touched, added).withColumn("part", part))
 
     return commit_batches(feed, store, "totals", add, interval)
 
@@ -64,10 +65,10 @@ def stream_sales_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Stream the sales lines into a typed table: validated, with their state, and without redeliveries."""
-    inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     with inputs.cached_states() as states:
-        for delivery in replay(inputs, "sales_text", count=deliveries):
-            wait_for(start_ingest(store, *delivery.feeds, states))
+        for feeds in replay(store, inputs, "sales_text", count=deliveries):
+            wait_for(start_ingest(store, *feeds, states))
     return store.read(INGESTED_SALES).select("line_id", "cust_id", "epoch", "amount", "state")
 
 
@@ -76,8 +77,8 @@ def stream_sales_rollup(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Keep the five-grain totals up to date as text files of sales arrive."""
-    inputs, store = Inputs(spark, data_dir), replay_store(spark, target)
+    inputs, store = Inputs(spark, data_dir), Store(spark, target)
     with inputs.cached_states() as states:
-        for delivery in replay(inputs, "sales_text", as_text=True, count=deliveries):
-            wait_for(start_totals(store, *delivery.feeds, states))
-    return store.read(LIVE_TOTALS).drop("sale_count")
+        for feeds in replay(store, inputs, "sales_text", as_text=True, count=deliveries):
+            wait_for(start_totals(store, *feeds, states))
+    return store.read(LIVE_TOTALS).drop("sale_count", "part")

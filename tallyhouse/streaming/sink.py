@@ -5,13 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.store import Commit, Store, Table
-
-_POLL_SECONDS = 10
-
-
-class RowsOutOfOrder(Exception):
-    """A stream had already closed the time that some of its rows belong to."""
+from tallyhouse.sources.store import Commit, Store
 
 
 def commit_batches(
@@ -24,10 +18,7 @@ def commit_batches(
 
     def commit_once(batch: DataFrame, number: int) -> None:
         label = f"{name}-{number}"
-        if store.has(label):
-            # A stateful query saves its state only if the batch is run to its end.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not store.skips(label):
             with store.commit(label) as commit:
                 write(commit, batch)
 
@@ -36,20 +27,9 @@ def commit_batches(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def append_batches(rows: DataFrame, store: Store, table: Table, interval: str | None) -> StreamingQuery:
-    """Start a query that appends each row of a stream to a table once."""
-    return commit_batches(rows, store, table.name, lambda commit, batch: commit.append(table, batch), interval)
-
-
 def wait_for(query: StreamingQuery) -> None:
-    """Wait until a query ends. If it drops rows behind its watermark, stop it and raise."""
+    """Wait until a query ends, and stop it if the wait is interrupted."""
     try:
-        while True:
-            has_ended = query.awaitTermination(_POLL_SECONDS)
-            steps = (step for progress in query.recentProgress for step in progress.stateOperators)
-            if any(step.numRowsDroppedByWatermark for step in steps):
-                raise RowsOutOfOrder("rows arrived out of received_at order, or after the stream was ended")
-            if has_ended:
-                return
+        query.awaitTermination()
     finally:
         query.stop()

@@ -1,56 +1,81 @@
 """A customer's streaming sales, grouped into visits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.catalog import job
 from tallyhouse.functions.calendar import HOUR, first_second_from
-from tallyhouse.functions.numbers import sale_totals
+from tallyhouse.functions.numbers import sale_totals, sums
 from tallyhouse.operators.parsing import parse_sales
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.session import configured
-from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.event_time import end_stream, with_event_time
-from tallyhouse.streaming.feeds import replay, replay_store
-from tallyhouse.streaming.sink import append_batches, wait_for
+from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.store import Commit, Store, Table
+from tallyhouse.streaming.closing import UNTIMELY_SALES, Closing
+from tallyhouse.streaming.feeds import replay
+from tallyhouse.streaming.sink import commit_batches, wait_for
 
+GAP_SECONDS = 1800
 VISITS = Table("visits", "cust_id string, first_epoch bigint, last_epoch bigint, sale_count bigint, sales bigint")
 
-_SETTINGS = {
-    # Each task joins its own sales into visits first, so a busy customer crosses the shuffle as visits, not as sales.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # The state grows with the number of customers, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state would cost a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_visits(
-    store: Store, feed: DataFrame, interval: str | None = None, gap_seconds: int = 1800, wait_seconds: int = 72 * HOUR
+    store: Store,
+    feed: DataFrame,
+    interval: str | None = None,
+    gap_seconds: int = GAP_SECONDS,
+    wait_seconds: int = 72 * HOUR,
 ) -> StreamingQuery:
-    """Append each visit once no late sale can extend it any more. The feed must be in arrival order.
+    """Append each visit once no late sale can extend it any more.
 
     A visit lasts while each sale is at most ``gap_seconds`` after the one before. A sale counts if it is received
-    from 0 to ``wait_seconds`` after its own time, and a late one may join two visits into one.
+    from 0 to ``wait_seconds`` after its own time, and a late one may join two visits into one. The others are set
+    aside as ``future_dated`` or ``late``. So is a sale, as ``out_of_order``, that the feed held back or brought again
+    when its visit might be closed already.
     """
-    received, epoch = F.col("received_at"), F.col("epoch")
-    in_time = epoch.between(first_second_from(received) - wait_seconds, F.unix_seconds(received))
-    sales = parse_sales(feed).where(in_time).select("cust_id", "epoch", "amount")
-    # The extra half second keeps two sales that are exactly one gap apart in the same visit.
-    visit = F.session_window("event_time", f"{gap_seconds}.5 seconds")
-    visits = (
-        with_event_time(sales, store, wait_seconds)
-        .groupBy("cust_id", visit)
-        .agg(F.min(epoch).alias("first_epoch"), F.max(epoch).alias("last_epoch"), *sale_totals())
-        .select(*VISITS.types)
-    )
-    with configured(store.spark, _SETTINGS):
-        return append_batches(visits, store, VISITS, interval)
+    received, epoch, visits = F.col("received_at"), F.col("epoch"), _closing(gap_seconds)
+    closed_on_arrival = first_second_from(received) - wait_seconds - 1
+
+    def advance(commit: Commit, batch: DataFrame) -> None:
+        closed_through = visits.clock.read(store)
+        reason = (
+            F.when(F.unix_seconds(received) < epoch, "future_dated")
+            .when(epoch <= closed_on_arrival, "late")
+            .when(epoch <= closed_through, "out_of_order")
+        )
+        with cached(batch):
+            (closed_through,) = batch.agg(F.greatest(F.max(closed_on_arrival), F.lit(closed_through))).first()
+            commit.append(UNTIMELY_SALES, batch.withColumn("reason", reason).where(F.col("reason").isNotNull()))
+            stretches = store.read(visits.open).unionByName(_stretches(batch.where(reason.isNull()), gap_seconds))
+            visits.close(commit, _joined(stretches, gap_seconds), closed_through)
+
+    sales = parse_sales(feed).select("line_id", "received_at", "cust_id", "epoch", "amount")
+    return commit_batches(sales, store, "visits", advance, interval)
+
+
+def end_visits(store: Store) -> None:
+    """Close all the visits that are still open when the stream has ended."""
+    _closing(GAP_SECONDS).end(store)
+
+
+def _closing(gap_seconds: int) -> Closing:
+    return Closing(VISITS, due=f"last_epoch + {gap_seconds}")
+
+
+def _stretches(sales: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sales within one gap's length are of one visit. So the calendar bounds the rows of even the busiest customer."""
+    slots = sales.groupBy("cust_id", F.floor(F.col("epoch") / (gap_seconds + 1)).alias("slot"))
+    ends = (F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch"))
+    return slots.agg(*ends, *sale_totals()).drop("slot")
+
+
+def _joined(stretches: DataFrame, gap_seconds: int) -> DataFrame:
+    timeline = Window.partitionBy("cust_id").orderBy("first_epoch")
+    reach = F.max("last_epoch").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + gap_seconds
+    opened = stretches.withColumn("opens", F.col("first_epoch") > reach)
+    visits = opened.withColumn("visit", F.count_if("opens").over(timeline)).groupBy("cust_id", "visit")
+    ends = (F.min("first_epoch").alias("first_epoch"), F.max("last_epoch").alias("last_epoch"))
+    return visits.agg(*ends, *sums("sale_count", "sales")).drop("visit")
 
 
 @job
@@ -58,9 +83,8 @@ def stream_customer_visits(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Each customer's streaming sales grouped into visits that more than 30 quiet minutes separate."""
-    store = replay_store(spark, target)
-    for delivery in replay(Inputs(spark, data_dir), "sales_text", count=deliveries):
-        if delivery.is_last:
-            end_stream(store)
-        wait_for(start_visits(store, *delivery.feeds))
+    store = Store(spark, target)
+    for feeds in replay(store, Inputs(spark, data_dir), "sales_text", count=deliveries):
+        wait_for(start_visits(store, *feeds))
+    end_visits(store)
     return store.read(VISITS)

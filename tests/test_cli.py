@@ -46,6 +46,21 @@ def test_a_strict_report_ends_in_failure_naming_the_check(run, tmp_path, caplog)
     assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize("command", ["totals", "state-reports", "monthly-reports", "merge"])
+def test_every_report_names_what_it_drops_and_can_be_strict(run, tmp_path, caplog, command):
+    arguments = f"{command} CUSTOMERS SALES OUTPUT {'january' * (command == 'merge')}"
+    assert run(f"{arguments} --strict") == 1 and not (tmp_path / "output").exists()
+    caplog.clear()
+    assert run(arguments) == 0 and "known_customer: 1 of 12 lines failed" in caplog.text
+
+
+def test_the_report_can_do_without_the_master_once_the_buyers_are_stored(run, tmp_path):
+    assert run("report STORE SALES OUTPUT --buyers") == 1
+    assert run("buyers CUSTOMERS SALES STORE") == 0
+    assert run("report STORE SALES OUTPUT --buyers") == 0
+    assert text_of(tmp_path / "output") == REPORT
+
+
 def test_state_reports_follow_the_zone(run, tmp_path):
     assert run("state-reports CUSTOMERS SALES OUTPUT --zone America/Anchorage") == 0
     assert text_of(tmp_path / "output" / "report=AK")[-1] == "AK#2016#7#31#19#123458"
@@ -61,6 +76,7 @@ def test_totals_can_be_queried_by_name(spark, run):
     [
         ("monthly-reports CUSTOMERS SALES STORE", MANIFEST, 4),
         ("merge CUSTOMERS SALES STORE january", KEPT_TOTALS, 25),
+        ("deliver CUSTOMERS FEED UPDATES STORE 1970", KEPT_TOTALS, 10),
         ("stream-totals CUSTOMERS SALES STORE", LIVE_TOTALS, 25),
         ("stream-ingest CUSTOMERS FEED STORE", INGESTED_SALES, 2),
         ("stream-lookup CUSTOMERS UPDATES STORE", LOOKUP, 5),

@@ -6,11 +6,13 @@ from tallyhouse.catalog import expected_sql, over_inputs
 from tallyhouse.functions.report_lines import HEADER
 from tallyhouse.plans.archive.history import STRAY_LINES, archive_report_load
 from tallyhouse.plans.customers.activity import DORMANT_CUSTOMERS, customer_activation_by_state
+from tallyhouse.plans.loads.compaction import restore_file, sales_folder_compaction
 from tallyhouse.plans.loads.enriched import ENRICHED_SALES, enriched_sales_table
 from tallyhouse.plans.loads.file_ledger import LEDGER, LOADED_SALES, REJECTED_LINES, load_files, sales_file_load_ledger
 from tallyhouse.plans.loads.ingest import MALFORMED_CUSTOMERS, MALFORMED_SALES, ingest_customers, ingest_sales
 from tallyhouse.sources.tables import read_table
 from tests.comparison import assert_matches_sql, exact, snapshot
+from tests.datasets import write_tables
 
 
 def test_sales_are_stored_by_month_and_malformed_rows_unchanged(spark, store, awkward_dir):
@@ -66,3 +68,13 @@ def test_a_stopped_file_load_resumes_and_doubles_nothing(spark, store, awkward_d
     assert_matches_sql(store.read(LOADED_SALES), over_inputs(loaded), awkward_dir)
     rejected = f"SELECT DISTINCT line_id, file_name, received_at, line FROM sales_lines QUALIFY NOT {whole}"
     assert_matches_sql(store.read(REJECTED_LINES).drop("copies"), over_inputs(rejected), awkward_dir)
+
+
+def test_packed_files_are_restored_line_for_line(spark, store, tmp_path, many_tasks):
+    # Made-up lines. Each begins with a byte-order mark, which a reader drops where it opens a file.
+    marked = [(line_id, "a", 0, f"\ufeff{line_id}#a#1") for line_id in (3, 3, 4, 5, 5, 6)]
+    rows = [(2, "b", 0, None), (1, "b", 10**13, "0#b#1"), *marked, (9, "c", 10**13, "junk")]
+    sales_folder_compaction(spark, write_tables(tmp_path / "tables", sales_text=rows), store.folder.path)
+    assert list(Path(store.folder.path).glob("packed/archives/archive=1970-04/*.gz"))
+    for name, lines in (("a", [row[3] for row in marked]), ("b", ["0#b#1", ""])):
+        assert sorted(restore_file(store.folder, name).collect()) == list(enumerate(lines, 1))

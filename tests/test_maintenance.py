@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import DAY, HOUR
 from tallyhouse.operators.parsing import parse_updates
 from tallyhouse.operators.rollup import five_grain_totals
-from tallyhouse.plans.audits.figures import OutOfBalance, verify_totals
-from tallyhouse.plans.loads.ingest import load_sales, stored_sales
+from tallyhouse.plans.audits.figures import OutOfBalance, verify_row_count, verify_totals
 from tallyhouse.plans.maintenance.customer_lookup import LOOKUP, UPDATE_LOG, apply_updates, start_lookup
 from tallyhouse.plans.maintenance.kept_totals import KEPT_TOTALS, RESTATEMENTS, merge_delivery, restate
 from tallyhouse.plans.maintenance.new_sales import (
@@ -18,12 +17,13 @@ from tallyhouse.plans.maintenance.new_sales import (
     STORED_SALES,
     append_unseen_sales,
     backfill_months,
+    month_partition_backfill,
     store_daily_totals,
 )
 from tallyhouse.plans.maintenance.parked_sales import BOOKED_SALES, PARKED_SALES, park_orphans, replay_parked
 from tallyhouse.sources.tables import SCHEMAS
 from tests.comparison import rows_of
-from tests.datasets import frame, sales_of, states_of
+from tests.datasets import frame, sales_of, states_of, write_tables
 
 
 @pytest.fixture
@@ -65,19 +65,21 @@ def test_a_backfill_touches_only_the_months_of_known_customers_new_sales(spark,
     store_daily_totals(store, earlier, states)
     files = set(store.read(DAILY_TOTALS).inputFiles())
     for _ in range(2):
-        backfill_months(store, earlier, new, states)
+        backfill_months(store, new, states, "february")
         stored = store.read(DAILY_TOTALS)
         assert sorted(stored.select("sales", "rebuilt").collect()) == [(1, False), (4, True), (10, True)]
         assert set(stored.inputFiles()) & files == {file for file in files if "month=1/" in file} != set()
 
 
-def test_a_backfill_reads_only_its_months_of_the_loaded_sales(spark, store, states):
-    load_sales(store, frame(spark, SCHEMAS["sales_text"], [(1, "f", 0, "0#a#1"), (2, "f", 0, f"{31 * DAY}#a#2")]))
-    store_daily_totals(store, stored_sales(store), states)
+def test_a_backfill_reads_only_its_months_of_the_stored_sales(spark, store, tmp_path):
+    master, february = [(1, "a#Ann#CA")], f"{31 * DAY}#a#2"
+    first = write_tables(tmp_path / "1", customer_text=master, sales_text=[(1, "f", 0, "0#a#1"), (2, "f", 0, february)])
+    month_partition_backfill(spark, first, store.folder.path)
     (january,) = Path(store.folder.path).glob("sales/*/year=1970/month=1/*.parquet")
     january.write_text("made-up damage that the backfill must never see")
-    backfill_months(store, stored_sales(store), sales_of(spark, (31 * DAY, "a", 8)), states)
-    assert sorted(store.read(DAILY_TOTALS).select("month", "sales").collect()) == [(1, 1), (2, 10)]
+    second = write_tables(tmp_path / "2", customer_text=master, sales_delta_text=[(3, "g", 0, f"{31 * DAY}#a#8")])
+    rebuilt = month_partition_backfill(spark, second, store.folder.path)
+    assert sorted(rebuilt.select("sales", "rebuilt").collect()) == [(1, False), (10, True)]
 
 
 def test_the_lookup_ignores_repeats_and_older_updates_and_sets_bad_ones_aside(spark, store, states):
@@ -109,10 +111,11 @@ def test_totals_that_are_restated_between_deliveries_equal_a_full_run(spark, sto
 def test_a_parked_sale_is_booked_once_its_customer_arrives(spark, store, states, stopped):
     sales = sales_of(spark, (0, "a", 1), (0, "c", 2), (0, "d", 4))
     updates = parse_updates(update_lines(spark, (1, 0, "c#Cy#Ash St OR")))
+    park_orphans(store, sales, states)
+    with stopped():
+        replay_parked(store, updates)
     for _ in range(2):
-        park_orphans(store, sales, states, "base")
-        with stopped():
-            replay_parked(store, updates)
+        park_orphans(store, sales, states)
         replay_parked(store, updates)
     assert store.read(BOOKED_SALES).collect() == [(1, "c", 0, 2, "OR")]
     assert store.read(PARKED_SALES).collect() == [(2, "d", 0, 4)]
@@ -124,3 +127,8 @@ def test_reconciliation_names_the_grain_that_does_not_add_up(spark, states):
     verify_totals(totals, controls)
     with pytest.raises(OutOfBalance, match=r"are 3, .*: \{'day': 1\}"):
         verify_totals(totals.where((F.col("grain") != "day") | (F.col("state") == "CA")), controls)
+
+
+def test_reconciliation_notices_rows_that_a_join_has_doubled(spark):
+    with pytest.raises(OutOfBalance, match="2 rows were delivered, but 3"):
+        verify_row_count(spark.range(2), frame(spark, "row_count bigint", [(1,), (2,)]))

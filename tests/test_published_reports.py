@@ -4,16 +4,22 @@ import csv
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import DAY, HOUR
 from tallyhouse.functions.report_lines import HEADER
+from tallyhouse.operators.rollup import PERIOD, hour_totals
+from tallyhouse.plans.audits.figures import OutOfBalance, report_reconciliation
+from tallyhouse.plans.reports import release
+from tallyhouse.plans.reports.input_checks import ChecksFailed
 from tallyhouse.plans.reports.month_sheet import write_month_sheet
 from tallyhouse.plans.reports.monthly_reports import MANIFEST, publish_monthly_reports
 from tallyhouse.plans.reports.state_reports import write_state_reports
-from tallyhouse.plans.reports.totals import TOTALS, publish_totals
+from tallyhouse.plans.reports.totals import publish_totals
 from tests.comparison import rows_of, snapshot, text_of
-from tests.datasets import NEW_YEAR_2024, sales_of, states_of
+from tests.datasets import NEW_YEAR_2024, sales_of, states_of, write_tables, write_text
 
 AWKWARD_STATES = {"a": "CA", "b": "ca", "c": "C ", "d": " C", "e": "..", "f": "a/", "g": '",'}
 
@@ -25,7 +31,7 @@ def awkward_inputs(spark):
 
 
 def test_each_state_has_its_own_folder_in_calendar_order(tmp_path, awkward_inputs, many_tasks):
-    write_state_reports(*awkward_inputs, str(tmp_path / "out"))
+    write_state_reports(hour_totals(*awkward_inputs), str(tmp_path / "out"))
     folders = list((tmp_path / "out").glob("report=*"))
     assert len({folder.name.lower().strip(" .") for folder in folders}) == len(AWKWARD_STATES)
     assert text_of(tmp_path / "out" / "report=CA") == [
@@ -49,27 +55,61 @@ def test_a_standard_csv_reader_gets_the_states_unaltered(tmp_path, awkward_input
 
 def test_a_restart_keeps_finished_months_and_redoes_the_half_written_one(spark, store, stopped):
     sales = sales_of(spark, *((NEW_YEAR_2024 + days * DAY, "a", days) for days in (1, 31, 60)))
-    states, reports = states_of(spark, a="CA"), Path(store.folder.path) / "reports"
+    hours, reports = hour_totals(sales, states_of(spark, a="CA")), Path(store.folder.path) / "reports"
     with stopped(2):
-        publish_monthly_reports(store, sales, states, months_per_commit=1)
+        publish_monthly_reports(store, hours, months_per_commit=1)
     assert rows_of(store.read(MANIFEST)) == Counter([(2024, 1, 1, 4, 1, 1)])
     january = snapshot(reports / "report=2024-01")
     next((reports / "report=2024-02").glob("part-*")).write_text(HEADER[:9])
 
-    publish_monthly_reports(store, sales, states)
+    publish_monthly_reports(store, hours)
     assert snapshot(reports / "report=2024-01") == january
     assert text_of(reports / "report=2024-02") == [HEADER, "CA#2024#2###31", "CA#2024#2#1##31", "CA#2024#2#1#0#31"]
     assert sorted(store.read(MANIFEST).select("month", "sales").collect()) == [(1, 1), (2, 31), (3, 60)]
 
     everything = snapshot(store.folder.path)
-    publish_monthly_reports(store, sales, states)
+    publish_monthly_reports(store, hours)
     assert snapshot(store.folder.path) == everything
 
 
 def test_a_rerun_replaces_the_totals_and_one_grain_is_read_alone(spark, store):
     for amount in (5, 8):
-        publish_totals(store, sales_of(spark, (0, "a", amount)), states_of(spark, a="CA"))
-    for file in Path(store.folder.path).glob("totals/*/grain=hour/*.parquet"):
+        publish_totals(store.folder, hour_totals(sales_of(spark, (0, "a", amount)), states_of(spark, a="CA")))
+    folder = Path(store.folder.path) / "totals"
+    assert pq.read_table(folder)["sales"].to_pylist() == [8] * 5
+    for file in folder.glob("grain=hour/*.parquet"):
         file.write_text("made-up damage that a reader of the years must never see")
-    years = store.read(TOTALS).where("grain = 'year'")
+    years = spark.read.parquet(str(folder)).where("grain = 'year'").select(*PERIOD, "sales")
     assert years.collect() == [("year", "CA", 1970, None, None, None, 8)]
+
+
+def test_reconciliation_fails_on_a_published_total_that_was_altered(spark, store, tmp_path):
+    tables = write_tables(tmp_path / "tables", sales_text=[(1, "f", 0, "0#a#5")], customer_text=[(1, "a#Ann#CA")])
+    assert report_reconciliation(spark, tables, store.folder.path).first().reported_sales == 5
+    (file,) = Path(store.folder.path).glob("totals/grain=day/*.parquet")
+    pq.write_table(pq.ParquetFile(file).read(), file.with_name("made-up-copy.parquet"))
+    with pytest.raises(OutOfBalance, match="'day': 10"):
+        report_reconciliation(spark, tables, store.folder.path)
+
+
+def write_one_too_many(hours, folder):
+    write_state_reports(hours.withColumn("sales", F.col("sales") + 1), folder)
+
+
+def test_a_release_is_replaced_only_by_one_that_adds_up(spark, tmp_path, monkeypatch):
+    customers, sales = write_text(tmp_path / "customers", ["a#Ann#CA"]), write_text(tmp_path / "sales", ["0#a#5"])
+    published = tmp_path / "out" / "release"
+    release.publish_release(spark, customers, sales, str(published.parent), strict=True)
+    first = snapshot(published)
+
+    write_text(tmp_path / "sales", ["0#a#2", "0#stranger#9", "made-up damage"], "more.txt")
+    with pytest.raises(ChecksFailed):
+        release.publish_release(spark, customers, sales, str(published.parent), strict=True)
+    with monkeypatch.context() as patch, pytest.raises(OutOfBalance, match=r"\{'state_report': 17\}"):
+        patch.setattr(release, "write_state_reports", write_one_too_many)
+        release.publish_release(spark, customers, sales, str(published.parent))
+    assert snapshot(published) == first
+
+    release.publish_release(spark, customers, sales, str(published.parent))
+    assert pq.read_table(published / "totals")["sales"].to_pylist() == [7] * 5
+    assert sorted(pq.read_table(published / "dropped")["line"].to_pylist()) == ["0#stranger#9", "made-up damage"]

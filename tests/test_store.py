@@ -7,13 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import store as store_module
+from tallyhouse.sources.published import replacing
 from tallyhouse.sources.scratch import cached, materialize, scratch_folder, scratch_path
 from tallyhouse.sources.store import Store, Table
 from tests.datasets import frame
 
 PLAIN = Table("plain", "name string, part int, value bigint")
-KEYED = Table("keyed", PLAIN.schema, key=("name", "part"))
 PARTITIONED = Table("partitioned", PLAIN.schema, partition_by=("part",))
 
 
@@ -62,12 +61,31 @@ def test_a_writer_that_was_overtaken_commits_nothing(spark, store):
     assert values(store, PLAIN) == [2]
 
 
-def test_upserts_match_null_keys_and_are_compacted(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
-    write(store, "upsert", KEYED, ("a", None, 1), ("b", 1, 100))
-    for value, pieces in [(2, 2), (3, 3), (4, 1), (5, 2)]:
-        write(store, "upsert", KEYED, ("a", None, value))
-        assert (values(store, KEYED), len(store.live_writes(KEYED))) == ([value, 100], pieces)
+def test_a_plain_reader_gets_each_row_of_a_replaced_table_once(spark, store, stopped):
+    write(store, "replace", PARTITIONED, ("a", 1, 1))
+    with stopped():
+        write(store, "replace", PARTITIONED, ("a", 1, 2))
+    write(store, "replace", PARTITIONED, ("a", 1, 3))
+    assert spark.read.parquet(f"{store.folder.path}/partitioned").select("value").collect() == [(3,)]
+    assert len(list(Path(store.folder.path).glob("_superseded/partitioned/*"))) == 2
+
+
+def test_a_table_has_no_more_folders_than_parts_however_often_they_are_replaced(store):
+    write(store, "replace", PARTITIONED, ("a", 1, 0), ("b", 2, 100))
+    for value in (1, 2, 3):
+        write(store, "replace_partitions", PARTITIONED, ("a", 1, value))
+        assert (values(store, PARTITIONED), len(store.live_writes(PARTITIONED))) == ([value, 100], 2)
+
+
+def test_a_published_folder_stays_as_it_is_unless_the_new_one_is_complete(store):
+    with replacing(store.folder, "current") as staged:
+        (staged / "first").create()
+    with pytest.raises(InterruptedError), replacing(store.folder, "current") as staged:
+        (staged / "second").create()
+        raise InterruptedError
+    with pytest.raises(Exception, match="_staging"), replacing(store.folder, "current"):
+        pass
+    assert (store.folder / "current").names() == ["first"]
 
 
 def test_replacing_partitions_keeps_the_others(store):

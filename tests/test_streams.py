@@ -1,8 +1,11 @@
 """The streams from run to run: what is published when, and what a stop leaves behind. All lines are made up."""
 
+import os
 from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import DAY, HOUR
 from tallyhouse.plans.inputs import Inputs
@@ -11,14 +14,13 @@ from tallyhouse.plans.maintenance.customer_lookup import LOOKUP
 from tallyhouse.sources.store import Table
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.customer_lookup import start_lookup_updates
-from tallyhouse.streaming.event_time import end_stream
 from tallyhouse.streaming.feeds import read_feed, read_text_feed, replay
 from tallyhouse.streaming.hourly_close import CLOSED_HOURS, UNTIMELY_SALES, end_hourly_close, start_hourly_close
-from tallyhouse.streaming.monitor import FEED_DAYS, start_monitor
-from tallyhouse.streaming.orphans import HELD_SALES, SETTLED_SALES, end_resolution, start_resolution
+from tallyhouse.streaming.monitor import FEED_DAYS, UNCOUNTED_LINES, end_monitor, start_monitor
+from tallyhouse.streaming.orphans import ANNOUNCEMENTS, HELD_SALES, SETTLED_SALES, end_resolution, start_resolution
 from tallyhouse.streaming.sales import INGESTED_SALES, LIVE_TOTALS, start_ingest, start_totals, stream_sales_rollup
-from tallyhouse.streaming.sink import RowsOutOfOrder, append_batches, wait_for
-from tallyhouse.streaming.visits import VISITS, start_visits
+from tallyhouse.streaming.sink import commit_batches, wait_for
+from tallyhouse.streaming.visits import VISITS, end_visits, start_visits
 from tests.comparison import assert_matches_sql, rows_of
 from tests.datasets import SECOND, states_of, write_feed_file, write_tables, write_text
 
@@ -69,8 +71,8 @@ def stored(store, table, *columns):
 
 def test_a_replay_delivers_every_row_once_and_in_arrival_order(spark, store, small_dir):
     copy = Table("copy", SCHEMAS["sales_text"])
-    for delivery in replay(Inputs(spark, small_dir), "sales_text", count=4):
-        wait_for(append_batches(*delivery.feeds, store, copy, interval=None))
+    for feeds in replay(store, Inputs(spark, small_dir), "sales_text", count=4):
+        wait_for(commit_batches(*feeds, store, "copy", lambda commit, batch: commit.append(copy, batch), None))
     assert_matches_sql(store.read(copy), "SELECT * FROM sales_text", small_dir)
     batches = store.scan(copy, store.live_writes(copy)).orderBy("received_at").select("commit").collect()
     assert batches == sorted(batches) and len(set(batches)) == 4
@@ -95,15 +97,15 @@ def test_totals_are_current_after_each_batch(spark, store, states, tmp_path, wit
     assert figures == {("CA", 2): 4, ("CA", 5): 4, ("CA", 7): 1, ("NY", 1): 5}
 
 
-def test_a_live_feed_continues_from_a_replay_that_cannot_be_repeated(spark, store, states, tmp_path):
+def test_a_live_feed_continues_from_a_replay_that_counts_once(spark, store, states, tmp_path):
     history = write_tables(tmp_path / "tables", sales_text=[(1, "f", 0, "0#a#1")], customer_text=[(1, "a#Ann#CA")])
-    stream_sales_rollup(spark, history, store.folder.path)
-    with pytest.raises(FileExistsError):
+    for _ in range(2):
         stream_sales_rollup(spark, history, store.folder.path)
     write_text(tmp_path / "live", ["0#a#2"], "first.txt")
     feed = read_text_feed(spark, write_text(tmp_path / "live", ["0#a#4"], "second.txt"), batch_bytes=1)
     wait_for(start_totals(store, feed, states))
-    assert (stored(store, LIVE_TOTALS, "sales"), len(store.live_writes(LIVE_TOTALS))) == (5 * [(7,)], 3)
+    assert stored(store, LIVE_TOTALS, "sales") == 5 * [(7,)]
+    assert store.has("totals-2") and not store.has("totals-3")
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, store, states, tmp_path):
@@ -155,16 +157,31 @@ def test_a_late_sale_joins_two_visits_across_a_stop(store, deliver_sales, with_s
     finished = [("a", 0, 3600, 3, 11), ("a", 5401, 5401, 1, 4)]
     assert stored(store, VISITS) == finished
 
-    end_stream(store)
-    wait_for(start_visits(store, feed))
+    end_visits(store)
     assert stored(store, VISITS) == [*finished, ("b", 9 * DAY, 9 * DAY, 1, 16)]
 
 
-def test_the_monitor_closes_days_and_refuses_rows_for_a_closed_one(store, deliver_sales):
-    wait_for(start_monitor(store, deliver_sales((1, 5, "9#a#1"), (2, 5, None), (3, DAY + HOUR, "0#a#1"))))
+def test_a_redelivered_sale_of_a_closed_visit_is_set_aside_and_the_stream_goes_on(store, deliver_sales, with_stops):
+    first = (1, 0, "0#a#1")
+    wait_for(start_visits(store, deliver_sales(first, (2, 9 * DAY, f"{9 * DAY}#a#2"))))
+    feed = deliver_sales(first, (3, 20 * DAY, f"{20 * DAY}#a#4"))
+    with_stops(lambda: start_visits(store, feed))
+    assert stored(store, VISITS, "sales") == [(1,), (2,)]
+    assert stored(store, UNTIMELY_SALES, "line_id", "reason") == [(1, "out_of_order")]
+
+
+def test_the_monitor_closes_days_and_keeps_rows_for_a_closed_one(store, deliver_sales, with_stops, tmp_path):
+    first = (1, 5, "9#a#1")
+    wait_for(start_monitor(store, deliver_sales(first, (2, 5, None), (3, DAY + HOUR, "0#a#1"))))
     assert stored(store, FEED_DAYS, "row_count", "malformed", "future_dated", "late") == [(2, 1, 1, 0)]
-    with pytest.raises(RowsOutOfOrder):
-        wait_for(start_monitor(store, deliver_sales((4, 6, "0#a#1"))))
+
+    feed = deliver_sales(first, (4, DAY + HOUR, "0#a#1"))
+    # A copied file may keep its old date.
+    os.utime(tmp_path / "sales" / "1.parquet", (DAY, DAY))
+    with_stops(lambda: start_monitor(store, feed))
+    end_monitor(store)
+    assert stored(store, FEED_DAYS, "row_count") == [(2,), (2,)]
+    assert stored(store, UNCOUNTED_LINES, "line_id", "line") == [(1, "9#a#1")]
 
 
 def test_a_sale_is_held_until_its_customer_or_its_deadline(store, states, deliver_sales, deliver_updates, with_stops):
@@ -183,3 +200,47 @@ def test_a_sale_is_held_until_its_customer_or_its_deadline(store, states, delive
     wait_for(start_resolution(store, deliver_sales((2, 0, "0#c#2"), (4, 5, "0#e#8")), updates, states))
     end_resolution(store)
     assert stored(store, SETTLED_SALES, "line_id", "state", "status") == [*settled, (4, None, "expired")]
+
+
+def damage_all_but(store, table, needed):
+    """Overwrite the files of the parts that have no needed row, so that a batch which reads them fails."""
+    (part,) = {row.part for row in store.read(table).where(needed).collect()}
+    folder = Path(store.folder.path, table.name)
+    files = [file for file in folder.rglob("*.parquet") if f"part={part}" not in file.parts]
+    assert files
+    for file in files:
+        file.write_text("made-up damage")
+    return F.col("part") == part
+
+
+def test_a_batch_writes_one_file_per_month(store, states, deliver_sales, many_tasks):
+    feed = deliver_sales(*((number, number % 2 * 40 * DAY, "0#a#1") for number in range(200)))
+    wait_for(start_ingest(store, feed, states))
+    assert len(store.read(INGESTED_SALES).inputFiles()) == 2
+
+
+def test_a_batch_reads_only_its_own_months_of_the_totals(spark, store, states, tmp_path):
+    feed = read_text_feed(spark, write_text(tmp_path / "sales", ["0#a#1", f"{40 * DAY}#a#2"], "first.txt"))
+    wait_for(start_totals(store, feed, states))
+    next(Path(store.folder.path).glob("live_totals/*/part=197001/*.parquet")).write_text("made-up damage")
+    write_text(tmp_path / "sales", [f"{40 * DAY}#a#4"], "second.txt")
+    wait_for(start_totals(store, feed, states))
+    assert rows_of(store.read(LIVE_TOTALS).where("part != 197001").select("sales")) == {(7,): 2, (6,): 3}
+
+
+def test_a_small_batch_reads_only_its_own_part_of_the_lookup(spark, store, deliver_updates):
+    states = states_of(spark, **{f"c{number}": "CA" for number in range(50)})
+    wait_for(start_lookup_updates(store, deliver_updates((1, 1, 0, "c1#Cy#NY"), (2, 1, 0, "c2#Cy#NY")), states))
+    own_part = damage_all_but(store, LOOKUP, "cust_id = 'c1'")
+    wait_for(start_lookup_updates(store, deliver_updates((3, 2, 0, "c1#Cy#TX")), states))
+    assert store.read(LOOKUP).where(own_part).where("cust_id = 'c1'").first().state == "TX"
+
+
+def test_a_small_batch_reads_only_its_own_part_of_the_announcements(store, states, deliver_sales, deliver_updates):
+    updates = deliver_updates(*((number, 0, number, f"c{number % 25}#Cy#TX") for number in range(50)))
+    held = deliver_sales(*((number, 0, f"0#unheard{number}#1") for number in range(20)))
+    wait_for(start_resolution(store, held, updates, states))
+    assert store.read(ANNOUNCEMENTS).count() == 25
+    damage_all_but(store, ANNOUNCEMENTS, "cust_id = 'c1'")
+    wait_for(start_resolution(store, deliver_sales((99, 60, "0#c1#1")), updates, states))
+    assert stored(store, SETTLED_SALES, "line_id", "state") == [(99, "TX")]

@@ -6,7 +6,8 @@ import random
 import pytest
 
 from tallyhouse.functions.report_lines import CORRECTED, HEADER
-from tallyhouse.plans.reports.text_report import CHECK_NAMES, Check, ChecksFailed, sales_report_strict, write_report
+from tallyhouse.plans.reports.input_checks import CHECK_NAMES, Check, ChecksFailed
+from tallyhouse.plans.reports.text_report import sales_report_strict, write_report
 from tallyhouse.session import configured
 from tallyhouse.sources.text import read_numbered_lines
 from tests.comparison import snapshot, text_of
