@@ -1,9 +1,10 @@
 import re
 from collections import Counter
 
+from tallyhouse.catalog import expected_sql
 from tallyhouse.llm.decontamination import contained_items, drop_contaminated
-from tallyhouse.llm.queries import benchmark_overlaps, read_corpus_table
-from tests.comparison import rows_of
+from tallyhouse.llm.queries import benchmark_overlaps
+from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpus import CLASHING, documents, edited, numbered, prose
 
 ITEMS = numbered([prose(500 + length, length) for length in (5, 9, 14, 20, 37, 68, 300)])
@@ -52,8 +53,4 @@ def test_an_empty_side_gives_no_rows(spark):
 
 
 def test_the_report_marks_every_document(spark, medium_dir):
-    docs = read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
-    items = read_corpus_table(spark, medium_dir, "benchmark").collect()
-    found = Counter(doc_id for doc_id, _, _ in brute_force(docs, items))
-    report = benchmark_overlaps(spark, medium_dir).select("doc_id", "contaminated", "n_items")
-    assert found and rows_of(report) == Counter((doc_id, doc_id in found, found[doc_id]) for doc_id, _ in docs)
+    assert_matches_sql(benchmark_overlaps(spark, medium_dir), expected_sql(benchmark_overlaps), medium_dir)

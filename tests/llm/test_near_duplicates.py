@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.catalog import expected_sql
 from tallyhouse.llm.minhash import Similarity, sketch_task, surviving_pairs
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from tallyhouse.llm.queries import near_duplicate_groups, read_corpus_table
-from tests.comparison import rows_of
+from tallyhouse.llm.queries import near_duplicate_groups
+from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpus import CLASHING, ODD_TEXTS, ascii_lower, ascii_words, documents, edited, numbered, prose
 
 
@@ -86,5 +87,4 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_groups_of_a_corpus(spark, medium_dir):
-    rows = read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
-    assert rows_of(near_duplicate_groups(spark, medium_dir)) == brute_force(rows)
+    assert_matches_sql(near_duplicate_groups(spark, medium_dir), expected_sql(near_duplicate_groups), medium_dir)
