@@ -61,7 +61,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules =
 
     total = F.sum(F.coalesce("single_weight", F.lit(0)) + F.coalesce("pair_weight", F.lit(0)))
     mean = total / F.greatest(F.count("single") + F.count("pair"), F.lit(1)) / _WEIGHT_UNITS
-    scored = grams.groupBy(*KEY, *_COUNTS).agg(mean.alias("log_ratio"))
+    # As grouping columns the counts would let a caller's filter sink into the loops above, and split the text per word.
+    scored = grams.groupBy(*KEY).agg(*(F.max(name).alias(name) for name in _COUNTS), mean.alias("log_ratio"))
 
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)

@@ -62,6 +62,11 @@ def test_a_score_at_the_threshold_is_kept(spark):
     assert judge_quality(documents(spark, CLEAN[:1]), ids(spark, 0), QualityRules(min_log_ratio=0.0)).first().kept
 
 
+def test_a_filter_on_the_verdict_is_not_copied_into_the_scan(spark, capsys):
+    judge_quality(documents(spark, CLEAN[:1]), ids(spark)).where("kept AND n_repeat_words < 9").explain()
+    assert not re.search("Filter .*regexp_extract_all", capsys.readouterr().out)
+
+
 def test_no_documents_give_no_rows(spark):
     assert judge_quality(documents(spark, []), ids(spark, 1)).isEmpty()
 
