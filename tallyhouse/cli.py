@@ -17,6 +17,8 @@ from tallyhouse.operators.states import customer_states
 from tallyhouse.plans.audits.figures import OutOfBalance
 from tallyhouse.plans.loads.compaction import restore_file
 from tallyhouse.plans.loads.enriched import TRANSACTING_CUSTOMERS, transacting_states
+from tallyhouse.plans.loads.ingest import MALFORMED_SALES
+from tallyhouse.plans.maintenance.customer_lookup import UPDATE_LOG
 from tallyhouse.plans.maintenance.cycle import apply_delivery
 from tallyhouse.plans.maintenance.kept_totals import OtherSales, booking_states, is_merged, merge_hours
 from tallyhouse.plans.reports.input_checks import CHECK_NAMES, ChecksFailed, checked_hours
@@ -31,14 +33,15 @@ from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.text import read_lines, require_absent, write_sorted_lines
+from tallyhouse.streaming.closing import UNTIMELY_SALES
 from tallyhouse.streaming.customer_lookup import start_lookup_updates
 from tallyhouse.streaming.feeds import read_feed, read_text_feed
-from tallyhouse.streaming.hourly_close import end_hourly_close, start_hourly_close
-from tallyhouse.streaming.monitor import end_monitor, start_monitor
-from tallyhouse.streaming.orphans import end_resolution, start_resolution
-from tallyhouse.streaming.sales import start_ingest, start_totals
+from tallyhouse.streaming.hourly_close import CLOSED_HOURS, end_hourly_close, start_hourly_close
+from tallyhouse.streaming.monitor import FEED_DAYS, UNCOUNTED_LINES, end_monitor, start_monitor
+from tallyhouse.streaming.orphans import SETTLED_SALES, end_resolution, start_resolution
+from tallyhouse.streaming.sales import INGESTED_SALES, start_ingest, start_totals
 from tallyhouse.streaming.sink import wait_for
-from tallyhouse.streaming.visits import end_visits, start_visits
+from tallyhouse.streaming.visits import VISITS, end_visits, start_visits
 
 log = logging.getLogger("tallyhouse")
 
@@ -71,6 +74,17 @@ _ARGUMENTS = {
 }
 # The arguments of the run command that are passed on to the job.
 _JOB_OPTIONS = ("target", "zone", "cutoff", "horizon_days", "deliveries")
+_APPENDED_TABLES = (
+    CLOSED_HOURS,
+    FEED_DAYS,
+    INGESTED_SALES,
+    MALFORMED_SALES,
+    SETTLED_SALES,
+    UNCOUNTED_LINES,
+    UNTIMELY_SALES,
+    UPDATE_LOG,
+    VISITS,
+)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -189,6 +203,14 @@ def stream_orphans(spark: SparkSession, args: argparse.Namespace) -> None:
         end_resolution(store)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite in one piece each table that a stream has added to many times. The stream must not be running."""
+    store = Store(spark, args.store)
+    for table in _APPENDED_TABLES:
+        if len(store.live_writes(table)) > 1:
+            store.compact(table)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job over a folder of input tables."""
     result = all_jobs()[args.job](spark, args.data_dir, **_job_options(args))
@@ -216,6 +238,7 @@ _COMMANDS = {
     stream_visits: "sales_feed store --interval --end",
     stream_monitor: "sales_feed store --interval --end",
     stream_orphans: "customers sales_feed update_feed store --interval --end",
+    compact: "store",
     run: "job data_dir --target --zone --cutoff --horizon-days --deliveries --result",
 }
 

@@ -10,22 +10,21 @@ from tallyhouse.functions.report_lines import HEADER, is_total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.parsing import parse_totals
 from tallyhouse.operators.rollup import grain_of
-from tallyhouse.operators.running import running
+from tallyhouse.operators.running import running, with_range_slices
 from tallyhouse.plans.archive.history import EDITION, listed_totals
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
-# A long report is checked in pieces of 2**16 lines.
-_SLICE_BITS = 16
 
-
-def check_layout(lines: DataFrame) -> DataFrame:
+def check_layout(lines: DataFrame, work: Folder | None = None) -> DataFrame:
     """Per edition: whether the header comes first, and how many lines are unreadable or out of strict text order."""
     line, total = F.col("line"), F.col("total")
     read = lines.select(
         *EDITION, "line_no", line.eqNullSafe(HEADER).alias("is_header"), F.when(is_total(line), line).alias("total")
     )
-    slices = F.shiftright("line_no", _SLICE_BITS)
-    in_order = running(read, EDITION, slices=slices, order=["line_no"], previous={"total_before": total})
+    sliced = with_range_slices(read, [*EDITION, "line_no"], "slice", work)
+    in_order = running(sliced, EDITION, slices=F.col("slice"), order=["line_no"], previous={"total_before": total})
     header_first = F.min_by("is_header", "line_no")
     editions = in_order.groupBy(*EDITION).agg(
         F.count("*").alias("line_count"),
@@ -98,7 +97,8 @@ def _last_listed(on_side: Column) -> Column:
 @job
 def archive_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published report has its header first, only readable lines and strict text order."""
-    return check_layout(Inputs(spark, data_dir).table("report_archive_text"))
+    with scratch_folder(spark) as work:
+        return materialize(check_layout(Inputs(spark, data_dir).table("report_archive_text"), work))
 
 
 @job

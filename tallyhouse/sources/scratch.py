@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +23,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="tallyhouse-")).as_uri()
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
     """Make a folder under a new, random name for the length of a block, and remove that folder when it ends."""

@@ -98,15 +98,6 @@ class Store:
         """The table as of the last commit; empty if it was never written."""
         return self.scan(table, self._live_folders(table, self.live_writes(table))).drop("commit")
 
-    def create_view(self, table: Table, name: str) -> None:
-        """Point a catalog view at a table that was last written whole, so that SQL users can query it by name."""
-        writes = self.live_writes(table)
-        if len(writes) != 1:
-            raise ValueError(f"{table.name} is stored in {len(writes)} pieces; compact it first")
-        path = (self.folder / table.name / writes[0]).path.replace("`", "``")
-        columns = ", ".join(table.casts)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
-
     def compact(self, table: Table) -> None:
         """Rewrite a table that many commits have added to as one piece."""
         self.publish(table, self.read(table))

@@ -4,6 +4,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.session import build_session, configured
 from tallyhouse.sources.files import Folder
@@ -72,6 +73,32 @@ def stopped(monkeypatch):
     return stop_at
 
 
+@pytest.fixture
+def lose_executors(spark, monkeypatch):
+    """Makes Spark forget every shuffle output and cached block, as it does for an executor that has died.
+
+    That happens before every write, and whenever the returned function is called.
+    """
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def lose():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cache in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cache, True)
+
+    def after_a_loss(write):
+        def run(*arguments):
+            lose()
+            write(*arguments)
+
+        return run
+
+    for method in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, method, after_a_loss(getattr(DataFrameWriter, method)))
+    return lose
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if not os.environ.get("TEST_DATA_DIR"):

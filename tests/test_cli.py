@@ -91,6 +91,11 @@ def test_a_command_fills_its_store(run, store, command, table, rows):
     assert store.read(table).count() == rows
 
 
+def test_compact_joins_the_pieces_that_a_stream_left(run, store):
+    assert run("stream-monitor FEED STORE --end") == run("compact STORE") == 0
+    assert (store.read(FEED_DAYS).count(), len(store.live_writes(FEED_DAYS))) == (1, 1)
+
+
 def test_any_job_runs_by_name(spark, run, tmp_path, store):
     assert run("run ingest_customers TABLES --target STORE --result OUTPUT") == 0
     assert store.has("customers") and "state" in spark.read.parquet(str(tmp_path / "output")).columns

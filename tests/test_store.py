@@ -103,14 +103,11 @@ def test_a_hot_partition_is_shared_among_the_writers(spark, store, many_tasks, w
     assert writers / 2 < len(stored.inputFiles()) <= writers
 
 
-def test_a_view_needs_a_table_in_one_piece(spark, store):
+def test_compacting_leaves_a_table_in_one_piece(store):
     write(store, "append", PARTITIONED, ("a", 1, 10))
     write(store, "append", PARTITIONED, ("b", 2, 20))
-    with pytest.raises(ValueError, match="compact"):
-        store.create_view(PARTITIONED, "pieces")
     store.compact(PARTITIONED)
-    store.create_view(PARTITIONED, "pieces")
-    assert sorted(spark.newSession().table("pieces").collect()) == [("a", 1, 10), ("b", 2, 20)]
+    assert (values(store, PARTITIONED), len((store.folder / PARTITIONED.name).names())) == ([10, 20], 1)
 
 
 def test_scratch_space_is_in_the_shared_folder_and_only_its_own_folder_is_removed(spark):
