@@ -86,5 +86,5 @@ def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
 
-def test_the_groups_of_a_corpus(spark, medium_dir):
+def test_the_groups_of_a_corpus_survive_lost_executors(spark, medium_dir, lose_executors):
     assert_matches_sql(near_duplicate_groups(spark, medium_dir), expected_sql(near_duplicate_groups), medium_dir)

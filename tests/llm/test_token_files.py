@@ -63,7 +63,7 @@ def test_no_documents_give_no_files(spark, encoder, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).collect() == []
 
 
-def test_the_listing_of_a_corpus(spark, small_dir, library_ids):
+def test_the_files_of_a_corpus_survive_lost_executors(spark, small_dir, library_ids, lose_executors):
     expected, start = [], 0
     for row in read_corpus_table(spark, small_dir, "documents").orderBy("doc_id").collect():
         ids = np.array(library_ids(row.text), "<u4")
