@@ -12,11 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import KEY, join_narrow, join_on_key, keyed_texts, only, text_of, without
+from tallyhouse.llm.documents import KEY, join_narrow, join_on_key, keyed_texts, only, without
 from tallyhouse.sources.scratch import materialize
 
 REDACTED = "<SECRET>"
 
+# A text is redacted in pages, so that a stretch can be cut out without counting through all the text before it.
+_PAGE_CHARS = 256
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -107,22 +110,20 @@ def redact_secrets(
     values = scan_secrets(docs, repository, owner, ownership).select(*KEY, F.inline(spans))
     cuts = materialize(_stretches_between(values))
 
-    affected = only(docs, cuts)
-    # Four bytes to a code point let a stretch be cut out without counting through the text before it.
-    wide = F.encode(text_of(affected), "UTF-32").alias("wide")
-    whole_row = F.struct("*").alias("row")
-    joined = join_on_key(keyed_texts(affected, whole_row, wide), cuts)
+    affected = join_on_key(keyed_texts(only(docs, cuts), F.struct("*").alias("row")), cuts)
+    paged = affected.withColumn("pages", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0))
 
     def stretch(start: Column, end: Column) -> Column:
-        byte_order = F.lit("\ufeff".encode("utf-32-be"))
-        return F.decode(F.concat(byte_order, F.substring("wide", 4 * start + 1, 4 * (end - start))), "UTF-32")
+        numbers = F.sequence((start / _PAGE_CHARS).cast("int"), (end / _PAGE_CHARS).cast("int"))
+        pages = F.concat_ws("", F.transform(numbers, lambda number: F.get("pages", number)))
+        return F.substring(pages, start % _PAGE_CHARS + 1, end - start)
 
     pieces = F.transform("kept", lambda kept: stretch(kept.start, kept.end))
-    text = F.concat_ws(REDACTED, pieces, stretch(F.col("tail"), F.shiftright(F.length("wide"), 2)))
+    text = F.concat_ws(REDACTED, pieces, stretch(F.col("tail"), F.length("text")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
-    redacted = joined.withColumn("text", text).select(row.alias("row")).select("row.*")
+    redacted = paged.withColumn("text", text).select(row.alias("row")).select("row.*")
     return without(docs, cuts).union(redacted)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.scratch import scratch_path
 
 # Extra columns, named like the operators' own.
-CLASHING = ("text_hash", "words", "kept", "score", "n_words", "row", "wide", "tail", "held_out", "items", "a.b")
+CLASHING = ("text_hash", "words", "kept", "score", "n_words", "row", "pages", "tail", "held_out", "items", "a.b")
 
 _TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
 _SYLLABLES = ("ba", "do", "fi", "gu", "ke", "lo", "mé", "ni", "pa", "ru", "sa", "te", "vo", "zü")
