@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import group_offsets, offsets_of, spread, text_slices, whole_groups
-from tallyhouse.llm.documents import text_of
+from tallyhouse.llm.documents import map_texts, text_of
 
 _ROLES = ("system", "user", "assistant")
 # What stands before a turn's role, between role and text, and after the text: for each of the roles, then for others.
@@ -72,7 +72,7 @@ def format_conversations(turns: DataFrame, part_turns: int = 256) -> DataFrame:
 
     rows = turns.select(*numbers, *words).withColumn("section", section)
     parts = rows.withColumn("part", F.floor(position / part_turns))
-    return parts.sortWithinPartitions("conv_id", "section", *order).mapInArrow(_format_task, _PART)
+    return map_texts(parts.sortWithinPartitions("conv_id", "section", *order), _format_task, _PART)
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -102,7 +102,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     cannot be computed in pieces, so one task reads all parts of a conversation, but it holds only a few at a time.
     """
     in_order = formatted.repartition("conv_id").sortWithinPartitions(*_PART_KEY)
-    return in_order.mapInArrow(_digest_task, from_arrow_schema(_DIGEST))
+    return map_texts(in_order, _digest_task, from_arrow_schema(_DIGEST))
 
 
 def _format_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,10 +5,11 @@ Decisions are keyed by ``doc_id`` and a hash of the text, so they reach the righ
 repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizes import broadcast_limit
@@ -20,6 +21,8 @@ WORD = r"\S+"
 # Rows of a few fixed-width columns: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """The ``doc_id`` and ``text`` of every row, and any ``more`` columns computed from it."""
@@ -36,6 +39,17 @@ def text_of(docs: DataFrame, column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(docs[column].cast("string"), F.lit("")))
 
 
+def map_texts(rows: DataFrame, task: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    By default Spark hands a task up to 64 MB at once, of which both the JVM and Python keep several copies. Unless
+    the session has a limit of its own, it is given a lower one here. That stays, because the result is lazy.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    return rows.mapInArrow(task, schema)
+
+
 def words_of(text: Column | str, pattern: str = WORD) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import as_utf8, text_slices
-from tallyhouse.llm.documents import texts
+from tallyhouse.llm.documents import map_texts, texts
 from tallyhouse.llm.license_terms import RESTRICTION, evaluate
 
 TAG = "spdx license identifier"
@@ -72,7 +72,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     A null or empty text has no words and no notices, and long texts are read whole. Of phrases that begin together
     the longer comes first. Repeated rows and null ids are scanned like any others, and no rows give no rows.
     """
-    return texts(docs).mapInArrow(_scan_task, from_arrow_schema(_SCANNED))
+    return map_texts(texts(docs), _scan_task, from_arrow_schema(_SCANNED))
 
 
 def _scan_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

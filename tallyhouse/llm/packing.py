@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import offsets_of
-from tallyhouse.llm.documents import texts
+from tallyhouse.llm.documents import map_texts, texts
 from tallyhouse.llm.tokenizing import ID_TYPE, Encoded, Encoder
 
 _ID_BYTES = ID_TYPE.itemsize
@@ -59,7 +59,7 @@ def pack_sequences(docs: DataFrame, encoder: Encoder, capacity: int = 2048, max_
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")
-    sequences = texts(docs).mapInArrow(partial(_pack_task, encoder, capacity, max_padding), _SEQUENCE)
+    sequences = map_texts(texts(docs), partial(_pack_task, encoder, capacity, max_padding), _SEQUENCE)
     length = (F.length("ids") / _ID_BYTES).cast("long")
     padding = F.when(F.bit_count(length) == 1, 0).otherwise(capacity - length)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*", padding.alias("padding"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_utf8, text_slices
 from tallyhouse.llm.byte_network import CHUNK_BYTES, Chunks, Network, cut_into_chunks, probabilities, train
-from tallyhouse.llm.documents import texts
+from tallyhouse.llm.documents import map_texts, texts
 
 
 def train_classifier(
@@ -33,7 +33,7 @@ def train_classifier(
     order = (F.xxhash64("doc_id"), "doc_id")
     chosen = known.groupBy("doc_id").agg(F.avg("label").alias("label")).orderBy(*order).limit(max_documents)
     labelled = texts(docs).join(F.broadcast(chosen), "doc_id")
-    thinned = labelled.mapInArrow(partial(_sample_task, max_chunks), "doc_id long, label double, chunks binary")
+    thinned = map_texts(labelled, partial(_sample_task, max_chunks), "doc_id long, label double, chunks binary")
     # Only ids that repeat with other texts can make this limit bite.
     examples = sorted(thinned.distinct().orderBy(*order, "chunks").limit(max_documents).collect())
 
@@ -48,7 +48,7 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     A null or empty text is scored as one chunk of padding, and a long one over all its chunks. Equal texts get equal
     scores. Repeated rows and null ids are scored like any others, and no rows give no rows.
     """
-    return texts(docs).mapInArrow(partial(_score_task, network), "doc_id long, score double")
+    return map_texts(texts(docs), partial(_score_task, network), "doc_id long, score double")
 
 
 def _chunks_of(batch: pa.RecordBatch) -> Chunks:

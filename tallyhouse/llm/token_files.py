@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import offsets_of
-from tallyhouse.llm.documents import texts
+from tallyhouse.llm.documents import map_texts, texts
 from tallyhouse.llm.simple8b import Coded, decode, encode
 from tallyhouse.llm.tokenizing import ID_TYPE, Encoded, Encoder
 from tallyhouse.operators.running import running
@@ -63,7 +63,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, file_bytes
     Folder(spark, folder).create()
     by_id = F.asc_nulls_last("doc_id")
     ordered = texts(docs).repartitionByRange(shuffle_partitions(docs), by_id).sortWithinPartitions(by_id, "text")
-    files = ordered.mapInArrow(partial(_write_task, _address(spark, folder), encoder, file_bytes), _MANIFEST)
+    files = map_texts(ordered, partial(_write_task, _address(spark, folder), encoder, file_bytes), _MANIFEST)
     files.write.parquet(f"{folder}/manifest")
 
 

@@ -34,9 +34,9 @@ _WORDWISE_STEPS = [
 _PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 _PLAIN_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
-_MAX_REMEMBERED_WORDS = 600_000
+_MAX_REMEMBERED_WORDS = 300_000
 _MAX_REMEMBERED_LENGTH = 64
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 1 << 20
 
 
 class Encoded(NamedTuple):
@@ -57,22 +57,27 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer's definition, which travels to the tasks, and the id that ends every document."""
+    """A tokenizer's definition, which travels to the tasks, and the id that ends every document.
+
+    If it is ``wordwise``, a text's ids are those of its words, and each distinct word is encoded only once.
+    """
 
     definition: str
     end_id: int
+    wordwise: bool = False
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> "Encoder":
         """Read the definition where the application runs; executors need no copy of the file."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id)
+        definition = Path(path).read_text(encoding="utf-8")
+        return cls(definition, end_id, _is_wordwise(json.loads(definition)))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Encode a task's rows of ``doc_id`` and ``text``, in their order and without special tokens but the end."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known = _WordIds(tokenizer) if _is_wordwise(json.loads(self.definition)) else None
+        known = _WordIds(tokenizer) if self.wordwise else None
         for batch in text_slices(batches, _SLICE_BYTES):
             if known is None:
                 ids, offsets = _laid_out([_ids_of(tokenizer, text) for text in as_list(batch["text"])])
