@@ -3,27 +3,23 @@
 1. Documents with the same set of shingles are merged by a digest of that set, so copies count as one from then on.
 2. Sets whose signatures agree in a band share a bucket, and are candidates for each other.
 3. A bucket is one tile (``tiles.py``), where signatures prune the candidates and full sets confirm the rest.
-4. A bucket that is too large for a tile is first compared with its most central member. Those that link to it are
-   connected and need not meet each other, so a crowd of close copies costs no more than its size. The others are cut
-   into blocks, and each meets every block of the bucket in a tile of its own: no candidate is left out.
+4. A bucket that is too large for a tile is first thinned out by exact bounds (``crowds.py``); none is capped.
 5. The links are closed into connected components.
 """
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import KEY, broadcast_if_few, join_narrow, keyed_texts, only, texts
+from tallyhouse.llm.crowds import thin_out
+from tallyhouse.llm.documents import KEY, broadcast_if_few, join_narrow, keyed_texts, map_texts, only, texts
 from tallyhouse.llm.minhash import BAND_VALUES, SKETCH, Similarity, sketch_task
-from tallyhouse.llm.tiles import AMONG, ANY_BAND, LEFT, RIGHT, verified_links
+from tallyhouse.llm.tiles import AMONG, as_tiles, verified_links, weight
 from tallyhouse.operators.components import connected_components
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
-# A document weighs one for every so many shingles it begins, so that blocks of long documents hold fewer of them.
-_SHINGLES_PER_WEIGHT = 1000
-
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 400) -> DataFrame:
     """A row per ``doc_id``, with ``n_shingles``, the smallest id that links lead to as ``component_id``, and ``kept``.
@@ -37,7 +33,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     with a null id cannot be named and get no result, and no rows give no rows.
     """
     with scratch_folder(docs.sparkSession) as work:
-        sketched = keyed_texts(docs).dropna(subset="doc_id").mapInArrow(partial(sketch_task, similarity), SKETCH)
+        sketched = map_texts(keyed_texts(docs).dropna(subset="doc_id"), partial(sketch_task, similarity), SKETCH)
         sketches = materialize(_first_per(sketched, "doc_id", "n_rows"), work)
         sets = materialize(_first_per(sketches.where("n_shingles > 0").drop("n_rows"), "digest", "copies"), work)
 
@@ -75,71 +71,19 @@ def _links(docs: DataFrame, sets: DataFrame, similarity: Similarity, block_size:
     members = materialize(_shared_buckets(sets, similarity, work), work)
     candidates = materialize(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), work)
     their_texts = materialize(texts(only(docs, candidates.select(*KEY))).distinct(), work)
-    verified = partial(verified_links, sketches=candidates, texts=their_texts, similarity=similarity)
-
-    fitting, crowded = members.where(F.col("load") <= block_size), members.where(F.col("load") > block_size)
-    tiles = _as_tiles(fitting, F.col("bucket"), F.lit(AMONG), F.col("band"))
-    if crowded.isEmpty():
-        return verified(tiles)
 
-    centred = materialize(_with_centres(crowded, work), work)
-    spokes = materialize(verified(_centre_tiles(centred, block_size, work)), work)
-    return spokes.union(verified(tiles.union(_block_tiles(centred, spokes, block_size, work))))
+    fits = F.col("load") <= block_size
+    links, tiles = [], as_tiles(members.where(fits), F.col("bucket"), F.lit(AMONG), F.col("band"))
+    for spokes, more_tiles in thin_out(members.where(~fits), their_texts, similarity, block_size, work):
+        links.append(spokes)
+        tiles = tiles.union(more_tiles)
+    return reduce(DataFrame.union, links, verified_links(tiles, candidates, their_texts, similarity))
 
 
 def _shared_buckets(sets: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
     """A row for each set in each ``bucket`` that has others too, with its ``weight`` and the bucket's ``load``."""
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
     bands = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * BAND_VALUES + 1, BAND_VALUES))
-    members = bands.select(bucket.alias("bucket"), "band", "doc_id", weight)
+    members = bands.select(bucket.alias("bucket"), "band", "doc_id", weight(F.col("n_shingles")).alias("weight"))
     loads = members.groupBy("bucket").agg(F.sum("weight").alias("load"), F.count("*").alias("size"))
     return join_narrow(members, materialize(loads.where("size > 1").drop("size"), work), ["bucket"])
-
-
-def _with_centres(crowded: DataFrame, work: Folder) -> DataFrame:
-    """Add each bucket's ``centre``: the member with the most company over all its bands, as a crowd's original has."""
-    ranked = crowded.withColumn("company", F.sum("load").over(Window.partitionBy("doc_id")))
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("centre"))
-    return join_narrow(crowded, materialize(centres, work), ["bucket"])
-
-
-def _centre_tiles(centred: DataFrame, block_size: int, work: Folder) -> DataFrame:
-    """Tiles of a centre against a block of the members of its buckets."""
-    others = centred.where("doc_id != centre").select("centre", "doc_id", "weight").distinct()
-    counts = materialize(others.groupBy("centre").agg(F.ceil(F.sum("weight") / block_size).alias("blocks")), work)
-    right = join_narrow(others, counts, ["centre"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    left = counts.withColumn("doc_id", F.col("centre")).withColumn("block", _each_below(F.col("blocks")))
-    tile, band = F.xxhash64("centre", "block"), F.lit(ANY_BAND)
-    return _as_tiles(left, tile, F.lit(LEFT), band).union(_as_tiles(right, tile, F.lit(RIGHT), band))
-
-
-def _block_tiles(centred: DataFrame, spokes: DataFrame, block_size: int, work: Folder) -> DataFrame:
-    """Tiles for all pairs of a crowded bucket but those in which both are settled, by a link to its centre."""
-    reached = spokes.toDF("centre", "doc_id").withColumn("reached", F.lit(True))
-    settled = F.col("reached").isNotNull() | (F.col("doc_id") == F.col("centre"))
-    members = materialize(centred.join(reached, ["centre", "doc_id"], "left").withColumn("settled", settled), work)
-
-    def blocks(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("weight")).otherwise(0)) / block_size)
-
-    settled, loose, firm = F.col("settled"), F.col("loose_blocks"), F.col("settled_blocks")
-    counts = members.groupBy("bucket").agg(
-        blocks(~settled).alias("loose_blocks"), blocks(settled).alias("settled_blocks")
-    )
-    unfinished = join_narrow(members, materialize(counts.where(loose > 0), work), ["bucket"])
-
-    # The loose blocks are numbered first. A settled member meets only those, and a loose one meets all.
-    spot, own, other = F.xxhash64("doc_id"), F.col("own"), F.col("other")
-    numbered = unfinished.withColumn("own", F.when(settled, loose + F.pmod(spot, firm)).otherwise(F.pmod(spot, loose)))
-    met = numbered.withColumn("other", _each_below(F.when(settled, loose).otherwise(loose + firm)))
-    side = F.when(own == other, AMONG).when(own < other, LEFT).otherwise(RIGHT)
-    return _as_tiles(met, F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)), side, F.col("band"))
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-
-
-def _as_tiles(members: DataFrame, tile: Column, side: Column, band: Column) -> DataFrame:
-    return members.select(tile.alias("tile"), side.alias("side"), band.alias("band"), "doc_id")

@@ -12,9 +12,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_list, bounded_ranges, group_offsets, offsets_of, spread, text_slices, whole_groups
+from tallyhouse.llm.documents import map_texts
 from tallyhouse.llm.minhash import Similarity, shingle_set, surviving_pairs
 from tallyhouse.operators.sizes import shuffle_partitions
 
@@ -25,21 +27,31 @@ ANY_BAND = -1
 
 _SURVIVOR = "tile long, side int, doc_id long, partners array<long>"
 _PAIRS_AT_ONCE = 20_000
+_SHINGLES_PER_WEIGHT = 1000
+
+
+def weight(n_shingles: Column) -> Column:
+    """How much of a block a document takes up, so that blocks of long documents hold fewer of them."""
+    return F.ceil(n_shingles / _SHINGLES_PER_WEIGHT)
+
+
+def as_tiles(members: DataFrame, tile: Column, side: Column, band: Column) -> DataFrame:
+    """Place each ``doc_id`` on a side of a tile."""
+    return members.select(tile.alias("tile"), side.alias("side"), band.alias("band"), "doc_id")
 
 
 def verified_links(tiles: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges ``(a, b)`` from the first document of each set that a tile's verified links connect to its others.
 
-    ``tiles`` has ``tile``, ``side``, ``band`` and ``doc_id``. A pair meets in every band that it shares, and is
-    compared only in the first of them.
+    A pair meets in every band that it shares, and is compared only in the first of them.
     """
     signed = tiles.join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
-    survivors = _by_tile(signed).mapInArrow(partial(_prune_task, similarity, similarity.looks()), _SURVIVOR)
-    return _by_tile(survivors.join(texts, "doc_id")).mapInArrow(partial(_verify_task, similarity), "a long, b long")
+    survivors = by_tile(signed).mapInArrow(partial(_prune_task, similarity, similarity.looks()), _SURVIVOR)
+    return map_texts(by_tile(survivors.join(texts, "doc_id")), partial(_verify_task, similarity), "a long, b long")
 
 
-def _by_tile(rows: DataFrame) -> DataFrame:
-    # The work in a tile is out of proportion to its bytes, so small partitions are not to be merged.
+def by_tile(rows: DataFrame) -> DataFrame:
+    """Bring each tile's rows together, left side first. Tiles cost more than their bytes, so no tasks are merged."""
     return rows.repartition(shuffle_partitions(rows), "tile").sortWithinPartitions("tile", "side", "doc_id")
 
 

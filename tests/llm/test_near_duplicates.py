@@ -4,11 +4,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.catalog import expected_sql
+from tallyhouse.llm.crowds import thin_out, traits_of
 from tallyhouse.llm.minhash import Similarity, sketch_task, surviving_pairs
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tallyhouse.llm.queries import near_duplicate_groups
+from tallyhouse.sources.scratch import scratch_folder
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpus import CLASHING, ODD_TEXTS, ascii_lower, ascii_words, documents, edited, numbered, prose
 
@@ -54,9 +58,30 @@ def test_the_posterior_keeps_pairs_at_the_threshold_and_drops_far_ones_early(sha
     assert len(staying) == survivors
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=3, max_size=3))
+def test_linked_sets_share_a_trait_that_reaches_both_whatever_the_centre(sets):
+    first, second, centre = ({bytes([number]) for number in {*numbers, 13}} for numbers in sets)
+    percent = 100 * len(first & second) // len(first | second)
+    reaches = dict(traits_of(second, centre, percent))
+    own = traits_of(first, centre, percent)
+    assert any(reach >= len(second) and reaches.get(trait, 0) >= len(first) for trait, reach in own)
+
+
+def test_a_crowd_of_edited_copies_needs_no_pairs_but_those_with_its_centre(spark):
+    rows = numbered([edited(prose(3, 150), seed, seed % 9) for seed in range(1800)][::-1])
+    texts = documents(spark, rows).select("doc_id", "text")
+    crowd = texts.selectExpr("0L AS bucket", "doc_id", "1L AS weight", "1800L AS load")
+    with scratch_folder(spark) as work:
+        ((links, tiles),) = thin_out(crowd, texts, Similarity(), 400, work)
+        assert links.count() >= 599 and tiles.count() == 0
+
+
 @pytest.fixture(scope="module")
 def families():
     texts = [edited(prose(seed % 2, 150), seed, seed // 2 % 6) for seed in range(90)]
+    texts += [text.rsplit(" ", number % 25)[0] for number, text in enumerate(texts[:40])]
+    texts += [f"{text} {prose(9, number)}" for number, text in enumerate(texts[:40])]
     chain = [prose(5, 100)]
     for seed in range(12):
         chain.append(edited(chain[-1], seed, 1))
@@ -69,8 +94,10 @@ def test_groups_match_brute_force(spark, families):
     assert rows_of(near_duplicates(documents(spark, families)).drop("text_hash", "n_rows")) == brute_force(families)
 
 
-def test_crowded_buckets_lose_no_link(spark, families, without_broadcasts, tiny_batches):
-    found = near_duplicates(documents(spark, families), block_size=4)
+@pytest.mark.parametrize(("block_size", "setting"), [(4, "without_broadcasts"), (24, "tiny_batches")])
+def test_crowded_buckets_lose_no_link(spark, families, request, block_size, setting):
+    request.getfixturevalue(setting)
+    found = near_duplicates(documents(spark, families), block_size=block_size)
     assert rows_of(found.drop("text_hash", "n_rows")) == brute_force(families)
 
 
