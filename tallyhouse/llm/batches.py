@@ -1,6 +1,8 @@
 """Working through the Arrow batches of a task in pieces of bounded size."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+import platform
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -57,6 +59,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
             yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and numpy have allocators of their own, and each would keep it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def releasing_memory(task: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run a task and leave its process small, because Spark keeps that for other tasks."""
+    yield from task(batches)
+    release_memory()
+
+
 def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Where each run of rows with equal keys begins, and where the last one ends. Null equals null."""
     changes = np.zeros(len(batch) - 1, bool)

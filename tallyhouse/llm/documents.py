@@ -6,11 +6,13 @@ repeated.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.batches import releasing_memory
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizes import broadcast_limit
 
@@ -47,7 +49,7 @@ def map_texts(rows: DataFrame, task: Callable, schema: StructType | str) -> Data
     """
     if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
         rows.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(partial(releasing_memory, task), schema)
 
 
 def words_of(text: Column | str, pattern: str = WORD) -> Column:

@@ -6,14 +6,17 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.batches import as_list, offsets_of, split_words, spread, text_slices
+from tallyhouse.llm.batches import as_list, offsets_of, release_memory, split_words, spread, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
@@ -31,12 +34,13 @@ _WORDWISE_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # What those steps come to for printable ASCII and the letters of Latin-1.
-_PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-_PLAIN_PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+_PLAIN_WORD = "^[!-~À-ÖØ-öø-ÿ]+$"
+_PLAIN_PIECE = "'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+"
+_PIECE_END = "</w>"
 
-_MAX_REMEMBERED_WORDS = 300_000
-_MAX_REMEMBERED_LENGTH = 64
-_SLICE_BYTES = 1 << 20
+# The distinct words of this many slices of text are encoded together.
+_SLICES_AT_ONCE = 20
+_PIECES_PER_CALL = 256
 
 
 class Encoded(NamedTuple):
@@ -77,42 +81,83 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known = _WordIds(tokenizer) if self.wordwise else None
-        for batch in text_slices(batches, _SLICE_BYTES):
-            if known is None:
-                ids, offsets = _laid_out([_ids_of(tokenizer, text) for text in as_list(batch["text"])])
-            else:
-                ids, offsets = _encode_by_word(batch["text"], known)
-            yield Encoded(batch["doc_id"], np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1)
+        encode = _WordwiseEncoder(tokenizer).encode if self.wordwise else partial(_encode_whole, tokenizer)
+        for doc_ids, ids, lengths in encode(text_slices(batches)):
+            yield Encoded(doc_ids, np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1)
 
 
-class _WordIds(dict):
-    """The ids of words, of which a bounded number is remembered.
+class _Runs(NamedTuple):
+    """Runs of ids, each with its start and length in one array."""
 
-    The library spends most of its time on tracking offsets through its first steps, so the pieces of a plain word
-    go straight to its model. All other words take the whole way.
+    ids: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def joined(self, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the runs with these codes, one after the other, and how many each ``counts`` of them have."""
+        lengths = self.lengths[codes]
+        return self.ids[spread(self.starts[codes], lengths)], np.diff(offsets_of(lengths)[offsets_of(counts)])
+
+
+class _WordwiseEncoder:
+    """Encodes each distinct word of many texts once.
+
+    The library spends most of its time on tracking offsets through its first steps, so the distinct pieces of plain
+    words go straight to its model. All other words take the whole way.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
-        added = [re.escape(token.content.lower()) for token in tokenizer.get_added_tokens_decoder().values()]
-        self._added = re.compile("|".join(added) or "(?!)")
+        self._whole, self._bare = tokenizer, Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._added = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._as_bytes = [spell(chr(code))[0][0] for code in range(256)]
-
-    def __missing__(self, word: str) -> bytes:
-        lower = word.lower()
-        if not _PLAIN_WORD.fullmatch(word) or self._added.search(lower):
-            ids = _ids_of(self._tokenizer, word)
-        elif (pieces := _PLAIN_PIECE.findall(lower)) != [word]:
-            ids = b"".join(map(self.__getitem__, pieces))
-        else:
-            spelled = word if word.isascii() else word.translate(self._as_bytes)
-            ids = array("I", [token.id for token in self._tokenize(spelled)]).tobytes()
-        if len(self) < _MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
+        self._as_bytes = [" " if code == ord(" ") else spell(chr(code))[0][0] for code in range(256)]
+        self._last_ids = [number for token, number in self._bare.get_vocab().items() if token.endswith(_PIECE_END)]
+
+    def encode(self, slices: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+        """The ids of each slice's documents, without end ids."""
+        for first in slices:
+            yield from self._encode_together(chain([first], islice(slices, _SLICES_AT_ONCE - 1)))
+
+    def _encode_together(self, slices: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+        split, distinct = [], []
+        for batch in slices:
+            words = split_words(batch["text"])
+            # The ids are copied, because a view of them would keep the texts in memory.
+            split.append((pa.concat_arrays([batch["doc_id"]]), words.codes + sum(map(len, distinct)), words.counts))
+            distinct.append(words.distinct)
+        distinct = pa.concat_arrays(distinct)
+        release_memory()
+        distinct = distinct.dictionary_encode()
+        release_memory()
+        runs, shared_codes = self._encode_words(distinct.dictionary), distinct.indices.to_numpy()
+        release_memory()
+        for doc_ids, codes, counts in split:
+            yield Encoded(doc_ids, *runs.joined(shared_codes[codes], counts))
+
+    def _encode_words(self, words: pa.Array) -> _Runs:
+        lower, plain = pc.utf8_lower(words), pc.match_substring_regex(words, _PLAIN_WORD)
+        for token in self._added:
+            plain = pc.and_not(plain, pc.match_substring(lower, token))
+        mixed = pc.and_not(plain, pc.utf8_is_alpha(lower))
+        spaced = pc.replace_substring_regex(lower.filter(mixed), _PLAIN_PIECE, r"\0 ")
+        pieces = split_words(pc.replace_with_mask(pc.if_else(plain, lower, ""), mixed, spaced))
+        ids, lengths = self._encode_pieces(pieces.distinct).joined(pieces.codes, pieces.counts)
+
+        others, starts = np.flatnonzero(~plain.to_numpy(zero_copy_only=False)), offsets_of(lengths)
+        other_ids, lengths[others] = _ids_of(self._whole, words.take(others))
+        starts[others] = len(ids) + offsets_of(lengths[others])[:-1]
+        return _Runs(np.concatenate([ids, other_ids]), starts, lengths)
+
+    def _encode_pieces(self, pieces: pa.Array) -> _Runs:
+        found = array("I")
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            text = " ".join(as_list(pieces.slice(start, _PIECES_PER_CALL))).translate(self._as_bytes)
+            found.fromlist(self._bare.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ids, lengths = np.array(found, ID_TYPE), np.zeros(len(pieces), np.int64)
+        ends = np.flatnonzero(np.isin(ids, self._last_ids, kind="table")) + 1
+        lengths[pc.binary_length(pieces).to_numpy() > 0] = np.diff(ends, prepend=0)
+        return _Runs(ids, offsets_of(lengths), lengths)
 
 
 def _is_wordwise(definition: dict) -> bool:
@@ -120,22 +165,22 @@ def _is_wordwise(definition: dict) -> bool:
         *(definition["normalizer"] or {}).get("normalizers", ()),
         *(definition["pre_tokenizer"] or {}).get("pretokenizers", ()),
     ]
-    single_words = all(_PLAIN_WORD.fullmatch(token["content"]) for token in definition["added_tokens"])
-    return steps == _WORDWISE_STEPS and single_words and not definition["model"].get("dropout")
-
-
-def _encode_by_word(texts: pa.Array, known: _WordIds) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    table, starts = _laid_out(list(map(known.__getitem__, as_list(words.distinct))))
-    lengths = np.diff(starts)[words.codes]
-    return table[spread(starts[words.codes], lengths)], offsets_of(lengths)[offsets_of(words.counts)]
+    if steps != _WORDWISE_STEPS:
+        return False
+    model = definition["model"]
+    marks_ends = model.get("end_of_word_suffix") == _PIECE_END and not model.get("dropout")
+    spells_all = all(byte + _PIECE_END in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
+    added_are_words = all(re.fullmatch(_PLAIN_WORD, token["content"]) for token in definition["added_tokens"])
+    return marks_ends and spells_all and added_are_words
 
 
-def _ids_of(tokenizer: Tokenizer, text: str) -> bytes:
-    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+def _encode_whole(tokenizer: Tokenizer, slices: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+    return (Encoded(batch["doc_id"], *_ids_of(tokenizer, batch["text"])) for batch in slices)
 
 
-def _laid_out(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    ids = np.frombuffer(b"".join(encoded), np.uint32).astype(ID_TYPE, copy=False)
-    return ids, offsets_of(sizes // ID_TYPE.itemsize)
+def _ids_of(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = array("I"), [0]
+    for text in as_list(texts):
+        ids.fromlist(tokenizer.encode(text, add_special_tokens=False).ids)
+        offsets.append(len(ids))
+    return np.array(ids, ID_TYPE), np.diff(offsets)

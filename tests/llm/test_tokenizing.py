@@ -32,6 +32,14 @@ def test_any_text_gets_the_ids_that_the_library_gives(encoder, library_ids, text
     assert encoded(encoder, texts) == [library_ids(text) for text in texts]
 
 
+def test_many_batches_keep_their_order(encoder, library_ids):
+    texts = [f"Text {number}, 漢{number}" * (number % 3) for number in range(45)]
+    parts = encoder.encode(pa.record_batch({"doc_id": [number], "text": [text]}) for number, text in enumerate(texts))
+    found = [(*part.doc_ids.to_pylist(), part.ids.tolist()) for part in parts]
+    assert found == list(enumerate(map(library_ids, texts)))
+    assert encoded(encoder, [""]) == [library_ids("")]
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
     path = vocabulary_path("byte_bpe_50k.json")
     text = "two  spaces\n\nand a line"
