@@ -12,6 +12,7 @@ hot keys and most of the rows out of the shuffle join that serves all the others
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +89,7 @@ def fit_pieces(counts: DataFrame, vocabulary: Vocabulary, trie: PieceTrie, passe
 
 def _sum_per_document(tokens: DataFrame, lexicon: DataFrame, frequent_words: int) -> DataFrame:
     measures, document = ("n_known", "base_score", "score"), (*KEY, "held_out")
-    short = lexicon.where(F.octet_length("text") <= _MAX_BROADCAST_BYTES)
-    frequent = short.orderBy(F.desc("seen"), "text").limit(frequent_words).select("text", *measures)
+    frequent = _most_frequent(lexicon, frequent_words).select("text", *measures)
 
     # A document's frequent tokens become one row, and each of its other words one more.
     looked_up = tokens.join(F.broadcast(frequent), "text", "left")
@@ -110,6 +110,14 @@ def _sum_per_document(tokens: DataFrame, lexicon: DataFrame, frequent_words: int
     return joined.groupBy(*document).agg(*(value.alias(name) for name, value in sums.items()))
 
 
+def _most_frequent(lexicon: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit`` short words. The cut is found among the distinct frequencies, so no task sorts the words."""
+    short = lexicon.where(F.octet_length("text") <= _MAX_BROADCAST_BYTES)
+    levels = short.groupBy("seen").count().orderBy(F.desc("seen")).limit(limit).collect()
+    fitting = [seen for (seen, _), words in zip(levels, accumulate(count for _, count in levels)) if words <= limit]
+    return short.where(F.col("seen") >= fitting[-1]) if fitting else short.limit(0)
+
+
 def _lattices(
     trie: PieceTrie, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, Lattice, np.ndarray]]:
