@@ -39,7 +39,7 @@ _PLAIN_PIECE = "'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-
 _PIECE_END = "</w>"
 
 # The distinct words of this many slices of text are encoded together.
-_SLICES_AT_ONCE = 20
+_SLICES_AT_ONCE = 7
 _PIECES_PER_CALL = 256
 
 
