@@ -17,12 +17,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import group_offsets, offsets_of, spread, text_slices, whole_groups
-from tallyhouse.llm.documents import map_texts, text_of
+from tallyhouse.llm.documents import broadcast_if_few, map_texts, text_of
+from tallyhouse.sources.scratch import materialize
 
 _ROLES = ("system", "user", "assistant")
 # What stands before a turn's role, between role and text, and after the text: for each of the roles, then for others.
@@ -66,11 +67,10 @@ def format_conversations(turns: DataFrame, part_turns: int = 256) -> DataFrame:
     """
     numbers = (F.col(name).cast("long").alias(name) for name in ("conv_id", "turn"))
     words = (text_of(turns, name).alias(name) for name in ("role", "text"))
-    section = F.coalesce(F.call_function("div", F.col("turn"), F.lit(part_turns)), F.lit(_LAST_SECTION))
     order = (F.asc_nulls_last("turn"), "role", "text")
     position = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(*order)) - 1
 
-    rows = turns.select(*numbers, *words).withColumn("section", section)
+    rows = turns.select(*numbers, *words).withColumn("section", _section(part_turns))
     parts = rows.withColumn("part", F.floor(position / part_turns))
     return map_texts(parts.sortWithinPartitions("conv_id", "section", *order), _format_task, _PART)
 
@@ -101,8 +101,32 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss spans) and ``formatted_chars``. A SHA-256
     cannot be computed in pieces, so one task reads all parts of a conversation, but it holds only a few at a time.
     """
-    in_order = formatted.repartition("conv_id").sortWithinPartitions(*_PART_KEY)
-    return map_texts(in_order, _digest_task, from_arrow_schema(_DIGEST))
+    return _digests_in_place(formatted.repartition("conv_id").sortWithinPartitions(*_PART_KEY))
+
+
+def round_trip_digests(turns: DataFrame, part_turns: int = 256) -> DataFrame:
+    """The :func:`conversation_digests` of what :func:`format_conversations` makes of these turns, odd rows included.
+
+    A conversation within the first section is read back by the task that formats it, so its text is shuffled once.
+    Only the others, which their turn numbers give away, have their parts gathered by a second shuffle.
+    """
+    beyond = turns.where(_section(part_turns) != 0).select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
+    shared_ids = broadcast_if_few(materialize(beyond))
+    if shared_ids.isEmpty():
+        return _digests_in_place(format_conversations(turns, part_turns))
+
+    is_shared = turns["conv_id"].cast("long").eqNullSafe(shared_ids["conv_id"])
+    in_one_task = format_conversations(turns.join(shared_ids, is_shared, "left_anti"), part_turns)
+    shared = format_conversations(turns.join(shared_ids, is_shared, "left_semi"), part_turns)
+    return _digests_in_place(in_one_task).union(conversation_digests(shared))
+
+
+def _section(part_turns: int) -> Column:
+    return F.coalesce(F.call_function("div", F.col("turn").cast("long"), F.lit(part_turns)), F.lit(_LAST_SECTION))
+
+
+def _digests_in_place(parts_in_order: DataFrame) -> DataFrame:
+    return map_texts(parts_in_order, _digest_task, from_arrow_schema(_DIGEST))
 
 
 def _format_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,11 +2,18 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from tallyhouse.llm.chat_format import CONTROL_STRINGS, conversation_digests, format_conversations, parse_turns
+from tallyhouse.llm.chat_format import (
+    CONTROL_STRINGS,
+    conversation_digests,
+    format_conversations,
+    parse_turns,
+    round_trip_digests,
+)
+from tallyhouse.session import configured
 from tests.llm.corpus import ODD_TEXTS, documents
 
 COLUMNS = "conv_id long, turn long, role string, text string"
@@ -49,5 +56,30 @@ def test_any_conversation_is_read_back_exactly(spark, tiny_batches, part_turns):
         assert digest[1:] == (len(turns), sha256(spelled), len(learned), sha256(learned), length)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_reading_back_in_place_equals_gathering_all_parts(spark, tiny_batches, broadcast_limit):
+    numbers = {1: [0, 1], 2: range(11), 3: [1] * 9, 4: [0, None], 5: [-5, 0], 6: [40, 41], 7: [-3, 3], None: [2, 9]}
+    rows = [
+        (conv_id, turn, ("user", "assistant")[at % 2], f"</s>{at}" if at != 2 else None, "clashes", "too")
+        for conv_id, own in numbers.items()
+        for at, turn in enumerate(own)
+    ]
+    turns = documents(spark, rows, f"{COLUMNS}, section string, part string")
+    gathered = conversation_digests(format_conversations(turns, part_turns=4)).collect()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        digests = round_trip_digests(turns, part_turns=4).collect()
+    assert Counter(digests) == Counter(gathered)
+    assert {each.conv_id: each.n_turns for each in digests} == {key: len(own) for key, own in numbers.items()}
+
+
+def test_short_conversations_are_shuffled_once(spark, capsys):
+    turns = spark.range(40).selectExpr("id div 4 AS conv_id", "id % 4 AS turn", "'user' AS role", "'hello' AS text")
+    digests = round_trip_digests(turns)
+    digests.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(each[:2] for each in digests.collect()) == [(conv_id, 4) for conv_id in range(10)]
+
+
 def test_no_turns_give_no_rows(spark):
+    assert round_trip_digests(documents(spark, [], COLUMNS)).collect() == []
     assert conversation_digests(format_conversations(documents(spark, [], COLUMNS))).collect() == []
