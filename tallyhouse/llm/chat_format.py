@@ -111,10 +111,11 @@ def round_trip_digests(turns: DataFrame, part_turns: int = 256) -> DataFrame:
     Only the others, which their turn numbers give away, have their parts gathered by a second shuffle.
     """
     beyond = turns.where(_section(part_turns) != 0).select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
-    shared_ids = broadcast_if_few(materialize(beyond))
-    if shared_ids.isEmpty():
+    stored_ids = materialize(beyond)
+    if stored_ids.isEmpty():
         return _digests_in_place(format_conversations(turns, part_turns))
 
+    shared_ids = broadcast_if_few(stored_ids)
     is_shared = turns["conv_id"].cast("long").eqNullSafe(shared_ids["conv_id"])
     in_one_task = format_conversations(turns.join(shared_ids, is_shared, "left_anti"), part_turns)
     shared = format_conversations(turns.join(shared_ids, is_shared, "left_semi"), part_turns)
