@@ -1,7 +1,19 @@
-"""Size checks that choose a join strategy before any data is read."""
+"""Size checks that choose a join strategy, or the number of tasks, before any data is read."""
+
+import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.session import configured
+
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_BYTES_PER_TASK = 2**25
+# Rows take a few times more room in a shuffle than in a file.
+_SOURCE_BYTES_PER_PARTITION = 2**23
+# The planner gives a source that it knows nothing about a size far beyond this.
+_MAX_KNOWN_BYTES = 2**50
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects, which it derives from the files or the cache behind the rows."""
@@ -34,3 +46,26 @@ def fits_hash_join(rows: DataFrame) -> bool:
 def broadcast_limit(rows: DataFrame) -> int:
     """That limit in bytes; negative in a session that forbids broadcasts."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """For a block that sorts or groups these rows one by one: more rows then make more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, and a short line takes over ten times as much in a sort or a hash table.
+    A session that asks for smaller tasks or more partitions keeps its own numbers.
+    """
+    spark = rows.sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {name: str(min(as_bytes(spark.conf.get(name)), _BYTES_PER_TASK)) for name in _TASK_SIZES}
+    usual = spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    partitions = max(usual, math.ceil(_source_bytes(rows) / _SOURCE_BYTES_PER_PARTITION))
+    return configured(spark, sizes | {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)})
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    if rows.isStreaming:
+        return 0
+    # A copy is planned, because rows that have a plan already would not use a cache that is made later.
+    sources = rows.select("*")._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return sum(size for size in sizes if size < _MAX_KNOWN_BYTES)

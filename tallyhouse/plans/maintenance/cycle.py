@@ -16,10 +16,12 @@ from tallyhouse.functions.numbers import or_zero, sale_totals, sums
 from tallyhouse.operators.parsing import parse_sales, parse_updates, with_sale_calendar
 from tallyhouse.operators.redelivery import content_hash, near_ids_of
 from tallyhouse.operators.rollup import post, roll_up_hours
+from tallyhouse.operators.sizes import bounded_tasks
 from tallyhouse.operators.states import MEASURES, buyers, state_totals, updated_states
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.maintenance.kept_totals import KEPT_TOTALS, transfers
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.split import write_split
 from tallyhouse.sources.store import Commit, Store, Table
 
 log = logging.getLogger(__name__)
@@ -52,7 +54,7 @@ def apply_delivery(
     if store.skips(label):
         return
     stamp = {"cycle": F.lit(store.read(CYCLE_LOG).count() + 1), "cycle_year": F.lit(cycle_year)}
-    with store.commit(label) as commit:
+    with bounded_tasks(sales_lines), store.commit(label) as commit:
         new_sales = with_sale_calendar(_append_new(commit, CYCLE_SALES, sales_lines, parse_sales(sales_lines)))
         new_updates = _append_new(commit, CYCLE_UPDATES, update_lines, parse_updates(update_lines))
         lookup = commit.replace(BUYERS, _extended_lookup(store, new_sales, new_updates, states))
@@ -134,7 +136,7 @@ def reporting_cycle(spark: SparkSession, data_dir: str, target: str | None = Non
         years, by_year = set(), []
         for name, lines in feeds.items():
             dated = lines.withColumn("cycle_year", F.year(utc_date(F.col("received_at"))))
-            dated.write.partitionBy("cycle_year").parquet((work / name).path)
+            write_split(dated, "cycle_year", (work / name).path)
             years |= {int(folder.removeprefix("cycle_year=")) for folder in (work / name).names()}
             by_year.append(spark.read.schema(dated.schema).parquet((work / name).path))
         for year in sorted(years):
