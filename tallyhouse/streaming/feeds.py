@@ -13,6 +13,7 @@ from tallyhouse.operators.sizes import estimated_bytes
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.published import replacing
+from tallyhouse.sources.split import write_split
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import SCHEMAS
 
@@ -20,8 +21,6 @@ log = logging.getLogger(__name__)
 
 _MIN_DELIVERIES = 2
 _BYTES_PER_DELIVERY = 2**37
-# Few tasks write any one span of a table that is stored in time order. Small row groups let many read it.
-_ROW_GROUP_BYTES = 2**21
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:
@@ -82,8 +81,7 @@ def _split(inputs: Inputs, tables: Sequence[str], folder: Folder, count: int | N
     span = _span_number(leading, count)
     for table in tables:
         rows = inputs.table(table).select("line" if as_text else "*", span.alias("span"))
-        writer = rows.write.partitionBy("span").option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.save((folder / table).path, format="text" if as_text else "parquet")
+        write_split(rows, "span", (folder / table).path, "text" if as_text else "parquet")
     for number in range(count):
         (folder / "unfinished" / str(number)).create()
 

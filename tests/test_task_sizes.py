@@ -13,6 +13,7 @@ from tallyhouse.plans.maintenance.cycle import reporting_cycle
 from tallyhouse.session import configured
 from tallyhouse.sources.split import write_split
 from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.streaming.monitor import stream_feed_monitor
 
 FILES, LINES = 16, 1600
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -117,3 +118,10 @@ def test_the_cycle_splits_years_unsorted_and_merges_copies_in_small_tasks(spark,
     assert copied_without_holding(tasks) == LINES + 10
     assert most_shuffled(tasks) <= 2 * LINES / FILES
     assert dict(figures.groupBy("cycle_year").sum("sales").collect()) == {2022: LINES / 2, 2023: LINES}
+
+
+def test_the_monitor_is_fed_without_a_sort(spark, inputs, recorded_tasks):
+    with recorded_tasks() as tasks:
+        days = stream_feed_monitor(spark, inputs.data_dir)
+    assert copied_without_holding(tasks) >= LINES
+    assert [day.row_count for day in days.collect()] == [LINES / 2] * 2
