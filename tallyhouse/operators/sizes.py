@@ -63,8 +63,6 @@ def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
 
 
 def _source_bytes(rows: DataFrame) -> int:
-    if rows.isStreaming:
-        return 0
     # A copy is planned, because rows that have a plan already would not use a cache that is made later.
     sources = rows.select("*")._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

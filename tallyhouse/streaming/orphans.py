@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.parsing import parse_customers, parse_sales
 from tallyhouse.operators.parts import customer_part, in_parts_of
 from tallyhouse.operators.redelivery import ARRIVAL_PARTITION, ARRIVAL_SCHEMA, unseen, with_arrival_date
+from tallyhouse.operators.sizes import bounded_tasks
 from tallyhouse.operators.states import orphans
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import cached, materialize, scratch_folder
@@ -111,8 +112,8 @@ def stream_orphan_resolution(
 ) -> DataFrame:
     """Hold streaming sales of unknown customers for up to a week, until the customer arrives on a second stream."""
     inputs, store = Inputs(spark, data_dir), Store(spark, target)
-    with inputs.cached_states() as states:
+    with bounded_tasks(inputs.table("sales_text")), inputs.cached_states() as states:
         for feeds in replay(store, inputs, "sales_text", "customer_update_text", count=deliveries):
             wait_for(start_resolution(store, *feeds, states))
-    end_resolution(store)
+        end_resolution(store)
     return store.read(SETTLED_SALES).select("line_id", "cust_id", "amount", "state", "status")

@@ -14,6 +14,7 @@ from tallyhouse.session import configured
 from tallyhouse.sources.split import write_split
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.monitor import stream_feed_monitor
+from tallyhouse.streaming.orphans import stream_orphan_resolution
 
 FILES, LINES = 16, 1600
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -125,3 +126,10 @@ def test_the_monitor_is_fed_without_a_sort(spark, inputs, recorded_tasks):
         days = stream_feed_monitor(spark, inputs.data_dir)
     assert copied_without_holding(tasks) >= LINES
     assert [day.row_count for day in days.collect()] == [LINES / 2] * 2
+
+
+def test_a_backlog_is_searched_for_orphans_in_small_tasks(spark, inputs, large_files, recorded_tasks):
+    with recorded_tasks() as tasks:
+        settled = stream_orphan_resolution(spark, inputs.data_dir)
+    assert most_shuffled(tasks) <= 2 * LINES / FILES
+    assert dict(settled.groupBy("status").count().collect()) == {"resolved": 10, "expired": LINES - 20}
