@@ -15,6 +15,7 @@ from tallyhouse.sources.split import write_split
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.monitor import stream_feed_monitor
 from tallyhouse.streaming.orphans import stream_orphan_resolution
+from tallyhouse.streaming.sales import stream_sales_ingest
 
 FILES, LINES = 16, 1600
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -133,3 +134,10 @@ def test_a_backlog_is_searched_for_orphans_in_small_tasks(spark, inputs, large_f
         settled = stream_orphan_resolution(spark, inputs.data_dir)
     assert most_shuffled(tasks) <= 2 * LINES / FILES
     assert dict(settled.groupBy("status").count().collect()) == {"resolved": 10, "expired": LINES - 20}
+
+
+def test_a_backlog_is_ingested_in_small_tasks(spark, inputs, large_files, recorded_tasks):
+    with recorded_tasks() as tasks:
+        sales = stream_sales_ingest(spark, inputs.data_dir)
+    assert most_shuffled(tasks) <= 2 * LINES / FILES
+    assert sorted(sale.line_id for sale in sales.collect()) == list(range(LINES))
