@@ -13,6 +13,7 @@ from tallyhouse.plans.maintenance.cycle import reporting_cycle
 from tallyhouse.session import configured
 from tallyhouse.sources.split import write_split
 from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.streaming.hourly_close import stream_hourly_close
 from tallyhouse.streaming.monitor import stream_feed_monitor
 from tallyhouse.streaming.orphans import stream_orphan_resolution
 from tallyhouse.streaming.sales import stream_sales_ingest
@@ -141,3 +142,10 @@ def test_a_backlog_is_ingested_in_small_tasks(spark, inputs, large_files, record
         sales = stream_sales_ingest(spark, inputs.data_dir)
     assert most_shuffled(tasks) <= 2 * LINES / FILES
     assert sorted(sale.line_id for sale in sales.collect()) == list(range(LINES))
+
+
+def test_a_backlog_is_summed_by_hour_in_small_tasks(spark, inputs, large_files, without_broadcasts, recorded_tasks):
+    with recorded_tasks() as tasks:
+        hours = stream_hourly_close(spark, inputs.data_dir)
+    assert most_shuffled(tasks) <= 2 * LINES / FILES
+    assert [(hour.state, hour.sales) for hour in hours.collect()] == [("QV", 5)] * 2
