@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import job
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.parsing import parse_sales, parse_sales_or_null
-from tallyhouse.operators.sizes import estimated_bytes
+from tallyhouse.operators.sizes import bounded_tasks, estimated_bytes
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.split import write_split
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.sources.tables import SCHEMAS
 
@@ -31,11 +32,10 @@ def load_files(store: Store, lines: DataFrame, bytes_per_commit: int = 2**38) ->
     groups = max(1, math.ceil(estimated_bytes(lines) / bytes_per_commit))
     unlisted = lookup(lines, store.read(LEDGER).select("file_name"), ["file_name"], "left_anti")
     once = unlisted.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    # A constant spares the write its sort.
-    group = F.pmod(F.xxhash64("file_name"), F.lit(groups)) if groups > 1 else F.lit(0)
-    with scratch_folder(store.spark) as work:
+    group = F.pmod(F.xxhash64("file_name"), F.lit(groups))
+    with bounded_tasks(lines), scratch_folder(store.spark) as work:
         staged = work / "lines"
-        once.withColumn("group", group).write.partitionBy("group").parquet(staged.path)
+        write_split(once.withColumn("group", group), "group", staged.path)
         for name in staged.names():
             _load_group(store, store.spark.read.schema(once.schema).parquet((staged / name).path))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizes import bounded_tasks
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.plans.loads.file_ledger import sales_file_load_ledger
 from tallyhouse.plans.maintenance.cycle import reporting_cycle
 from tallyhouse.session import configured
 from tallyhouse.sources.split import write_split
@@ -149,3 +150,10 @@ def test_a_backlog_is_summed_by_hour_in_small_tasks(spark, inputs, large_files,
         hours = stream_hourly_close(spark, inputs.data_dir)
     assert most_shuffled(tasks) <= 2 * LINES / FILES
     assert [(hour.state, hour.sales) for hour in hours.collect()] == [("QV", 5)] * 2
+
+
+def test_the_ledger_counts_copies_in_small_tasks(spark, inputs, large_files, recorded_tasks):
+    with recorded_tasks() as tasks:
+        ledger = sales_file_load_ledger(spark, inputs.data_dir)
+    assert most_shuffled(tasks) <= 2 * LINES / FILES
+    assert {entry.file_name: entry.loaded_sales for entry in ledger.collect()} == {"f0": LINES / 2, "f1": LINES / 2}
